@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skytally.functions.geo import is_located, place
+from skytally.functions.geo import is_located
 from skytally.operators.clean import is_airborne
 from skytally.operators.graph import connected_components
 from skytally.sources.workspace import materialize_and_measure
@@ -14,8 +14,8 @@ _CORNER = ("cell_lat", "cell_lon")
 
 
 def _in_degree_cells(positions: DataFrame) -> DataFrame:
-    corner = (F.floor(degrees).cast("int") for degrees in place())
-    return positions.where(is_airborne() & is_located(place())).select("id", *corner).toDF("id", *_CORNER)
+    corner = (F.floor(degrees).cast("int") for degrees in ("latitude", "longitude"))
+    return positions.where(is_airborne() & is_located()).select("id", *corner).toDF("id", *_CORNER)
 
 
 def traffic_density_grid(positions: DataFrame, cell_degrees: Sequence[int] = (1, 5, 20)) -> DataFrame:

@@ -4,30 +4,57 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skytally.airspace.tracks import POINT
-from skytally.functions.geo import great_circle_km, is_located, place
+from skytally.functions.geo import HERE, Place, great_circle_km, is_located
+from skytally.functions.times import DAY
 from skytally.operators.clean import is_airborne
 from skytally.operators.joins import attach, broadcast_if_small
 from skytally.operators.spatial import CELL, Grid
 from skytally.sources.workspace import materialize
 
+AIRPORT_RADIUS_KM = 50.0
 
-def nearest_airport(positions: DataFrame, airports: DataFrame, radius_km: float = 50.0) -> DataFrame:
-    """For each place where a flight stood on the ground, the nearest airport within ``radius_km``, or null."""
+_STAND = ("id", "latitude", "longitude")
+_AIRPORT, _SPOT = Place("airport."), Place("spot.")
+
+
+def _grounded(positions: DataFrame) -> DataFrame:
+    return positions.where((F.col("on_ground") == 1) & is_located())
+
+
+def with_nearest_airport(places: DataFrame, airports: DataFrame, radius_km: float = AIRPORT_RADIUS_KM) -> DataFrame:
+    """Add ``iata`` and ``distance_km`` of the nearest airport within ``radius_km``, or nulls, to distinct rows."""
     grid = Grid(cell_km=2 * radius_km)
-    stand = ["id", "latitude", "longitude"]
-    stands = positions.where((F.col("on_ground") == 1) & is_located(place())).select(*stand).distinct()
-    located = airports.where(is_located(place())).select("iata", F.struct("latitude", "longitude").alias("airport"))
-    surroundings = broadcast_if_small(grid.with_cells_around(located, place("airport."), radius_km))
+    located = airports.where(is_located()).select("iata", F.struct("latitude", "longitude").alias("airport"))
+    surroundings = broadcast_if_small(grid.with_cells_around(located, _AIRPORT, radius_km))
     nearest = F.min(F.when(F.col("distance_km") <= radius_km, F.struct("distance_km", "iata")))
     return (
-        grid.with_cell(stands, place())
+        grid.with_cell(places, HERE)
         .join(surroundings, list(CELL), "left")
-        .withColumn("distance_km", great_circle_km(place(), place("airport.")))
-        .groupBy(*stand)
+        .withColumn("distance_km", great_circle_km(HERE, _AIRPORT))
+        .groupBy(*places.columns)
         .agg(nearest["iata"].alias("iata"), nearest["distance_km"].alias("distance_km"))
     )
 
 
+def nearest_airport(positions: DataFrame, airports: DataFrame, radius_km: float = AIRPORT_RADIUS_KM) -> DataFrame:
+    """For each place where a flight stood on the ground, the nearest airport within ``radius_km``, or null."""
+    return with_nearest_airport(_grounded(positions).select(*_STAND).distinct(), airports, radius_km)
+
+
+def airport_ground_times(positions: DataFrame, airports: DataFrame, parked_seconds: int = DAY) -> DataFrame:
+    """Per airport: the flights seen standing there, how long from first to last report, and how many were parked."""
+    span = [F.min("first_time").alias("first_time"), F.max("last_time").alias("last_time")]
+    reports = _grounded(positions).where(F.isnotnull("time")).selectExpr(*_STAND, "time first_time", "time last_time")
+    stands = with_nearest_airport(reports.groupBy(*_STAND).agg(*span), airports).where(F.isnotnull("iata"))
+    seconds = F.try_subtract("last_time", "first_time")
+    return stands.groupBy("iata", "id").agg(*span).groupBy("iata").agg(
+        F.count("*").alias("flight_count"),
+        F.avg(seconds).alias("mean_seconds"),
+        F.max(seconds).alias("max_seconds"),
+        F.count_if(seconds >= parked_seconds).alias("parked_count"),
+    )
+
+
 def _flights_around_spots(reports: DataFrame, radius_km: float, max_seconds: int) -> DataFrame:
     """For each ``spot``, a distinct time and place, every ``other`` flight reported near it.
 
@@ -40,13 +67,13 @@ def _flights_around_spots(reports: DataFrame, radius_km: float, max_seconds: int
     spots = reports.groupBy(*POINT).agg(occupant).select(F.struct(*POINT).alias("spot"), "occupant")
     moment = F.col("spot.time").cast("double")
     periods = F.sequence(F.floor((moment - max_seconds) / period), F.floor((moment + max_seconds) / period))
-    probes = grid.with_cells_around(spots, place("spot."), radius_km).withColumn("period", F.explode(periods))
-    filed = grid.with_cell(reports.distinct(), place()).withColumn("period", F.floor(F.col("time") / period))
+    probes = grid.with_cells_around(spots, _SPOT, radius_km).withColumn("period", F.explode(periods))
+    filed = grid.with_cell(reports.distinct(), HERE).withColumn("period", F.floor(F.col("time") / period))
     return (
         probes.join(filed, [*CELL, "period"])
         .where(F.try_subtract("time", "spot.time").between(-max_seconds, max_seconds))
         .where(~F.col("id").eqNullSafe(F.col("occupant")))
-        .withColumn("km", great_circle_km(place("spot."), place()))
+        .withColumn("km", great_circle_km(_SPOT, HERE))
         .where(F.col("km") <= radius_km)
         .groupBy("spot", "occupant", F.col("id").alias("other"))
         .agg(F.min("km").alias("km"), F.max(F.struct(*POINT) == F.col("spot")).alias("is_here"))
@@ -60,7 +87,7 @@ def close_encounters(positions: DataFrame, radius_km: float = 10.0, max_seconds:
     directly. A flight takes the ready count of its most crowded spot, and lists only the neighbours of its other
     spots to add those that this count lacks. The result is exact.
     """
-    reports = positions.where(is_airborne() & F.isnotnull("time") & is_located(place())).select("id", *POINT)
+    reports = positions.where(is_airborne() & F.isnotnull("time") & is_located()).select("id", *POINT)
     around = materialize(_flights_around_spots(reports, radius_km, max_seconds), "neighbours")
 
     others = F.count("*") - F.max(F.isnull("occupant").cast("int"))

@@ -42,6 +42,11 @@ def nearest_airport(spark: SparkSession, data_dir: str) -> DataFrame:
     return proximity.nearest_airport(*read_tables(spark, data_dir, "positions", "airports"))
 
 
+def airport_ground_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long aircraft stand at each airport, and how many stay a day or more and so inflate observation counts."""
+    return proximity.airport_ground_times(*read_tables(spark, data_dir, "positions", "airports"))
+
+
 def close_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many other flights came within ten kilometres and a minute of each airborne flight."""
     return proximity.close_encounters(read_table(spark, data_dir, "positions"))

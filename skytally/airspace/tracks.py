@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skytally.functions.geo import great_circle_km, is_located, place
+from skytally.functions.geo import HERE, Place, great_circle_km, is_located
 from skytally.functions.times import DAY, HOUR, epoch_to_timestamp
 from skytally.operators.sequences import with_previous
 
@@ -12,12 +12,12 @@ POINT = ("time", "latitude", "longitude")
 
 def track_legs(positions: DataFrame) -> DataFrame:
     """Each flight's distinct dated points, with ``gap_seconds`` and ``leg_km`` from the one before, if any."""
-    points = positions.where(F.isnotnull("time") & is_located(place())).select("id", *POINT).distinct()
+    points = positions.where(F.isnotnull("time") & is_located()).select("id", *POINT).distinct()
     return with_previous(points, ["id"], POINT).select(
         "id",
         *POINT,
         F.try_subtract("time", "previous.time").alias("gap_seconds"),
-        great_circle_km(place("previous."), place()).alias("leg_km"),
+        great_circle_km(Place("previous."), HERE).alias("leg_km"),
     )
 
 

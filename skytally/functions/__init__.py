@@ -1,11 +1,34 @@
 """Column expressions. All are built from Spark's own functions, so none leaves the JVM."""
 
+from collections.abc import Callable
+from functools import lru_cache, wraps
+from typing import ParamSpec
+
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
+_Arguments = ParamSpec("_Arguments")
+
+
+def reusable(build: Callable[_Arguments, Column]) -> Callable[_Arguments, Column]:
+    """Build an expression over column names only once per Spark context.
+
+    Every step of an expression is several calls into the JVM, which streams would repeat for each batch.
+    """
+    remembered = lru_cache(lambda context, *args, **options: build(*args, **options))
+
+    @wraps(build)
+    def expression(*args: _Arguments.args, **options: _Arguments.kwargs) -> Column:
+        if any(isinstance(value, Column) for value in (*args, *options.values())):
+            return build(*args, **options)
+        return remembered(SparkContext.getOrCreate(), *args, **options)
+
+    return expression
 
 
+@reusable
 def as_column(value: ColumnOrName) -> Column:
     """Accept a column or its name, as Spark's own functions do."""
     return F.col(value) if isinstance(value, str) else value

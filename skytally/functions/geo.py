@@ -6,27 +6,36 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from skytally.functions import as_column, reusable
+
 EARTH_RADIUS_KM = 6371.0
 KM_PER_DEGREE = math.radians(EARTH_RADIUS_KM)
 
 
 class Place(NamedTuple):
-    """The two columns that say where something is."""
+    """The columns ``<prefix>latitude`` and ``<prefix>longitude``, which say where something is."""
+
+    prefix: str
+
+    @property
+    def latitude(self) -> Column:
+        return as_column(f"{self.prefix}latitude")
 
-    latitude: Column
-    longitude: Column
+    @property
+    def longitude(self) -> Column:
+        return as_column(f"{self.prefix}longitude")
 
 
-def place(prefix: str = "") -> Place:
-    """The place held by the columns ``<prefix>latitude`` and ``<prefix>longitude``."""
-    return Place(F.col(f"{prefix}latitude"), F.col(f"{prefix}longitude"))
+HERE, ORIGIN, DESTINATION = Place(""), Place("origin_"), Place("destination_")
 
 
-def is_located(at: Place) -> Column:
+@reusable
+def is_located(at: Place = HERE) -> Column:
     """Whether both coordinates lie on the globe; never true if one is missing."""
     return at.latitude.between(-90.0, 90.0) & at.longitude.between(-180.0, 180.0)
 
 
+@reusable
 def great_circle_km(start: Place, end: Place) -> Column:
     """Haversine distance; null unless all four coordinates are finite numbers."""
     north = F.pow(F.sin(F.radians(end.latitude - start.latitude) / 2), 2)
@@ -37,11 +46,13 @@ def great_circle_km(start: Place, end: Place) -> Column:
     return F.when(known, F.asin(F.sqrt(F.least(F.abs(haversine), F.lit(1.0)))) * (2 * EARTH_RADIUS_KM))
 
 
+@reusable
 def route_distance(aircraft: Place, origin: Place, destination: Place) -> Column:
     """The length of a trip measured via the aircraft, which is never less than the direct distance."""
     return great_circle_km(origin, aircraft) + great_circle_km(aircraft, destination)
 
 
+@reusable
 def bearing(start: Place, end: Place) -> Column:
     """The initial course from ``start`` to ``end`` in radians, clockwise from north, between -pi and pi."""
     from_lat, to_lat = F.radians(start.latitude), F.radians(end.latitude)
@@ -50,6 +61,7 @@ def bearing(start: Place, end: Place) -> Column:
     return F.atan2(F.sin(eastward) * F.cos(to_lat), northward)
 
 
+@reusable
 def cross_track_km(aircraft: Place, origin: Place, destination: Place) -> Column:
     """How far the aircraft is to the right (positive) or left of the great circle between two airports."""
     flown = great_circle_km(origin, aircraft) / EARTH_RADIUS_KM

@@ -5,34 +5,39 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from skytally.functions import ColumnOrName, as_column
+from skytally.functions import ColumnOrName, as_column, reusable
 
 # The ways in which snapshot files spell a missing value.
 MISSING_MARKERS = ("", "nan", "NaN", "None", "N/A", "NA", "NULL", "null")
 
+_AMERICAS = ("North America", "South America")
 _NUMBER_TEXT = r"\A *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z"
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _CSV_FIELD = rf'"{_QUOTED_TEXT}"[^,]*+|(?!")[^,]*+'
 
 
+@reusable
 def empty_to_null(text: ColumnOrName) -> Column:
     """Null for the empty string. White space is not trimmed."""
     text = as_column(text)
     return F.when(text != "", text)
 
 
+@reusable
 def marker_to_null(text: ColumnOrName) -> Column:
     """Null for any of the ``MISSING_MARKERS``, matched exactly."""
     text = as_column(text)
     return F.when(~text.isin(*MISSING_MARKERS), text)
 
 
+@reusable
 def parse_ground_flag(text: ColumnOrName) -> Column:
     """0 or 1 for exactly that digit. Anything else is unknown, and never counts as airborne."""
     text = as_column(text)
     return F.when(text == "0", 0).when(text == "1", 1)
 
 
+@reusable
 def cast_distance(text: ColumnOrName) -> Column:
     """The finite number that ``text`` spells, else null. A plain cast would also take ``inf``, ``1d`` and ``0x1p3``."""
     text = as_column(text)
@@ -40,23 +45,31 @@ def cast_distance(text: ColumnOrName) -> Column:
     return F.when(text.rlike(_NUMBER_TEXT) & (F.abs(number) < math.inf), number)
 
 
+@reusable
 def merge_americas(continent: ColumnOrName) -> Column:
     """Call both North America and South America ``America``."""
     continent = as_column(continent)
-    merged = F.regexp_replace(continent, "North America|South America", "America")
-    return F.when(continent.contains("America"), merged).otherwise(continent)
+    # The pattern is needed only for the rare text that merely contains one of the names.
+    return (
+        F.when(continent.isin(*_AMERICAS), "America")
+        .when(continent.contains(" America"), F.regexp_replace(continent, "|".join(_AMERICAS), "America"))
+        .otherwise(continent)
+    )
 
 
+@reusable
 def manufacturer(model: ColumnOrName) -> Column:
     """The model text up to its first space."""
     return F.substring_index(model, " ", 1)
 
 
+@reusable
 def spelling_key(text: ColumnOrName) -> Column:
     """What spellings have in common that differ only in case, spaces, tabs and no-break spaces."""
     return F.lower(F.trim(F.regexp_replace(text, r"[ \t\u00A0]+", " ")))
 
 
+@reusable
 def csv_fields(line: ColumnOrName) -> Column:
     """The fields of one CSV line, however many it has; null if a quoted field is left open.
 

@@ -5,7 +5,7 @@ from datetime import UTC, datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from skytally.functions import ColumnOrName, as_column
+from skytally.functions import ColumnOrName, as_column, reusable
 
 HOUR = 3600
 DAY = 24 * HOUR
@@ -27,12 +27,14 @@ def month_start(moment: datetime) -> datetime:
     return as_utc(moment).replace(day=1, hour=0, minute=0, second=0, microsecond=0)
 
 
+@reusable
 def epoch_to_timestamp(seconds: ColumnOrName) -> Column:
     """Epoch seconds as a timestamp; null for numbers that no calendar date matches."""
     seconds = as_column(seconds)
     return F.when(seconds.between(_FIRST_EPOCH, _LAST_EPOCH), F.timestamp_seconds(seconds))
 
 
+@reusable
 def parse_timestamp(text: ColumnOrName) -> Column:
     """The UTC instant that ``text`` spells as exactly ``yyyy-MM-dd HH:mm:ss``; null for any other text."""
     text = as_column(text)
@@ -40,32 +42,38 @@ def parse_timestamp(text: ColumnOrName) -> Column:
     return F.when(text.rlike(_TIMESTAMP_TEXT), F.timestamp_seconds(since_epoch.cast("long")))
 
 
+@reusable
 def time_difference(first: ColumnOrName, second: ColumnOrName) -> Column:
     """``first`` minus ``second`` in whole seconds."""
     return F.unix_seconds(first) - F.unix_seconds(second)
 
 
+@reusable
 def floor_to(seconds: ColumnOrName, step: int) -> Column:
     """The start, in epoch seconds, of the period of ``step`` seconds that holds ``seconds``."""
     seconds = as_column(seconds)
     return seconds - F.pmod(seconds, step)
 
 
+@reusable
 def utc_date(timestamp: ColumnOrName) -> Column:
     """The UTC calendar date of a timestamp."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(timestamp) / DAY).cast("int"))
 
 
+@reusable
 def month_label(date: ColumnOrName) -> Column:
     """A date's month as ``yyyy-MM``."""
     return F.substring(as_column(date).cast("string"), 1, 7)
 
 
+@reusable
 def month_name(date: ColumnOrName) -> Column:
     """The full English name of a date's month."""
     return F.date_format(date, "MMMM")
 
 
+@reusable
 def minute_stamp(timestamp: ColumnOrName) -> Column:
     """A timestamp as zero-padded ``yyyyMMddHHmm``, so that stamps are unique and sort by time."""
     minutes = F.floor(F.pmod(F.unix_seconds(timestamp), DAY) / 60)

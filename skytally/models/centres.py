@@ -8,7 +8,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skytally.functions.geo import EARTH_RADIUS_KM, Place, is_located, place, unit_vector
+from skytally.functions.geo import EARTH_RADIUS_KM, HERE, is_located, unit_vector
 from skytally.operators.clean import is_airborne
 from skytally.sources.tables import literal_table
 from skytally.sources.workspace import materialize_and_measure
@@ -38,6 +38,14 @@ def _degrees(vector: Vector) -> tuple[float, float]:
     return math.degrees(math.atan2(z, math.hypot(x, y))), math.degrees(math.atan2(y, x))
 
 
+def _distinct(centres: list[Vector]) -> list[Vector]:
+    return [
+        centre
+        for index, centre in enumerate(centres)
+        if all(math.dist(centre, earlier) * EARTH_RADIUS_KM > _SAME_PLACE_KM for earlier in centres[:index])
+    ]
+
+
 def _assigned(points: DataFrame, centres: list[Vector]) -> DataFrame:
     """Add the ``index`` of each point's nearest centre and the ``km`` to it."""
     choices = (
@@ -50,7 +58,7 @@ def _assigned(points: DataFrame, centres: list[Vector]) -> DataFrame:
 
 def _clusters(points: DataFrame, centres: list[Vector]) -> list[_Cluster]:
     """One pass over the points: the centres that attract any, from south to north."""
-    centres = sorted(centres, key=_degrees)
+    centres = sorted(_distinct(centres), key=_degrees)
     sums = _assigned(points, centres).groupBy("index").agg(F.count("*"), F.sum("km"), *map(F.sum, _AXES))
     return [
         _Cluster(centres[index], _direction(resultant, centres[index]), size, total_km)
@@ -85,8 +93,10 @@ def _seeds(points: DataFrame, count: int, seed: int) -> list[Vector]:
 
 
 def _box_midpoints(zones: DataFrame, count: int) -> list[Vector]:
-    middle = Place(F.expr("(lat_min + lat_max) / 2"), F.expr("(lon_min + lon_max + if(lon_min > lon_max, 360, 0)) / 2"))
-    return [tuple(row) for row in zones.orderBy("zonename").select(*unit_vector(middle).values()).take(count)]
+    midpoints = zones.orderBy("zonename").selectExpr(
+        "(lat_min + lat_max) / 2 as latitude", "(lon_min + lon_max + if(lon_min > lon_max, 360, 0)) / 2 as longitude"
+    )
+    return [tuple(row) for row in midpoints.select(*unit_vector(HERE).values()).take(count)]
 
 
 def learn_traffic_zones(
@@ -101,7 +111,7 @@ def learn_traffic_zones(
     def total_km(clusters: list[_Cluster]) -> float:
         return sum(cluster.total_km for cluster in clusters)
 
-    points = positions.where(is_airborne() & is_located(place())).withColumns(unit_vector(place()))
+    points = positions.where(is_airborne() & is_located()).withColumns(unit_vector(HERE))
     learned = []
     if seeds := _seeds(points, count, seed):
         learned = _settle(points, _clusters(points, seeds), count, tolerance_km)

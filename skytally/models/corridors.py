@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skytally.functions.geo import cross_track_km, great_circle_km, is_located, place
+from skytally.functions.geo import DESTINATION, HERE, ORIGIN, cross_track_km, great_circle_km, is_located
 from skytally.models.durations import Pace
 from skytally.operators.clean import is_airborne
 from skytally.operators.details import latest_facts
@@ -21,9 +21,8 @@ _QUARTILE_RANGE_IN_SIGMAS = 1.349
 
 def _measured_points(positions: DataFrame, details: DataFrame, airports: DataFrame) -> DataFrame:
     """Airborne points with their ``stage`` of the trip, ``offset_km`` from the direct line and ``delay_seconds``."""
-    flying = with_route_codes(positions).where(is_airborne() & is_located(place()))
+    flying = with_route_codes(positions).where(is_airborne() & is_located())
     points = flying.select("id", *ROUTE_ENDS, "time", "latitude", "longitude").distinct()
-    aircraft, origin, destination = place(), place("origin_"), place("destination_")
     flown, remaining, direct, sideways = map(F.col, ("flown", "remaining", "direct_km", "sideways"))
     progress = flown / (flown + remaining)
     # Behind the origin or past the destination, the nearest point of the route is that airport.
@@ -35,9 +34,9 @@ def _measured_points(positions: DataFrame, details: DataFrame, airports: DataFra
         .where(direct >= MIN_ROUTE_KM)
         .withColumns(
             {
-                "flown": great_circle_km(origin, aircraft),
-                "remaining": great_circle_km(aircraft, destination),
-                "sideways": cross_track_km(aircraft, origin, destination),
+                "flown": great_circle_km(ORIGIN, HERE),
+                "remaining": great_circle_km(HERE, DESTINATION),
+                "sideways": cross_track_km(HERE, ORIGIN, DESTINATION),
             }
         )
         .select(

@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skytally.functions.geo import great_circle_km, is_located, place
+from skytally.functions.geo import DESTINATION, HERE, great_circle_km, is_located
 from skytally.functions.times import HOUR, as_utc
 from skytally.operators.clean import is_airborne
 from skytally.operators.details import latest_facts
@@ -47,7 +47,7 @@ def fit_duration_by_model(
 
 def _sightings(positions: DataFrame, details: DataFrame, airports: DataFrame) -> DataFrame:
     """Distinct airborne reports with their ``remaining_km`` and, if the flight arrived later, ``label_seconds``."""
-    flying = with_route_codes(positions).where(is_airborne() & F.isnotnull("time") & is_located(place()))
+    flying = with_route_codes(positions).where(is_airborne() & F.isnotnull("time") & is_located())
     arrivals = latest_facts(details.where(F.isnotnull("time.real.arrival")))
     labelled = attach(flying.select(*_SIGHTING).distinct(), arrivals, ["id"])
     coordinates = ["latitude", "longitude"]
@@ -55,7 +55,7 @@ def _sightings(positions: DataFrame, details: DataFrame, airports: DataFrame) ->
     return join_airport(labelled, airports.dropna(subset=coordinates), "destination", coordinates, "inner").select(
         *_SIGHTING,
         F.when(time_left > 0, time_left).alias("label_seconds"),
-        great_circle_km(place(), place("destination_")).alias("remaining_km"),
+        great_circle_km(HERE, DESTINATION).alias("remaining_km"),
     )
 
 

@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skytally.functions.geo import bearing, great_circle_km, is_located, place
+from skytally.functions.geo import HERE, ORIGIN, bearing, great_circle_km, is_located
 from skytally.functions.text import empty_to_null, merge_americas
 from skytally.functions.times import as_utc
 from skytally.models import bayes
@@ -39,9 +39,9 @@ def impute_destination_continent(positions: DataFrame, airport_lookup: DataFrame
     """
     report = ["id", "airline_icao", *ROUTE_ENDS, "latitude", "longitude"]
     airports = airport_lookup.withColumn("continent", merge_americas("continent"))
-    map_cell = [F.floor(degrees / 10) for degrees in place()]
-    course = F.floor(bearing(place("origin_"), place()) / math.radians(15))
-    progress = F.floor(F.log2(great_circle_km(place("origin_"), place()) / 100 + 1))
+    map_cell = (F.floor(HERE.latitude / 10), F.floor(HERE.longitude / 10))
+    course = F.floor(bearing(ORIGIN, HERE) / math.radians(15))
+    progress = F.floor(F.log2(great_circle_km(ORIGIN, HERE) / 100 + 1))
     features = bayes.features(
         ("origin_continent", *map_cell),
         ("origin_continent", course, progress),
@@ -50,7 +50,7 @@ def impute_destination_continent(positions: DataFrame, airport_lookup: DataFrame
     )
 
     def examples(runs: DataFrame) -> DataFrame:
-        reports = with_route_codes(runs).where(is_located(place())).select(*report).distinct()
+        reports = with_route_codes(runs).where(is_located()).select(*report).distinct()
         described = join_airports(reports, airports, ["latitude", "longitude", "continent"])
         return described.select(*report, F.col("destination_continent").alias("label"), features.alias("features"))
 

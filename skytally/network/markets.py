@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skytally.functions.geo import is_located, place, route_distance
+from skytally.functions.geo import DESTINATION, HERE, ORIGIN, is_located, route_distance
 from skytally.functions.text import marker_to_null, merge_americas
 from skytally.operators.clean import is_airborne
 from skytally.operators.details import dated, flatten_details
@@ -63,11 +63,11 @@ def route_durations(positions: DataFrame, details: DataFrame, airports: DataFram
 
 def route_detours(positions: DataFrame, airports: DataFrame, min_direct_km: float = 1.0) -> DataFrame:
     """Per route: by what ratio the trip distance via the airborne aircraft exceeds the direct distance."""
-    flying = with_route_codes(positions).where(is_airborne() & is_located(place()))
+    flying = with_route_codes(positions).where(is_airborne() & is_located())
     via_km = F.col("via_km")
     return (
         with_route_length(flying, airports)
-        .withColumn("via_km", route_distance(place(), place("origin_"), place("destination_")))
+        .withColumn("via_km", route_distance(HERE, ORIGIN, DESTINATION))
         .groupBy(*ROUTE_ENDS)
         .agg(
             F.max("direct_km").alias("direct_km"),

@@ -50,7 +50,7 @@ def peak_airborne_flights(positions: DataFrame, details: DataFrame, airlines: Da
         .groupBy("airline_icao", "second")
         .agg(F.sum("change").alias("change"), F.count_if(F.col("change") > 0).alias("departures"))
     )
-    aloft = with_running_total(materialize(changes, "airborne-changes"), "airline_icao", "second", "change")
+    aloft = with_running_total(materialize(changes, "airborne-changes"), ["airline_icao"], "second", "change")
     peak = F.min(F.struct((-F.col("running_total")).alias("negated_count"), "second"))
     return aloft.groupBy("airline_icao").agg(
         F.sum("departures").alias("flight_count"),
@@ -93,7 +93,7 @@ def airport_connections(
     on_offer, arrivals, own = F.col("running_total"), F.col("arrivals"), F.col("own")
     connected = F.when(on_offer > 1, arrivals).when(on_offer == 1, arrivals - own).otherwise(0)
     return (
-        with_running_total(materialize(seconds, "airport-events"), "iata", "second", "offers")
+        with_running_total(materialize(seconds, "airport-events"), ["iata"], "second", "offers")
         .where(arrivals > 0)
         .groupBy("iata")
         .agg(

@@ -16,6 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skytally.functions import reusable
 from skytally.functions.times import time_difference
 from skytally.operators.clean import CONTINENT_COLUMNS, is_airborne, is_known, is_regional, known_distance
 
@@ -25,14 +26,37 @@ LONGEST_FLIGHT = "longest_flight"
 MEAN_DISTANCE_ORIGIN = "mean_distance_origin"
 MEAN_DISTANCE_DESTINATION = "mean_distance_destination"
 TOP_MANUFACTURER = "top_manufacturer"
-MEAN_DISTANCES = (MEAN_DISTANCE_ORIGIN, MEAN_DISTANCE_DESTINATION)
 
 _SUBJECT = ("question", "continent", "name")
+_IS_MEAN = f"question in ('{MEAN_DISTANCE_ORIGIN}', '{MEAN_DISTANCE_DESTINATION}')"
+
+# What a tally row adds to each question. A null amount adds nothing.
+_ENTRIES = f"""stack(
+    6,
+    '{BUSIEST_AIRLINE}', null, airlines, if(airlines is not null and airborne_count > 0, double(airborne_count), null),
+    '{REGIONAL_LEADER}', origin_continent, airlines, if(is_regional, if(airlines is null, 0d, row_count), null),
+    '{LONGEST_FLIGHT}', null, longest.flightid, double(-longest.negated_seconds),
+    '{MEAN_DISTANCE_ORIGIN}', origin_continent, null, distance_sum,
+    '{MEAN_DISTANCE_DESTINATION}', destination_continent, null, distance_sum,
+    '{TOP_MANUFACTURER}', null, manufacturer, if(has_manufacturer, double(row_count), null)
+) as (question, continent, name, amount)"""
+_VALUE = f"""case
+    when question = '{LONGEST_FLIGHT}' then max(amount)
+    when {_IS_MEAN} then sum(amount) / sum(distance_count)
+    else sum(amount)
+end as value"""
+# The least of these is the longest trip and, among equally long ones, that of the first flight id.
+_TRIP = "if(seconds is null, null, struct(-seconds as negated_seconds, flightid))"
+
+
+@reusable
+def trip_seconds() -> Column:
+    """An airborne flight's seconds from departure to arrival, or to the report if it has not arrived."""
+    return F.when(is_airborne(), time_difference(F.coalesce("arrival", "time"), "depart"))
 
 
-def trip_seconds() -> Column:
-    """Seconds from departure to arrival, or to the report while the flight has not arrived."""
-    return time_difference(F.coalesce("arrival", "time"), "depart")
+def _measured(flights: DataFrame) -> DataFrame:
+    return flights.withColumns({"seconds": trip_seconds(), "distance": known_distance(), "airborne": is_airborne()})
 
 
 def tally(flights: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -41,55 +65,29 @@ def tally(flights: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     That is all the questions need to know, its size does not depend on the traffic, and the tallies of several
     zones or batches can simply be put together. Works on streams too.
     """
-    seconds = F.col("seconds")
-    # The least of these is the longest trip and, among equally long ones, the first flight id.
-    trip = F.when(seconds.isNotNull(), F.struct((-seconds).alias("negated_seconds"), "flightid"))
-    return (
-        flights.withColumns({"seconds": F.when(is_airborne(), trip_seconds()), "distance": known_distance()})
-        .groupBy(*by, "airlines", "manufacturer", *CONTINENT_COLUMNS)
-        .agg(
-            F.count("*").alias("row_count"),
-            F.count_if(is_airborne()).alias("airborne_count"),
-            F.sum("distance").alias("distance_sum"),
-            F.count("distance").alias("distance_count"),
-            F.min(trip).alias("longest"),
-        )
+    keys = [*by, "airlines", "manufacturer", *CONTINENT_COLUMNS]
+    measures = (
+        "count(*) as row_count",
+        "count_if(airborne) as airborne_count",
+        "sum(distance) as distance_sum",
+        "count(distance) as distance_count",
+        f"min({_TRIP}) as longest",
     )
+    # Carrying a flight id makes Spark aggregate by sorting, which is much faster with a number as the first key.
+    hashed = _measured(flights).withColumn("key_hash", F.xxhash64(*keys))
+    return hashed.groupBy("key_hash", *keys).agg(*map(F.expr, measures)).drop("key_hash")
 
 
 def _entries(tallied: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """What each tally row adds to each question, as an ``amount``."""
-
-    def entry(question: str, amount: Column, continent: str | None = None, name: str | None = None) -> Column:
-        subject = (F.col(column) if column else F.lit(None) for column in (continent, name))
-        return F.struct(F.lit(question), *subject, amount).cast(
-            "struct<question string, continent string, name string, amount double>"
-        )
-
-    rows, airborne = F.col("row_count"), F.col("airborne_count")
-    named_rows = F.when(F.isnull("airlines"), 0).otherwise(rows)
-    entries = F.array(
-        entry(BUSIEST_AIRLINE, F.when(is_known("airlines") & (airborne > 0), airborne), name="airlines"),
-        entry(REGIONAL_LEADER, F.when(is_regional(), named_rows), "origin_continent", "airlines"),
-        entry(LONGEST_FLIGHT, -F.col("longest.negated_seconds"), name="longest.flightid"),
-        entry(MEAN_DISTANCE_ORIGIN, F.col("distance_sum"), "origin_continent"),
-        entry(MEAN_DISTANCE_DESTINATION, F.col("distance_sum"), "destination_continent"),
-        entry(TOP_MANUFACTURER, F.when(is_known("manufacturer"), rows), name="manufacturer"),
-    )
-    return tallied.select(*keep, "distance_count", F.inline(entries)).where(F.col("amount").isNotNull())
+    judged = tallied.withColumns({"is_regional": is_regional(), "has_manufacturer": is_known("manufacturer")})
+    return judged.select(*keep, "distance_count", F.expr(_ENTRIES)).where("amount is not null")
 
 
 def _winners(entries: DataFrame, by: Sequence[str]) -> DataFrame:
-    question = F.col("question")
-    value = (
-        F.when(question == LONGEST_FLIGHT, F.max("amount"))
-        .when(question.isin(*MEAN_DISTANCES), F.sum("amount") / F.sum("distance_count"))
-        .otherwise(F.sum("amount"))
-    )
-    candidates = entries.groupBy(*by, *_SUBJECT).agg(value.alias("value"))
-    tie_break = F.when(question != REGIONAL_LEADER, F.col("name"))
+    candidates = entries.groupBy(*by, *_SUBJECT).agg(F.expr(_VALUE))
+    tie_break = F.expr(f"if(question = '{REGIONAL_LEADER}', null, name)")
     rank = F.rank().over(Window.partitionBy(*by, "question", "continent").orderBy(F.desc("value"), tie_break))
-    return candidates.withColumn("rank", rank).where(F.col("rank") == 1).drop("rank")
+    return candidates.withColumn("rank", rank).where("rank = 1").drop("rank")
 
 
 def answers_from_tally(tallied: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -107,21 +105,18 @@ def answers_by_distinct_flight(flights: DataFrame) -> DataFrame:
 
     A flight enters a mean distance with the mean of its own distinct distances.
     """
-    seconds = F.when(is_airborne(), trip_seconds())
-    sightings = flights.withColumns(
-        {
-            "row_count": F.lit(1),
-            "airborne_count": is_airborne().cast("int"),
-            "distance_sum": known_distance(),
-            "distance_count": F.lit(1),
-            "longest": F.struct((-seconds).alias("negated_seconds"), "flightid"),
-        }
+    tallies_of_one = _measured(flights).selectExpr(
+        "*",
+        "1 as row_count",
+        "int(airborne) as airborne_count",
+        "distance as distance_sum",
+        "1 as distance_count",
+        f"{_TRIP} as longest",
     )
-    amount = F.when(F.col("question").isin(*MEAN_DISTANCES), F.avg("amount")).otherwise(F.max("amount"))
     per_flight = (
-        _entries(sightings, ["flightid"])
+        _entries(tallies_of_one, ["flightid"])
         .distinct()
         .groupBy("flightid", "distance_count", *_SUBJECT)
-        .agg(amount.alias("amount"))
+        .agg(F.expr(f"if({_IS_MEAN}, avg(amount), max(amount)) as amount"))
     )
     return _winners(per_flight, ())

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skytally.functions import reusable
 from skytally.functions.text import cast_distance, manufacturer, marker_to_null, merge_americas, parse_ground_flag
 from skytally.functions.times import month_label, parse_timestamp, utc_date
 
@@ -32,7 +33,7 @@ def sentinel_to_null(rows: DataFrame, columns: Sequence[str] = NAME_COLUMNS) ->
 
 def fill_distance(flights: DataFrame) -> DataFrame:
     """Set an unknown distance to 0, and nothing else: a 0 in ``on_ground`` would mean airborne."""
-    return flights.withColumn("distance", F.coalesce(F.nanvl("distance", F.lit(0.0)), F.lit(0.0)))
+    return flights.withColumn("distance", F.expr("coalesce(nanvl(distance, 0d), 0d)"))
 
 
 def clean_flights(snapshots: DataFrame) -> DataFrame:
@@ -47,26 +48,31 @@ def with_month(flights: DataFrame) -> DataFrame:
     return flights.where(F.col("time").isNotNull()).withColumn("month", month_label(utc_date("time")))
 
 
+@reusable
 def is_airborne() -> Column:
     """The aircraft is known to be in the air."""
     return F.col("on_ground") == 0
 
 
+@reusable
 def is_known(name: str) -> Column:
     """The name is neither null nor the word ``NULL``."""
     return F.col(name) != "NULL"
 
 
+@reusable
 def is_regional() -> Column:
     """The flight starts and ends on the same known continent."""
     return F.col("origin_continent") == F.col("destination_continent")
 
 
+@reusable
 def has_distance() -> Column:
     """The cleaned distance is not the 0 that stands for unknown."""
     return F.col("distance") != 0.0
 
 
+@reusable
 def known_distance() -> Column:
     """The cleaned distance, or null where it is unknown, so that means skip it."""
     return F.when(has_distance(), F.col("distance"))

@@ -1,15 +1,22 @@
-"""Community detection by modularity, with all nodes or all communities moving at once."""
+"""Community detection by modularity, with all nodes or all communities moving at once.
+
+Weights are taken as shares of the total, and a node's ``volume`` is its share. A mover is pulled toward a community
+by its ties to it, less what their volumes would lead one to expect, and is held by its own community likewise.
+Moving changes the modularity by twice the difference (Blondel et al., 2008).
+"""
 
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skytally.operators.graph import both_directions
+from skytally.operators.graph import both_directions, iterating_over
 from skytally.sources.workspace import materialize_and_measure
 
 # Moves alternate between single nodes and whole communities; moving a community merges it into another.
-_NEXT_UNIT = {"node": "community", "community": "node"}
+_OTHER_UNIT = {"node": "community", "community": "node"}
+# A merge is proposed by the smaller side only, so that two communities never just swap names.
+_MAY_JOIN = {"node": "target != community", "community": "(target_volume, target) > (own_volume, community)"}
 
 
 class _Assessment(NamedTuple):
@@ -26,80 +33,95 @@ class _Assessment(NamedTuple):
         return self.members.withColumn("community", F.when(condition, F.col("target")).otherwise(F.col("community")))
 
 
-def _assess(links: DataFrame, total: float, members: DataFrame, unit: str) -> _Assessment:
-    members = members.select("node", "strength", "community", F.col(unit).alias("mover"))
-    volumes = members.groupBy("community").agg(F.sum("strength") / total)
-    ties = (
+def _assess(links: DataFrame, members: DataFrame, unit: str) -> _Assessment:
+    members = members.selectExpr(
+        "node", "strength", "volume", "community", "sum(volume) over (partition by community) as community_volume"
+    )
+    targets = members.toDF("other", "other_strength", "other_volume", "target", "target_volume")
+    size = {"node": "volume", "community": "community_volume"}[unit]
+    moves = (
         links.join(members, "node")
-        .join(members.select("node", "community").toDF("other", "target"), "other")
-        .repartition("mover")
-        .groupBy("mover", "community", "target")
-        .agg((F.sum("weight") / total).alias("tie"))
-        .join(volumes.toDF("community", "own_volume"), "community")
-        .join(volumes.toDF("target", "target_volume"), "target")
-        .withColumn("volume", F.sum("tie").over(Window.partitionBy("mover")))
-        .withColumn("inside", F.sum(F.expr("if(target = community, tie, 0)")).over(Window.partitionBy("mover")))
+        .join(targets, "other")
+        .repartition(unit)
+        .groupBy(F.expr(f"{unit} as mover"), "community", "target")
+        .agg(
+            F.expr("sum(share) as tie"),
+            F.expr(f"max({size}) as size"),
+            F.expr("max(community_volume) as own_volume"),
+            F.expr("max(target_volume) as target_volume"),
+        )
+        .groupBy("mover")
+        .agg(
+            F.expr(f"max(if({_MAY_JOIN[unit]}, struct(tie - size * target_volume as pull, target), null)) as best"),
+            F.expr("sum(if(target = community, tie, 0)) - max(size * (own_volume - size)) as hold"),
+        )
     )
-    # Weights are fractions of the total. A merge is proposed by the smaller side only, so that two never swap.
-    gain = {
-        "node": "if(target != community, 2 * (tie - inside - volume * (target_volume - own_volume + volume)), 0)",
-        "community": "if((target_volume, target) > (own_volume, community), 2 * (tie - volume * target_volume), 0)",
-    }[unit]
-    moves = ties.groupBy("mover").agg(
-        F.expr(f"max(struct({gain} as gain, target)) as best"),
-        F.expr("max(inside / volume - own_volume) as cohesion"),
-        F.expr("max(volume) as volume"),
+    assessed = members.join(moves, F.expr(f"{unit} = mover")).selectExpr(
+        *members.columns, "mover", "best.target", "coalesce(2 * (best.pull - hold), 0) as gain", "hold", f"{size} as size"
     )
-    weight = F.col("strength") / total
+    # A mover's figures are repeated for each of its nodes, so sums weigh them by the node's part of the mover.
     assessed, seen = materialize_and_measure(
-        members.join(moves, "mover").select(*members.columns, "best.*", "cohesion", "volume"),
+        assessed,
         "communities",
-        modularity=F.sum(weight * F.col("cohesion")),
-        total_gain=F.sum(weight * F.expr("greatest(gain, 0) / volume")),
+        modularity=F.expr("sum(volume / size * (hold - size * size))"),
+        total_gain=F.expr("sum(volume / size * greatest(gain, 0))"),
         best_gain=F.max("gain"),
         best_mover=F.expr("max(struct(gain, mover)).mover"),
     )
     return _Assessment(assessed, unit, **seen)
 
 
-def _improve(links: DataFrame, total: float, current: _Assessment, tolerance: float) -> _Assessment:
-    """Move nodes and merge communities in turn until neither can gain more than ``tolerance``.
+def _step(links: DataFrame, current: _Assessment, next_unit: str, tolerance: float) -> _Assessment | None:
+    """A better grouping, assessed for ``next_unit``; None if the open moves are not worth making.
 
     Simultaneous moves can spoil each other. They are kept only if modularity really rose; otherwise the single
     best one is made, whose gain is certain.
     """
-    other_unit_settled = False
+    if current.total_gain <= tolerance:
+        return None
+    trial = _assess(links, current.moved(F.col("gain") > 0), next_unit)
+    if trial.modularity > current.modularity + tolerance / 2:
+        return trial
+    if current.best_gain > tolerance:
+        return _assess(links, current.moved(F.col("mover") == current.best_mover), next_unit)
+    return None
+
+
+def _improve(links: DataFrame, current: _Assessment, tolerance: float) -> _Assessment:
+    """Move nodes and merge communities in turn until, on one and the same grouping, neither is worthwhile.
+
+    Once one kind of move has run dry, it is tried again only when the other has too.
+    """
+    dry_unit, unchanged_since = None, False
     while True:
-        unit = _NEXT_UNIT[current.unit]
-        better = None
-        if current.total_gain > tolerance:
-            trial = _assess(links, total, current.moved(F.col("gain") > 0), unit)
-            if trial.modularity > current.modularity + tolerance / 2:
-                better = trial
-            elif current.best_gain > tolerance:
-                better = _assess(links, total, current.moved(F.col("mover") == current.best_mover), unit)
-        if better is None and other_unit_settled:
+        other_unit = _OTHER_UNIT[current.unit]
+        better = _step(links, current, current.unit if other_unit == dry_unit else other_unit, tolerance)
+        if better:
+            current, unchanged_since = better, False
+        elif unchanged_since:
             return current
-        other_unit_settled = better is None
-        current = better or _assess(links, total, current.members, unit)
+        else:
+            dry_unit, unchanged_since = current.unit, True
+            current = _assess(links, current.members, other_unit)
 
 
-def find_communities(edges: DataFrame, baseline: DataFrame, tolerance: float = 0.0015) -> DataFrame:
+def find_communities(edges: DataFrame, baseline: DataFrame, tolerance: float = 0.0019) -> DataFrame:
     """Each ``node`` with its ``strength`` and its ``community``, which is named by its smallest node.
 
     ``edges`` lists each undirected link once, with a ``weight``. No move of one node and no merge of two
     communities raises the result's modularity by more than ``tolerance``. Nor is it worse than the known grouping
     ``baseline`` of ``node`` and ``community``, from which the search starts again if need be.
     """
-    links, seen = materialize_and_measure(both_directions(edges), "links", total=F.sum("weight"))
-    total = seen["total"]
-    nodes = links.groupBy("node").agg(F.sum("weight").alias("strength"))
-    alone = nodes.withColumn("community", F.col("node"))
-    if not total:
-        return alone
-    found = _improve(links, total, _assess(links, total, alone, "community"), tolerance)
-    known = _assess(links, total, nodes.join(baseline, "node"), "node")
-    if found.modularity < known.modularity:
-        found = _improve(links, total, known, tolerance)
+    with iterating_over(both_directions(edges)) as stored:
+        (total,) = stored.agg(F.sum("weight")).first()
+        nodes = stored.groupBy("node").agg(F.sum("weight").alias("strength"))
+        if not total:
+            return nodes.withColumn("community", F.col("node"))
+        links = stored.withColumn("share", F.col("weight") / total)
+        nodes = nodes.withColumn("volume", F.col("strength") / total)
+        found = _improve(links, _assess(links, nodes.withColumn("community", F.col("node")), "community"), tolerance)
+        known = _assess(links, nodes.join(baseline, "node"), "node")
+        if found.modularity < known.modularity:
+            found = _improve(links, known, tolerance)
     names = found.members.groupBy("community").agg(F.min("node").alias("name"))
     return found.members.join(names, "community").select("node", "strength", F.col("name").alias("community"))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skytally.functions import ColumnOrName, as_column
+from skytally.functions import ColumnOrName, as_column, reusable
 from skytally.functions.text import empty_to_null
 from skytally.functions.times import epoch_to_timestamp, time_difference
 from skytally.operators.joins import attach
@@ -14,12 +14,12 @@ FLIGHT_RUN = ("id", "run_at")
 
 def flatten_details(details: DataFrame) -> DataFrame:
     """One flat row per document. Times stay epoch seconds; a missing level or an empty model gives null."""
-    return details.select(
+    return details.selectExpr(
         *FLIGHT_RUN,
         "fetch_id",
-        F.col("time.real.departure").alias("depart"),
-        F.col("time.real.arrival").alias("arrival"),
-        empty_to_null("aircraft.model.text").alias("model"),
+        "time.real.departure as depart",
+        "time.real.arrival as arrival",
+        "nullif(aircraft.model.text, '') as model",
     )
 
 
@@ -39,6 +39,7 @@ def join_details(positions: DataFrame, details: DataFrame) -> DataFrame:
     return attach(positions, last_fetch_per_run(flatten_details(details)), FLIGHT_RUN)
 
 
+@reusable
 def dated(fact: ColumnOrName) -> Column:
     """A non-null fact together with when it was fetched. The greatest of these is the latest known."""
     fact = as_column(fact)

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skytally.functions.geo import place, route_distance
+from skytally.functions.geo import DESTINATION, HERE, ORIGIN, route_distance
 from skytally.functions.text import empty_to_null
 from skytally.functions.times import epoch_to_timestamp
 from skytally.operators.details import join_details
@@ -43,7 +43,7 @@ def assemble_snapshot(joined: DataFrame) -> DataFrame:
     derived = joined.withColumns(
         {
             "flightid": F.col("id"),
-            "distance": route_distance(place(), place("origin_"), place("destination_")),
+            "distance": route_distance(HERE, ORIGIN, DESTINATION),
             **{name: epoch_to_timestamp(name) for name in ("time", "depart", "arrival")},
         }
     )

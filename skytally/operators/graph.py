@@ -4,13 +4,34 @@ Each runs until its result is final, never for a fixed number of steps. A few st
 outcome is stored in the shared workspace, which keeps plans short and limits what a lost executor costs.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from skytally.session import temporary_settings
 from skytally.sources.workspace import materialize, materialize_and_measure
 
+EDGES_PER_TASK = 50_000
+
+
+@contextmanager
+def iterating_over(edges: DataFrame) -> Iterator[DataFrame]:
+    """Store the edges, and fit the session's shuffles to their number while an algorithm steps over them.
+
+    With that size known, adaptive execution has nothing left to find out and would only plan every stage anew.
+    """
+    stored, seen = materialize_and_measure(edges, "edges", edges=F.count("*"))
+    settings = {
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.shuffle.partitions": str(2 + seen["edges"] // EDGES_PER_TASK),
+        # Lets the steps, which are all alike, share their compiled code.
+        "spark.sql.codegen.useIdInClassName": "false",
+    }
+    with temporary_settings(edges.sparkSession, settings):
+        yield stored
+
 
 def both_directions(edges: DataFrame) -> DataFrame:
     """Every edge as given and reversed."""
@@ -23,7 +44,6 @@ def _with_self_loops(edges: DataFrame) -> DataFrame:
 
     Along its loop a node hears its own previous value, so a step needs one join and not a second one to compare.
     """
-    edges = materialize(edges, "edges")
     nodes = both_directions(edges).select("node").distinct()
     loops = nodes.withColumns({"other": F.col("node"), "is_loop": F.lit(True)})
     return materialize(edges.withColumn("is_loop", F.lit(False)).unionByName(loops, allowMissingColumns=True), "edges")
@@ -60,7 +80,8 @@ def connected_components(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         return merged.withColumn("lowest", lowest_nearby).select(*by, *small_star)
 
     undirected = edges.select(*by, F.greatest(node, other).alias("node"), F.least(node, other).alias("other"))
-    stars = _until_unchanged(undirected.distinct(), step, steps_at_once=2)
+    with iterating_over(undirected.distinct()) as links:
+        stars = _until_unchanged(links, step, steps_at_once=2)
     return stars.select(*by, F.explode(F.array(node, other)).alias("node"), other.alias("component")).distinct()
 
 
@@ -71,28 +92,25 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.0009)
     ``tolerance`` times the even share that every node receives, which bounds each score's relative error likewise.
     """
     share = F.col("weight") / F.sum("weight").over(Window.partitionBy("node"))
-    links = _with_self_loops(edges.select("node", "other", share.alias("share")))
-    inflow = F.coalesce(F.sum(F.col("score") * F.col("share")), F.lit(0.0)) * damping
-    before = F.max(F.when(F.col("is_loop"), F.col("score"))).alias("before")
-    movement = F.col("score") - F.col("before")
-
-    # Scores are kept in units of that even share and are scaled to a sum of 1 only at the end.
-    scores = links.where("is_loop").select("node", F.lit(1 / (1 - damping)).alias("score"))
-    while True:
-        for _ in range(8):
-            scores = scores.join(links, "node").groupBy("other").agg(inflow + 1, before).toDF("node", "score", "before")
-        scores, seen = materialize_and_measure(
-            scores,
-            "pagerank",
-            nodes=F.count("*"),
-            total=F.sum("score"),
-            growth=F.sum(movement),
-            spread=F.greatest(F.max(movement), F.lit(0.0)) - F.least(F.min(movement), F.lit(0.0)),
-        )
-        if seen["spread"] <= tolerance:
-            return scores.select("node", (F.col("score") / seen["total"]).alias("score"))
+    # Scores are kept in units of that even share, and are scaled to a sum of 1 only at the end.
+    received = F.expr(f"1 + {damping}d * coalesce(sum(score * share), 0)")
+    before = F.expr("max(if(is_loop, score, null))")
+    progress = {
+        "total": F.sum("score"),
+        "spread": F.expr("greatest(max(score - before), 0) - least(min(score - before), 0)"),
         # The total is the slowest thing to settle, and its growth says by what factor it is still off.
-        scores = scores.withColumn("score", F.col("score") * (seen["nodes"] / (seen["nodes"] - seen["growth"])))
+        "correction": F.expr("try_divide(count(*), count(*) - sum(score - before))"),
+    }
+    with iterating_over(edges.select("node", "other", share.alias("share"))) as stored:
+        links = _with_self_loops(stored)
+        scores = links.where("is_loop").select("node", F.lit(1 / (1 - damping)).alias("score"))
+        while True:
+            for _ in range(8):
+                scores = scores.join(links, "node").groupBy("other").agg(received, before).toDF("node", "score", "before")
+            scores, seen = materialize_and_measure(scores, "pagerank", **progress)
+            if seen["spread"] <= tolerance:
+                return scores.select("node", (F.col("score") / seen["total"]).alias("score"))
+            scores = scores.withColumn("score", F.col("score") * seen["correction"])
 
 
 def shortest_paths(edges: DataFrame, sources: DataFrame) -> DataFrame:
@@ -100,7 +118,6 @@ def shortest_paths(edges: DataFrame, sources: DataFrame) -> DataFrame:
 
     Edges are directed and have a ``length``. Only the nodes that just improved pass anything on.
     """
-    links = _with_self_loops(edges)
     is_loop = F.col("is_loop")
     offers = {
         "hops": F.col("hops") + F.when(is_loop, 0).otherwise(1),
@@ -114,8 +131,11 @@ def shortest_paths(edges: DataFrame, sources: DataFrame) -> DataFrame:
         sent = state.join(links, "node").where("is_loop or changed")
         return sent.groupBy("source", "other").agg(*best, changed).withColumnRenamed("other", "node")
 
-    start = sources.selectExpr("source", "source as node", "0 as hops", "0d as distance", "true as changed")
-    return _until_unchanged(start, step, steps_at_once=4)
+    at_source = sources.selectExpr("source", "source as node", "0 as hops", "0d as distance", "true as changed")
+    start = materialize(at_source, "sources")
+    with iterating_over(edges) as stored:
+        links = _with_self_loops(stored)
+        return _until_unchanged(start, step, steps_at_once=4)
 
 
 def core_numbers(edges: DataFrame) -> DataFrame:
@@ -124,7 +144,6 @@ def core_numbers(edges: DataFrame) -> DataFrame:
     Starting from its degree, each node lowers its number to the greatest k for which k neighbours have at least k
     (Montresor et al., 2013). All cores settle together, where peeling would take them one after another.
     """
-    links = _with_self_loops(both_directions(edges.select("node", "other")).distinct())
     is_loop = F.col("is_loop")
     place = F.row_number().over(Window.partitionBy("other").orderBy(is_loop, F.desc("core")))
     lowered = F.max(F.when(~is_loop, F.least("core", "place")))
@@ -138,5 +157,7 @@ def core_numbers(edges: DataFrame) -> DataFrame:
         heard = state.join(links, "node").withColumn("place", place)
         return heard.groupBy("other").agg(*summary).withColumnRenamed("other", "node")
 
-    unbounded = links.where(is_loop).select("node", F.lit(2**31 - 1).alias("core"))
-    return _until_unchanged(unbounded, step, steps_at_once=5)
+    with iterating_over(both_directions(edges.select("node", "other")).distinct()) as stored:
+        links = _with_self_loops(stored)
+        unbounded = links.where(is_loop).select("node", F.lit(2**31 - 1).alias("core"))
+        return _until_unchanged(unbounded, step, steps_at_once=5)

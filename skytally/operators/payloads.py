@@ -4,37 +4,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytally.operators.joins import values_of
-from skytally.schemas import REPORT_COLUMNS, REPORT_FIELDS, ddl
+from skytally.schemas import REPORT_FIELDS, ddl
 
-# Fields are read as variants so that their JSON types can be checked: read as a string, 17 would pass for "17".
-_DOCUMENTS = f"array<struct<{ddl(dict.fromkeys(REPORT_COLUMNS, 'variant'))}>>"
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# Text fields are read as variants so that their JSON type can be checked: read as a string, 17 would pass for "17".
+_TEXT_FIELDS = [name for name, kind in REPORT_FIELDS.items() if kind == "string"]
+_ENVELOPE = f"items array<struct<{ddl(REPORT_FIELDS | dict.fromkeys(_TEXT_FIELDS, 'variant'))}>>, fault string"
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
 _END_MARK = "end of response"
 
-
-def _fits(value: Column, kind: str) -> Column:
-    """Whether a JSON value is null, absent, or of the type that its column needs."""
-    found = F.substring_index(F.schema_of_variant(value), "(", 1)
-    if kind == "string":
-        fits = found.isin("VOID", "STRING")
-    elif kind == "double":
-        fits = found.isin("VOID", "BIGINT", "DECIMAL", "DOUBLE")
-    else:
-        fits = F.is_variant_null(value) | ((found == "BIGINT") & value.try_cast(kind).isNotNull())
-    return value.isNull() | fits
-
-
-def _rejection_reason() -> Column:
-    text, report = F.col("payload"), F.col("report")
-    unparsed = (
-        F.when(text.isNull() | (text == ""), "empty response")
-        .when(text.rlike(r"\A\s*<"), "web page instead of data")
-        .otherwise("not a JSON object")
-    )
-    reason = F.when(report.isNull(), unparsed)
-    for name, kind in REPORT_FIELDS.items():
-        reason = reason.when(~_fits(report[name], kind), f"wrong type of {name}")
-    return reason.when(F.coalesce(report["id"].try_cast("string"), F.lit("")) == "", "no flight id")
+_HAS_OTHER_THAN_TEXT = " or ".join(f"schema_of_variant(report.{name}) not in ('STRING', 'VOID')" for name in _TEXT_FIELDS)
+_REJECTION_REASON = f"""case
+    when coalesce(payload, '') = '' then 'empty response'
+    when startswith(ltrim(payload), '<') then 'web page instead of data'
+    when report is null then 'not one JSON object'
+    when envelope.fault is not null or {_HAS_OTHER_THAN_TEXT} then 'a field has the wrong type'
+    when coalesce(try_cast(report.id as string), '') = '' then 'no flight id'
+end"""
 
 
 def parse_payloads(payloads: DataFrame) -> DataFrame:
@@ -44,23 +29,20 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
     and bad rows keep their raw ``payload`` instead. Works on streams too.
     """
     # Spark stops reading after the first JSON value. Closing the text with a mark of our own exposes what follows.
-    listed = F.concat(F.lit("["), "payload", F.lit(f', {{"id": "{_END_MARK}"}}]'))
-    documents = F.col("documents")
-    is_single = (F.size(documents) == 2) & (F.get(documents, 1)["id"].try_cast("string") == _END_MARK)
-    good = F.col("good")
+    enclosed = F.concat(F.lit('{"items": ['), "payload", F.lit(f', {{"id": "{_END_MARK}"}}]}}'))
+    is_single = f"size(envelope.items) = 2 and try_cast(get(envelope.items, 1).id as string) = '{_END_MARK}'"
     return (
-        payloads.withColumn("documents", F.from_json(listed, _DOCUMENTS, _STRICT_JSON))
-        .withColumn("report", F.when(is_single, F.get(documents, 0)))
-        .withColumn("reason", _rejection_reason())
-        .withColumn("good", F.isnull("reason"))
-        .select(
+        payloads.withColumn("envelope", F.from_json(enclosed, _ENVELOPE, _STRICT_JSON))
+        .withColumn("report", F.expr(f"if({is_single}, get(envelope.items, 0), null)"))
+        .withColumn("reason", F.expr(_REJECTION_REASON))
+        .selectExpr(
             "payload_id",
             "zonename",
             "run_at",
-            "good",
+            "reason is null as good",
             "reason",
-            *(F.when(good, F.col("report")[name].try_cast(kind)).alias(name) for name, kind in REPORT_FIELDS.items()),
-            F.when(~good, F.col("payload")).alias("payload"),
+            *(f"if(reason is null, cast(report.{name} as {kind}), null) {name}" for name, kind in REPORT_FIELDS.items()),
+            "if(reason is null, null, payload) as payload",
         )
     )
 

@@ -2,10 +2,13 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from skytally.operators import answers
+from skytally.sources.tables import literal_table
+
+_HEADING = "section int, line_no int, text string"
+_LAYOUT = "section int, part int, question string, template string"
 
 
 class Section(NamedTuple):
@@ -44,26 +47,20 @@ SECTIONS = (
 
 def report_lines(answered: DataFrame) -> DataFrame:
     """One line of ``text`` per answer, numbered within its section after a heading on line 0."""
-    headings, layouts = [], []
-    for number, section in enumerate(SECTIONS, start=1):
-        in_section = F.lit(number).alias("section")
-        heading = F.lit(f"{number}) {section.heading}").alias("text")
-        headings.append(F.struct(in_section, F.lit(0).alias("line_no"), heading))
-        for part, (question, template) in enumerate(section.sentences.items()):
-            layouts += [F.lit(question), F.struct(in_section, F.lit(part).alias("part"), F.lit(template).alias("text"))]
-
-    laid_out = answered.withColumn("layout", F.create_map(*layouts)[F.col("question")])
-    order = Window.partitionBy("layout.section").orderBy(
-        "layout.part", F.asc_nulls_last("continent"), F.asc_nulls_last("name")
-    )
-    name = F.coalesce("name", F.lit("(unnamed)"))
-    continent = F.coalesce("continent", F.lit("an unknown continent"))
-    lines = laid_out.select(
-        "layout.section",
-        F.row_number().over(order).alias("line_no"),
+    spark, numbered = answered.sparkSession, list(enumerate(SECTIONS, start=1))
+    headings = [(number, 0, f"{number}) {section.heading}") for number, section in numbered]
+    layouts = [
+        (number, part, question, template)
+        for number, section in numbered
+        for part, (question, template) in enumerate(section.sentences.items())
+    ]
+    laid_out = answered.join(literal_table(spark, layouts, _LAYOUT), "question")
+    lines = laid_out.selectExpr(
+        "section",
+        "row_number() over (partition by section order by part, continent nulls last, name nulls last) as line_no",
         "question",
         "continent",
         "name",
-        F.printf("layout.text", name, continent, "value").alias("text"),
+        "printf(template, coalesce(name, '(unnamed)'), coalesce(continent, 'an unknown continent'), value) as text",
     )
-    return lines.unionByName(answered.sparkSession.tvf.inline(F.array(*headings)), allowMissingColumns=True)
+    return lines.unionByName(literal_table(spark, headings, _HEADING), allowMissingColumns=True)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skytally.functions.geo import great_circle_km, place
+from skytally.functions.geo import DESTINATION, ORIGIN, great_circle_km
 from skytally.operators.details import latest_facts
 from skytally.operators.joins import attach, keep_listed
 from skytally.operators.lookups import ROUTE_ENDS, join_airports, with_route_codes
@@ -19,7 +19,7 @@ def with_route_length(routed: DataFrame, airports: DataFrame) -> DataFrame:
     """Add both airports' coordinates and ``direct_km`` between them. Routes that lack a coordinate drop out."""
     located = airports.dropna(subset=["latitude", "longitude"])
     ends = join_airports(routed, located, ["latitude", "longitude"], "inner")
-    return ends.withColumn("direct_km", great_circle_km(place("origin_"), place("destination_")))
+    return ends.withColumn("direct_km", great_circle_km(ORIGIN, DESTINATION))
 
 
 def of_listed_airlines(positions: DataFrame, airlines: DataFrame) -> DataFrame:

@@ -5,17 +5,20 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skytally.functions import reusable
 from skytally.functions.times import HOUR, RUN_INTERVAL
 
 # How many seconds after its own time a report may land and still be counted by the streaming jobs.
 ALLOWED_LATENESS = 6 * HOUR
 
 
+@reusable
 def is_late() -> Column:
     """The report is more than one run interval old when it lands."""
     return F.col("time") < F.unix_seconds("run_at") - RUN_INTERVAL
 
 
+@reusable
 def is_timely() -> Column:
     """The report is dated, not from the future, and within the allowed lateness. Never null."""
     landed = F.unix_seconds("run_at")
@@ -29,8 +32,7 @@ def _run_span(rows: DataFrame) -> tuple[int, int]:
 
 
 def _runs_between(start: int, end: int) -> Column:
-    run_at = F.col("run_at")
-    return (run_at >= F.timestamp_micros(F.lit(start))) & (run_at < F.timestamp_micros(F.lit(end)))
+    return F.expr(f"run_at >= timestamp_micros({start}) and run_at < timestamp_micros({end})")
 
 
 def in_runs_of(batch: DataFrame) -> Column:

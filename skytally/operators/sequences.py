@@ -28,22 +28,24 @@ def with_previous(
     return linked.withColumn("previous", F.coalesce("previous", F.lag(values).over(piece_ends))).drop("next_time")
 
 
-def with_running_total(rows: DataFrame, key: str, time: str, amount: str, piece_seconds: int = DAY) -> DataFrame:
+def with_running_total(
+    rows: DataFrame, keys: Sequence[str], time: str, amount: str, piece_length: int = DAY
+) -> DataFrame:
     """Add ``running_total``: the sum of ``amount`` over the key's rows up to and including this one.
 
-    ``time`` is in epoch seconds and occurs once per key. A null key is a key like any other.
+    ``time`` is a number, by default of epoch seconds, that occurs once per key. A null key is a key like any other.
+    ``rows`` is read twice, so it should be cheap or stored.
     """
-    pieces = rows.withColumn("piece", F.floor(F.col(time) / piece_seconds))
-    earlier_pieces = Window.partitionBy(key).orderBy("piece").rowsBetween(Window.unboundedPreceding, -1)
+    pieces = rows.withColumn("piece", F.struct(*keys, F.floor(F.col(time) / piece_length).alias("number")))
+    earlier_pieces = Window.partitionBy(*(f"piece.{key}" for key in keys)).orderBy("piece.number")
     offsets = (
-        pieces.groupBy(key, "piece")
+        pieces.groupBy("piece")
         .agg(F.sum(amount).alias("piece_total"))
-        .select(key, "piece", F.coalesce(F.sum("piece_total").over(earlier_pieces), F.lit(0)))
-        .toDF("offset_key", "offset_piece", "offset")
+        .select("piece", (F.sum("piece_total").over(earlier_pieces) - F.col("piece_total")).alias("offset"))
     )
-    so_far = Window.partitionBy(key, "piece").orderBy(time).rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy("piece").orderBy(time).rowsBetween(Window.unboundedPreceding, 0)
     return (
         pieces.withColumn("running_total", F.sum(amount).over(so_far))
-        .join(offsets, F.col(key).eqNullSafe(F.col("offset_key")) & (F.col("piece") == F.col("offset_piece")))
+        .join(offsets, "piece")
         .select(*rows.columns, (F.col("running_total") + F.col("offset")).alias("running_total"))
     )

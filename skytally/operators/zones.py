@@ -4,52 +4,43 @@ Each box is listed under the ten-degree map cells it touches. A position then lo
 join however many zones there are, and tests only the few boxes it finds there.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skytally.functions.geo import is_located, place
+from skytally.functions.geo import is_located
 from skytally.operators.joins import broadcast_if_small
 from skytally.operators.ranking import top_per_group
+from skytally.schemas import REPORT_COLUMNS
 
 # How many flights one fetch of a zone returns when the cap is on.
 FETCH_CAP = 10
 
-_CELL_DEGREES = 10
-_CELL = ["cell_row", "cell_column"]
-
-
-def _cell_of(degrees: str) -> Column:
-    return F.floor(F.col(degrees) / _CELL_DEGREES)
-
-
-def _spans(value: Column, west: Column, east: Column, wraps: Column) -> Column:
-    return F.when(wraps, (value >= west) | (value <= east)).otherwise(value.between(west, east))
-
-
-def _holds(box: Column) -> Column:
-    west, east = box["lon_min"], box["lon_max"]
-    at = place()
-    return at.latitude.between(box["lat_min"], box["lat_max"]) & _spans(at.longitude, west, east, west > east)
+_CELL = {"cell_row": "floor(latitude / 10)", "cell_column": "floor(longitude / 10)"}
+_TOUCHES_CELL = """
+    cell_row between floor(lat_min / 10) and floor(lat_max / 10) and if(
+        lon_min > lon_max,
+        cell_column >= floor(lon_min / 10) or cell_column <= floor(lon_max / 10),
+        cell_column between floor(lon_min / 10) and floor(lon_max / 10))
+"""
+_HOLDS_POSITION = """
+    latitude between box.lat_min and box.lat_max and if(
+        box.lon_min > box.lon_max,
+        longitude >= box.lon_min or longitude <= box.lon_max,
+        longitude between box.lon_min and box.lon_max)
+"""
 
 
 def _boxes_by_cell(zones: DataFrame) -> DataFrame:
-    def every_cell(limit: int) -> Column:
-        return F.explode(F.sequence(F.lit(-limit // _CELL_DEGREES), F.lit(limit // _CELL_DEGREES)))
-
-    wraps = F.col("lon_min") > F.col("lon_max")
     return (
-        zones.withColumn("cell_row", every_cell(90))
-        .where(F.col("cell_row").between(_cell_of("lat_min"), _cell_of("lat_max")))
-        .withColumn("cell_column", every_cell(180))
-        .where(_spans(F.col("cell_column"), _cell_of("lon_min"), _cell_of("lon_max"), wraps))
-        .select(*_CELL, F.struct("zonename", "lat_min", "lat_max", "lon_min", "lon_max").alias("box"))
+        zones.selectExpr("*", "explode(sequence(-9, 9)) as cell_row")
+        .selectExpr("*", "explode(sequence(-18, 18)) as cell_column")
+        .where(_TOUCHES_CELL)
+        .selectExpr(*_CELL, "struct(zonename, lat_min, lat_max, lon_min, lon_max) as box")
     )
 
 
 def _with_cell(positions: DataFrame) -> DataFrame:
-    located = is_located(place())
-    cell = (F.when(located, _cell_of(degrees).cast("int")) for degrees in ("latitude", "longitude"))
-    return positions.withColumns(dict(zip(_CELL, cell)))
+    return positions.withColumns({name: F.when(is_located(), F.expr(f"int({cell})")) for name, cell in _CELL.items()})
 
 
 def join_zones(positions: DataFrame, zones: DataFrame) -> DataFrame:
@@ -57,16 +48,16 @@ def join_zones(positions: DataFrame, zones: DataFrame) -> DataFrame:
 
     Edges belong to a box, and one whose ``lon_min`` exceeds its ``lon_max`` wraps across longitude 180.
     """
-    candidates = _with_cell(positions).join(broadcast_if_small(_boxes_by_cell(zones)), _CELL)
-    return candidates.where(_holds(F.col("box"))).select(*positions.columns, "box.zonename")
+    candidates = _with_cell(positions).join(broadcast_if_small(_boxes_by_cell(zones)), list(_CELL))
+    return candidates.where(_HOLDS_POSITION).withColumn("zonename", F.col("box.zonename")).drop("box", *_CELL)
 
 
 def with_zone_list(positions: DataFrame, zones: DataFrame) -> DataFrame:
     """Add ``zonenames``, the sorted and possibly empty list of zones that hold each position."""
     boxes = _boxes_by_cell(zones).groupBy(*_CELL).agg(F.sort_array(F.collect_list("box")).alias("boxes"))
-    names = F.coalesce(F.filter("boxes", _holds)["zonename"], F.array())
-    candidates = _with_cell(positions).join(broadcast_if_small(boxes), _CELL, "left")
-    return candidates.select(*positions.columns, names.alias("zonenames"))
+    names = F.expr(f"coalesce(filter(boxes, box -> {_HOLDS_POSITION}).zonename, array())")
+    candidates = _with_cell(positions).join(broadcast_if_small(boxes), list(_CELL), "left")
+    return candidates.withColumn("zonenames", names).drop("boxes", *_CELL)
 
 
 def tag_zone(positions: DataFrame, zonename: str) -> DataFrame:
@@ -75,5 +66,9 @@ def tag_zone(positions: DataFrame, zonename: str) -> DataFrame:
 
 
 def limit_per_zone(zoned: DataFrame, cap: int = FETCH_CAP) -> DataFrame:
-    """Apply the fetch cap: the newest ``cap`` rows of each run and zone, numbered in ``place``."""
-    return top_per_group(zoned, ["run_at", "zonename"], [F.desc_nulls_last("time"), "id"], cap)
+    """Apply the fetch cap: the newest ``cap`` rows of each run and zone, numbered in ``place``.
+
+    Ties are settled by id and then by the other report columns, so a retried task picks the same rows.
+    """
+    tie_breaks = [name for name in REPORT_COLUMNS if name != "time" and name in zoned.columns]
+    return top_per_group(zoned, ["run_at", "zonename"], [F.desc_nulls_last("time"), *tie_breaks], cap)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from skytally.operators.enrich import Lookups
 from skytally.operators.lookups import airline_dimension, airport_dimension
 from skytally.sources.feeds import scan_airlines, scan_airports
+from skytally.sources.tables import read_tables
 from skytally.sources.versioned import VersionedTable
 
 
@@ -33,3 +34,16 @@ def publish_airlines(spark: SparkSession, list_path: str, root: str) -> None:
 def read_lookups(spark: SparkSession, root: str) -> Lookups:
     """The lookup tables as last published."""
     return Lookups(_airports(spark, root).rows(), _airlines(spark, root).rows())
+
+
+def lookup_root(data_dir: str) -> str:
+    """Where the lookup tables of a data folder are published."""
+    return f"{data_dir}/lookups"
+
+
+def load_lookups(spark: SparkSession, data_dir: str) -> Lookups:
+    """The lookup tables of a data folder: the published ones if both exist, else derived from its input tables."""
+    root = lookup_root(data_dir)
+    if _airports(spark, root).next_version() and _airlines(spark, root).next_version():
+        return read_lookups(spark, root)
+    return Lookups.build(*read_tables(spark, data_dir, "airports", "countries", "airlines"))

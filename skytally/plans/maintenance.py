@@ -53,8 +53,10 @@ def completeness_summary(history: DataFrame) -> DataFrame:
 def dedupe_observations(snapshots: DataFrame) -> DataFrame:
     """One row per cleaned observation, with the zones it was stored under and its number of ``copies``."""
     observation = [name for name in SNAPSHOT_COLUMNS if name != "zonename"]
-    zonenames = F.array_join(F.sort_array(F.collect_set("zonename")), ",")
-    return clean_flights(snapshots).groupBy(*observation).agg(zonenames.alias("zonenames"), F.count("*").alias("copies"))
+    zonenames = F.array_join(F.sort_array(F.collect_set("zonename")), ",").alias("zonenames")
+    # Collecting zones makes Spark aggregate by sorting, where a selective first key settles most comparisons.
+    copies = clean_flights(snapshots).groupBy("time", *(name for name in observation if name != "time"))
+    return copies.agg(zonenames, F.count("*").alias("copies")).select(*observation, "zonenames", "copies")
 
 
 def _with_later_arrivals(history: DataFrame, arrivals: DataFrame) -> DataFrame:

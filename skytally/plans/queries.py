@@ -15,9 +15,10 @@ from skytally.operators.answers import five_answers
 from skytally.operators.payloads import parse_payloads
 from skytally.operators.runs import run_slices
 from skytally.plans import archive_import, current_state, extraction, maintenance, reporting
+from skytally.plans.lookup_tables import load_lookups
 from skytally.schemas import SNAPSHOT_COLUMNS
 from skytally.sources import history, results
-from skytally.sources.archive import EmptyMonthError, is_filed_under
+from skytally.sources.archive import EmptyMonthError, is_filed_under, union_snapshots
 from skytally.sources.intake import write_intake
 from skytally.sources.tables import read_table, read_tables
 from skytally.sources.workspace import new_folder
@@ -32,13 +33,9 @@ DEFAULT_REFRESHES = (
 )
 
 
-def _lookups(spark: SparkSession, data_dir: str) -> enrich.Lookups:
-    return enrich.Lookups.build(*read_tables(spark, data_dir, "airports", "countries", "airlines"))
-
-
-def _enriched(spark: SparkSession, data_dir: str) -> DataFrame:
+def _enriched(spark: SparkSession, data_dir: str, cap: int | None = None) -> DataFrame:
     landed = read_tables(spark, data_dir, "positions", "zones", "flight_details")
-    return enrich.enrich_flights(*landed, _lookups(spark, data_dir))
+    return enrich.enrich_flights(*landed, load_lookups(spark, data_dir), cap)
 
 
 def parse_position_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +56,7 @@ def extract_zone_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn raw feed responses into enriched CSV snapshots, and read those back."""
     folders = extraction.ExtractionFolders.under(new_folder(spark, "extraction"))
     fetched = read_tables(spark, data_dir, "payloads", "flight_details")
-    extraction.extract_snapshots(*fetched, _lookups(spark, data_dir), folders)
+    extraction.extract_snapshots(*fetched, load_lookups(spark, data_dir), folders)
     return history.read_snapshots(spark, folders.snapshots).select(*SNAPSHOT_COLUMNS)
 
 
@@ -71,7 +68,8 @@ def enrich_flights(spark: SparkSession, data_dir: str) -> DataFrame:
 def limit_per_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reports that survive the fetch cap: the ten newest of each zone and run."""
     zoned = zones.join_zones(*read_tables(spark, data_dir, "positions", "zones"))
-    return zones.limit_per_zone(zoned).select("run_at", "zonename", "place", "id", "time")
+    kept = zones.limit_per_zone(zoned.select("run_at", "zonename", "id", "time"))
+    return kept.select("run_at", "zonename", "place", "id", "time")
 
 
 def clean_flights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,6 +82,26 @@ def answers_per_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return five_answers(clean.clean_flights(_enriched(spark, data_dir)), ["run_at"])
 
 
+def answers_under_fetch_cap(spark: SparkSession, data_dir: str, cap: int = zones.FETCH_CAP) -> DataFrame:
+    """The five answers over the landed positions with and without the fetch cap, which shows what the cap distorts."""
+    variants = (_enriched(spark, data_dir, limit).withColumn("capped", F.lit(limit is not None)) for limit in (None, cap))
+    return five_answers(clean.clean_flights(union_snapshots(variants)), ["capped"])
+
+
+def answers_across_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five answers of every month over all that is kept: archived files, snapshots, positions and raw responses."""
+    archive, snapshots, payloads, fetched = read_tables(
+        spark, data_dir, "snapshot_files", "snapshots", "payloads", "flight_details"
+    )
+    imported = archive_import.import_snapshot_files(archive, new_folder(spark, "imported")).where("good")
+    text = union_snapshots([imported, snapshots]).select(*SNAPSHOT_COLUMNS)
+    landed = zones.join_zones(*read_tables(spark, data_dir, "positions", "zones"))
+    responses = write_intake(parse_payloads(payloads), new_folder(spark, "intake"), "payloads").where("good")
+    enriched = enrich.enrich_zoned(union_snapshots([landed, responses]), fetched, load_lookups(spark, data_dir))
+    flights = clean.clean_flights(union_snapshots([clean.parse_snapshots(text), enriched]))
+    return five_answers(clean.with_month(flights), ["month"])
+
+
 def report_lines(spark: SparkSession, data_dir: str, year: int = 2024, month: int = 1) -> DataFrame:
     """Write the text report over the snapshots filed under one month; one row per line."""
     filed = read_table(spark, data_dir, "snapshots").where(is_filed_under(F.col("file_path"), year, month))

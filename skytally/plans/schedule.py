@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytally.functions.times import as_utc
-from skytally.operators.enrich import Lookups, enrich_flights
+from skytally.operators.enrich import enrich_flights
+from skytally.plans.lookup_tables import load_lookups
 from skytally.plans.reporting import publish_report, refresh_month_to_date
 from skytally.sources.history import finish_rewrites, read_history, store_batch
 from skytally.sources.results import read_results
@@ -30,7 +31,7 @@ def append_landed(
         log.record(APPEND, period, STARTED)
         with log.outcome_of(APPEND, period):
             positions, zones, details = read_tables(spark, data_dir, "positions", "zones", "flight_details")
-            lookups = Lookups.build(*read_tables(spark, data_dir, "airports", "countries", "airlines"))
+            lookups = load_lookups(spark, data_dir)
             landed = F.col("run_at") <= period.through
             if period.after is not None:
                 landed &= F.col("run_at") > period.after

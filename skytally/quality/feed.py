@@ -3,17 +3,20 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skytally.functions.geo import is_located, place
+from skytally.functions.geo import is_located
+from skytally.functions.times import HOUR
 from skytally.operators.details import FLIGHT_RUN
 from skytally.operators.enrich import Lookups
 from skytally.operators.joins import broadcast_if_small
 from skytally.operators.runs import is_late
+from skytally.operators.sequences import with_running_total
 from skytally.operators.zones import with_zone_list
 from skytally.schemas import REPORT_COLUMNS
+from skytally.sources.workspace import materialize
 
 
 def _located() -> Column:
-    return F.coalesce(is_located(place()), F.lit(False))
+    return F.coalesce(is_located(), F.lit(False))
 
 
 def zone_outages(status: DataFrame) -> DataFrame:
@@ -103,3 +106,16 @@ def feed_health_by_run(positions: DataFrame, details: DataFrame) -> DataFrame:
             F.try_subtract(F.unix_seconds("run_at"), F.min("oldest")).alias("max_delay_seconds"),
         )
     )
+
+
+def report_delay_profile(positions: DataFrame) -> DataFrame:
+    """How long dated reports take to land, by the hour, and the share that a stream would keep if it waited so long.
+
+    ``delay_hours`` is rounded up. Reports dated after their own run cannot be waited for and are left out.
+    """
+    delay = F.try_subtract(F.unix_seconds("run_at"), "time")
+    delays = positions.where(delay >= 0).groupBy(F.ceil(delay / HOUR).alias("delay_hours"))
+    counts = materialize(delays.agg(F.count("*").alias("position_count")), "delays")
+    kept = with_running_total(counts, [], "delay_hours", "position_count", piece_length=24)
+    total = counts.agg(F.sum("position_count")).scalar()
+    return kept.select("delay_hours", "position_count", (F.col("running_total") / total).alias("kept_share"))

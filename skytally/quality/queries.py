@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skytally.operators.enrich import Lookups
 from skytally.operators.payloads import parse_payloads, zone_ingest_status
-from skytally.quality import feed, snapshots
+from skytally.plans.lookup_tables import load_lookups
+from skytally.quality import feed, repair, snapshots
 from skytally.sources.tables import read_table, read_tables
 
 
@@ -21,7 +21,7 @@ def zone_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lookup_miss_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The airline and airport codes that enrichment cannot resolve, with the traffic they affect."""
-    lookups = Lookups.build(*read_tables(spark, data_dir, "airports", "countries", "airlines"))
+    lookups = load_lookups(spark, data_dir)
     return feed.lookup_miss_report(read_table(spark, data_dir, "positions"), lookups)
 
 
@@ -30,6 +30,16 @@ def feed_health_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.feed_health_by_run(*read_tables(spark, data_dir, "positions", "flight_details"))
 
 
+def report_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late reports land, for choosing how long the streaming jobs should wait for them."""
+    return feed.report_delay_profile(read_table(spark, data_dir, "positions"))
+
+
+def repair_position_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The positions with misspelt codes corrected and blank ones filled in from the same flight."""
+    return repair.repair_position_codes(*read_tables(spark, data_dir, "positions", "airports", "airlines"))
+
+
 def snapshot_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the stored history is missing or unreadable, per zone and column."""
     return snapshots.quality_profile(read_table(spark, data_dir, "snapshots"))

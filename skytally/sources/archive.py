@@ -18,6 +18,7 @@ MONTH_NAMES = (
 
 _ANY_FOLDER = "[^/]*"
 # A day folder ends in a digit and a snapshot is flights<digit>*.csv, which leaves out backups and copies.
+_FILE_GLOB = "flights[0-9]*.csv"
 _DAY_AND_FILE = r"[^/]*[0-9]/flights[0-9][^/]*\.csv\z"
 
 
@@ -51,7 +52,7 @@ def scan_month(spark: SparkSession, root: str, year: int, month: int) -> DataFra
     month_folder = _month_folder(year, month)
     folders = files.glob(spark, f"{root}/*/{month_folder}")
     reader = spark.read.schema(schemas.SNAPSHOT_TEXT).options(**CSV_DIALECT)
-    rows = reader.csv(folders, enforceSchema=False, recursiveFileLookup=True, pathGlobFilter="flights[0-9]*.csv")
+    rows = reader.csv(folders, enforceSchema=False, recursiveFileLookup=True, pathGlobFilter=_FILE_GLOB)
     snapshots = rows.where(F.col("_metadata.file_path").rlike(f"/{month_folder}/{_DAY_AND_FILE}"))
     if not folders or snapshots.select("flightid").first() is None:
         raise EmptyMonthError(f"No snapshot files with rows for {month_folder} under {root}")
@@ -59,9 +60,10 @@ def scan_month(spark: SparkSession, root: str, year: int, month: int) -> DataFra
 
 
 def scan_whole_files(spark: SparkSession, root: str) -> DataFrame:
-    """Every CSV file below ``root`` as one row of ``file_path`` and ``content``, whatever its layout."""
-    contents = spark.read.text(root, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.csv")
-    return contents.select("_metadata.file_path", F.col("value").alias("content"))
+    """Every snapshot file of the archive as one row of ``file_path`` and ``content``, whatever its header."""
+    contents = spark.read.text(root, wholetext=True, recursiveFileLookup=True, pathGlobFilter=_FILE_GLOB)
+    snapshots = contents.where(F.col("_metadata.file_path").rlike(f"/{_DAY_AND_FILE}"))
+    return snapshots.select("_metadata.file_path", F.col("value").alias("content"))
 
 
 def union_snapshots(parts: Iterable[DataFrame]) -> DataFrame:

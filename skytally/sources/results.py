@@ -38,3 +38,9 @@ def write_report(lines: DataFrame, root: str, as_of: datetime) -> None:
     ordered = _with_run(lines, as_of).repartition(1).sortWithinPartitions(*_FOLDERS, "section", "line_no")
     writer = ordered.select("text", *_FOLDERS).write.partitionBy(*_FOLDERS)
     writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").text(f"{root}/reports")
+
+
+def read_report(spark: SparkSession, root: str, as_of: datetime) -> str:
+    """The text of one run's report."""
+    stamp = run_stamp(as_of)
+    return spark.read.text(f"{root}/reports/run_date={stamp[:8]}/run_stamp={stamp}", wholetext=True).first().value

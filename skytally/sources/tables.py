@@ -1,9 +1,11 @@
 """A data folder: one Parquet table per input, named ``<table>.parquet``."""
 
+import json
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
 
 from skytally import schemas
 
@@ -20,6 +22,6 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 def literal_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
     """A handful of rows as part of the plan. ``createDataFrame`` would start Python workers to deliver them."""
-    row_type = f"struct<{schema}>"
-    values = F.array(*(F.struct(*map(F.lit, row)).cast(row_type) for row in rows))
-    return spark.tvf.inline(values.cast(f"array<{row_type}>"))
+    row_type = StructType.fromDDL(schema)
+    documents = json.dumps([dict(zip(row_type.names, row, strict=True)) for row in rows], default=str)
+    return spark.tvf.inline(F.from_json(F.lit(documents), ArrayType(row_type), {"mode": "FAILFAST"}))

@@ -1,5 +1,7 @@
 """Comparing Spark results with DuckDB statements and with rows written out by hand."""
 
+import contextlib
+import io
 import math
 from collections.abc import Iterable
 from datetime import UTC, datetime
@@ -71,3 +73,10 @@ def assert_matches_sql(frame: DataFrame, data_dir: str, sql: str) -> None:
     actual, expected = frame.toArrow(), pa.table(connect(data_dir).sql(sql))
     assert layout(actual) == layout(expected), f"got {layout(actual)}, expected {layout(expected)}"
     assert_rows(_tuples(actual), _tuples(expected))
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan, which is the final one if the frame has been collected."""
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
