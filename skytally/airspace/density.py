@@ -19,7 +19,7 @@ def _in_degree_cells(positions: DataFrame) -> DataFrame:
 
 
 def traffic_density_grid(positions: DataFrame, cell_degrees: Sequence[int] = (1, 5, 20)) -> DataFrame:
-    """Airborne positions and distinct flights per map cell, for several cell sizes. Cells go by their south-west corner."""
+    """Airborne positions and distinct flights per map cell of each size. A cell goes by its south-west corner."""
     return (
         _in_degree_cells(positions)
         .withColumn("cell_degrees", F.explode(F.lit(list(cell_degrees))))

@@ -25,7 +25,7 @@ def with_nearest_airport(places: DataFrame, airports: DataFrame, radius_km: floa
     """Add ``iata`` and ``distance_km`` of the nearest airport within ``radius_km``, or nulls, to distinct rows."""
     grid = Grid(cell_km=2 * radius_km)
     located = airports.where(is_located()).select("iata", F.struct("latitude", "longitude").alias("airport"))
-    surroundings = broadcast_if_small(grid.with_cells_around(located, _AIRPORT, radius_km))
+    surroundings = broadcast_if_small(grid.with_cells_around(located, _AIRPORT, radius_km), copies=16)
     nearest = F.min(F.when(F.col("distance_km") <= radius_km, F.struct("distance_km", "iata")))
     return (
         grid.with_cell(places, HERE)

@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from skytally.catalog import all_queries
 from skytally.functions.times import as_utc
 from skytally.plans import archive_import, current_state, extraction, lookup_tables, maintenance, reporting, schedule
-from skytally.plans.lookup_tables import load_lookups
+from skytally.plans.lookup_tables import load_lookups, load_zones
 from skytally.session import build_session
 from skytally.sources import feeds
 from skytally.sources.archive import EmptyMonthError, scan_whole_files
-from skytally.sources.history import read_history
+from skytally.sources.history import read_history, read_snapshots
 from skytally.sources.results import read_report
 from skytally.sources.tables import read_table, read_tables
 from skytally.streaming import aggregates, ground_events, ingest, pairing
@@ -29,6 +29,7 @@ STREAMS = ("ingest", "capped", "intake", "answers", "windows", "dedupe", "sessio
 OPTIONS = {
     "data": {"help": "folder with the input tables, each as <table>.parquet"},
     "history": {"help": "folder of the Parquet history"},
+    "snapshots": {"help": "folder of the CSV history"},
     "results": {"help": "folder for the answers and text reports"},
     "archive": {"help": "the Flights folder of the CSV snapshot archive"},
     "landing": {"help": "folder where JSON files land, in one subfolder per table"},
@@ -43,7 +44,9 @@ OPTIONS = {
 }
 
 
-def run(spark: SparkSession, data: str, history: str, results: str, as_of: datetime | None = None, cap: int | None = None) -> None:
+def run(
+    spark: SparkSession, data: str, history: str, results: str, as_of: datetime | None = None, cap: int | None = None
+) -> None:
     """Append the newly landed positions to the history and refresh the month's answers."""
     as_of = as_of or datetime.now(UTC)
     schedule.scheduled_run(spark, data, history, results, as_of, cap)
@@ -52,12 +55,22 @@ def run(spark: SparkSession, data: str, history: str, results: str, as_of: datet
 
 def extract(spark: SparkSession, data: str, output: str, cap: int | None = None) -> None:
     """Turn raw feed responses into enriched CSV snapshots, a quarantine and a status table."""
-    payloads, details, zones = read_tables(spark, data, "payloads", "flight_details", "zones")
+    payloads, details = read_tables(spark, data, "payloads", "flight_details")
     folders = extraction.ExtractionFolders.under(output)
-    extraction.extract_snapshots(payloads, details, load_lookups(spark, data), folders, zones, cap)
+    extraction.extract_snapshots(payloads, details, load_lookups(spark, data), folders, load_zones(spark, data), cap)
 
 
-def month_report(spark: SparkSession, archive: str, results: str, month: datetime | None = None, as_of: datetime | None = None) -> None:
+def refresh(spark: SparkSession, snapshots: str, results: str, as_of: datetime | None = None) -> None:
+    """Answer the five questions for the month so far from the CSV snapshots that extract has written."""
+    as_of = as_utc(as_of or datetime.now(UTC))
+    reporting.refresh_month_to_date(read_snapshots(spark, snapshots, (as_of.year, as_of.month)), results, as_of)
+    reporting.publish_report(spark, results, as_of)
+    print(read_report(spark, results, as_of))
+
+
+def month_report(
+    spark: SparkSession, archive: str, results: str, month: datetime | None = None, as_of: datetime | None = None
+) -> None:
     """Answer the five questions from one month of the CSV snapshot archive."""
     as_of = as_of or datetime.now(UTC)
     month = month or as_utc(as_of)
@@ -105,7 +118,7 @@ def stream(spark: SparkSession, job: str, landing: str, data: str, output: str,
         return feeds.stream_landed(spark, f"{landing}/{table}", table)
 
     def zoned_inputs() -> tuple[DataFrame, DataFrame]:
-        return landed("positions"), read_table(spark, data, "zones")
+        return landed("positions"), load_zones(spark, data)
 
     details = partial(read_table, spark, data, "flight_details")
     jobs = {
@@ -135,6 +148,7 @@ def query(spark: SparkSession, name: str, data: str, output: str | None = None)
 COMMANDS: tuple[Callable[..., None], ...] = (
     run,
     extract,
+    refresh,
     month_report,
     import_archive,
     backfill_answers,
@@ -155,7 +169,8 @@ def _parser() -> argparse.ArgumentParser:
         own = commands.add_parser(command.__name__.replace("_", "-"), help=command.__doc__, description=command.__doc__)
         own.set_defaults(command=command)
         for name, parameter in list(inspect.signature(command).parameters.items())[1:]:
-            own.add_argument(f"--{name.replace('_', '-')}", required=parameter.default is parameter.empty, **OPTIONS[name])
+            is_required = parameter.default is parameter.empty
+            own.add_argument(f"--{name.replace('_', '-')}", required=is_required, **OPTIONS[name])
     return parser
 
 

@@ -1,6 +1,6 @@
 """Time expressions. All work in UTC, whatever the session's time zone is."""
 
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,6 +22,11 @@ def as_utc(moment: datetime) -> datetime:
     return moment.astimezone(UTC) if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
+def from_epoch_micros(micros: int | None) -> datetime | None:
+    """The UTC datetime of a collected ``unix_micros``. A collected timestamp would come in the machine's own zone."""
+    return None if micros is None else datetime(1970, 1, 1, tzinfo=UTC) + timedelta(microseconds=micros)
+
+
 def month_start(moment: datetime) -> datetime:
     """The first instant of the UTC month that holds ``moment``."""
     return as_utc(moment).replace(day=1, hour=0, minute=0, second=0, microsecond=0)

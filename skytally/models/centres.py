@@ -17,8 +17,8 @@ Vector = tuple[float, float, float]
 
 _AXES = ("x", "y", "z")
 _RESULT = "cluster int, latitude double, longitude double, position_count bigint, mean_km double"
-# Closer than this, two coordinates are one place, as longitude 180 and -180 are.
-_SAME_PLACE_KM = 1e-9
+# Within a centimetre, two coordinates are one place. That is more than the rounding error of a mean.
+_SAME_PLACE_KM = 1e-5
 
 
 class _Cluster(NamedTuple):
@@ -27,6 +27,11 @@ class _Cluster(NamedTuple):
     size: int
     total_km: float
 
+    def is_settled(self, tolerance_km: float) -> bool:
+        """Whether the centre is near its points' mean, both outright and for a cluster of this extent."""
+        drift_km = math.dist(self.centre, self.mean) * EARTH_RADIUS_KM
+        return drift_km <= min(tolerance_km, 0.05 * self.total_km / self.size) + _SAME_PLACE_KM
+
 
 def _direction(vector: Vector, otherwise: Vector = (1.0, 0.0, 0.0)) -> Vector:
     length = math.hypot(*vector)
@@ -49,7 +54,7 @@ def _distinct(centres: list[Vector]) -> list[Vector]:
 def _assigned(points: DataFrame, centres: list[Vector]) -> DataFrame:
     """Add the ``index`` of each point's nearest centre and the ``km`` to it."""
     choices = (
-        F.expr(f"struct(pow(x - {x!r}d, 2) + pow(y - {y!r}d, 2) + pow(z - {z!r}d, 2) as chord_squared, {index} as index)")
+        F.expr(f"struct(pow(x - {x}d, 2) + pow(y - {y}d, 2) + pow(z - {z}d, 2) as chord_squared, {index} as index)")
         for index, (x, y, z) in enumerate(centres)
     )
     km = F.expr("asin(least(sqrt(nearest.chord_squared) / 2, 1))") * (2 * EARTH_RADIUS_KM)
@@ -67,15 +72,14 @@ def _clusters(points: DataFrame, centres: list[Vector]) -> list[_Cluster]:
 
 
 def _settle(points: DataFrame, clusters: list[_Cluster], count: int, tolerance_km: float) -> list[_Cluster]:
-    """Move each centre to its points' mean until all are close to it. A missing centre goes to the worst-served point."""
+    """Move each centre to its points' mean until all stay near it. A missing centre goes to the worst-served point."""
     while True:
         centres = [cluster.mean for cluster in clusters]
         if len(centres) < count:
             farthest = _assigned(points, centres).orderBy(F.desc("km"), *_AXES).first()
             if farthest.km > _SAME_PLACE_KM:
                 centres.append(farthest[:3])
-        drift_km = max(math.dist(cluster.centre, cluster.mean) for cluster in clusters) * EARTH_RADIUS_KM
-        if len(centres) == len(clusters) and drift_km <= tolerance_km:
+        if len(centres) == len(clusters) and all(cluster.is_settled(tolerance_km) for cluster in clusters):
             return clusters
         clusters = _clusters(points, centres)
 

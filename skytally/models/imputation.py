@@ -55,5 +55,6 @@ def impute_destination_continent(positions: DataFrame, airport_lookup: DataFrame
         return described.select(*report, F.col("destination_continent").alias("label"), features.alias("features"))
 
     is_training = F.col("run_at") < as_utc(cutoff)
-    predicted = bayes.predict(bayes.train(examples(positions.where(is_training))), examples(positions.where(~is_training)))
+    model = bayes.train(examples(positions.where(is_training)))
+    predicted = bayes.predict(model, examples(positions.where(~is_training)))
     return predicted.selectExpr(*report, "label as known_continent", "prediction as predicted_continent")

@@ -7,7 +7,7 @@ from skytally.functions.geo import DESTINATION, HERE, ORIGIN, is_located, route_
 from skytally.functions.text import marker_to_null, merge_americas
 from skytally.operators.clean import is_airborne
 from skytally.operators.details import dated, flatten_details
-from skytally.operators.joins import attach, broadcast_if_small
+from skytally.operators.joins import attach
 from skytally.operators.lookups import ROUTE_ENDS, airport_country, join_airport, with_route_codes
 from skytally.operators.ranking import top_per_group
 from skytally.operators.routes import completed_trips, of_listed_airlines, on_routes, with_route_length
@@ -21,7 +21,8 @@ def top_models_per_country(positions: DataFrame, details: DataFrame, airports: D
     countries = airports.select("iata", airport_country().alias("country")).dropna()
     departures = join_airport(with_route_codes(positions), countries, "origin", ["country"], "inner")
     leaving = departures.select("id", F.col("origin_country").alias("country")).distinct()
-    counts = attach(leaving, models, ["id"], "inner").groupBy("country", "model").agg(F.count("*").alias("flight_count"))
+    flights = attach(leaving, models, ["id"], "inner")
+    counts = flights.groupBy("country", "model").agg(F.count("*").alias("flight_count"))
     leading = top_per_group(counts, ["country"], [F.desc("flight_count"), "model"], count)
     return leading.select("country", "place", "model", "flight_count")
 
@@ -32,7 +33,8 @@ def busiest_routes(positions: DataFrame, airport_lookup: DataFrame, airlines: Da
     Airlines are counted only on the routes that made the list.
     """
     continents = airport_lookup.select("iata", merge_americas("continent").alias("continent")).dropna()
-    traffic = on_routes(positions, airport_lookup).groupBy(*ROUTE_ENDS).agg(F.count_distinct("id").alias("flight_count"))
+    routed = on_routes(positions, airport_lookup)
+    traffic = routed.groupBy(*ROUTE_ENDS).agg(F.count_distinct("id").alias("flight_count"))
     located = join_airport(traffic, continents, "origin", ["continent"], "inner")
     ranked = top_per_group(located, ["origin_continent"], [F.desc("flight_count"), *ROUTE_ENDS], count)
     busiest = materialize(ranked.withColumnRenamed("origin_continent", "continent"), "busiest-routes")
@@ -88,7 +90,8 @@ def airline_route_overlap(positions: DataFrame, airports: DataFrame, airlines: D
     """
     flown = of_listed_airlines(on_routes(positions, airports), airlines).select("airline_icao", *ROUTE_ENDS).distinct()
     line_ups = flown.groupBy(*ROUTE_ENDS).agg(F.sort_array(F.collect_list("airline_icao")).alias("line_up"))
-    served = materialize(line_ups.groupBy("line_up").count(), "line-ups").withColumn("airline_icao", F.explode("line_up"))
+    weighted = materialize(line_ups.groupBy("line_up").count(), "line-ups")
+    served = weighted.withColumn("airline_icao", F.explode("line_up"))
     shared = F.col("shared_routes")
     rivals = (
         served.repartition("airline_icao")

@@ -9,5 +9,6 @@ legs AS (
     SELECT * REPLACE (latitude AS lat2, longitude AS lon2) FROM flying
 )
 SELECT origin, destination, direct_km, count(*) AS position_count, avg(ratio) AS mean_ratio, max(ratio) AS max_ratio
-FROM (SELECT row_no, origin, destination, direct_km, sum({{great_circle_km}} / direct_km) AS ratio FROM legs GROUP BY ALL)
+FROM (SELECT row_no, origin, destination, direct_km, sum({{great_circle_km}} / direct_km) AS ratio
+      FROM legs GROUP BY ALL)
 GROUP BY ALL

@@ -7,7 +7,7 @@ Moving changes the modularity by twice the difference (Blondel et al., 2008).
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytally.operators.graph import both_directions, iterating_over
@@ -57,7 +57,7 @@ def _assess(links: DataFrame, members: DataFrame, unit: str) -> _Assessment:
         )
     )
     assessed = members.join(moves, F.expr(f"{unit} = mover")).selectExpr(
-        *members.columns, "mover", "best.target", "coalesce(2 * (best.pull - hold), 0) as gain", "hold", f"{size} as size"
+        *members.columns, "mover", "best.target", "coalesce(2 * (best.pull - hold), 0) gain", "hold", f"{size} size"
     )
     # A mover's figures are repeated for each of its nodes, so sums weigh them by the node's part of the mover.
     assessed, seen = materialize_and_measure(

@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skytally.functions import ColumnOrName, as_column, reusable
-from skytally.functions.text import empty_to_null
 from skytally.functions.times import epoch_to_timestamp, time_difference
 from skytally.operators.joins import attach
 

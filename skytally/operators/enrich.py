@@ -22,7 +22,7 @@ from skytally.schemas import SNAPSHOT_COLUMNS
 
 @dataclass(frozen=True)
 class Lookups:
-    """The two tables that enrichment looks codes up in, as ``airport_dimension`` and ``airline_dimension`` give them."""
+    """The tables that enrichment looks codes up in, as ``airport_dimension`` and ``airline_dimension`` give them."""
 
     airports: DataFrame
     airlines: DataFrame

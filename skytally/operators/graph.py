@@ -106,7 +106,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.0009)
         scores = links.where("is_loop").select("node", F.lit(1 / (1 - damping)).alias("score"))
         while True:
             for _ in range(8):
-                scores = scores.join(links, "node").groupBy("other").agg(received, before).toDF("node", "score", "before")
+                passed_on = scores.join(links, "node").groupBy("other")
+                scores = passed_on.agg(received, before).toDF("node", "score", "before")
             scores, seen = materialize_and_measure(scores, "pagerank", **progress)
             if seen["spread"] <= tolerance:
                 return scores.select("node", (F.col("score") / seen["total"]).alias("score"))

@@ -12,17 +12,18 @@ MAX_BROADCAST_BYTES = 8 * 1024 * 1024
 MAX_BROADCAST_FILES = 64
 
 
-def broadcast_if_small(lookup: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+def broadcast_if_small(lookup: DataFrame, copies: int = 1, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Mark a lookup table for broadcast if the files it is built from are small; otherwise leave it to be shuffled.
 
     Spark takes a join to be as large as the product of its inputs, so on its own it would shuffle all traffic to
-    meet a lookup table that was put together from two tiny ones.
+    meet a lookup table that was put together from two tiny ones. ``copies`` is how often the table may
+    repeat a row of its files.
     """
     sources = lookup.inputFiles()
     if not 0 < len(sources) <= MAX_BROADCAST_FILES:
         return lookup
     stored_bytes = sum(files.size(lookup.sparkSession, unquote(source)) for source in sources)
-    return F.broadcast(lookup) if stored_bytes <= max_bytes else lookup
+    return F.broadcast(lookup) if stored_bytes * copies <= max_bytes else lookup
 
 
 def attach(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

@@ -12,7 +12,10 @@ _ENVELOPE = f"items array<struct<{ddl(REPORT_FIELDS | dict.fromkeys(_TEXT_FIELDS
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
 _END_MARK = "end of response"
 
-_HAS_OTHER_THAN_TEXT = " or ".join(f"schema_of_variant(report.{name}) not in ('STRING', 'VOID')" for name in _TEXT_FIELDS)
+_HAS_OTHER_THAN_TEXT = " or ".join(
+    f"schema_of_variant(report.{name}) not in ('STRING', 'VOID')" for name in _TEXT_FIELDS
+)
+_VALUES = [f"if(reason is null, cast(report.{name} as {kind}), null) as {name}" for name, kind in REPORT_FIELDS.items()]
 _REJECTION_REASON = f"""case
     when coalesce(payload, '') = '' then 'empty response'
     when startswith(ltrim(payload), '<') then 'web page instead of data'
@@ -41,7 +44,7 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
             "run_at",
             "reason is null as good",
             "reason",
-            *(f"if(reason is null, cast(report.{name} as {kind}), null) {name}" for name, kind in REPORT_FIELDS.items()),
+            *_VALUES,
             "if(reason is null, null, payload) as payload",
         )
     )
@@ -55,7 +58,8 @@ def outcome_counts() -> list[Column]:
 def zone_ingest_status(parsed: DataFrame, zones: DataFrame) -> DataFrame:
     """For every run and listed zone: its good and bad responses, and ``ok``, ``partial``, ``failed`` or ``empty``."""
     counts = parsed.groupBy("run_at", "zonename").agg(F.struct(*outcome_counts()).alias("counts"))
-    runs = counts.groupBy("run_at").agg(F.map_from_entries(F.collect_list(F.struct("zonename", "counts"))).alias("seen"))
+    counts_by_zone = F.map_from_entries(F.collect_list(F.struct("zonename", "counts")))
+    runs = counts.groupBy("run_at").agg(counts_by_zone.alias("seen"))
     listed = runs.withColumn("zonename", F.explode(values_of(zones, "zonename")))
     own = F.try_element_at("seen", "zonename")
     good, bad = (F.coalesce(own[name], F.lit(0)) for name in ("good_count", "bad_count"))

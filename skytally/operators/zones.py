@@ -16,6 +16,7 @@ from skytally.schemas import REPORT_COLUMNS
 FETCH_CAP = 10
 
 _CELL = {"cell_row": "floor(latitude / 10)", "cell_column": "floor(longitude / 10)"}
+_CELL_COUNT = 19 * 37
 _TOUCHES_CELL = """
     cell_row between floor(lat_min / 10) and floor(lat_max / 10) and if(
         lon_min > lon_max,
@@ -40,7 +41,7 @@ def _boxes_by_cell(zones: DataFrame) -> DataFrame:
 
 
 def _with_cell(positions: DataFrame) -> DataFrame:
-    return positions.withColumns({name: F.when(is_located(), F.expr(f"int({cell})")) for name, cell in _CELL.items()})
+    return positions.withColumns({name: F.expr(f"try_cast({cell} as int)") for name, cell in _CELL.items()})
 
 
 def join_zones(positions: DataFrame, zones: DataFrame) -> DataFrame:
@@ -48,15 +49,16 @@ def join_zones(positions: DataFrame, zones: DataFrame) -> DataFrame:
 
     Edges belong to a box, and one whose ``lon_min`` exceeds its ``lon_max`` wraps across longitude 180.
     """
-    candidates = _with_cell(positions).join(broadcast_if_small(_boxes_by_cell(zones)), list(_CELL))
+    boxes = broadcast_if_small(_boxes_by_cell(zones), copies=_CELL_COUNT)
+    candidates = _with_cell(positions.where(is_located())).join(boxes, list(_CELL))
     return candidates.where(_HOLDS_POSITION).withColumn("zonename", F.col("box.zonename")).drop("box", *_CELL)
 
 
 def with_zone_list(positions: DataFrame, zones: DataFrame) -> DataFrame:
     """Add ``zonenames``, the sorted and possibly empty list of zones that hold each position."""
     boxes = _boxes_by_cell(zones).groupBy(*_CELL).agg(F.sort_array(F.collect_list("box")).alias("boxes"))
-    names = F.expr(f"coalesce(filter(boxes, box -> {_HOLDS_POSITION}).zonename, array())")
-    candidates = _with_cell(positions).join(broadcast_if_small(boxes), list(_CELL), "left")
+    names = F.coalesce(F.when(is_located(), F.expr(f"filter(boxes, box -> {_HOLDS_POSITION}).zonename")), F.array())
+    candidates = _with_cell(positions).join(broadcast_if_small(boxes, copies=_CELL_COUNT), list(_CELL), "left")
     return candidates.withColumn("zonenames", names).drop("boxes", *_CELL)
 
 

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skytally.operators.enrich import Lookups
 from skytally.operators.lookups import airline_dimension, airport_dimension
-from skytally.sources.feeds import scan_airlines, scan_airports
-from skytally.sources.tables import read_tables
+from skytally.sources import files
+from skytally.sources.feeds import scan_airlines, scan_airports, zone_catalog
+from skytally.sources.tables import read_table, read_tables, table_path
 from skytally.sources.versioned import VersionedTable
 
 
@@ -47,3 +48,9 @@ def load_lookups(spark: SparkSession, data_dir: str) -> Lookups:
     if _airports(spark, root).next_version() and _airlines(spark, root).next_version():
         return read_lookups(spark, root)
     return Lookups.build(*read_tables(spark, data_dir, "airports", "countries", "airlines"))
+
+
+def load_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The zones of a data folder, or the nine default zones if it has none of its own."""
+    has_own = files.exists(spark, table_path(data_dir, "zones"))
+    return read_table(spark, data_dir, "zones") if has_own else zone_catalog(spark)

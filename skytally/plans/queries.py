@@ -84,7 +84,8 @@ def answers_per_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def answers_under_fetch_cap(spark: SparkSession, data_dir: str, cap: int = zones.FETCH_CAP) -> DataFrame:
     """The five answers over the landed positions with and without the fetch cap, which shows what the cap distorts."""
-    variants = (_enriched(spark, data_dir, limit).withColumn("capped", F.lit(limit is not None)) for limit in (None, cap))
+    limits = {False: None, True: cap}
+    variants = (_enriched(spark, data_dir, limits[capped]).withColumn("capped", F.lit(capped)) for capped in limits)
     return five_answers(clean.clean_flights(union_snapshots(variants)), ["capped"])
 
 

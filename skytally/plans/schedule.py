@@ -2,21 +2,26 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skytally.functions.times import as_utc
+from skytally.functions.times import as_utc, from_epoch_micros
 from skytally.operators.enrich import enrich_flights
-from skytally.plans.lookup_tables import load_lookups
+from skytally.plans.lookup_tables import load_lookups, load_zones
 from skytally.plans.reporting import publish_report, refresh_month_to_date
 from skytally.sources.history import finish_rewrites, read_history, store_batch
 from skytally.sources.results import read_results
-from skytally.sources.run_log import STARTED, Period, RunLog
-from skytally.sources.tables import read_tables
+from skytally.sources.run_log import SKIPPED, STARTED, Period, RunLog
+from skytally.sources.tables import read_table
 
 APPEND, ANSWER = "append", "answer"
 
 
+def _landed_in(period: Period) -> Column:
+    landed = F.col("run_at") <= period.through
+    return landed if period.after is None else landed & (F.col("run_at") > period.after)
+
+
 def append_landed(
     spark: SparkSession, data_dir: str, history_root: str, as_of: datetime, cap: int | None = None
 ) -> None:
@@ -24,26 +29,27 @@ def append_landed(
 
     A period is logged before its rows are written and always goes to the same batch folders. An append that was
     cut short is therefore redone with the same bounds, by its own retry or by the next run, and adds no row twice.
+    A period ends with the newest run that has landed, so a run that is still on its way is taken next time.
     """
-    log = RunLog(spark, history_root)
+    log, positions = RunLog(spark, history_root), read_table(spark, data_dir, "positions")
 
     def append(period: Period) -> None:
         log.record(APPEND, period, STARTED)
         with log.outcome_of(APPEND, period):
-            positions, zones, details = read_tables(spark, data_dir, "positions", "zones", "flight_details")
-            lookups = load_lookups(spark, data_dir)
-            landed = F.col("run_at") <= period.through
-            if period.after is not None:
-                landed &= F.col("run_at") > period.after
-            snapshots = enrich_flights(positions.where(landed), zones, details.where(landed), lookups, cap)
-            store_batch(snapshots, history_root, f"run-{period.through:%Y%m%d%H%M%S}")
+            details = read_table(spark, data_dir, "flight_details").where(_landed_in(period))
+            zones, lookups = load_zones(spark, data_dir), load_lookups(spark, data_dir)
+            snapshots = enrich_flights(positions.where(_landed_in(period)), zones, details, lookups, cap)
+            store_batch(snapshots, history_root, f"run-{period.through:%Y%m%d%H%M%S%f}")
 
-    through = as_utc(as_of).replace(microsecond=0)
     last, succeeded = log.latest(APPEND)
     if last and not succeeded:
         append(last)
-    if not last or last.through < through:
-        append(Period(last.through if last else None, through))
+    due = Period(last.through if last else None, as_utc(as_of))
+    (newest_run,) = positions.where(_landed_in(due)).agg(F.unix_micros(F.max("run_at"))).first()
+    if newest_run is None:
+        log.record(APPEND, due, SKIPPED)
+    else:
+        append(Period(due.after, from_epoch_micros(newest_run)))
 
 
 def answer_month(spark: SparkSession, history_root: str, results_root: str, as_of: datetime) -> None:

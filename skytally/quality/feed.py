@@ -64,7 +64,9 @@ def lookup_miss_report(positions: DataFrame, lookups: Lookups) -> DataFrame:
     )
     airports = lookups.airports.select(F.lit("airport"), "iata", F.array_compact(airport_problems))
     listed = airports.union(lookups.airlines.select(F.lit("airline"), "icao", F.array()))
-    uses = F.expr("stack(3, 'airline', airline_icao, 'airport', origin_airport_iata, 'airport', destination_airport_iata)")
+    uses = F.expr(
+        "stack(3, 'airline', airline_icao, 'airport', origin_airport_iata, 'airport', destination_airport_iata)"
+    )
     unlisted = F.array(F.concat(F.lit("unknown_"), "kind"))
     return (
         positions.select("id", uses.alias("kind", "code"))

@@ -11,7 +11,8 @@ resolved AS (
 ),
 agreed AS (SELECT id, field, min(known) AS sole FROM resolved GROUP BY ALL HAVING count(DISTINCT known) = 1),
 mended AS (
-    SELECT row_no, list(fixed ORDER BY field) AS codes, count(*) FILTER (fixed IS DISTINCT FROM code)::INTEGER AS repairs
+    SELECT row_no, list(fixed ORDER BY field) AS codes,
+           count(*) FILTER (fixed IS DISTINCT FROM code)::INTEGER AS repairs
     FROM (SELECT *, coalesce(known, CASE WHEN coalesce(code, '') IN ('', 'N/A', '[]') THEN sole END, code) AS fixed
           FROM resolved LEFT JOIN agreed USING (id, field))
     GROUP BY row_no

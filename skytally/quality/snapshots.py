@@ -36,7 +36,7 @@ def quality_profile(snapshots: DataFrame) -> DataFrame:
 
 
 def history_inventory(snapshots: DataFrame) -> DataFrame:
-    """Files and rows per zone and month folder, apart for files that the load job skips, and the rows misfiled there."""
+    """Files, rows and misfiled rows per zone and month folder, apart for the files that the load job skips."""
     own_month, rows = F.col("own_month"), F.col("count")
     segments = F.split("file_path", "/")
     folder = {
@@ -63,7 +63,8 @@ def history_inventory(snapshots: DataFrame) -> DataFrame:
 
 def model_spelling_groups(snapshots: DataFrame) -> DataFrame:
     """Map each spelling of a model to the commonest one among those that differ only in case and white space."""
-    spellings = snapshots.where(marker_to_null("model").isNotNull()).groupBy("model").agg(F.count("*").alias("row_count"))
+    named = snapshots.where(marker_to_null("model").isNotNull())
+    spellings = named.groupBy("model").agg(F.count("*").alias("row_count"))
     group = Window.partitionBy("spelling")
     return spellings.withColumn("spelling", spelling_key("model")).select(
         "model",

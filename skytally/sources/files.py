@@ -6,12 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skytally.session import temporary_settings
 
-# Opening a file costs more than writing a few rows to it, so a small load that touches many folders should still
-# be spread over the free cores. Large loads are sized by the session's advisory partition size as usual.
-_SPREAD_SMALL_WRITES = {
+_WRITE_SETTINGS = {
+    # Spark's default encoding of timestamps has no statistics, so no filter on a time could skip anything.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A stateful stream turns this off for its session, but the writes in its batches are ordinary batch jobs.
     "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
 }
+# Opening a file costs more than writing a few rows to it, so a small load that touches many folders should still
+# be spread over the free cores. Large loads are sized by the session's advisory partition size as usual.
+_SPREAD_SMALL_LOADS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
 
 
 def _locate(spark: SparkSession, path: str):
@@ -49,11 +52,11 @@ def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(empty.columns) if exists(spark, path) else empty
 
 
-def read_partitions(spark: SparkSession, path: str, pattern: str, schema: str) -> DataFrame:
+def read_partitions(spark: SparkSession, path: str, pattern: str, schema: str, **options: object) -> DataFrame:
     """Read the partition folders of a table that match a glob pattern. The others are not even listed."""
     folders = glob(spark, f"{path}/{pattern}")
-    reader = spark.read.schema(schema)
-    return reader.option("basePath", path).parquet(*folders) if folders else reader.parquet()
+    reader = spark.read.schema(schema).format("parquet")
+    return reader.load(folders, basePath=path, **options) if folders else reader.parquet()
 
 
 def write_partitioned(
@@ -64,7 +67,7 @@ def write_partitioned(
     Regrouping gives a quiet folder one file and splits a busy one over as many tasks as its size calls for. It
     costs a shuffle, which is not worth it when the rows go to only one or two folders.
     """
-    with temporary_settings(rows.sparkSession, _SPREAD_SMALL_WRITES):
+    with temporary_settings(rows.sparkSession, _WRITE_SETTINGS | (_SPREAD_SMALL_LOADS if regroup else {})):
         writer = (rows.hint("rebalance", *folders) if regroup else rows).write.format("parquet")
         writer.save(path, mode=mode, partitionBy=list(folders), **options)
 

@@ -14,6 +14,7 @@ from skytally.functions.times import date_keys
 from skytally.sources import files
 
 FOLDERS = ("zone", "year", "month", "day")
+_BATCH_FOLDERS = (*FOLDERS, "batch")
 _FOLDER_SCHEMA = "zone string, year int, month int, day int"
 # Rows from the feed have a run_at and rows from snapshot files a file_path. backfilled marks arrivals added later.
 _HISTORY_SCHEMA = (
@@ -30,6 +31,13 @@ CSV_DIALECT = {
     "timestampFormat": "yyyy-MM-dd HH:mm:ss",
     "timeZone": "UTC",
 }
+_CSV = {"format": "csv", **CSV_DIALECT}
+
+Month = tuple[int, int]
+
+
+def _folders_of(month: Month | None) -> str:
+    return "zone=*" if month is None else f"zone=*/year={month[0]}/month={month[1]}"
 
 
 def _with_folders(snapshots: DataFrame) -> DataFrame:
@@ -39,12 +47,12 @@ def _with_folders(snapshots: DataFrame) -> DataFrame:
 def write_snapshots(snapshots: DataFrame, root: str) -> None:
     """Append CSV files with a header and all eleven snapshot columns. Earlier files are never touched."""
     rows = _with_folders(snapshots.select(*schemas.SNAPSHOT_COLUMNS))
-    files.write_partitioned(rows, root, FOLDERS, "append", format="csv", **CSV_DIALECT)
+    files.write_partitioned(rows, root, FOLDERS, "append", **_CSV)
 
 
-def read_snapshots(spark: SparkSession, root: str) -> DataFrame:
-    """Read what ``write_snapshots`` wrote. Filters on the folder columns leave the other folders unread."""
-    return spark.read.schema(f"{schemas.SNAPSHOT}, {_FOLDER_SCHEMA}").options(**CSV_DIALECT).csv(root)
+def read_snapshots(spark: SparkSession, root: str, month: Month | None = None) -> DataFrame:
+    """Read the CSV history, or only one ``(year, month)`` of it without even listing the others."""
+    return files.read_partitions(spark, root, _folders_of(month), f"{schemas.SNAPSHOT}, {_FOLDER_SCHEMA}", **_CSV)
 
 
 def store_batch(snapshots: DataFrame, root: str, batch: str) -> None:
@@ -53,14 +61,12 @@ def store_batch(snapshots: DataFrame, root: str, batch: str) -> None:
     Each load has its own ``batch=`` folder under every day it touches, so storing it again adds no row twice and
     leaves other loads as they are.
     """
-    files.replace_partitions(_with_folders(snapshots).withColumn("batch", F.lit(batch)), root, (*FOLDERS, "batch"))
+    files.replace_partitions(_with_folders(snapshots).withColumn("batch", F.lit(batch)), root, _BATCH_FOLDERS)
 
 
-def read_history(spark: SparkSession, root: str, month: tuple[int, int] | None = None) -> DataFrame:
+def read_history(spark: SparkSession, root: str, month: Month | None = None) -> DataFrame:
     """Read the Parquet history, or only one ``(year, month)`` of it without even listing the others."""
-    if month is None:
-        return files.read_parquet(spark, root, _HISTORY_SCHEMA)
-    return files.read_partitions(spark, root, f"zone=*/year={month[0]}/month={month[1]}", _HISTORY_SCHEMA)
+    return files.read_partitions(spark, root, _folders_of(month), _HISTORY_SCHEMA)
 
 
 def rewrite_partitions(rows: DataFrame, root: str) -> None:
@@ -80,5 +86,6 @@ def finish_rewrites(spark: SparkSession, root: str) -> None:
     for marker in files.glob(spark, f"{root}/_rewrites/*/_SAVED"):
         saved = marker.removesuffix("/_SAVED")
         if not files.exists(spark, f"{saved}/_APPLIED"):
-            files.replace_partitions(files.read_parquet(spark, saved, _HISTORY_SCHEMA), root, (*FOLDERS, "batch"))
+            rows = files.read_parquet(spark, saved, _HISTORY_SCHEMA)
+            files.replace_partitions(rows, root, _BATCH_FOLDERS, regroup=False)
             files.create_marker(spark, f"{saved}/_APPLIED")

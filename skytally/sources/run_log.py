@@ -3,19 +3,19 @@
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, datetime
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skytally.functions.times import from_epoch_micros
 from skytally.sources import files
 from skytally.sources.tables import literal_table
 
-STARTED, SUCCEEDED, FAILED = "started", "succeeded", "failed"
+STARTED, SUCCEEDED, FAILED, SKIPPED = "started", "succeeded", "failed", "skipped"
 
 _SCHEMA = "stage string, after timestamp, through timestamp, outcome string, error string, recorded_at timestamp"
-_EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 
 class Period(NamedTuple):
@@ -57,10 +57,10 @@ class RunLog:
 
     def latest(self, stage: str) -> tuple[Period | None, bool]:
         """The most recent period that a stage took on, if any, and whether it has succeeded."""
-        bounds = (F.unix_micros(name).alias(name) for name in Period._fields)
-        records = self.read().where(F.col("stage") == stage).select(*bounds, (F.col("outcome") == SUCCEEDED).alias("ok"))
-        last = records.orderBy(F.desc("through"), F.desc("ok")).first()
+        outcome = F.col("outcome")
+        attempts = self.read().where((F.col("stage") == stage) & (outcome != SKIPPED))
+        newest_first = attempts.orderBy(F.desc("through"), outcome != SUCCEEDED)
+        last = newest_first.select(*map(F.unix_micros, Period._fields), outcome).first()
         if last is None:
             return None, False
-        after, through = (None if micros is None else _EPOCH + timedelta(microseconds=micros) for micros in last[:2])
-        return Period(after, through), last.ok
+        return Period(*map(from_epoch_micros, last[:2])), last.outcome == SUCCEEDED

@@ -50,7 +50,7 @@ def _deliveries(spark: SparkSession, root: str) -> VersionedTable:
 
 
 def payload_intake(payloads: DataFrame, root: str, every: str | None = None) -> None:
-    """Route raw responses to the position table or the quarantine in ``<root>/intake``, and note what each zone sent."""
+    """Route raw responses to the position table or quarantine in ``<root>/intake``, and note what each zone sent."""
     deliveries = _deliveries(payloads.sparkSession, root)
 
     def take_in(batch: DataFrame, batch_id: int) -> None:

@@ -1,11 +1,12 @@
 """Running streaming queries so that a stop at any moment loses nothing and doubles nothing."""
 
+import logging
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from skytally import schemas
 from skytally.operators.runs import ALLOWED_LATENESS, is_timely
@@ -13,6 +14,8 @@ from skytally.session import temporary_settings
 from skytally.sources import files
 from skytally.sources.versioned import VersionedTable
 
+log = logging.getLogger(__name__)
+
 BatchHandler = Callable[[DataFrame, int], None]
 
 _STREAM_SETTINGS = {
@@ -28,6 +31,12 @@ def checkpoint_of(root: str, name: str) -> str:
     return f"{root}/_checkpoints/{name}"
 
 
+def _warn_of_dropped_rows(query: StreamingQuery) -> None:
+    operators = (operator for progress in query.recentProgress for operator in progress.stateOperators)
+    if any(operator.numRowsDroppedByWatermark for operator in operators):
+        log.warning("Query %s dropped reports behind its watermark: runs did not land in order.", query.id)
+
+
 def run(spark: SparkSession, root: str, writers: Mapping[str, DataStreamWriter], every: str | None = None) -> None:
     """Run named queries side by side until the landed input is used up or, with ``every``, until one of them stops."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
@@ -42,6 +51,7 @@ def run(spark: SparkSession, root: str, writers: Mapping[str, DataStreamWriter],
     finally:
         for query in queries:
             query.stop()
+            _warn_of_dropped_rows(query)
 
 
 def once_per_batch(table: VersionedTable, handle: BatchHandler) -> BatchHandler:

@@ -16,7 +16,8 @@ UNION ALL
  GROUP BY origin_continent)
 UNION ALL
 (SELECT 'mean_distance_destination', destination_continent, NULL, avg(km)
- FROM (SELECT destination_continent, flightid, avg(DISTINCT distance) AS km FROM flights WHERE distance <> 0 GROUP BY ALL)
+ FROM (SELECT destination_continent, flightid, avg(DISTINCT distance) AS km
+       FROM flights WHERE distance <> 0 GROUP BY ALL)
  GROUP BY destination_continent)
 UNION ALL
 (SELECT 'top_manufacturer', NULL, manufacturer, count(DISTINCT flightid)

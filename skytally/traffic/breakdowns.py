@@ -60,4 +60,5 @@ def airline_fleet_mix(flights: DataFrame) -> DataFrame:
         .groupBy("airlines", "manufacturer")
         .agg(F.count_distinct("flightid").alias("flight_count"), F.count_distinct("model").alias("model_count"))
     )
-    return fleets.withColumn("share", F.col("flight_count") / F.sum("flight_count").over(Window.partitionBy("airlines")))
+    airline_total = F.sum("flight_count").over(Window.partitionBy("airlines"))
+    return fleets.withColumn("share", F.col("flight_count") / airline_total)

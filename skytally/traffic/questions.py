@@ -22,7 +22,8 @@ def _active(flights: DataFrame, active_only: bool) -> DataFrame:
 
 def count_by_airline(flights: DataFrame) -> DataFrame:
     """Airborne observations per known airline."""
-    return flights.where(is_airborne() & is_known("airlines")).groupBy("airlines").agg(F.count("*").alias("flight_count"))
+    flying = flights.where(is_airborne() & is_known("airlines"))
+    return flying.groupBy("airlines").agg(F.count("*").alias("flight_count"))
 
 
 def count_by_manufacturer(flights: DataFrame, active_only: bool = False) -> DataFrame:

@@ -41,7 +41,8 @@ def position(flight="f1", hour=1.9, run=2, ground=0, airline="AAA", route=("ONE"
 
 
 def detail(fetch_id, flight="f1", run=2, depart=None, arrival=None, model=None, **more):
-    times = {name: None if hour is None else epoch(hour) for name, hour in (("departure", depart), ("arrival", arrival))}
+    hours = {"departure": depart, "arrival": arrival}
+    times = {name: None if hour is None else epoch(hour) for name, hour in hours.items()}
     aircraft = {"model": {"text": model}}
     return {"fetch_id": fetch_id, "id": flight, "time": {"real": times}, "aircraft": aircraft, "run_at": at(run)} | more
 
@@ -70,7 +71,11 @@ def snapshot(flight="f1", time="2024-01-15 10:00:00", zone="north", **more):
 
 
 WORLD = {
-    "zones": [("north", 0.0, 60.0, -20.0, 50.0), ("east", 0.0, 60.0, 50.0, 120.0), ("pacific", -40.0, 20.0, 170.0, -170.0)],
+    "zones": [
+        ("north", 0.0, 60.0, -20.0, 50.0),
+        ("east", 0.0, 60.0, 50.0, 120.0),
+        ("pacific", -40.0, 20.0, 170.0, -170.0),
+    ],
     "countries": [("Uno", "Europe"), ("Duo", "North America"), ("Trio", "South America")],
     "airports": [
         airport("ONE", 0.0, 0.0, "Uno"),
@@ -85,18 +90,20 @@ WORLD = {
 def arrow_table(schema: str, rows: Iterable[dict | tuple]) -> pa.Table:
     """Rows as an Arrow table; ``schema`` is DDL or the name of an input table."""
     layout = to_arrow_schema(StructType.fromDDL(schemas.TABLES.get(schema, schema)))
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(layout.names, row)) for row in rows], layout)
+    records = [row if isinstance(row, dict) else dict(zip(layout.names, row)) for row in rows]
+    return pa.Table.from_pylist(records, layout)
 
 
 def frame(spark: SparkSession, schema: str, rows: Iterable[dict | tuple]) -> DataFrame:
     return spark.createDataFrame(arrow_table(schema, rows))
 
 
-def write_tables(folder: Path, **tables: list) -> str:
-    """Write a data folder, in which the tables that are not given are empty."""
+def write_tables(folder: Path, **tables: list | None) -> str:
+    """Write a data folder. Tables that are not given are empty, and those given as None are left out."""
     folder.mkdir(exist_ok=True)
     for name in schemas.TABLES:
-        pq.write_table(arrow_table(name, tables.get(name, [])), folder / f"{name}.parquet")
+        if (rows := tables.get(name, [])) is not None:
+            pq.write_table(arrow_table(name, rows), folder / f"{name}.parquet")
     return str(folder)
 
 

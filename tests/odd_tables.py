@@ -78,7 +78,9 @@ BROKEN_RESPONSES = [
     None, "", "<html>held</html>", "[]", "null", "{}", '{"id": ""}', '{"id": 17}', '{"id": "f1"', '{"id": "f1"} x',
     '{"id": "f1", "time": "soon"}', '{"id": "f1", "on_ground": 4294967296}', '{"id": "f1", "airline_icao": 7}',
 ]
-HEADER = "on_ground,flightid,time,airlines,model,distance,depart,arrival,origin_continent,destination_continent,ZoneName"
+HEADER = (
+    "on_ground,flightid,time,airlines,model,distance,depart,arrival,origin_continent,destination_continent,ZoneName"
+)
 FILES = [
     "",
     HEADER,
@@ -167,7 +169,9 @@ def odd_tables(seed: int = 1) -> dict[str, list]:
         "flight_details": _details(pick),
         "payloads": _payloads(pick, positions),
         "snapshots": _snapshots(pick),
-        "snapshot_files": [(f"Flights/north/2023/November/27/flights{number}.csv", text) for number, text in enumerate(FILES)],
+        "snapshot_files": [
+            (f"Flights/north/2023/November/27/flights{number}.csv", text) for number, text in enumerate(FILES)
+        ],
         "airports": AIRPORTS,
         "airlines": AIRLINES,
         "countries": COUNTRIES,

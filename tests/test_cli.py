@@ -6,7 +6,7 @@ import pytest
 
 from skytally.cli import main
 from skytally.plans import current_state
-from skytally.sources.history import read_history, read_snapshots
+from skytally.sources.history import read_history
 from tests.builders import WORLD, at, detail, land, payload, position, write_tables
 from tests.compare import assert_rows
 from tests.odd_tables import HEADER
@@ -14,7 +14,11 @@ from tests.odd_tables import HEADER
 
 @pytest.fixture
 def data_dir(spark, tmp_path):
-    tables = {"positions": [position()], "payloads": [payload(1, position())], "flight_details": [detail(1, run=4, arrival=3)]}
+    tables = {
+        "positions": [position()],
+        "payloads": [payload(1, position())],
+        "flight_details": [detail(1, run=4, arrival=3)],
+    }
     return write_tables(tmp_path / "data", **WORLD, **tables)
 
 
@@ -64,8 +68,13 @@ def test_landed_files_are_published_streamed_and_merged(spark, data_dir, tmp_pat
     assert current_state.read_flight_records(spark, f"{tmp_path}/records").count() == 1
 
 
-def test_extract_and_query_write_their_output(spark, data_dir, tmp_path):
+def test_extracted_snapshots_are_reported_on(spark, data_dir, tmp_path, capsys):
     assert call("extract", data=data_dir, output=tmp_path / "extracted", cap=10) == 0
-    assert read_snapshots(spark, f"{tmp_path}/extracted/snapshots").count() == 1
+    snapshots = tmp_path / "extracted/snapshots"
+    assert call("refresh", snapshots=snapshots, results=tmp_path / "results", as_of="2024-01-15T03:00+01:00") == 0
+    assert "Alpha Air leads with 1 " in capsys.readouterr().out
+
+
+def test_a_query_saves_its_result(spark, data_dir, tmp_path):
     assert call("query", name="zone_coverage", data=data_dir, output=tmp_path / "coverage") == 0
     assert_rows(spark.read.parquet(f"{tmp_path}/coverage"), [(True, "north", 1, 1, 1)])

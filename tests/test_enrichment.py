@@ -32,9 +32,10 @@ def enrich(spark, lookups):
 
 def test_a_position_gets_the_last_details_of_its_own_run(enrich):
     details = [detail(7, depart=1, model="Aero 2"), detail(3, depart=0, model="Aero 1"), detail(9, run=4, arrival=3)]
+    continents = "Europe", "North America"
     assert_rows(
         enrich([position(place=(0.0, 45.0))], details),
-        [(0, "f1", at(1.9), "Alpha Air", "Aero 2", 10007.543398, at(1), None, "Europe", "North America", "north", at(2))],
+        [(0, "f1", at(1.9), "Alpha Air", "Aero 2", 10007.543398, at(1), None, *continents, "north", at(2))],
     )
 
 
@@ -46,7 +47,11 @@ def test_failed_lookups_give_null_and_keep_the_row(enrich):
     ]
     assert_rows(
         enrich(positions).select("flightid", "airlines", "model", "distance", "origin_continent"),
-        [("blank", None, None, None, None), ("placeholder", "N/A", None, None, None), ("no country", None, None, 0.0, None)],
+        [
+            ("blank", None, None, None, None),
+            ("placeholder", "N/A", None, None, None),
+            ("no country", None, None, 0.0, None),
+        ],
     )
 
 
@@ -64,7 +69,8 @@ def test_the_cap_keeps_the_newest_of_each_zone(enrich):
 
 def test_the_default_zones_and_a_known_zone(spark, lookups):
     positions = frame(spark, "positions", [position(place=(50.0, -30.0))])
-    assert_rows(join_zones(positions, feeds.zone_catalog(spark)).select("zonename"), [("atlantic",), ("northatlantic",)])
+    zoned = join_zones(positions, feeds.zone_catalog(spark))
+    assert_rows(zoned.select("zonename"), [("atlantic",), ("northatlantic",)])
     tagged = enrich_zoned(tag_zone(positions, "asia"), frame(spark, "flight_details", []), lookups)
     assert_rows(tagged.select("zonename"), [("asia",)])
 
@@ -93,7 +99,14 @@ def test_a_response_must_be_exactly_one_well_typed_object(spark):
         '{"id": "", "time": 1}': "no flight id",
         '{"Id": "a"}': "no flight id",
     }
-    invalid = ['{"id": "a", "latitude": NaN}', '{"id": "a", "time": 01}', '{"id": "a",}', '{"id": "a", "x": "\n"}', "null"]
+    invalid = [
+        '{"id": "a", "latitude": NaN}',
+        '{"id": "a", "extra": NaN}',
+        '{"id": "a", "time": 01}',
+        '{"id": "a",}',
+        '{"id": "a", "extra": "\n"}',
+        "null",
+    ]
     texts = [*reasons, *invalid]
     parsed = parse_payloads(frame(spark, "payloads", [payload(*numbered) for numbered in enumerate(texts)])).collect()
     assert {text: row.reason for text, row in zip(reasons, parsed)} == reasons
@@ -134,7 +147,8 @@ def test_published_lookups_replace_earlier_ones_and_are_used(spark, tmp_path):
     lookup_tables.publish_airports(spark, documents, frame(spark, "countries", WORLD["countries"]), root)
 
     published = lookup_tables.read_lookups(spark, root)
-    assert_rows(published.airlines, [("AAA", "First Entry", "AA", 2), ("N/A", "N/A", "N/A", 1), ("[]", "N/A", "N/A", 1)])
+    placeholders = [("N/A", "N/A", "N/A", 1), ("[]", "N/A", "N/A", 1)]
+    assert_rows(published.airlines, [("AAA", "First Entry", "AA", 2), *placeholders])
     assert_rows(published.airports, [("ONE", 1.0, None, "Trio", "South America"), ("BAR", None, None, None, None)])
     enriched = queries.enrich_flights(spark, data_dir).select("airlines", "origin_continent")
     assert_rows(enriched, [("First Entry", "South America")])

@@ -58,7 +58,12 @@ def test_a_manufacturer_ends_at_the_first_plain_space(spark):
 
 
 def test_the_americas_merge(spark):
-    expected = {"North America": "America", "South America": "America", "Far North America": "Far America", "Asia": "Asia"}
+    expected = {
+        "North America": "America",
+        "South America": "America",
+        "Far North America": "Far America",
+        "Asia": "Asia",
+    }
     assert_maps(spark, text.merge_americas, "string", expected)
 
 

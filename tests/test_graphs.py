@@ -50,7 +50,8 @@ def solved_pagerank(edges):
     for node, other, weight in edges:
         flows[index[other], index[node]] = weight
     flows[:, flows.sum(axis=0) == 0] = 1
-    scores = np.linalg.solve(np.eye(len(index)) - 0.85 * flows / flows.sum(axis=0), np.full(len(index), 0.15 / len(index)))
+    system = np.eye(len(index)) - 0.85 * flows / flows.sum(axis=0)
+    scores = np.linalg.solve(system, np.full(len(index), 0.15 / len(index)))
     return dict(zip(index, scores))
 
 

@@ -40,6 +40,15 @@ def test_each_run_appends_only_what_is_new(spark, folders):
     assert "Alpha Air leads with 2 flights" in read_report(spark, folders[2], at(5))
 
 
+def test_a_run_that_lands_after_its_own_hour_is_taken_next_time(spark, tmp_path):
+    landed = [position("f2", place=(50.0, 10.0)), position("f4", run=4, place=(50.0, 10.0))]
+    for count in (1, 2):
+        with_default_zones = write_tables(tmp_path / f"data{count}", positions=landed[:count], zones=None)
+        schedule.append_landed(spark, with_default_zones, f"{tmp_path}/history", at(5))
+    stored = read_history(spark, f"{tmp_path}/history").select("flightid", "zonename")
+    assert_rows(stored, [("f2", "europe"), ("f4", "europe")])
+
+
 def test_an_interrupted_append_gives_no_answers_and_the_next_run_makes_up_for_it(spark, folders):
     def store_and_stop(*arguments):
         store_batch(*arguments)
@@ -85,8 +94,8 @@ def test_an_arrival_backfill_survives_a_stop_in_the_middle_of_the_swap(spark, fo
     details = read_table(spark, data_dir, "flight_details")
     replace = files.replace_partitions
 
-    def swap_half(rows, *arguments):
-        replace(rows.where("flightid = 'f2'"), *arguments)
+    def swap_half(rows, *arguments, **options):
+        replace(rows.where("flightid = 'f2'"), *arguments, **options)
         raise Interrupted
 
     with patch.object(files, "replace_partitions", swap_half), pytest.raises(Interrupted):

@@ -20,7 +20,8 @@ from tests.compare import assert_rows, rows_of, sql_rows
 
 LATER_RUNS = "run_at >= TIMESTAMPTZ '2024-02-01 00:00:00+00'"
 LABELLED_FLIGHTS = """(
-    SELECT flightid, min(nullif(manufacturer, '')) AS label, coalesce(label <> '' AND min(time) < '2024-01-15', false) AS early
+    SELECT flightid, min(nullif(manufacturer, '')) AS label,
+           coalesce(label <> '' AND min(time) < '2024-01-15', false) AS early
     FROM {{clean_flights}} GROUP BY 1
 )"""
 
@@ -34,13 +35,16 @@ def test_arrival_predictions_beat_a_constant_guess_fourfold(spark, larger_sample
     rows = rows_of(queries.predict_arrival_times(spark, larger_sample_dir))
     examples = """
         SELECT DISTINCT p.id, time, p.latitude, p.longitude, iata, CASE WHEN arrival > time THEN arrival - time END
-        FROM {{located_positions}} p JOIN airports a ON iata = destination_airport_iata LEFT JOIN {{latest_facts}} USING (id)
+        FROM {{located_positions}} p
+        JOIN airports a ON iata = destination_airport_iata
+        LEFT JOIN {{latest_facts}} USING (id)
         WHERE on_ground = 0 AND time IS NOT NULL AND a.latitude + a.longitude IS NOT NULL AND
     """
     assert_rows([row[:-1] for row in rows], sql_rows(larger_sample_dir, expand(examples + LATER_RUNS)))
     labelled = [row[-2:] for row in rows if row[-2]]
     guess = statistics.median(label for label, _ in labelled)
-    assert sum(abs(label - predicted) for label, predicted in labelled) <= sum(abs(row[0] - guess) for row in labelled) / 4
+    error = sum(abs(label - predicted) for label, predicted in labelled)
+    assert error <= sum(abs(label - guess) for label, _ in labelled) / 4
 
 
 def test_arrival_predictions_ignore_later_details(spark, odd_dir):
@@ -113,7 +117,8 @@ def test_the_forecast_ignores_the_week_that_it_covers(spark, odd_dir):
 
 def on_sphere(places):
     latitude, longitude = np.radians(np.array(places, dtype=float)).T
-    return np.column_stack([np.cos(latitude) * np.cos(longitude), np.cos(latitude) * np.sin(longitude), np.sin(latitude)])
+    ring = np.cos(latitude)
+    return np.column_stack([ring * np.cos(longitude), ring * np.sin(longitude), np.sin(latitude)])
 
 
 def km_between(points, others):
@@ -156,10 +161,12 @@ def test_a_diversion_and_a_holding_flight_stand_out_from_a_bent_corridor(spark):
     ]
     positions += [position("no departure", place=(2.0, 12.0)), position("unlocated", place=(None, None))]
     details = [detail(number, flight, depart=0) for number, flight in enumerate(tracks)]
-    tables = {"positions": positions, "flight_details": details, "airports": [airport("ONE"), airport("TWO", 0.0, 30.0)]}
+    airports = [airport("ONE"), airport("TWO", 0.0, 30.0)]
+    tables = {"positions": positions, "flight_details": details, "airports": airports}
     scored = corridors.unusual_flight_tracks(*(frame(spark, name, rows) for name, rows in tables.items())).collect()
     assert len(scored) == 33
     unusual = {row.id: row for row in scored if row.finding != "usual"}
-    assert {flight: row.finding for flight, row in unusual.items()} == {"diverted": "off_corridor", "holding": "behind_pace"}
+    findings = {flight: row.finding for flight, row in unusual.items()}
+    assert findings == {"diverted": "off_corridor", "holding": "behind_pace"}
     assert unusual["diverted"].off_corridor_km == pytest.approx(222, abs=10)
     assert unusual["holding"].behind_seconds == pytest.approx(5400, abs=120)

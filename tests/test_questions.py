@@ -149,7 +149,8 @@ def test_report_lines_state_each_answer_once_and_in_order(spark, request, folder
     assert_rows([line[2:5] for line in stated], values)
     for line in stated:
         decimals = 2 if line.section == 4 else 0
-        assert all(part in line.text for part in (line.continent, line.name, f"{values[line[2:5]]:.{decimals}f}") if part)
+        value = f"{values[line[2:5]]:.{decimals}f}"
+        assert all(part in line.text for part in (line.continent, line.name, value) if part)
 
     def reading_order(line):
         names = ((name is None, name or "") for name in (line.continent, line.name))

@@ -44,7 +44,9 @@ def test_distinct_flights_are_within_five_percent(spark, data_dir):
     """
     expected = keyed(sql_rows(data_dir, expand(exact)), 2)
     estimated = keyed(rows_of(queries.approx_distinct_flights(spark, data_dir)), 2)
-    assert estimated == {key: (rows, pytest.approx(flights, rel=0.05, abs=2)) for key, (rows, flights) in expected.items()}
+    assert estimated == {
+        key: (rows, pytest.approx(flights, rel=0.05, abs=2)) for key, (rows, flights) in expected.items()
+    }
 
 
 def test_quantiles_are_real_distances_of_nearly_the_right_rank(spark, data_dir):
@@ -74,7 +76,8 @@ def test_heavy_routes_miss_none_and_include_no_light_one(spark, data_dir):
 
 
 def test_shared_flights_are_within_three_percent_of_the_union(spark, data_dir):
-    flights = {zone: set(ids) for zone, ids in sql_rows(data_dir, "SELECT zonename, list(flightid) FROM snapshots GROUP BY 1")}
+    listed = sql_rows(data_dir, "SELECT zonename, list(flightid) FROM snapshots GROUP BY 1")
+    flights = {zone: set(ids) for zone, ids in listed}
     estimated = keyed(rows_of(queries.approx_shared_zone_flights(spark, data_dir)), 2)
     assert set(estimated) == {(left, right) for left in flights for right in flights if left < right}
     for (left, right), (either, both) in estimated.items():

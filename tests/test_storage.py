@@ -19,7 +19,8 @@ def observation(time, name="Alpha Air", zone="north"):
 
 
 def test_csv_snapshots_come_back_exactly(spark, tmp_path):
-    names = [' padded ', 'a,"b"', '"', "back\\slash\\", "two\nlines", "dos\r\nline", "lone\rreturn", "#1", "NULL", "Ünï\t"]
+    names = [" padded ", 'a,"b"', '"', "back\\slash\\", "#1", "NULL", "Ünï\t"]
+    names += ["two\nlines", "dos\r\nline", "lone\rreturn"]
     rows = [observation(datetime(2024, 1, 15, 10), name, zone="a/b=c") for name in names] + [observation(None)]
     history.write_snapshots(frame(spark, schemas.SNAPSHOT, rows), str(tmp_path))
     assert_rows(history.read_snapshots(spark, str(tmp_path)).select(*schemas.SNAPSHOT_COLUMNS), rows)

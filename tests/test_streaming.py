@@ -63,7 +63,11 @@ def test_ingest_stores_each_position_once_under_its_own_date(spark, feed, zones)
     details = frame(spark, "flight_details", [detail(1, model="Aero 1"), detail(2, run=26, model="Aero 2")])
     root = feed(
         lambda positions, root: ingest.incremental_ingest(positions, zones, lambda: details, lookups, root),
-        positions=[[position()] * 2, [position(hour=3, run=26), position(hour=25, run=26)], [position(hour=None, run=28)]],
+        positions=[
+            [position()] * 2,
+            [position(hour=3, run=26), position(hour=25, run=26)],
+            [position(hour=None, run=28)],
+        ],
     )
     assert_rows(
         read_history(spark, root).select("day", "model"),
@@ -110,12 +114,23 @@ def test_windows_take_reports_up_to_exactly_six_hours_late(spark, feed, zones):
     untimely = [position(hour=2 - SECOND, run=8), position(hour=None, run=8), position(hour=9, run=8)]
     root = feed(
         lambda positions, root: aggregates.zone_windows(positions, zones, root),
-        positions=[[position(hour=3, run=4)], [position(hour=8, run=8)], [position(hour=2, run=8, ground=1), *untimely]],
+        positions=[
+            [position(hour=3, run=4)],
+            [position(hour=8, run=8)],
+            [position(hour=2, run=8, ground=1), *untimely],
+        ],
     )
     assert_rows(aggregates.read_zone_windows(spark, root), [("north", at(2), 2, 1, 1), ("north", at(8), 1, 1, 0)])
     assert read_untimely(spark, root).count() == 3
 
 
+def test_runs_that_land_far_out_of_order_are_not_dropped_in_silence(spark, tmp_path, caplog):
+    for run in (100, 102, 2):
+        landing = land(tmp_path / "positions", [position(hour=run, run=run)])
+        aggregates.dedupe_positions(stream_landed(spark, landing, "positions"), str(tmp_path / "job"))
+        assert ("did not land in order" in caplog.text) == (run == 2)
+
+
 def test_a_report_is_stored_once_across_runs_and_restarts(spark, feed):
     repeated, newest = {"hour": 2, "airline": None}, position(hour=8, run=8)
     last = [position(**repeated, run=8), position(**repeated, run=8, ground=1)]
