@@ -13,96 +13,101 @@ from pyspark.sql import functions as F
 from skytally.operators.graph import both_directions, iterating_over
 from skytally.sources.workspace import materialize_and_measure
 
-# Moves alternate between single nodes and whole communities; moving a community merges it into another.
-_OTHER_UNIT = {"node": "community", "community": "node"}
-# A merge is proposed by the smaller side only, so that two communities never just swap names.
-_MAY_JOIN = {"node": "target != community", "community": "(target_volume, target) > (own_volume, community)"}
+
+class _Unit(NamedTuple):
+    """What moves, as SQL terms: its column, its volume, where it may go and what holds it back."""
+
+    column: str
+    size: str
+    may_join: str
+    hold: str
+
+
+_NODE = _Unit("node", "volume", "target != community", "inside - size * (community_volume - size)")
+# A community takes its inner links along. Only the smaller side proposes a merge, so that two never swap names.
+_COMMUNITY = _Unit("community", "community_volume", "(target_volume, target) > (size, community)", "0")
+_OTHER_UNIT = {_NODE: _COMMUNITY, _COMMUNITY: _NODE}
+# A mover's gain is repeated for each of its nodes, so a sum weighs it by the node's part of the mover.
+_TOTAL_GAIN = "sum(volume / size * greatest(gain, 0))"
 
 
 class _Assessment(NamedTuple):
     """A grouping, its modularity, and the best move that is open to each of its nodes or communities."""
 
     members: DataFrame
-    unit: str
+    unit: _Unit
     modularity: float
     total_gain: float
     best_gain: float
     best_mover: object
 
-    def moved(self, condition: Column) -> DataFrame:
-        return self.members.withColumn("community", F.when(condition, F.col("target")).otherwise(F.col("community")))
 
-
-def _assess(links: DataFrame, members: DataFrame, unit: str) -> _Assessment:
+def _assess(links: DataFrame, members: DataFrame, unit: _Unit) -> _Assessment:
     members = members.selectExpr(
         "node", "strength", "volume", "community", "sum(volume) over (partition by community) as community_volume"
-    )
-    targets = members.toDF("other", "other_strength", "other_volume", "target", "target_volume")
-    size = {"node": "volume", "community": "community_volume"}[unit]
+    ).selectExpr("*", f"{unit.column} as mover", f"{unit.size} as size")
+    targets = members.selectExpr("node as other", "community as target", "community_volume as target_volume")
     moves = (
         links.join(members, "node")
         .join(targets, "other")
-        .repartition(unit)
-        .groupBy(F.expr(f"{unit} as mover"), "community", "target")
-        .agg(
-            F.expr("sum(share) as tie"),
-            F.expr(f"max({size}) as size"),
-            F.expr("max(community_volume) as own_volume"),
-            F.expr("max(target_volume) as target_volume"),
-        )
+        .groupBy("mover", "community", "target")
+        .agg(F.sum("share").alias("tie"), F.max("size").alias("size"), F.max("target_volume").alias("target_volume"))
         .groupBy("mover")
         .agg(
-            F.expr(f"max(if({_MAY_JOIN[unit]}, struct(tie - size * target_volume as pull, target), null)) as best"),
-            F.expr("sum(if(target = community, tie, 0)) - max(size * (own_volume - size)) as hold"),
+            F.expr(f"max(if({unit.may_join}, struct(tie - size * target_volume as pull, target), null)) as best"),
+            F.expr("sum(if(target = community, tie, 0)) as inside"),
         )
     )
-    assessed = members.join(moves, F.expr(f"{unit} = mover")).selectExpr(
-        *members.columns, "mover", "best.target", "coalesce(2 * (best.pull - hold), 0) gain", "hold", f"{size} size"
-    )
-    # A mover's figures are repeated for each of its nodes, so sums weigh them by the node's part of the mover.
+    gain = f"coalesce(2 * (best.pull - ({unit.hold})), 0) as gain"
     assessed, seen = materialize_and_measure(
-        assessed,
+        members.join(moves, "mover").selectExpr(*members.columns, "inside", "best.target", gain),
         "communities",
-        modularity=F.expr("sum(volume / size * (hold - size * size))"),
-        total_gain=F.expr("sum(volume / size * greatest(gain, 0))"),
+        modularity=F.expr("sum(volume * (inside / size - community_volume))"),
+        total_gain=F.expr(_TOTAL_GAIN),
         best_gain=F.max("gain"),
         best_mover=F.expr("max(struct(gain, mover)).mover"),
     )
     return _Assessment(assessed, unit, **seen)
 
 
-def _step(links: DataFrame, current: _Assessment, next_unit: str, tolerance: float) -> _Assessment | None:
-    """A better grouping, assessed for ``next_unit``; None if the open moves are not worth making.
+def _moved(members: DataFrame, condition: Column) -> DataFrame:
+    return members.withColumn("community", F.when(condition, F.col("target")).otherwise(F.col("community")))
+
+
+def _all_moved(current: _Assessment) -> DataFrame:
+    """Make every gainful move, except that a community stays put if more is gained by others joining it."""
+    if current.unit is _NODE:
+        return _moved(current.members, F.col("gain") > 0)
+    offers = current.members.groupBy("target").agg(F.expr(_TOTAL_GAIN)).toDF("community", "offered")
+    return _moved(current.members.join(offers, "community", "left"), F.expr("gain > coalesce(offered, 0)"))
+
+
+def _step(links: DataFrame, current: _Assessment, tolerance: float) -> _Assessment | None:
+    """A better grouping, or None if the open moves are not worth making.
 
     Simultaneous moves can spoil each other. They are kept only if modularity really rose; otherwise the single
     best one is made, whose gain is certain.
     """
     if current.total_gain <= tolerance:
         return None
-    trial = _assess(links, current.moved(F.col("gain") > 0), next_unit)
+    trial = _assess(links, _all_moved(current), current.unit)
     if trial.modularity > current.modularity + tolerance / 2:
         return trial
     if current.best_gain > tolerance:
-        return _assess(links, current.moved(F.col("mover") == current.best_mover), next_unit)
+        return _assess(links, _moved(current.members, F.col("mover") == current.best_mover), current.unit)
     return None
 
 
 def _improve(links: DataFrame, current: _Assessment, tolerance: float) -> _Assessment:
-    """Move nodes and merge communities in turn until, on one and the same grouping, neither is worthwhile.
-
-    Once one kind of move has run dry, it is tried again only when the other has too.
-    """
-    dry_unit, unchanged_since = None, False
+    """Merge communities and move nodes by turns until, on one and the same grouping, neither is worthwhile."""
+    other_unit_settled = False
     while True:
-        other_unit = _OTHER_UNIT[current.unit]
-        better = _step(links, current, current.unit if other_unit == dry_unit else other_unit, tolerance)
-        if better:
-            current, unchanged_since = better, False
-        elif unchanged_since:
+        if better := _step(links, current, tolerance):
+            current, other_unit_settled = better, False
+        elif other_unit_settled:
             return current
         else:
-            dry_unit, unchanged_since = current.unit, True
-            current = _assess(links, current.members, other_unit)
+            current, other_unit_settled = _assess(links, current.members, _OTHER_UNIT[current.unit]), True
 
 
 def find_communities(edges: DataFrame, baseline: DataFrame, tolerance: float = 0.0019) -> DataFrame:
@@ -119,8 +124,8 @@ def find_communities(edges: DataFrame, baseline: DataFrame, tolerance: float = 0
             return nodes.withColumn("community", F.col("node"))
         links = stored.withColumn("share", F.col("weight") / total)
         nodes = nodes.withColumn("volume", F.col("strength") / total)
-        found = _improve(links, _assess(links, nodes.withColumn("community", F.col("node")), "community"), tolerance)
-        known = _assess(links, nodes.join(baseline, "node"), "node")
+        found = _improve(links, _assess(links, nodes.withColumn("community", F.col("node")), _COMMUNITY), tolerance)
+        known = _assess(links, nodes.join(baseline, "node"), _NODE)
         if found.modularity < known.modularity:
             found = _improve(links, known, tolerance)
     names = found.members.groupBy("community").agg(F.min("node").alias("name"))

@@ -4,6 +4,7 @@ Each runs until its result is final, never for a fixed number of steps. A few st
 outcome is stored in the shared workspace, which keeps plans short and limits what a lost executor costs.
 """
 
+import itertools
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
@@ -94,24 +95,22 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 0.0009)
     share = F.col("weight") / F.sum("weight").over(Window.partitionBy("node"))
     # Scores are kept in units of that even share, and are scaled to a sum of 1 only at the end.
     received = F.expr(f"1 + {damping}d * coalesce(sum(score * share), 0)")
-    before = F.expr("max(if(is_loop, score, null))")
-    progress = {
-        "total": F.sum("score"),
-        "spread": F.expr("greatest(max(score - before), 0) - least(min(score - before), 0)"),
-        # The total is the slowest thing to settle, and its growth says by what factor it is still off.
-        "correction": F.expr("try_divide(count(*), count(*) - sum(score - before))"),
-    }
+    remembered = [F.expr(f"max(if(is_loop, {name}, null))") for name in ("score", "before")]
+    spread = F.expr("greatest(max(score - before), 0) - least(min(score - before), 0)")
+    # The slowest errors, in parts that nothing leaves, shrink by exactly damping² in two steps. One leap removes them.
+    leap = F.expr(f"score + (score - two_before) * {damping**2 / (1 - damping**2)}d")
     with iterating_over(edges.select("node", "other", share.alias("share"))) as stored:
         links = _with_self_loops(stored)
-        scores = links.where("is_loop").select("node", F.lit(1 / (1 - damping)).alias("score"))
-        while True:
+        scores = links.where("is_loop").selectExpr("node", f"{1 / (1 - damping)}d as score", "0d as before")
+        for block in itertools.count(1):
             for _ in range(8):
                 passed_on = scores.join(links, "node").groupBy("other")
-                scores = passed_on.agg(received, before).toDF("node", "score", "before")
-            scores, seen = materialize_and_measure(scores, "pagerank", **progress)
+                scores = passed_on.agg(received, *remembered).toDF("node", "score", "before", "two_before")
+            scores, seen = materialize_and_measure(scores, "pagerank", total=F.sum("score"), spread=spread)
             if seen["spread"] <= tolerance:
                 return scores.select("node", (F.col("score") / seen["total"]).alias("score"))
-            scores = scores.withColumn("score", F.col("score") * seen["correction"])
+            if block == 2:
+                scores = scores.withColumn("score", leap)
 
 
 def shortest_paths(edges: DataFrame, sources: DataFrame) -> DataFrame:

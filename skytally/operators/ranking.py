@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from skytally.functions import ColumnOrName
 
 
-def top_row(rows: DataFrame, measure: str, key: str) -> DataFrame:
-    """The row with the greatest non-null ``measure``; a tie goes to the smallest ``key``."""
-    return rows.orderBy(F.desc(measure), key).limit(1).where(F.col(measure).isNotNull())
+def top_row(rows: DataFrame, measure: str, key: str, by: Sequence[str] = ()) -> DataFrame:
+    """The row with the greatest ``measure``, overall or in each ``by`` group. A tie goes to the smallest ``key``."""
+    order = [F.desc(measure), key]
+    return top_per_group(rows, by, order, 1).drop("place") if by else rows.orderBy(*order).limit(1)
 
 
 def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[ColumnOrName], count: int) -> DataFrame:

@@ -7,12 +7,15 @@ from skytally.functions.text import csv_fields, empty_to_null
 from skytally.schemas import SNAPSHOT_COLUMNS
 from skytally.sources.intake import write_intake
 
+LINES_PER_PIECE = 1000
+
 
 def parse_snapshot_files(snapshot_files: DataFrame) -> DataFrame:
     """One row per non-empty data line of each ``(file_path, content)``, with its fields matched by header name.
 
     A line is ``good`` unless a quote is left open or it has another number of fields than its header. Bad lines
-    keep their text in ``raw_line``. Every line carries its own file's layout, so nothing is shuffled.
+    keep their text in ``raw_line``. Every line carries its own file's layout, so that a very long file can be
+    dealt out over many tasks.
     """
     header, fields, good = F.col("header"), F.col("fields"), F.col("good")
     layout = F.struct(
@@ -25,6 +28,7 @@ def parse_snapshot_files(snapshot_files: DataFrame) -> DataFrame:
         .select("file_path", "lines", layout.alias("layout"))
         .select("file_path", "layout", F.posexplode("lines").alias("index", "line"))
         .where((F.col("index") > 0) & (F.col("line") != ""))
+        .repartition("file_path", F.floor(F.col("index") / LINES_PER_PIECE))
         .withColumn("fields", csv_fields("line"))
         .withColumn("good", fields.isNotNull() & F.size(fields).eqNullSafe(F.col("layout.width")))
         .select(

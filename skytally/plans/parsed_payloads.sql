@@ -1,5 +1,10 @@
 -- Every response with its verdict and, if it is good, its values. The wording of reasons is not restated.
-WITH documents AS (SELECT *, CASE WHEN json_valid(payload) THEN payload END AS j FROM payloads),
+-- DuckDB's JSON reader also takes NaN, Infinity and trailing commas, so those are looked for outside the strings.
+WITH documents AS (
+    SELECT *, regexp_replace(payload, '"(?:[^"\\]|\\.)*"', '""', 'g') AS skeleton,
+           CASE WHEN json_valid(payload) AND NOT regexp_matches(skeleton, '(?i)nan|inf|,\s*[\]}]') THEN payload END AS j
+    FROM payloads
+),
 judged AS (
     SELECT *, coalesce(
         json_type(j) = 'OBJECT' AND json_type(j, '$.id') = 'VARCHAR' AND (j ->> '$.id') <> ''

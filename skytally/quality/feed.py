@@ -1,5 +1,7 @@
 """Checks of what the collector lands."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,10 +11,8 @@ from skytally.operators.details import FLIGHT_RUN
 from skytally.operators.enrich import Lookups
 from skytally.operators.joins import broadcast_if_small
 from skytally.operators.runs import is_late
-from skytally.operators.sequences import with_running_total
 from skytally.operators.zones import with_zone_list
 from skytally.schemas import REPORT_COLUMNS
-from skytally.sources.workspace import materialize
 
 
 def _located() -> Column:
@@ -110,14 +110,14 @@ def feed_health_by_run(positions: DataFrame, details: DataFrame) -> DataFrame:
     )
 
 
-def report_delay_profile(positions: DataFrame) -> DataFrame:
-    """How long dated reports take to land, by the hour, and the share that a stream would keep if it waited so long.
-
-    ``delay_hours`` is rounded up. Reports dated after their own run cannot be waited for and are left out.
-    """
+def report_delay_profile(positions: DataFrame, waits: Sequence[int] = (1, 2, 3, 6, 12, 24, 48, 96)) -> DataFrame:
+    """For each number of hours that a stream might wait: how many dated reports it would keep and lose."""
     delay = F.try_subtract(F.unix_seconds("run_at"), "time")
-    delays = positions.where(delay >= 0).groupBy(F.ceil(delay / HOUR).alias("delay_hours"))
-    counts = materialize(delays.agg(F.count("*").alias("position_count")), "delays")
-    kept = with_running_total(counts, [], "delay_hours", "position_count", piece_length=24)
-    total = counts.agg(F.sum("position_count")).scalar()
-    return kept.select("delay_hours", "position_count", (F.col("running_total") / total).alias("kept_share"))
+    hours = F.when(delay >= 0, F.ceil(delay / HOUR)).alias("hours")
+    delays = positions.where(F.isnotnull("time")).groupBy(hours).count()
+    kept = F.sum(F.when(F.col("hours") <= F.col("wait_hours"), F.col("count")).otherwise(0))
+    return delays.withColumn("wait_hours", F.explode(F.lit(list(waits)))).groupBy("wait_hours").agg(
+        kept.alias("kept_count"),
+        (F.sum("count") - kept).alias("lost_count"),
+        (kept / F.sum("count")).alias("kept_share"),
+    )

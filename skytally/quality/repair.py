@@ -1,17 +1,32 @@
 """Mending the airline and airport codes of positions before they are enriched."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytally.operators.joins import attach, broadcast_if_small
 from skytally.operators.lookups import PLACEHOLDER_CODES
 
 
+def _is_blank(code: str) -> Column:
+    return F.isnull(code) | F.col(code).isin("", *PLACEHOLDER_CODES)
+
+
+def _with_listed_form(positions: DataFrame, code: str, listing: DataFrame) -> DataFrame:
+    """Add ``listed_<code>``: the code as sent if it is listed, else its tidied form if that is, else null."""
+    return (
+        positions.join(broadcast_if_small(listing.toDF("as_sent")), F.col(code) == F.col("as_sent"), "left")
+        .join(broadcast_if_small(listing.toDF("tidied")), F.upper(F.trim(code)) == F.col("tidied"), "left")
+        .withColumn(f"listed_{code}", F.coalesce("as_sent", "tidied"))
+        .drop("as_sent", "tidied")
+    )
+
+
 def repair_position_codes(positions: DataFrame, airports: DataFrame, airlines: DataFrame) -> DataFrame:
     """Every position, with its three codes repaired where that takes no guessing, and the number of ``repairs``.
 
     An unlisted code is replaced by its trimmed upper-case form if that one is listed. A blank or placeholder code
-    is taken from the flight's other reports if these name exactly one listed code.
+    is taken from the flight's other reports if these name exactly one listed code. Only rows with such a gap are
+    shuffled.
     """
     listings = {
         "airline_icao": airlines.select("icao").distinct(),
@@ -20,17 +35,17 @@ def repair_position_codes(positions: DataFrame, airports: DataFrame, airlines: D
     }
     resolved, agreed, repaired = positions, [], {}
     for code, listing in listings.items():
-        resolved = (
-            resolved.join(broadcast_if_small(listing.toDF("as_sent")), F.col(code) == F.col("as_sent"), "left")
-            .join(broadcast_if_small(listing.toDF("tidied")), F.upper(F.trim(code)) == F.col("tidied"), "left")
-            .withColumn(f"listed_{code}", F.coalesce("as_sent", "tidied"))
-            .drop("as_sent", "tidied")
-        )
+        resolved = _with_listed_form(resolved, code, listing)
         lowest = F.min(f"listed_{code}")
         agreed.append(F.when(lowest == F.max(f"listed_{code}"), lowest).alias(f"agreed_{code}"))
-        is_blank = F.isnull(code) | F.col(code).isin("", *PLACEHOLDER_CODES)
-        repaired[code] = F.coalesce(f"listed_{code}", F.when(is_blank, F.col(f"agreed_{code}")), code)
+        repaired[code] = F.coalesce(f"listed_{code}", F.when(_is_blank(code), F.col(f"agreed_{code}")), code)
 
+    has_gap = F.greatest(*map(_is_blank, listings))
+    informed = attach(resolved.where(has_gap), resolved.groupBy("id").agg(*agreed), ["id"])
     repairs = sum((~value.eqNullSafe(F.col(code))).cast("int") for code, value in repaired.items())
-    informed = attach(resolved, resolved.groupBy("id").agg(*agreed), ["id"])
-    return informed.withColumn("repairs", repairs).withColumns(repaired).select(*positions.columns, "repairs")
+    return (
+        informed.unionByName(resolved.where(~has_gap), allowMissingColumns=True)
+        .withColumn("repairs", repairs)
+        .withColumns(repaired)
+        .select(*positions.columns, "repairs")
+    )

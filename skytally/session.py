@@ -28,7 +28,10 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings inside a ``with`` block and restore the session's own afterwards."""
+    """Apply SQL settings inside a ``with`` block and restore the session's own afterwards.
+
+    They hold for the whole session, so jobs that run in parallel threads should each have ``spark.newSession()``.
+    """
     before = {name: spark.conf.get(name, None) for name in settings}
     for name, value in settings.items():
         spark.conf.set(name, value)

@@ -50,13 +50,13 @@ def scan_month(spark: SparkSession, root: str, year: int, month: int) -> DataFra
     ``plans.archive_import``.
     """
     month_folder = _month_folder(year, month)
-    folders = files.glob(spark, f"{root}/*/{month_folder}")
-    reader = spark.read.schema(schemas.SNAPSHOT_TEXT).options(**CSV_DIALECT)
-    rows = reader.csv(folders, enforceSchema=False, recursiveFileLookup=True, pathGlobFilter=_FILE_GLOB)
-    snapshots = rows.where(F.col("_metadata.file_path").rlike(f"/{month_folder}/{_DAY_AND_FILE}"))
-    if not folders or snapshots.select("flightid").first() is None:
-        raise EmptyMonthError(f"No snapshot files with rows for {month_folder} under {root}")
-    return snapshots
+    if folders := files.glob(spark, f"{root}/*/{month_folder}"):
+        reader = spark.read.schema(schemas.SNAPSHOT_TEXT).options(**CSV_DIALECT)
+        rows = reader.csv(folders, enforceSchema=False, recursiveFileLookup=True, pathGlobFilter=_FILE_GLOB)
+        snapshots = rows.where(F.col("_metadata.file_path").rlike(f"/{month_folder}/{_DAY_AND_FILE}"))
+        if snapshots.select("flightid").first() is not None:
+            return snapshots
+    raise EmptyMonthError(f"No snapshot files with rows for {month_folder} under {root}")
 
 
 def scan_whole_files(spark: SparkSession, root: str) -> DataFrame:

@@ -42,9 +42,14 @@ def scan_flight_details(spark: SparkSession, path: str) -> DataFrame:
 
 
 def scan_airports(spark: SparkSession, path: str) -> DataFrame:
-    """Nested airport documents, one JSON object per line, where the service spells one key ``pluginData``."""
-    documents = spark.read.schema(schemas.AIRPORTS.replace("plugindata", "pluginData")).json(path, mode="FAILFAST")
-    return documents.select(F.struct("*").cast(f"struct<{schemas.AIRPORTS}>").alias("row")).select("row.*")
+    """Nested airport documents, one JSON object per line, with the key ``pluginData`` in either spelling."""
+    as_served, lower_case = (
+        F.from_json("value", schemas.AIRPORTS.replace("plugindata", key), {"mode": "FAILFAST"})
+        for key in ("pluginData", "plugindata")
+    )
+    is_as_served = as_served["airport"]["pluginData"].isNotNull()
+    document = F.when(is_as_served, as_served.cast(f"struct<{schemas.AIRPORTS}>")).otherwise(lower_case)
+    return spark.read.text(path).where(F.trim("value") != "").select(F.inline(F.array(document)))
 
 
 def scan_airlines(spark: SparkSession, path: str) -> DataFrame:

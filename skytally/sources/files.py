@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from skytally.session import temporary_settings
 
@@ -46,17 +47,21 @@ def create_marker(spark: SparkSession, path: str) -> None:
     file_system.create(target, False).close()
 
 
+def read_folders(spark: SparkSession, folders: Sequence[str], schema: str, **options: object) -> DataFrame:
+    """Read any number of folders, even none, as Parquet unless the option ``format`` says otherwise."""
+    if not folders:
+        return spark.sql(f"select inline(array(cast(null as struct<{schema}>))) limit 0")
+    return spark.read.schema(schema).format("parquet").load(list(folders), **options)
+
+
 def read_parquet(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a table that a job maintains, in the column order of ``schema``. Before its first write it is empty."""
-    empty = spark.read.schema(schema).parquet()
-    return spark.read.schema(schema).parquet(path).select(empty.columns) if exists(spark, path) else empty
+    return read_folders(spark, [path] if exists(spark, path) else [], schema).select(StructType.fromDDL(schema).names)
 
 
 def read_partitions(spark: SparkSession, path: str, pattern: str, schema: str, **options: object) -> DataFrame:
     """Read the partition folders of a table that match a glob pattern. The others are not even listed."""
-    folders = glob(spark, f"{path}/{pattern}")
-    reader = spark.read.schema(schema).format("parquet")
-    return reader.load(folders, basePath=path, **options) if folders else reader.parquet()
+    return read_folders(spark, glob(spark, f"{path}/{pattern}"), schema, basePath=path, **options)
 
 
 def write_partitioned(

@@ -20,4 +20,4 @@ def write_intake(validated: DataFrame, root: str, load: str) -> DataFrame:
 
 def read_intake(spark: SparkSession, root: str, schema: str, outcome: str = "*", load: str = "*") -> DataFrame:
     """Read the accepted rows, the quarantined ones or both, of one load or of all."""
-    return spark.read.schema(schema).parquet(*files.glob(spark, f"{root}/outcome={outcome}/load={load}"))
+    return files.read_folders(spark, files.glob(spark, f"{root}/outcome={outcome}/load={load}"), schema)

@@ -32,7 +32,7 @@ class VersionedTable:
         """The current rows of all segments, or only of those named."""
         current = dict(self._segment_folders())
         wanted = current if segments is None else current.keys() & set(segments)
-        return self.spark.read.schema(f"{self.schema}, segment bigint").parquet(*(current[key] for key in wanted))
+        return files.read_folders(self.spark, [current[key] for key in wanted], f"{self.schema}, segment bigint")
 
     def rows(self) -> DataFrame:
         """The current rows without their ``segment``."""

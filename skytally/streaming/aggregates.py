@@ -118,7 +118,10 @@ def tracking_sessions(positions: DataFrame, root: str, max_gap: int = 3 * HOUR,
 
 
 def read_tracking_sessions(spark: SparkSession, root: str, include_open: bool = True) -> DataFrame:
-    """The closed sessions and, from the state of the same batch, those that are still open."""
+    """The closed sessions and, from the state of the same batch, those that are still open.
+
+    Spark cannot read state from a path with spaces, so keep them out of ``root`` if you need the open ones.
+    """
     table, checkpoint = _closed_sessions(spark, root), checkpoint_of(root, "sessions")
     finished = [int(path.rpartition("/")[2]) for path in files.glob(spark, f"{checkpoint}/commits/[0-9]*")]
     if not (include_open and finished):

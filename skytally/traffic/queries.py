@@ -1,13 +1,10 @@
 """The traffic reports, run over the tables of a data folder."""
 
-from collections.abc import Callable
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytally.operators import answers
-from skytally.operators.clean import clean_flights
+from skytally.operators.clean import clean_flights, is_airborne
 from skytally.sources.tables import read_table
 from skytally.sources.workspace import new_folder
 from skytally.traffic import breakdowns, questions, sketches, trends
@@ -17,10 +14,10 @@ def _flights(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_flights(read_table(spark, data_dir, "snapshots"))
 
 
-def _for_each(option: str, values: tuple, question: Callable[..., DataFrame], flights: DataFrame) -> DataFrame:
-    """Ask a question once per value of its option, which becomes the first column."""
-    parts = (question(flights, value).select(F.lit(value).alias(option), "*") for value in values)
-    return reduce(DataFrame.unionByName, parts)
+def _all_and_active(flights: DataFrame) -> DataFrame:
+    """Every row with ``active_only`` false, and the airborne ones again with true, so that one scan serves both."""
+    both = flights.withColumn("active_only", F.expr("explode(array(false, true))"))
+    return both.where(~F.col("active_only") | is_airborne())
 
 
 def busiest_airline(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,13 +27,12 @@ def busiest_airline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def regional_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The airlines with the most flights inside each continent, with and without grounded aircraft."""
-    return _for_each("active_only", (False, True), questions.regional_leaders, _flights(spark, data_dir))
+    return questions.regional_leaders(_all_and_active(_flights(spark, data_dir)), by=["active_only"])
 
 
 def longest_active_flight(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flight in progress with the longest trip, by duration and by distance."""
-    measures = ("duration", "distance")
-    return _for_each("measured_by", measures, questions.longest_active_flight, _flights(spark, data_dir))
+    return questions.longest_active_flight(_flights(spark, data_dir))
 
 
 def mean_distance_by_continent(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +42,7 @@ def mean_distance_by_continent(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_manufacturer(spark: SparkSession, data_dir: str) -> DataFrame:
     """The manufacturer with the most flights, with and without grounded aircraft."""
-    return _for_each("active_only", (False, True), questions.top_manufacturer, _flights(spark, data_dir))
+    return questions.top_manufacturer(_all_and_active(_flights(spark, data_dir)), by=["active_only"])
 
 
 def count_by_airline(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """The five traffic questions one by one, and the league tables behind them.
 
-All take cleaned flights and count observations, so a flight that was seen twice counts twice.
+All take cleaned flights and count observations, so a flight that was seen twice counts twice. Where ``by`` names
+columns, such as ``zonename``, each of their groups is answered separately.
 """
 
 from collections.abc import Sequence
@@ -20,16 +21,16 @@ def _active(flights: DataFrame, active_only: bool) -> DataFrame:
     return flights.where(is_airborne()) if active_only else flights
 
 
-def count_by_airline(flights: DataFrame) -> DataFrame:
+def count_by_airline(flights: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Airborne observations per known airline."""
     flying = flights.where(is_airborne() & is_known("airlines"))
-    return flying.groupBy("airlines").agg(F.count("*").alias("flight_count"))
+    return flying.groupBy(*by, "airlines").agg(F.count("*").alias("flight_count"))
 
 
-def count_by_manufacturer(flights: DataFrame, active_only: bool = False) -> DataFrame:
+def count_by_manufacturer(flights: DataFrame, active_only: bool = False, by: Sequence[str] = ()) -> DataFrame:
     """Observations per known manufacturer; grounded aircraft count unless ``active_only``."""
     known = _active(flights, active_only).where(is_known("manufacturer"))
-    return known.groupBy("manufacturer").agg(F.count("*").alias("flight_count"))
+    return known.groupBy(*by, "manufacturer").agg(F.count("*").alias("flight_count"))
 
 
 def count_by_duration(flights: DataFrame) -> DataFrame:
@@ -38,35 +39,44 @@ def count_by_duration(flights: DataFrame) -> DataFrame:
     return flights.where(is_airborne()).groupBy(difference).agg(F.count("*").alias("flight_count"))
 
 
-def count_regional(flights: DataFrame, active_only: bool = False) -> DataFrame:
+def count_regional(flights: DataFrame, active_only: bool = False, by: Sequence[str] = ()) -> DataFrame:
     """Observations that start and end on one continent, per airline. Those without an airline count as 0."""
     regional = _active(flights, active_only).where(is_regional())
-    return regional.groupBy("origin_continent", "airlines").agg(F.count("airlines").alias("flight_count"))
+    return regional.groupBy(*by, "origin_continent", "airlines").agg(F.count("airlines").alias("flight_count"))
 
 
-def rank_in_continent(regional_counts: DataFrame) -> DataFrame:
+def rank_in_continent(regional_counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Add each airline's ``rank`` within its continent. Ties share a rank."""
-    busiest_first = Window.partitionBy("origin_continent").orderBy(F.desc("flight_count"))
+    busiest_first = Window.partitionBy(*by, "origin_continent").orderBy(F.desc("flight_count"))
     return regional_counts.withColumn("rank", F.rank().over(busiest_first))
 
 
-def busiest_airline(flights: DataFrame) -> DataFrame:
+def busiest_airline(flights: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The airline with the most flights in progress."""
-    return top_row(count_by_airline(flights), "flight_count", "airlines")
+    return top_row(count_by_airline(flights, by), "flight_count", "airlines", by)
 
 
-def regional_leaders(flights: DataFrame, active_only: bool = False) -> DataFrame:
+def regional_leaders(flights: DataFrame, active_only: bool = False, by: Sequence[str] = ()) -> DataFrame:
     """For each continent, every airline that is tied for the most regional flights."""
-    return rank_in_continent(count_regional(flights, active_only)).where(F.col("rank") == 1)
+    return rank_in_continent(count_regional(flights, active_only, by), by).where("rank = 1")
 
 
-def longest_active_flight(flights: DataFrame, by: str = "duration") -> DataFrame:
-    """The flight in progress with the longest trip, by ``duration`` in seconds or by ``distance`` in kilometres."""
-    measures = {"duration": trip_seconds, "distance": known_distance}
-    if by not in measures:
-        raise ValueError(f"by must be one of {sorted(measures)}, not {by!r}")
-    trips = flights.where(is_airborne()).select("flightid", measures[by]().cast("double").alias("measure"))
-    return top_row(trips, "measure", "flightid")
+def longest_active_flight(flights: DataFrame, measures: Sequence[str] = ("duration", "distance")) -> DataFrame:
+    """The flight in progress with the longest trip, by ``duration`` in seconds and by ``distance`` in kilometres.
+
+    One pass serves both: the least negated measure is the greatest, and a tie goes to the first flight id.
+    """
+    available = {"duration": trip_seconds, "distance": known_distance}
+    if unknown := set(measures) - available.keys():
+        raise ValueError(f"measures must be among {sorted(available)}, not {sorted(unknown)}")
+    trips = flights.where(is_airborne()).select("flightid", *(available[name]().alias(name) for name in measures))
+    longest = (f"min(if({name} is null, null, struct(-double({name}) negated, flightid))) {name}" for name in measures)
+    return (
+        trips.agg(*map(F.expr, longest))
+        .unpivot([], list(measures), "measured_by", "trip")
+        .where("trip is not null")
+        .selectExpr("measured_by", "trip.flightid", "-trip.negated as measure")
+    )
 
 
 def mean_distance_by_continent(flights: DataFrame, sides: Sequence[str] = ROUTE_ENDS) -> DataFrame:
@@ -76,9 +86,9 @@ def mean_distance_by_continent(flights: DataFrame, sides: Sequence[str] = ROUTE_
     return by_side.groupBy("side", "continent").agg(F.avg("distance").alias("avg_distance"))
 
 
-def top_manufacturer(flights: DataFrame, active_only: bool = False) -> DataFrame:
+def top_manufacturer(flights: DataFrame, active_only: bool = False, by: Sequence[str] = ()) -> DataFrame:
     """The aircraft manufacturer with the most flights."""
-    return top_row(count_by_manufacturer(flights, active_only), "flight_count", "manufacturer")
+    return top_row(count_by_manufacturer(flights, active_only, by), "flight_count", "manufacturer", by)
 
 
 def headline_column_maxima(flights: DataFrame) -> DataFrame:

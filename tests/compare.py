@@ -45,7 +45,8 @@ def sql_rows(data_dir: str, sql: str) -> list[tuple]:
 def _sort_key(row: tuple) -> tuple:
     """Exact values first, so that the last digits of a float rarely decide the order."""
     exact = [repr(value) for value in row if not isinstance(value, float)]
-    return exact, [float(f"{value:.8g}") if value == value else math.inf for value in row if isinstance(value, float)]
+    floats = [math.inf if math.isnan(value) else value for value in row if isinstance(value, float)]
+    return exact, [float(f"{value:.8g}") for value in floats], floats
 
 
 def _same(left: object, right: object) -> bool:

@@ -4,6 +4,7 @@ Everything here, the broken responses and files included, is made up for the tes
 """
 
 import json
+import math
 import random
 
 from tests.builders import airport, at, detail, epoch, payload, position
@@ -44,7 +45,7 @@ AIRLINES = [
 PLACES = [
     (10.0, 10.0), (10.0, 10.0), (10.05, 10.0), (10.0, 10.09), (10.0, 50.0), (0.0, 0.0), (0.0, 180.0), (0.0, -180.0),
     (0.02, -179.97), (90.0, 0.0), (89.97, 170.0), (-85.0, 4.5), (-85.0, 20.0), (-0.5, -0.5), (60.0, 120.0),
-    (91.0, 181.0), (None, 10.0), (10.0, None), (40.0, 80.3),
+    (91.0, 181.0), (None, 10.0), (10.0, None), (40.0, 80.3), (math.nan, 1.0), (math.inf, -math.inf),
 ]
 AIRPORT_CODES = [row["iata"] for row in AIRPORTS] + ["ONE", "TWO", "TRI", "one", " TWO", "ZZZ", "N/A", "", None]
 AIRLINE_CODES = ["AAA", "AAA", "BBB", "CCC", "DDD", "EEE", "FFF", "aaa", "BBB ", "ZZZ", "N/A", "[]", "", None]

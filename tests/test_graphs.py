@@ -64,6 +64,17 @@ def modularity(edges, community):
     return inner / total - sum((value / (2 * total)) ** 2 for value in strength.values())
 
 
+def assert_locally_best(edges, community):
+    adjacent = {(node, community[other]) for edge in edges for node, other in itertools.permutations(edge[:2])}
+    moved = (community | {node: target} for node, target in adjacent | {(node, "new") for node in community})
+    merged = (
+        {node: target if name == source else name for node, name in community.items()}
+        for source, target in {(community[node], target) for node, target in adjacent}
+    )
+    best_nearby = max(modularity(edges, other) for other in itertools.chain(moved, merged))
+    assert best_nearby <= modularity(edges, community) + 0.002
+
+
 def test_pagerank_is_within_a_thousandth_of_the_solved_system(spark, data_dir):
     scores = dict(queries.airport_pagerank(spark, data_dir).collect())
     edges = routes(data_dir, "origin, destination, count(DISTINCT id)", "GROUP BY ALL")
@@ -75,9 +86,9 @@ def test_pagerank_is_within_a_thousandth_of_the_solved_system(spark, data_dir):
     "edges",
     [
         [(leaf, 0, 1) for leaf in range(2, 30)] + [(0, 1, 1), (1, 0, 1), (40, 41, 1)],
-        [(node, node + 1, 1) for node in range(20)],
+        [(node, node + 1, 1) for node in (*range(20), *range(30, 40))] + [(40, 37, 1)],
     ],
-    ids=["trap", "chain"],
+    ids=["trap", "chains with and without a loop"],
 )
 def test_pagerank_settles_on_slowly_mixing_graphs(spark, edges):
     scores = dict(graph.pagerank(frame(spark, "node int, other int, weight int", edges)).collect())
@@ -134,16 +145,9 @@ def test_no_move_or_merge_improves_the_communities_much(spark, data_dir):
     )
     assert all(name <= iata and community[name] == name for iata, name in community.items())
 
-    adjacent = {(node, community[other]) for edge in edges for node, other in itertools.permutations(edge[:2])}
-    moved = (community | {node: target} for node, target in adjacent | {(node, "new") for node in community})
-    merged = (
-        {node: target if name == source else name for node, name in community.items()}
-        for source, target in {(community[node], target) for node, target in adjacent}
-    )
-    reached = modularity(edges, community)
-    assert max(modularity(edges, other) for other in itertools.chain(moved, merged)) <= reached + 0.002
+    assert_locally_best(edges, community)
     continents = dict(sql_rows(data_dir, expand("SELECT iata, continent FROM {{airport_lookup}}")))
-    assert reached >= modularity(edges, continents) - 1e-12
+    assert modularity(edges, community) >= modularity(edges, continents) - 1e-12
 
 
 def test_planted_communities_are_found(spark):
@@ -151,3 +155,11 @@ def test_planted_communities_are_found(spark):
     edges = frame(spark, "node int, other int, weight int", [*cliques, (4, 5, 1), (9, 10, 1)])
     found = find_communities(edges, frame(spark, "node int, community int", [(node, 0) for node in range(15)]))
     assert_rows(found.select("node", "community"), [(node, node // 5 * 5) for node in range(15)])
+
+
+def test_tight_groups_are_merged_where_no_single_node_would_move(spark):
+    triangles = [(*pair, 3) for start in range(0, 60, 3) for pair in itertools.combinations(range(start, start + 3), 2)]
+    edges = triangles + [(start + 2, (start + 3) % 60, 2) for start in range(0, 60, 3)]
+    baseline = frame(spark, "node int, community int", [(node, node // 3) for node in range(60)])
+    found = find_communities(frame(spark, "node int, other int, weight int", edges), baseline)
+    assert_locally_best(edges, dict(found.select("node", "community").collect()))

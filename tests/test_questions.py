@@ -97,10 +97,17 @@ def test_grounded_aircraft_count_unless_only_active_ones_are_asked_for(flights):
 
 
 def test_longest_flight_by_either_measure(flights):
-    assert_rows(questions.longest_active_flight(flights), [("f02", 28800.0)])
-    assert_rows(questions.longest_active_flight(flights, by="distance"), [("f05", 7000.0)])
+    assert_rows(questions.longest_active_flight(flights, ["duration"]), [("duration", "f02", 28800.0)])
+    assert_rows(questions.longest_active_flight(flights, ["distance"]), [("distance", "f05", 7000.0)])
     with pytest.raises(ValueError, match="speed"):
-        questions.longest_active_flight(flights, by="speed")
+        questions.longest_active_flight(flights, ["speed"])
+
+
+def test_a_question_can_be_answered_per_zone(flights):
+    assert_rows(
+        questions.busiest_airline(flights, by=["zonename"]),
+        [("europe", "Alpha Air", 2), ("asia", "Alpha Air", 1), ("x", "Zulu Jet", 1)],
+    )
 
 
 def test_repeats_do_not_change_the_answers_by_distinct_flight(flights):

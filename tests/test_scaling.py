@@ -27,6 +27,13 @@ def test_a_question_reads_only_its_own_columns(spark, sample_dir):
     assert "ReadSchema: struct<on_ground:string,airlines:string>" in plan_of(traffic.busiest_airline(spark, sample_dir))
 
 
+@pytest.mark.parametrize(
+    "name", ["regional_leaders", "longest_active_flight", "mean_distance_by_continent", "top_manufacturer"]
+)
+def test_a_question_with_two_variants_scans_once(spark, sample_dir, name):
+    assert plan_of(getattr(traffic, name)(spark, sample_dir)).count("ReadSchema") == 1
+
+
 def test_the_month_filter_reaches_the_scan(spark, sample_dir):
     plan = plan_of(month_to_date(read_table(spark, sample_dir, "snapshots"), at(10)))
     assert "GreaterThanOrEqual(time,2024-01-01 00:00:00), LessThanOrEqual(time,2024-01-15 10:00:00)" in plan
