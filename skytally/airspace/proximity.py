@@ -80,38 +80,50 @@ def _flights_around_spots(reports: DataFrame, radius_km: float, max_seconds: int
     )
 
 
-def close_encounters(positions: DataFrame, radius_km: float = 10.0, max_seconds: int = 60) -> DataFrame:
-    """For each airborne flight: how many others were reported within both limits of it, and the least distance.
-
-    Feeds put whole crowds on one spot, such as a default coordinate, so flights are never paired with each other
-    directly. A flight takes the ready count of its most crowded spot, and lists only the neighbours of its other
-    spots to add those that this count lacks. The result is exact.
-    """
-    reports = positions.where(is_airborne() & F.isnotnull("time") & is_located()).select("id", *POINT)
-    around = materialize(_flights_around_spots(reports, radius_km, max_seconds), "neighbours")
-
+def _visits(around: DataFrame) -> DataFrame:
+    """Each flight at each ``spot`` that has neighbours, with the number of those ``others`` and the least ``km``."""
     others = F.count("*") - F.max(F.isnull("occupant").cast("int"))
     crowds = around.groupBy("spot").agg(others.alias("others"), F.min("km").alias("km"))
     occupants = around.where(F.isnotnull("occupant") | F.col("is_here"))
-    visits = occupants.select("spot", F.coalesce("occupant", "other").alias("id")).distinct()
-    visits = materialize(attach(visits, crowds, ["spot"], "inner"), "visits")
-    busiest = visits.groupBy("id").agg(F.max(F.struct("others", "spot")).alias("top"), F.min("km").alias("closest_km"))
+    present = occupants.select("spot", F.coalesce("occupant", "other").alias("id")).distinct()
+    return attach(present, crowds, ["spot"], "inner")
+
 
+def _met_elsewhere(flights: DataFrame, visits: DataFrame, around: DataFrame) -> DataFrame:
+    """Per ``itinerary``: how many neighbours its other spots add to those of its ``busiest`` one."""
     neighbours = around.select("spot", "other")
-    elsewhere = (
-        attach(visits, busiest, ["id"], "inner")
-        .where(F.col("spot") != F.col("top.spot"))
+    representatives = flights.groupBy("itinerary").agg(F.min("id").alias("id"), F.max("busiest").alias("busiest"))
+    return (
+        attach(visits, representatives, ["id"], "inner")
+        .where(F.col("spot") != F.col("busiest.spot"))
         .join(neighbours, "spot")
         .where(F.col("other") != F.col("id"))
-        .select("id", "top.spot", "other")
+        .select("itinerary", "busiest.spot", "other")
         .join(neighbours, ["spot", "other"], "left_anti")
-        .groupBy("id")
-        .agg(F.count_distinct("other").alias("others"))
+        .groupBy("itinerary")
+        .agg(F.count_distinct("other").alias("elsewhere"))
+    )
+
+
+def close_encounters(positions: DataFrame, radius_km: float = 10.0, max_seconds: int = 60) -> DataFrame:
+    """For each airborne flight: how many others were reported within both limits of it, and the least distance.
+
+    Feeds put whole crowds on one spot, such as a default coordinate, so flights are never paired with each other
+    directly. A flight takes the ready count of its busiest spot and lists only the neighbours of its other spots, to
+    add those that this count lacks. Flights with the same spots share that work. No neighbour is left out.
+    """
+    reports = positions.where(is_airborne() & F.isnotnull("time") & is_located()).select("id", *POINT)
+    around = materialize(_flights_around_spots(reports, radius_km, max_seconds), "neighbours")
+    visits = materialize(_visits(around), "visits")
+    # A 128-bit fingerprint of the set of spots, which for a long-tracked flight would be too large to collect.
+    itinerary = F.array(*(F.bit_xor(F.xxhash64(F.lit(half), "spot")) for half in range(2)))
+    flights = visits.groupBy("id").agg(
+        itinerary.alias("itinerary"), F.max(F.struct("others", "spot")).alias("busiest"), F.min("km").alias("km")
     )
+    met = attach(flights, _met_elsewhere(flights, visits, around), ["itinerary"])
     return (
-        reports.select("id", F.lit(0).alias("others"))
-        .unionByName(busiest.select("id", "top.others", "closest_km"), allowMissingColumns=True)
-        .unionByName(elsewhere, allowMissingColumns=True)
+        reports.selectExpr("id", "0L as others", "cast(null as double) as km")
+        .union(met.selectExpr("id", "busiest.others + coalesce(elsewhere, 0)", "km"))
         .groupBy("id")
-        .agg(F.sum("others").alias("flights_met"), F.min("closest_km").alias("closest_km"))
+        .agg(F.max("others").alias("flights_met"), F.min("km").alias("closest_km"))
     )

@@ -35,6 +35,7 @@ OPTIONS = {
     "landing": {"help": "folder where JSON files land, in one subfolder per table"},
     "source": {"help": "JSON file or folder with the batch to merge"},
     "output": {"help": "folder to write to"},
+    "batch": {"help": "name of this load; a later load of the same name replaces it"},
     "as_of": {"type": datetime.fromisoformat, "help": "time of the run, such as 2024-01-31T22:00 (default: now)"},
     "month": {"type": lambda text: datetime.strptime(text, "%Y-%m"), "help": "yyyy-MM (default: that of the run)"},
     "cap": {"type": int, "help": "keep only so many reports per zone and run"},
@@ -78,10 +79,10 @@ def month_report(
     print(read_report(spark, results, as_of))
 
 
-def import_archive(spark: SparkSession, archive: str, history: str, output: str) -> None:
+def import_archive(spark: SparkSession, archive: str, history: str, output: str, batch: str) -> None:
     """Load CSV files of any layout into the history; lines that cannot be used stay in the output folder."""
-    lines = archive_import.import_snapshot_files(scan_whole_files(spark, archive), f"{output}/lines")
-    maintenance.refile_history(lines.where("good"), history, f"{output}/undated")
+    lines = archive_import.import_snapshot_files(scan_whole_files(spark, archive), f"{output}/lines", batch)
+    maintenance.refile_history(lines.where("good"), history, f"{output}/undated", batch)
 
 
 def backfill_answers(spark: SparkSession, history: str, output: str) -> None:

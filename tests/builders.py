@@ -108,8 +108,10 @@ def write_tables(folder: Path, **tables: list | None) -> str:
 
 
 def land(folder: Path, rows: Iterable[dict]) -> str:
-    """Add one file of JSON lines to a landing folder."""
+    """Add one file of JSON lines to a landing folder. It stays hidden from streams until it is whole."""
     folder.mkdir(parents=True, exist_ok=True)
     lines = (json.dumps(row, default=lambda moment: f"{moment.isoformat()}Z") + "\n" for row in rows)
-    (folder / f"{uuid.uuid4().hex}.json").write_text("".join(lines))
+    unfinished = folder / "_unfinished"
+    unfinished.write_text("".join(lines))
+    unfinished.rename(folder / f"{uuid.uuid4().hex}.json")
     return str(folder)

@@ -16,7 +16,6 @@ SETTINGS = {
     # The tests run many small plans, for which quick compilation matters more than peak speed.
     "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     "spark.driver.memory": "4g",
-    "spark.sql.codegen.cache.maxEntries": "5000",
 }
 
 

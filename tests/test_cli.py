@@ -42,7 +42,7 @@ def test_an_archive_is_imported_extended_and_reported_on(spark, data_dir, tmp_pa
     assert call("month-report", archive=archive, results=results, month="2024-01") == 0
     assert "Alpha Air leads with 1 " in capsys.readouterr().out
 
-    assert call("import-archive", archive=archive, history=history, output=tmp_path / "import") == 0
+    assert call("import-archive", archive=archive, history=history, output=tmp_path / "import", batch="old") == 0
     assert call("run", data=data_dir, history=history, results=results, as_of="2024-01-15T02:00") == 0
     assert "Alpha Air leads with 2 " in capsys.readouterr().out
 

@@ -100,10 +100,10 @@ def test_the_grid_loses_nothing_at_the_poles_or_the_date_line(spark, tmp_path, n
     assert_matches_sql(getattr(airspace, name)(spark, data_dir), data_dir, statement(name))
 
 
-def test_a_crowd_on_one_spot_is_counted_without_being_paired(spark):
+def test_a_crowd_that_moves_together_is_counted_without_being_paired(spark):
     size = 60_000
-    spot = (f"{epoch(1)}L as time", "0d as latitude", "0d as longitude")
-    crowd = spark.range(size).selectExpr("string(id) as id", "0 as on_ground", *spot)
+    spots = (f"explode(array({epoch(1)}L, {epoch(5)}L)) as time", "0d as latitude", "0d as longitude")
+    crowd = spark.range(size).selectExpr("string(id) as id", "0 as on_ground", *spots)
     elsewhere = frame(spark, "positions", [position(flight) for flight in ("0", "1", "stranger")])
     met = close_encounters(crowd.unionByName(elsewhere, allowMissingColumns=True))
     assert_rows(met.groupBy("flights_met").count(), [(size - 1, size - 2), (size, 2), (2, 1)])

@@ -1,6 +1,8 @@
 """The streaming jobs, stopped after every batch and made to replay one that they had already stored."""
 
+import time
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from unittest.mock import patch
 
 import pytest
@@ -32,6 +34,13 @@ def stop_after_storing():
     return patch.object(DataStreamWriter, "foreachBatch", register_failing)
 
 
+def wait_until(condition: Callable[[], bool], seconds: float = 120) -> None:
+    deadline = time.monotonic() + seconds
+    while not condition():
+        assert time.monotonic() < deadline
+        time.sleep(0.2)
+
+
 @pytest.fixture
 def feed(spark, tmp_path):
     def run_batches(job: Callable, **batches_by_table: list[list[dict]]) -> str:
@@ -174,3 +183,20 @@ def test_positions_and_details_meet_whichever_comes_first(spark, feed):
         pairing.read_paired_positions(spark, root).select("id", "run_at", "fetch_id"),
         [("f1", at(2), 5), ("f1", at(2), 5), ("lone", at(2), None), ("f1", at(4), 8)],
     )
+
+
+def test_a_job_with_an_interval_keeps_running_until_one_of_its_queries_is_stopped(spark, tmp_path):
+    landing, root = tmp_path / "positions", str(tmp_path / "job")
+    positions = stream_landed(spark, land(landing, []), "positions")
+    with ThreadPoolExecutor() as pool:
+        job = pool.submit(aggregates.dedupe_positions, positions, root, every="200 milliseconds")
+        try:
+            for count in (1, 2):
+                land(landing, [position(f"f{count}")])
+                wait_until(lambda: job.done() or aggregates.read_unique_reports(spark, root).count() == count)
+        finally:
+            for query in spark.streams.active[:1]:
+                query.stop()
+        job.result(timeout=120)
+    assert not spark.streams.active
+    assert_rows(aggregates.read_unique_reports(spark, root).select("id"), [("f1",), ("f2",)])
