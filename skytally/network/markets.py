@@ -7,7 +7,6 @@ from skytally.functions.geo import DESTINATION, HERE, ORIGIN, is_located, route_
 from skytally.functions.text import marker_to_null, merge_americas
 from skytally.operators.clean import is_airborne
 from skytally.operators.details import dated, flatten_details
-from skytally.operators.joins import attach
 from skytally.operators.lookups import ROUTE_ENDS, airport_country, join_airport, with_route_codes
 from skytally.operators.ranking import top_per_group
 from skytally.operators.routes import completed_trips, of_listed_airlines, on_routes, with_route_length
@@ -20,8 +19,8 @@ def top_models_per_country(positions: DataFrame, details: DataFrame, airports: D
     models = named.groupBy("id").agg(F.max(dated("model"))["value"].alias("model"))
     countries = airports.select("iata", airport_country().alias("country")).dropna()
     departures = join_airport(with_route_codes(positions), countries, "origin", ["country"], "inner")
-    leaving = departures.select("id", F.col("origin_country").alias("country")).distinct()
-    flights = attach(leaving, models, ["id"], "inner")
+    leaving = departures.groupBy("id").agg(F.collect_set("origin_country").alias("countries"))
+    flights = leaving.join(models, "id").withColumn("country", F.explode("countries"))
     counts = flights.groupBy("country", "model").agg(F.count("*").alias("flight_count"))
     leading = top_per_group(counts, ["country"], [F.desc("flight_count"), "model"], count)
     return leading.select("country", "place", "model", "flight_count")

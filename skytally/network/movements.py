@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from skytally.functions.times import HOUR, epoch_to_timestamp, utc_date
 from skytally.operators.details import latest_facts
-from skytally.operators.joins import attach, broadcast_if_small
-from skytally.operators.routes import airport_calls
+from skytally.operators.joins import broadcast_if_small
+from skytally.operators.routes import airports_per_flight
 from skytally.operators.sequences import with_running_total
 from skytally.sources.workspace import materialize
 
@@ -16,12 +16,12 @@ def airport_daily_flows(positions: DataFrame, airports: DataFrame) -> DataFrame:
 
     A flight leaves on the day it is first seen and comes in on the day it is last seen.
     """
-    spans = positions.groupBy("id").agg(F.min("time").alias("first_time"), F.max("time").alias("last_time"))
-    movements = F.expr("stack(2, if(leaves, first_time, null), 1, 0, if(arrives, last_time, null), 0, 1)")
+    movements = F.expr("stack(2, origins, first_time, 1, 0, destinations, last_time, 0, 1)")
     so_far = Window.partitionBy("iata").orderBy("day")
     return (
-        attach(airport_calls(positions, airports), spans, ["id"], "inner")
-        .select("iata", movements.alias("time", "outbound", "inbound"))
+        airports_per_flight(positions, airports)
+        .select(movements.alias("airports", "time", "outbound", "inbound"))
+        .withColumn("iata", F.explode("airports"))
         .where(F.isnotnull("time"))
         .groupBy("iata", utc_date(epoch_to_timestamp("time")).alias("day"))
         .agg(F.sum("outbound").alias("outbound"), F.sum("inbound").alias("inbound"))
@@ -71,7 +71,8 @@ def airport_connections(
     def event(second: Column, offers: int = 0, arrivals: int = 0) -> Column:
         return F.struct(second.alias("second"), F.lit(offers).alias("offers"), F.lit(arrivals).alias("arrivals"))
 
-    depart, arrival = F.when(F.col("leaves"), F.col("depart")), F.when(F.col("arrives"), F.col("arrival"))
+    depart = F.when(F.array_contains("origins", F.col("iata")), F.col("depart"))
+    arrival = F.when(F.array_contains("destinations", F.col("iata")), F.col("arrival"))
     events = F.array(
         event(F.try_subtract(depart, F.lit(max_wait)), offers=1),
         event(F.try_subtract(depart, F.lit(min_wait - 1)), offers=-1),
@@ -80,7 +81,9 @@ def airport_connections(
     # Times from different legs can put a flight's own departure among the offers at its arrival.
     meets_itself = F.try_subtract(depart, arrival).between(min_wait, max_wait)
     seconds = (
-        attach(airport_calls(positions, airports), latest_facts(details), ["id"], "inner")
+        airports_per_flight(positions, airports)
+        .join(latest_facts(details), "id")
+        .withColumn("iata", F.explode(F.array_union("origins", "destinations")))
         .select("iata", meets_itself.alias("meets_itself"), F.inline(events))
         .where(F.isnotnull("second"))
         .groupBy("iata", "second")

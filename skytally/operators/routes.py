@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from skytally.functions.geo import DESTINATION, ORIGIN, great_circle_km
 from skytally.operators.details import latest_facts
-from skytally.operators.joins import attach, keep_listed
+from skytally.operators.joins import keep_listed
 from skytally.operators.lookups import ROUTE_ENDS, join_airports, with_route_codes
 
 
@@ -31,14 +31,17 @@ def completed_trips(positions: DataFrame, details: DataFrame, airports: DataFram
     """One row per flight that has arrived and route it was seen on, with its ``model`` and its trip in ``seconds``."""
     flights = latest_facts(details).select("id", "model", F.try_subtract("arrival", "depart").alias("seconds"))
     flown = on_routes(positions, airports).select("id", *ROUTE_ENDS).distinct()
-    return attach(flown, flights.where(F.col("seconds") > 0), ["id"], "inner")
+    return flown.join(flights.where(F.col("seconds") > 0), "id")
 
 
-def airport_calls(positions: DataFrame, airports: DataFrame) -> DataFrame:
-    """One row per flight and listed airport that it names, saying whether it ``leaves`` there and ``arrives`` there."""
-    ends = F.expr("stack(2, origin_airport_iata, true, destination_airport_iata, false)").alias("iata", "is_origin")
-    return (
-        keep_listed(positions.select("id", ends), "iata", airports, "iata")
-        .groupBy("id", "iata")
-        .agg(F.max("is_origin").alias("leaves"), F.max(~F.col("is_origin")).alias("arrives"))
+def airports_per_flight(positions: DataFrame, airports: DataFrame) -> DataFrame:
+    """One row per flight with the listed ``origins`` and ``destinations`` it names, and its first and last time.
+
+    However many reports a flight has, the airport list bounds both sets.
+    """
+    return join_airports(with_route_codes(positions), airports, ["iata"]).groupBy("id").agg(
+        F.collect_set("origin_iata").alias("origins"),
+        F.collect_set("destination_iata").alias("destinations"),
+        F.min("time").alias("first_time"),
+        F.max("time").alias("last_time"),
     )

@@ -25,6 +25,7 @@ from skytally.sources.workspace import new_folder
 
 log = logging.getLogger(__name__)
 
+# The end of one month, two runs of the next, and a retry of the first of those.
 DEFAULT_REFRESHES = (
     datetime(2023, 12, 31, 22, tzinfo=UTC),
     datetime(2024, 1, 15, 10, tzinfo=UTC),

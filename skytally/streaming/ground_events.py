@@ -5,6 +5,7 @@ events that became settled, with every flight's last settled state, and replaces
 whose events are provisional. Both go into one update of one table, so events and state can never disagree.
 """
 
+import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,41 +17,52 @@ from skytally.sources.versioned import VersionedTable
 from skytally.sources.workspace import materialize_and_measure
 from skytally.streaming.runner import once_per_batch, run, untimely_writer
 
+log = logging.getLogger(__name__)
+
 _STATE = ("id", "time", "on_ground")
 _UNSETTLED = -1
 
 
 def _states(spark: SparkSession, root: str) -> VersionedTable:
-    schema = "id string, time bigint, on_ground int, event string, previous_time bigint"
+    schema = "id string, time bigint, on_ground int, event string, previous_time bigint, settled_before bigint"
     return VersionedTable(spark, f"{root}/events", schema)
 
 
+def _last_per_flight(states: DataFrame) -> DataFrame:
+    return states.groupBy("id").agg(F.max("time").alias("time"), F.max_by("on_ground", "time").alias("on_ground"))
+
+
+def _with_events(recent: DataFrame, settled: DataFrame) -> DataFrame:
+    """Compare each recent state with the one before it, which for a flight's first is its last settled one."""
+    earlier = _last_per_flight(settled.join(recent.select("id").distinct(), "id", "left_semi"))
+    timeline = recent.withColumn("is_recent", F.lit(True)).unionByName(earlier, allowMissingColumns=True)
+    change = F.col("on_ground") - F.col("previous.on_ground")
+    event = F.when(change > 0, "landing").when(change < 0, "takeoff")
+    linked = with_previous(timeline, ["id"], ["time"], carry=["on_ground"]).where("is_recent")
+    return linked.select(*_STATE, event.alias("event"), F.col("previous.time").alias("previous_time"))
+
+
 def _advance(table: VersionedTable, reports: DataFrame, batch_id: int) -> None:
-    pending = reports.unionByName(table.read([_UNSETTLED]).select(*_STATE), allowMissingColumns=True)
-    recent, seen = materialize_and_measure(
-        pending.groupBy("id", "time").agg(F.min("on_ground").alias("on_ground"), F.max("run_at").alias("run_at")),
-        "ground-states",
-        newest_run=F.unix_seconds(F.max("run_at")),
-    )
-    if seen["newest_run"] is None:
+    pending = reports.unionByName(table.read([_UNSETTLED]), allowMissingColumns=True)
+    bounds = {name: F.max(name).alias(name) for name in ("earliest_timely", "settled_before")}
+    states = pending.groupBy("id", "time").agg(F.min("on_ground").alias("on_ground"), *bounds.values())
+    states, seen = materialize_and_measure(states, "ground-states", oldest=F.min("time"), **bounds)
+    if seen["earliest_timely"] is None:
         return
-    is_settled = F.col("time") < seen["newest_run"] - ALLOWED_LATENESS
-
-    def last_states(states: DataFrame) -> DataFrame:
-        return states.groupBy("id").agg(F.max("time").alias("time"), F.max_by("on_ground", "time").alias("on_ground"))
-
-    earlier = last_states(table.read(range(batch_id)).join(recent.select("id").distinct(), "id", "left_semi"))
-    timeline = recent.select(*_STATE, F.lit(True).alias("is_recent")).unionByName(earlier, allowMissingColumns=True)
-    flag = F.col("on_ground")
-    event = F.when(flag > F.col("previous.on_ground"), "landing").when(flag < F.col("previous.on_ground"), "takeoff")
-    judged = (
-        with_previous(timeline, ["id"], ["time"], carry=["on_ground"])
-        .where(F.col("is_recent") & (event.isNotNull() | ~is_settled))
-        .select(*_STATE, event.alias("event"), F.col("previous.time").alias("previous_time"))
+
+    recent, horizon = states.select(*_STATE), seen["earliest_timely"]
+    if seen["settled_before"] is not None:
+        horizon = max(horizon, seen["settled_before"])
+        if seen["oldest"] < seen["settled_before"]:
+            log.warning("Dropped reports for times that are settled in %s: runs did not land in order.", table.path)
+            recent = recent.where(F.col("time") >= seen["settled_before"])
+
+    is_settled = F.col("time") < horizon
+    kept = _with_events(recent, table.read(range(batch_id))).where(F.isnotnull("event") | ~is_settled)
+    rows = kept.unionByName(_last_per_flight(recent.where(is_settled)), allowMissingColumns=True).withColumns(
+        {"settled_before": F.lit(horizon).cast("long"), "segment": F.when(is_settled, batch_id).otherwise(_UNSETTLED)}
     )
-    rows = judged.unionByName(last_states(recent.where(is_settled)), allowMissingColumns=True)
-    segment = F.when(is_settled, batch_id).otherwise(_UNSETTLED)
-    table.replace_segments(rows.withColumn("segment", segment), batch_id, regroup=False)
+    table.replace_segments(rows, batch_id, regroup=False)
 
 
 def takeoffs_and_landings(positions: DataFrame, root: str, every: str | None = None) -> None:
@@ -59,7 +71,8 @@ def takeoffs_and_landings(positions: DataFrame, root: str, every: str | None = N
     Only timely reports count, airborne wins if two of one second disagree, and runs must arrive in order.
     """
     table = _states(positions.sparkSession, root)
-    reports = positions.where(is_timely() & F.col("on_ground").isin(0, 1)).select(*_STATE, "run_at")
+    earliest_timely = (F.unix_seconds("run_at") - ALLOWED_LATENESS).alias("earliest_timely")
+    reports = positions.where(is_timely() & F.col("on_ground").isin(0, 1)).select(*_STATE, earliest_timely)
     writer = reports.writeStream.foreachBatch(once_per_batch(table, partial(_advance, table)))
     run(positions.sparkSession, root, {"events": writer, "untimely": untimely_writer(positions, root)}, every)
 

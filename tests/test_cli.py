@@ -1,9 +1,12 @@
 """The command line, from arguments to files."""
 
 import json
+import re
+from pathlib import Path
 
 import pytest
 
+from skytally.catalog import all_queries
 from skytally.cli import main
 from skytally.plans import current_state
 from skytally.sources.history import read_history
@@ -31,6 +34,11 @@ def test_list_describes_every_query(capsys):
     assert "busiest_airline               The airline with the most flights in progress." in capsys.readouterr().out
 
 
+def test_the_guide_names_exactly_the_queries_that_exist():
+    guide = (Path(__file__).parents[1] / "docs/queries.md").read_text(encoding="utf-8")
+    assert sorted(re.findall(r"^\| `(\w+)`", guide, re.MULTILINE)) == sorted(all_queries())
+
+
 def test_an_archive_is_imported_extended_and_reported_on(spark, data_dir, tmp_path, capsys):
     archive, history, results = (tmp_path / name for name in ("Flights", "history", "results"))
     day = archive / "north/2024/January/3"

@@ -133,10 +133,11 @@ def test_windows_take_reports_up_to_exactly_six_hours_late(spark, feed, zones):
     assert read_untimely(spark, root).count() == 3
 
 
-def test_runs_that_land_far_out_of_order_are_not_dropped_in_silence(spark, tmp_path, caplog):
+@pytest.mark.parametrize("job", [aggregates.dedupe_positions, ground_events.takeoffs_and_landings])
+def test_runs_that_land_far_out_of_order_are_not_dropped_in_silence(spark, tmp_path, caplog, job):
     for run in (100, 102, 2):
         landing = land(tmp_path / "positions", [position(hour=run, run=run)])
-        aggregates.dedupe_positions(stream_landed(spark, landing, "positions"), str(tmp_path / "job"))
+        job(stream_landed(spark, landing, "positions"), str(tmp_path / "job"))
         assert ("did not land in order" in caplog.text) == (run == 2)
 
 
