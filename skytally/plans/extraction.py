@@ -3,12 +3,13 @@
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from skytally.operators.enrich import Lookups, enrich_zoned
 from skytally.operators.payloads import parse_payloads, zone_ingest_status
 from skytally.operators.runs import in_runs_of
 from skytally.operators.zones import limit_per_zone
+from skytally.sources import files
 from skytally.sources.history import write_snapshots
 from skytally.sources.intake import write_intake
 
@@ -32,6 +33,21 @@ def record_zone_status(parsed: DataFrame, zones: DataFrame, path: str) -> None:
     zone_ingest_status(parsed, zones).write.mode("append").parquet(path)
 
 
+def read_zone_status(spark: SparkSession, path: str) -> DataFrame:
+    """The status table; empty before the first extraction."""
+    schema = "run_at timestamp, zonename string, good_count bigint, bad_count bigint, status string"
+    return files.read_parquet(spark, path, schema)
+
+
+def _not_yet_extracted(payloads: DataFrame, status_path: str) -> DataFrame:
+    """The responses of runs without a status. Their span is found first, so that old texts are not read."""
+    if not files.exists(payloads.sparkSession, status_path):
+        return payloads
+    extracted = read_zone_status(payloads.sparkSession, status_path).select("run_at").distinct()
+    pending = payloads.join(extracted, "run_at", "left_anti")
+    return pending.where(in_runs_of(pending))
+
+
 def extract_snapshots(
     payloads: DataFrame,
     details: DataFrame,
@@ -40,12 +56,16 @@ def extract_snapshots(
     zones: DataFrame | None = None,
     cap: int | None = None,
 ) -> None:
-    """Parse and enrich feed responses and append them to the CSV history.
+    """Parse and enrich the responses of new runs and append them to the CSV history.
 
     A broken response is quarantined and a blocked zone only shows in the status table, so neither stops the job.
     Pass ``zones`` to also have the zones reported that sent nothing at all, and ``cap`` to limit each fetch.
+
+    A run's status is written last and marks it as done. Only a stop between the snapshots and the status would
+    make the next call append that run again.
     """
-    parsed = write_intake(parse_payloads(payloads), folders.intake, uuid.uuid4().hex)
+    responses = _not_yet_extracted(payloads, folders.status)
+    parsed = write_intake(parse_payloads(responses), folders.intake, uuid.uuid4().hex)
     positions = parsed.where("good")
     fetched = positions if cap is None else limit_per_zone(positions, cap)
     write_snapshots(enrich_zoned(fetched, details.where(in_runs_of(positions)), lookups), folders.snapshots)

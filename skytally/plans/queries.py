@@ -50,7 +50,7 @@ def zone_ingest_status(spark: SparkSession, data_dir: str) -> DataFrame:
     payloads, boxes = read_tables(spark, data_dir, "payloads", "zones")
     path = new_folder(spark, "zone-status")
     extraction.record_zone_status(parse_payloads(payloads), boxes, path)
-    return spark.read.parquet(path)
+    return extraction.read_zone_status(spark, path)
 
 
 def extract_zone_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:

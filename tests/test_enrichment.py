@@ -121,11 +121,12 @@ def test_stored_responses_agree_with_their_statement(spark, request, folder):
     assert parsed.where("good = (reason is not null)").isEmpty()
 
 
-def test_extraction_carries_on_past_a_blocked_zone_and_appends(spark, lookups, tmp_path):
+def test_extraction_carries_on_past_a_blocked_zone_and_appends_each_run_once(spark, lookups, tmp_path):
     folders = ExtractionFolders.under(str(tmp_path))
     zones, details = frame(spark, "zones", WORLD["zones"]), frame(spark, "flight_details", [])
     first = [payload(1, position()), payload(2, "{"), payload(3, "<html>", zone="east")]
-    for responses in (first, [payload(4, position("f2"), run=4)]):
+    grown = [*first, payload(4, position("f2"), run=4)]
+    for responses in (first, grown, grown):
         extract_snapshots(frame(spark, "payloads", responses), details, lookups, folders, zones)
 
     assert_rows(read_snapshots(spark, folders.snapshots).select("flightid"), [("f1",), ("f2",)])
