@@ -40,6 +40,7 @@ OPTIONS = {
     "month": {"type": lambda text: datetime.strptime(text, "%Y-%m"), "help": "yyyy-MM (default: that of the run)"},
     "cap": {"type": int, "help": "keep only so many reports per zone and run"},
     "every": {"help": "keep running, with a batch this often, such as '10 minutes'"},
+    "max_files": {"type": int, "help": "work off a backlog in batches of at most so many files"},
     "job": {"choices": STREAMS, "help": "which streaming job"},
     "name": {"choices": sorted(all_queries()), "metavar": "NAME", "help": "a query; the list command shows them"},
 }
@@ -112,29 +113,40 @@ def merge_details(spark: SparkSession, source: str, output: str) -> None:
     current_state.merge_details(feeds.scan_flight_details(spark, source), output)
 
 
-def stream(spark: SparkSession, job: str, landing: str, data: str, output: str, every: str | None = None) -> None:
+def stream(
+    spark: SparkSession,
+    job: str,
+    landing: str,
+    data: str,
+    output: str,
+    every: str | None = None,
+    max_files: int | None = None,
+) -> None:
     """Run a streaming job over the files that have landed since it last ran."""
 
-    def landed(table: str) -> DataFrame:
-        return feeds.stream_landed(spark, f"{landing}/{table}", table)
-
-    def zoned_inputs() -> tuple[DataFrame, DataFrame]:
-        return landed("positions"), load_zones(spark, data)
-
-    details = partial(read_table, spark, data, "flight_details")
-    jobs = {
-        "ingest": (ingest.incremental_ingest, lambda: (*zoned_inputs(), details, load_lookups(spark, data))),
-        "capped": (ingest.capped_ingest, lambda: (*zoned_inputs(), details)),
-        "intake": (ingest.payload_intake, lambda: [landed("payloads")]),
-        "answers": (aggregates.month_answers, lambda: [landed("snapshots")]),
-        "windows": (aggregates.zone_windows, zoned_inputs),
-        "dedupe": (aggregates.dedupe_positions, lambda: [landed("positions")]),
-        "sessions": (aggregates.tracking_sessions, lambda: [landed("positions")]),
-        "events": (ground_events.takeoffs_and_landings, lambda: [landed("positions")]),
-        "pairs": (pairing.pair_with_details, lambda: [landed("positions"), landed("flight_details")]),
-    }
-    start, inputs = jobs[job]
-    start(*inputs(), output, every=every)
+    def landed(table: str = "positions") -> DataFrame:
+        return feeds.stream_landed(spark, f"{landing}/{table}", table, max_files_per_batch=max_files)
+
+    zones, details = load_zones(spark, data), partial(read_table, spark, data, "flight_details")
+    match job:
+        case "ingest":
+            ingest.incremental_ingest(landed(), zones, details, load_lookups(spark, data), output, every=every)
+        case "capped":
+            ingest.capped_ingest(landed(), zones, details, output, every=every)
+        case "intake":
+            ingest.payload_intake(landed("payloads"), output, every=every)
+        case "answers":
+            aggregates.month_answers(landed("snapshots"), output, every=every)
+        case "windows":
+            aggregates.zone_windows(landed(), zones, output, every=every)
+        case "dedupe":
+            aggregates.dedupe_positions(landed(), output, every=every)
+        case "sessions":
+            aggregates.tracking_sessions(landed(), output, every=every)
+        case "events":
+            ground_events.takeoffs_and_landings(landed(), output, every=every)
+        case "pairs":
+            pairing.pair_with_details(landed(), landed("flight_details"), output, every=every)
 
 
 def query(spark: SparkSession, name: str, data: str, output: str | None = None) -> None:

@@ -10,7 +10,6 @@ from skytally.functions import ColumnOrName, as_column, reusable
 HOUR = 3600
 DAY = 24 * HOUR
 RUN_INTERVAL = 2 * HOUR
-SLOTS_PER_DAY = DAY // RUN_INTERVAL
 
 # Epoch seconds of 0001-01-01 00:00:00 and 9999-12-31 23:59:59, the range of a SQL timestamp.
 _FIRST_EPOCH, _LAST_EPOCH = -62_135_596_800, 253_402_300_799

@@ -1,12 +1,13 @@
 """Running streaming queries so that a stop at any moment loses nothing and doubles nothing."""
 
 import logging
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from skytally import schemas
 from skytally.operators.runs import ALLOWED_LATENESS, is_timely
@@ -31,27 +32,29 @@ def checkpoint_of(root: str, name: str) -> str:
     return f"{root}/_checkpoints/{name}"
 
 
-def _warn_of_dropped_rows(query: StreamingQuery) -> None:
-    operators = (operator for progress in query.recentProgress for operator in progress.stateOperators)
-    if any(operator.numRowsDroppedByWatermark for operator in operators):
-        log.warning("Query %s dropped reports behind its watermark: runs did not land in order.", query.id)
+def _warn_of_dropped_rows(batches: Iterable[StreamingQueryProgress | None], warned: set) -> None:
+    for batch in filter(None, batches):
+        name = f"Batch {batch.batchId} of query {batch.id}"
+        if name not in warned and any(operator.numRowsDroppedByWatermark for operator in batch.stateOperators):
+            log.warning("%s dropped reports behind its watermark: runs did not land in order.", name)
+            warned.add(name)
 
 
 def run(spark: SparkSession, root: str, writers: Mapping[str, DataStreamWriter], every: str | None = None) -> None:
     """Run named queries side by side until the landed input is used up or, with ``every``, until one of them stops."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    queries = []
+    queries, warned = [], set()
     try:
         with temporary_settings(spark, _STREAM_SETTINGS):
             for name, writer in writers.items():
                 queries.append(writer.trigger(**trigger).start(checkpointLocation=checkpoint_of(root, name)))
         ended = any if every else all
         while not ended([query.awaitTermination(1) for query in queries]):
-            pass
+            _warn_of_dropped_rows((query.lastProgress for query in queries), warned)
     finally:
         for query in queries:
             query.stop()
-            _warn_of_dropped_rows(query)
+            _warn_of_dropped_rows(query.recentProgress, warned)
 
 
 def once_per_batch(table: VersionedTable, handle: BatchHandler) -> BatchHandler:

@@ -7,10 +7,10 @@ from pathlib import Path
 import pytest
 
 from skytally.catalog import all_queries
-from skytally.cli import main
+from skytally.cli import STREAMS, main
 from skytally.plans import current_state
 from skytally.sources.history import read_history
-from tests.builders import WORLD, at, detail, land, payload, position, write_tables
+from tests.builders import WORLD, at, detail, land, payload, position, snapshot, write_tables
 from tests.compare import assert_rows
 from tests.odd_tables import HEADER
 
@@ -76,6 +76,15 @@ def test_landed_files_are_published_streamed_and_merged(spark, data_dir, tmp_pat
     assert current_state.read_flight_records(spark, f"{tmp_path}/records").count() == 1
 
 
+@pytest.mark.parametrize("job", STREAMS)
+def test_every_stream_can_be_started(data_dir, tmp_path, job):
+    rows = {"positions": position(), "flight_details": detail(1), "payloads": payload(1, ""), "snapshots": snapshot()}
+    for table, row in rows.items():
+        land(tmp_path / table, [row])
+    assert call("stream", job=job, landing=tmp_path, data=data_dir, output=tmp_path / "job", max_files=1) == 0
+    assert any((tmp_path / "job").rglob("*.parquet"))
+
+
 def test_extracted_snapshots_are_reported_on(spark, data_dir, tmp_path, capsys):
     assert call("extract", data=data_dir, output=tmp_path / "extracted", cap=10) == 0
     snapshots = tmp_path / "extracted/snapshots"

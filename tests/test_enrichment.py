@@ -156,6 +156,7 @@ def test_published_lookups_replace_earlier_ones_and_are_used(spark, tmp_path):
 
 
 def test_a_damaged_landed_file_fails_the_read(spark, tmp_path):
+    # The cut-off line is made up for this test.
     (tmp_path / "cut.json").write_text('{"id": "f1", "ti')
     with pytest.raises(Exception, match="cut.json"):
         feeds.scan_positions(spark, str(tmp_path)).collect()
