@@ -39,9 +39,9 @@ def train(examples: DataFrame, smoothing: float = 2.0) -> DataFrame:
 def predict(model: DataFrame, examples: DataFrame) -> DataFrame:
     """Add ``prediction``, the likeliest label, which is null only for an empty model.
 
-    Examples with the same features are scored once.
+    Examples with the same features are scored once. ``examples`` is read twice, so it should be cheap or stored.
     """
-    examples = materialize(examples, "examples")
+    # Scores are cut to nine decimals, so that the order of summing cannot decide between two equal labels.
     likeliest = (
         examples.select("features")
         .distinct()

@@ -11,6 +11,7 @@ from skytally.functions.text import empty_to_null, merge_americas
 from skytally.functions.times import as_utc
 from skytally.models import bayes
 from skytally.operators.lookups import ROUTE_ENDS, join_airports, with_route_codes
+from skytally.sources.workspace import materialize
 
 
 def impute_manufacturer(flights: DataFrame, cutoff: datetime) -> DataFrame:
@@ -22,11 +23,12 @@ def impute_manufacturer(flights: DataFrame, cutoff: datetime) -> DataFrame:
     # Every detour lengthens a trip distance, so a flight's least one is the closest to its route's.
     octaves = F.log2(F.min(F.when(F.col("distance") > 0, F.col("distance"))))
     airline, fine_range, coarse_range = F.min("airlines"), F.floor(octaves * 2), F.floor(octaves / 1.5)
-    examples = flights.groupBy("flightid").agg(
+    per_flight = flights.groupBy("flightid").agg(
         F.min(empty_to_null("manufacturer")).alias("label"),
         F.min("time").alias("first_seen"),
         bayes.features((airline,), (fine_range,), (airline, coarse_range)).alias("features"),
     )
+    examples = materialize(per_flight, "examples")
     is_training = F.isnotnull("label") & F.isnotnull("first_seen") & (F.col("first_seen") < as_utc(cutoff))
     predicted = bayes.predict(bayes.train(examples.where(is_training)), examples.where(~is_training))
     return predicted.selectExpr("flightid", "label as known_manufacturer", "prediction as predicted_manufacturer")
@@ -56,5 +58,5 @@ def impute_destination_continent(positions: DataFrame, airport_lookup: DataFrame
 
     is_training = F.col("run_at") < as_utc(cutoff)
     model = bayes.train(examples(positions.where(is_training)))
-    predicted = bayes.predict(model, examples(positions.where(~is_training)))
+    predicted = bayes.predict(model, materialize(examples(positions.where(~is_training)), "examples"))
     return predicted.selectExpr(*report, "label as known_continent", "prediction as predicted_continent")

@@ -43,8 +43,14 @@ class _Assessment(NamedTuple):
 
 
 def _assess(links: DataFrame, members: DataFrame, unit: _Unit) -> _Assessment:
+    # Whole numbers are summed, so that equally large communities compare as equal in whatever order rows arrive.
     members = members.selectExpr(
-        "node", "strength", "volume", "community", "sum(volume) over (partition by community) as community_volume"
+        "node",
+        "strength",
+        "total",
+        "community",
+        "strength / total as volume",
+        "sum(strength) over (partition by community) / total as community_volume",
     ).selectExpr("*", f"{unit.column} as mover", f"{unit.size} as size")
     targets = members.selectExpr("node as other", "community as target", "community_volume as target_volume")
     moves = (
@@ -113,7 +119,7 @@ def _improve(links: DataFrame, current: _Assessment, tolerance: float) -> _Asses
 def find_communities(edges: DataFrame, baseline: DataFrame, tolerance: float = 0.0019) -> DataFrame:
     """Each ``node`` with its ``strength`` and its ``community``, which is named by its smallest node.
 
-    ``edges`` lists each undirected link once, with a ``weight``. No move of one node and no merge of two
+    ``edges`` lists each undirected link once, with a whole ``weight``. No move of one node and no merge of two
     communities raises the result's modularity by more than ``tolerance``. Nor is it worse than the known grouping
     ``baseline`` of ``node`` and ``community``, from which the search starts again if need be.
     """
@@ -123,7 +129,7 @@ def find_communities(edges: DataFrame, baseline: DataFrame, tolerance: float = 0
         if not total:
             return nodes.withColumn("community", F.col("node"))
         links = stored.withColumn("share", F.col("weight") / total)
-        nodes = nodes.withColumn("volume", F.col("strength") / total)
+        nodes = nodes.withColumn("total", F.lit(total))
         found = _improve(links, _assess(links, nodes.withColumn("community", F.col("node")), _COMMUNITY), tolerance)
         known = _assess(links, nodes.join(baseline, "node"), _NODE)
         if found.modularity < known.modularity:

@@ -163,3 +163,12 @@ def test_tight_groups_are_merged_where_no_single_node_would_move(spark):
     baseline = frame(spark, "node int, community int", [(node, node // 3) for node in range(60)])
     found = find_communities(frame(spark, "node int, other int, weight int", edges), baseline)
     assert_locally_best(edges, dict(found.select("node", "community").collect()))
+
+
+def test_a_baseline_that_beats_the_greedy_search_is_not_undercut(spark):
+    edges = [(0, 1, 5), (0, 6, 5), (0, 8, 5), (1, 6, 5), (6, 7, 2)]
+    edges += [(*pair, 1) for pair in ((0, 3), (0, 5), (1, 2), (1, 7), (1, 8), (2, 3), (2, 8), (3, 6), (5, 7))]
+    best = {0: 0, 1: 0, 6: 0, 8: 0, 2: 1, 3: 1, 5: 2, 7: 2}
+    baseline = frame(spark, "node int, community int", best.items())
+    found = find_communities(frame(spark, "node int, other int, weight int", edges), baseline)
+    assert modularity(edges, dict(found.select("node", "community").collect())) >= modularity(edges, best) - 1e-12
