@@ -37,7 +37,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_and_measure(rows: DataFrame, label: str, **measures: Column) -> tuple[DataFrame, dict]:
+def materialize_and_measure(rows: DataFrame, label: str, /, **measures: Column) -> tuple[DataFrame, dict]:
     """Like ``materialize``, and evaluate the aggregates ``measures`` during the same pass."""
     observation = Observation()
     stored = materialize(rows.observe(observation, *(value.alias(name) for name, value in measures.items())), label)
