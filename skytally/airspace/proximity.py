@@ -8,10 +8,12 @@ from skytally.functions.geo import HERE, Place, great_circle_km, is_located
 from skytally.functions.times import DAY
 from skytally.operators.clean import is_airborne
 from skytally.operators.joins import attach, broadcast_if_small
+from skytally.operators.sequences import with_previous, with_running_total
 from skytally.operators.spatial import CELL, Grid
 from skytally.sources.workspace import materialize
 
 AIRPORT_RADIUS_KM = 50.0
+REPORTS_PER_PIECE = 256
 
 _STAND = ("id", "latitude", "longitude")
 _AIRPORT, _SPOT = Place("airport."), Place("spot.")
@@ -42,41 +44,65 @@ def nearest_airport(positions: DataFrame, airports: DataFrame, radius_km: float
 
 
 def airport_ground_times(positions: DataFrame, airports: DataFrame, parked_seconds: int = DAY) -> DataFrame:
-    """Per airport: the flights seen standing there, how long from first to last report, and how many were parked."""
-    span = [F.min("first_time").alias("first_time"), F.max("last_time").alias("last_time")]
-    reports = _grounded(positions).where(F.isnotnull("time")).selectExpr(*_STAND, "time first_time", "time last_time")
-    stands = with_nearest_airport(reports.groupBy(*_STAND).agg(*span), airports).where(F.isnotnull("iata"))
-    seconds = F.try_subtract("last_time", "first_time")
-    return stands.groupBy("iata", "id").agg(*span).groupBy("iata").agg(
-        F.count("*").alias("flight_count"),
-        F.avg(seconds).alias("mean_seconds"),
-        F.max(seconds).alias("max_seconds"),
-        F.count_if(seconds >= parked_seconds).alias("parked_count"),
+    """Per airport: the flights seen standing there, how long their stays were, and how many flights were parked.
+
+    A stay lasts from its first report to its last. It ends once the flight is reported airborne or standing elsewhere.
+    """
+    dated = positions.where(F.isnotnull("time"))
+    standing = attach(_grounded(dated), nearest_airport(dated, airports), _STAND).select("id", "time", "iata")
+    reports = standing.unionByName(dated.where(is_airborne()).select("id", "time"), allowMissingColumns=True)
+    undisputed = (F.count("iata") == F.count("*")) & (F.min("iata") == F.max("iata"))
+    moments = reports.groupBy("id", "time").agg(F.when(undisputed, F.min("iata")).alias("iata"))
+    at_airports = with_previous(moments, ["id"], ["time"], carry=["iata"]).where(F.isnotnull("iata"))
+    marked = at_airports.withColumn("arrives", (~F.col("iata").eqNullSafe(F.col("previous.iata"))).cast("int"))
+    numbered = with_running_total(materialize(marked.drop("previous"), "stands"), ["id"], "time", "arrives")
+    stays = numbered.groupBy("iata", "id", "running_total")
+    return stays.agg(F.try_subtract(F.max("time"), F.min("time")).alias("seconds")).groupBy("iata").agg(
+        F.count_distinct("id").alias("flight_count"),
+        F.avg("seconds").alias("mean_seconds"),
+        F.max("seconds").alias("max_seconds"),
+        F.count_distinct(F.when(F.col("seconds") >= parked_seconds, F.col("id"))).alias("parked_count"),
     )
 
 
+def _join_cells(probes: DataFrame, filed: DataFrame) -> DataFrame:
+    """Join on cell and period. A dense cell is dealt out in pieces, each of which meets all the cell's probes."""
+    cell = [*CELL, "period"]
+    sizes = filed.groupBy(cell).agg(F.ceil(F.count("*") / REPORTS_PER_PIECE).alias("pieces"))
+    dense = broadcast_if_small(materialize(sizes.where("pieces > 1"), "dense-cells"))
+    pieces = F.coalesce("pieces", F.lit(1))
+    dealt = filed.join(dense, cell, "left").withColumn("piece", F.pmod(F.xxhash64("id", *POINT), pieces))
+    repeated = probes.join(dense, cell, "left").withColumn("piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
+    # A stated number of tasks keeps Spark from merging the pieces again, which look small by their input.
+    tasks = int(filed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    repeated, dealt = (side.drop("pieces").repartition(tasks, *cell, "piece") for side in (repeated, dealt))
+    return repeated.join(dealt.hint("merge"), [*cell, "piece"])
+
+
 def _flights_around_spots(reports: DataFrame, radius_km: float, max_seconds: int) -> DataFrame:
     """For each ``spot``, a distinct time and place, every ``other`` flight reported near it.
 
-    ``occupant`` is the spot's only flight, which is then not listed as near it. Where several flights share a spot
-    it is null, and they are all listed, with ``is_here`` set.
+    All spots that a flight has to itself count as one, with that flight as ``occupant``, so two flights make one row
+    however often they meet. Where several flights share a spot, they are all listed, with ``is_here`` set.
     """
-    grid = Grid(cell_km=4 * radius_km)
-    period = 4.0 * max(max_seconds, 1)
+    grid = Grid(cell_km=2 * radius_km)
+    period = 2.0 * max(max_seconds, 1)
     occupant = F.when(F.min("id") == F.max("id"), F.min("id")).alias("occupant")
     spots = reports.groupBy(*POINT).agg(occupant).select(F.struct(*POINT).alias("spot"), "occupant")
     moment = F.col("spot.time").cast("double")
     periods = F.sequence(F.floor((moment - max_seconds) / period), F.floor((moment + max_seconds) / period))
     probes = grid.with_cells_around(spots, _SPOT, radius_km).withColumn("period", F.explode(periods))
     filed = grid.with_cell(reports.distinct(), HERE).withColumn("period", F.floor(F.col("time") / period))
+    merged_spot = F.struct("occupant", F.when(F.isnull("occupant"), F.col("spot")).alias("shared")).alias("merged")
     return (
-        probes.join(filed, [*CELL, "period"])
+        _join_cells(probes, filed)
         .where(F.try_subtract("time", "spot.time").between(-max_seconds, max_seconds))
         .where(~F.col("id").eqNullSafe(F.col("occupant")))
         .withColumn("km", great_circle_km(_SPOT, HERE))
         .where(F.col("km") <= radius_km)
-        .groupBy("spot", "occupant", F.col("id").alias("other"))
+        .groupBy(merged_spot, "occupant", F.col("id").alias("other"))
         .agg(F.min("km").alias("km"), F.max(F.struct(*POINT) == F.col("spot")).alias("is_here"))
+        .withColumnRenamed("merged", "spot")
     )
 
 

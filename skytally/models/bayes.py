@@ -41,12 +41,16 @@ def predict(model: DataFrame, examples: DataFrame) -> DataFrame:
 
     Examples with the same features are scored once. ``examples`` is read twice, so it should be cheap or stored.
     """
+    cases, always = examples.select("features").distinct(), F.col("feature") == _ALWAYS
+    # Every case needs the labels' priors, so these are handed to all tasks and do not meet in a join on one key.
+    priors = model.where(always).agg(F.collect_list(F.struct("label", "evidence"))).scalar()
     # Scores are cut to nine decimals, so that the order of summing cannot decide between two equal labels.
     likeliest = (
-        examples.select("features")
-        .distinct()
-        .withColumn("feature", F.explode("features"))
+        cases.withColumn("feature", F.explode("features"))
+        .where(~always)
         .join(model, "feature")
+        .drop("feature")
+        .unionByName(cases.select("features", F.inline(priors)))
         .groupBy("features", "label")
         .agg(F.round(F.sum("evidence"), 9).alias("score"))
         .groupBy("features")

@@ -1,5 +1,6 @@
 """Centres of airborne traffic by k-means on the sphere."""
 
+import logging
 import math
 from typing import NamedTuple
 
@@ -13,6 +14,8 @@ from skytally.operators.clean import is_airborne
 from skytally.sources.tables import literal_table
 from skytally.sources.workspace import materialize_and_measure
 
+log = logging.getLogger(__name__)
+
 Vector = tuple[float, float, float]
 
 _AXES = ("x", "y", "z")
@@ -89,18 +92,19 @@ def _seeds(points: DataFrame, count: int, seed: int) -> list[Vector]:
     by_cell = points.groupBy(F.floor("latitude").alias("row"), F.floor("longitude").alias("column"))
     summed = by_cell.agg(F.count("*").alias("weight"), F.array(*map(F.avg, _AXES)).alias("mean"))
     cells, seen = materialize_and_measure(summed, "map-cells", cells=F.count("*"))
-    if seen["cells"] <= count or count == 1:
-        return [_direction(cell["mean"]) for cell in cells.take(count)]
-    k_means = KMeans(k=count, seed=seed, maxIter=40, tol=1e-6, distanceMeasure="cosine", weightCol="weight")
+    if not seen["cells"]:
+        return []
+    # Spark's k-means wants at least two centres. A single one settles on the mean of all points from any seed.
+    k_means = KMeans(k=max(count, 2), seed=seed, maxIter=40, tol=1e-6, distanceMeasure="cosine", weightCol="weight")
     model = k_means.fit(cells.select("weight", array_to_vector("mean").alias("features")))
-    return [_direction(centre) for centre in model.clusterCenters()]
+    return [_direction(centre) for centre in model.clusterCenters()[:count]]
 
 
-def _box_midpoints(zones: DataFrame, count: int) -> list[Vector]:
-    midpoints = zones.orderBy("zonename").selectExpr(
+def _box_midpoints(zones: DataFrame) -> list[Vector]:
+    midpoints = zones.selectExpr(
         "(lat_min + lat_max) / 2 as latitude", "(lon_min + lon_max + if(lon_min > lon_max, 360, 0)) / 2 as longitude"
     )
-    return [tuple(row) for row in midpoints.select(*unit_vector(HERE).values()).take(count)]
+    return [tuple(row) for row in midpoints.select(*unit_vector(HERE).values()).collect()]
 
 
 def learn_traffic_zones(
@@ -108,8 +112,8 @@ def learn_traffic_zones(
 ) -> DataFrame:
     """``count`` centres of airborne traffic, each with its positions and their mean distance from it.
 
-    The midpoints of today's zones are the yardstick. Should they serve the traffic better than the learned
-    centres, learning starts again from them.
+    The midpoints of all of today's zones are the yardstick. Should they serve the traffic better than the learned
+    centres, learning starts again from the busiest of them. More zones than ``count`` may still win, which is logged.
     """
 
     def total_km(clusters: list[_Cluster]) -> float:
@@ -119,9 +123,12 @@ def learn_traffic_zones(
     learned = []
     if seeds := _seeds(points, count, seed):
         learned = _settle(points, _clusters(points, seeds), count, tolerance_km)
-        present = _clusters(points, _box_midpoints(zones, count) or seeds)
+        present = _clusters(points, _box_midpoints(zones) or seeds)
         if total_km(present) < total_km(learned):
-            learned = min(learned, _settle(points, present, count, tolerance_km), key=total_km)
+            busiest = [cluster.centre for cluster in sorted(present, key=lambda cluster: -cluster.size)[:count]]
+            learned = min(learned, _settle(points, _clusters(points, busiest), count, tolerance_km), key=total_km)
+        if total_km(present) + _SAME_PLACE_KM < total_km(learned):
+            log.warning("%d learned centres serve the traffic worse than today's %d zones.", len(learned), len(present))
     rows = [
         (number, *_degrees(cluster.centre), cluster.size, cluster.total_km / cluster.size)
         for number, cluster in enumerate(learned, start=1)

@@ -9,11 +9,10 @@ from skytally.operators.clean import is_airborne
 from skytally.operators.details import latest_facts
 from skytally.operators.joins import attach
 from skytally.operators.lookups import ROUTE_ENDS, with_route_codes
-from skytally.operators.routes import with_route_length
+from skytally.operators.routes import on_routes, with_route_length
 from skytally.sources.workspace import materialize
 
 STAGES = 4
-MIN_ROUTE_KM = 50.0
 # The least spread assumed for each measure, so that a very regular route does not make trifles look unusual.
 LEAST_SPREAD = {"offset_km": 10.0, "delay_seconds": 180.0}
 _QUARTILE_RANGE_IN_SIGMAS = 1.349
@@ -24,14 +23,13 @@ def _measured_points(positions: DataFrame, details: DataFrame, airports: DataFra
     flying = with_route_codes(positions).where(is_airborne() & is_located())
     points = flying.select("id", *ROUTE_ENDS, "time", "latitude", "longitude").distinct()
     flown, remaining, direct, sideways = map(F.col, ("flown", "remaining", "direct_km", "sideways"))
-    progress = flown / (flown + remaining)
+    progress = F.coalesce(F.try_divide(flown, flown + remaining), F.lit(0.5))
     # Behind the origin or past the destination, the nearest point of the route is that airport.
-    beyond_ends = F.greatest(flown, remaining) > F.hypot(direct, sideways)
+    beyond_ends = (direct == 0) | (F.greatest(flown, remaining) > F.hypot(direct, sideways))
     side = F.when(sideways < 0, -1).otherwise(1)
     elapsed = F.try_subtract("time", "depart")
     return (
         with_route_length(attach(points, latest_facts(details), ["id"]), airports)
-        .where(direct >= MIN_ROUTE_KM)
         .withColumns(
             {
                 "flown": great_circle_km(ORIGIN, HERE),
@@ -42,7 +40,7 @@ def _measured_points(positions: DataFrame, details: DataFrame, airports: DataFra
         .select(
             "id",
             *ROUTE_ENDS,
-            F.floor(F.log2(direct)).alias("length_class"),
+            F.floor(F.log2(F.greatest(direct, F.lit(1.0)))).alias("length_class"),
             F.least(F.floor(progress * STAGES), F.lit(STAGES - 1)).alias("stage"),
             F.when(beyond_ends, F.least(flown, remaining) * side).otherwise(sideways).alias("offset_km"),
             F.when(elapsed >= 0, elapsed - Pace().seconds(progress * direct)).alias("delay_seconds"),
@@ -81,6 +79,7 @@ def unusual_flight_tracks(
     What is usual is learned for each quarter of each route, from medians so that the oddities do not set the norm.
     A route with fewer than ``min_flights`` borrows from all routes of about its length. ``score`` is in standard
     deviations, and from ``threshold`` on ``finding`` says ``off_corridor``, ``behind_pace`` or ``ahead_of_pace``.
+    A flight whose airports have no coordinates, or that has no located airborne report, is ``unscored``.
     """
     points = materialize(_measured_points(positions, details, airports), "route-points")
     route_stage, peer_stage = [*ROUTE_ENDS, "stage"], ["length_class", "stage"]
@@ -95,12 +94,14 @@ def unusual_flight_tracks(
         F.when(F.col("corridor.score") >= threshold, "off_corridor")
         .when((F.col("pace.score") >= threshold) & (F.col("pace.difference") > 0), "behind_pace")
         .when(F.col("pace.score") >= threshold, "ahead_of_pace")
-        .otherwise("usual")
+        .when(F.isnotnull("point_count"), "usual")
+        .otherwise("unscored")
     )
-    return flights.select(
+    routed = on_routes(positions, airports).select("id", *ROUTE_ENDS).distinct()
+    return flights.join(routed, routed.columns, "full").select(
         "id",
         *ROUTE_ENDS,
-        "point_count",
+        F.coalesce("point_count", F.lit(0)).alias("point_count"),
         F.abs("corridor.difference").alias("off_corridor_km"),
         F.col("pace.difference").alias("behind_seconds"),
         F.greatest("corridor.score", "pace.score").alias("score"),

@@ -12,6 +12,8 @@ from skytally.operators.ranking import top_per_group
 from skytally.operators.routes import completed_trips, of_listed_airlines, on_routes, with_route_length
 from skytally.sources.workspace import materialize
 
+_LINE_UP_SHARES = 16
+
 
 def top_models_per_country(positions: DataFrame, details: DataFrame, airports: DataFrame, count: int = 3) -> DataFrame:
     """The models with the most distinct flights out of each country. A flight's model is its latest known one."""
@@ -84,8 +86,8 @@ def airline_route_overlap(positions: DataFrame, airports: DataFrame, airlines: D
     """Each airline's closest rivals by the share of their combined routes that both fly.
 
     Routes served by the same airlines are first folded into one weighted line-up, whose length the airline list
-    bounds. Each airline then tallies its own line-ups, so a route that everyone flies is spread over all tasks and
-    no pair of airlines is ever shuffled per route.
+    bounds. Each airline then tallies its own line-ups, in ``_LINE_UP_SHARES`` shares, so neither a route that everyone
+    flies nor the largest airline fills one task, and no pair of airlines is ever shuffled per route.
     """
     flown = of_listed_airlines(on_routes(positions, airports), airlines).select("airline_icao", *ROUTE_ENDS).distinct()
     line_ups = flown.groupBy(*ROUTE_ENDS).agg(F.sort_array(F.collect_list("airline_icao")).alias("line_up"))
@@ -93,7 +95,7 @@ def airline_route_overlap(positions: DataFrame, airports: DataFrame, airlines: D
     served = weighted.withColumn("airline_icao", F.explode("line_up"))
     shared = F.col("shared_routes")
     rivals = (
-        served.repartition("airline_icao")
+        served.repartition("airline_icao", F.pmod(F.xxhash64("line_up"), F.lit(_LINE_UP_SHARES)))
         .withColumn("rival_icao", F.explode("line_up"))
         .groupBy("airline_icao", "rival_icao")
         .agg(F.sum("count").alias("shared_routes"))

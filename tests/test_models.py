@@ -149,6 +149,23 @@ def test_few_places_get_one_centre_each(spark):
     assert_rows(learned.select("position_count", "mean_km"), [(2, 0.0), (2, 0.0), (1, 0.0), (1, 0.0)])
 
 
+@pytest.mark.parametrize("count", [1, 9])
+def test_every_zone_is_part_of_the_yardstick(spark, caplog, count):
+    zones = frame(spark, "zones", [(f"z{n}", -1.0, 1.0, 10.0 * n - 1, 10.0 * n + 1) for n in range(10)])
+    positions = frame(spark, "positions", [position(place=(0.0, 10.0 * n)) for n in range(10)])
+    assert centres.learn_traffic_zones(positions, zones, count).count() == count
+    assert "worse than today's 10 zones" in caplog.text
+
+
+@pytest.mark.parametrize("longitude", [0.4, 0.0])
+def test_flights_on_a_short_route_are_scored(spark, longitude):
+    positions = [position(f"usual{n}", place=(0.0, longitude / 2)) for n in range(20)] + [position(place=(8.0, 0.2))]
+    airports = [airport("ONE"), airport("TWO", 0.0, longitude)]
+    tables = {"positions": positions, "flight_details": [], "airports": airports}
+    scored = corridors.unusual_flight_tracks(*(frame(spark, name, rows) for name, rows in tables.items())).collect()
+    assert len(scored) == 21 and [(row.id, row.finding) for row in scored if row.score > 1] == [("f1", "off_corridor")]
+
+
 def test_a_diversion_and_a_holding_flight_stand_out_from_a_bent_corridor(spark):
     pick = random.Random(4)
     # The usual track runs two degrees north of the direct line, so a flight on that line is the odd one.
@@ -164,9 +181,9 @@ def test_a_diversion_and_a_holding_flight_stand_out_from_a_bent_corridor(spark):
     airports = [airport("ONE"), airport("TWO", 0.0, 30.0)]
     tables = {"positions": positions, "flight_details": details, "airports": airports}
     scored = corridors.unusual_flight_tracks(*(frame(spark, name, rows) for name, rows in tables.items())).collect()
-    assert len(scored) == 33
+    assert len(scored) == 34
     unusual = {row.id: row for row in scored if row.finding != "usual"}
     findings = {flight: row.finding for flight, row in unusual.items()}
-    assert findings == {"diverted": "off_corridor", "holding": "behind_pace"}
+    assert findings == {"diverted": "off_corridor", "holding": "behind_pace", "unlocated": "unscored"}
     assert unusual["diverted"].off_corridor_km == pytest.approx(222, abs=10)
     assert unusual["holding"].behind_seconds == pytest.approx(5400, abs=120)
