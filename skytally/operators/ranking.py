@@ -20,6 +20,6 @@ def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[ColumnO
     return rows.withColumn("place", place).where(F.col("place") <= count)
 
 
-def column_max(rows: DataFrame) -> DataFrame:
-    """Each column's own maximum. The values may come from different rows."""
-    return rows.agg(*(F.max(name).alias(name) for name in rows.columns))
+def column_max(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Each column's own maximum, overall or in each ``by`` group. The values may come from different rows."""
+    return rows.groupBy(*by).agg(*(F.max(name).alias(name) for name in rows.columns if name not in by))

@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skytally.operators.joins import attach, broadcast_if_small
+from skytally.operators.joins import broadcast_if_small
 from skytally.operators.lookups import PLACEHOLDER_CODES
+from skytally.sources.workspace import materialize
 
 
 def _is_blank(code: str) -> Column:
@@ -13,23 +14,22 @@ def _is_blank(code: str) -> Column:
 
 def _with_listed_form(positions: DataFrame, code: str, listing: DataFrame) -> DataFrame:
     """Add ``listed_<code>``: the code as sent if it is listed, else its tidied form if that is, else null."""
-    return (
-        positions.join(broadcast_if_small(listing.toDF("as_sent")), F.col(code) == F.col("as_sent"), "left")
-        .join(broadcast_if_small(listing.toDF("tidied")), F.upper(F.trim(code)) == F.col("tidied"), "left")
-        .withColumn(f"listed_{code}", F.coalesce("as_sent", "tidied"))
-        .drop("as_sent", "tidied")
-    )
+    spellings = listing.toDF("listed").groupBy(F.upper(F.trim("listed")).alias("tidied"))
+    spellings = broadcast_if_small(spellings.agg(F.collect_set("listed").alias("spellings")))
+    forms = (F.when(F.array_contains("spellings", form), form) for form in (F.col(code), F.col("tidied")))
+    joined = positions.join(spellings, F.upper(F.trim(code)) == F.col("tidied"), "left")
+    return joined.withColumn(f"listed_{code}", F.coalesce(*forms)).drop("tidied", "spellings")
 
 
 def repair_position_codes(positions: DataFrame, airports: DataFrame, airlines: DataFrame) -> DataFrame:
     """Every position, with its three codes repaired where that takes no guessing, and the number of ``repairs``.
 
     An unlisted code is replaced by its trimmed upper-case form if that one is listed. A blank or placeholder code
-    is taken from the flight's other reports if these name exactly one listed code. Only rows with such a gap are
-    shuffled.
+    is taken from the flight's other reports if these name exactly one listed code. Only the flights with such a gap
+    are joined back.
     """
     listings = {
-        "airline_icao": airlines.select("icao").distinct(),
+        "airline_icao": airlines.select("icao"),
         "origin_airport_iata": airports.select("iata"),
         "destination_airport_iata": airports.select("iata"),
     }
@@ -40,12 +40,8 @@ def repair_position_codes(positions: DataFrame, airports: DataFrame, airlines: D
         agreed.append(F.when(lowest == F.max(f"listed_{code}"), lowest).alias(f"agreed_{code}"))
         repaired[code] = F.coalesce(f"listed_{code}", F.when(_is_blank(code), F.col(f"agreed_{code}")), code)
 
-    has_gap = F.greatest(*map(_is_blank, listings))
-    informed = attach(resolved.where(has_gap), resolved.groupBy("id").agg(*agreed), ["id"])
+    flights = resolved.groupBy("id").agg(*agreed, F.max(F.greatest(*map(_is_blank, listings))).alias("has_gap"))
+    fills = broadcast_if_small(materialize(flights.where("has_gap"), "agreed-codes"))
     repairs = sum((~value.eqNullSafe(F.col(code))).cast("int") for code, value in repaired.items())
-    return (
-        informed.unionByName(resolved.where(~has_gap), allowMissingColumns=True)
-        .withColumn("repairs", repairs)
-        .withColumns(repaired)
-        .select(*positions.columns, "repairs")
-    )
+    informed = resolved.join(fills, "id", "left").withColumn("repairs", repairs)
+    return informed.withColumns(repaired).select(*positions.columns, "repairs")

@@ -5,7 +5,6 @@ columns, such as ``zonename``, each of their groups is answered separately.
 """
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -96,16 +95,20 @@ def headline_column_maxima(flights: DataFrame) -> DataFrame:
 
     ``label_count`` is the count that really belongs to that label, for reconciling them with today's answers.
     """
-    tables = {"airline": count_by_airline, "duration": count_by_duration, "manufacturer": count_by_manufacturer}
-
-    def maxima(source: str) -> DataFrame:
-        table = tables[source](flights).toDF("label", "flight_count")
-        last_entry = F.when(F.isnotnull("label"), F.struct("label", "flight_count")).alias("entry")
-        return column_max(table.select(last_entry, "flight_count")).select(
-            F.lit(source).alias("source"),
-            F.col("entry.label").cast("string").alias("max_label"),
-            F.col("flight_count").alias("max_count"),
-            F.col("entry.flight_count").alias("label_count"),
-        )
-
-    return reduce(DataFrame.unionByName, map(maxima, tables))
+    entries = {
+        "airline": (is_airborne() & is_known("airlines"), F.col("airlines"), F.lit(None)),
+        "duration": (is_airborne(), F.lit(None), time_difference("depart", "arrival")),
+        "manufacturer": (is_known("manufacturer"), F.col("manufacturer"), F.lit(None)),
+    }
+    stacked = F.stack(F.lit(len(entries)), *(part for name, parts in entries.items() for part in (F.lit(name), *parts)))
+    labelled = flights.select(stacked.alias("source", "counts", "name", "seconds")).where("counts")
+    label = F.coalesce("name", F.col("seconds").cast("string")).alias("label")
+    last_entry = F.when(label.isNotNull(), F.struct("seconds", label, "count")).alias("entry")
+    tables = labelled.groupBy("source", "name", "seconds").count().select("source", last_entry, "count")
+    sources = flights.sparkSession.tvf.explode(F.lit(list(entries))).toDF("source")
+    return column_max(tables.unionByName(sources, allowMissingColumns=True), ["source"]).select(
+        "source",
+        F.col("entry.label").alias("max_label"),
+        F.col("count").alias("max_count"),
+        F.col("entry.count").alias("label_count"),
+    )
