@@ -18,7 +18,8 @@ from skytally.sources import feeds
 from skytally.sources.archive import EmptyMonthError, scan_whole_files
 from skytally.sources.history import read_history, read_snapshots
 from skytally.sources.results import read_report
-from skytally.sources.tables import read_table, read_tables
+from skytally.sources.run_log import RunLog
+from skytally.sources.tables import read_table, table_path
 from skytally.streaming import aggregates, ground_events, ingest, pairing
 
 log = logging.getLogger("skytally")
@@ -55,18 +56,28 @@ def run(
     print(read_report(spark, results, as_of))
 
 
+def run_responses(
+    spark: SparkSession, data: str, history: str, results: str, as_of: datetime | None = None, cap: int | None = None
+) -> None:
+    """Append the newly landed raw responses to the history and refresh the month's answers."""
+    as_of = as_of or datetime.now(UTC)
+    schedule.responses_to_report(spark, data, history, results, as_of, cap)
+    print(read_report(spark, results, as_of))
+
+
 def extract(spark: SparkSession, data: str, output: str, cap: int | None = None) -> None:
     """Turn raw feed responses into enriched CSV snapshots, a quarantine and a status table."""
-    payloads, details = read_tables(spark, data, "payloads", "flight_details")
-    folders = extraction.ExtractionFolders.under(output)
-    extraction.extract_snapshots(payloads, details, load_lookups(spark, data), folders, load_zones(spark, data), cap)
+    details, folders = read_table(spark, data, "flight_details"), extraction.ExtractionFolders.under(output)
+    job = extraction.Extraction(details, load_lookups(spark, data), folders, load_zones(spark, data), cap)
+    extraction.extract_snapshots(table_path(data, "payloads"), job)
 
 
 def refresh(spark: SparkSession, snapshots: str, results: str, as_of: datetime | None = None) -> None:
     """Answer the five questions for the month so far from the CSV snapshots that extract has written."""
     as_of = as_utc(as_of or datetime.now(UTC))
-    reporting.refresh_month_to_date(read_snapshots(spark, snapshots, (as_of.year, as_of.month)), results, as_of)
-    reporting.publish_report(spark, results, as_of)
+    with RunLog(spark, results).outcome_of("refresh", as_of):
+        reporting.refresh_month_to_date(read_snapshots(spark, snapshots, (as_of.year, as_of.month)), results, as_of)
+        reporting.publish_report(spark, results, as_of)
     print(read_report(spark, results, as_of))
 
 
@@ -77,7 +88,7 @@ def month_report(
     as_of = as_of or datetime.now(UTC)
     month = month or as_utc(as_of)
     reporting.month_report(spark, archive, month.year, month.month, results, as_of)
-    print(read_report(spark, results, as_of))
+    print(read_report(spark, reporting.month_folder(results, month.year, month.month), as_of))
 
 
 def import_archive(spark: SparkSession, archive: str, history: str, output: str, batch: str) -> None:
@@ -130,7 +141,8 @@ def stream(
     zones, details = load_zones(spark, data), partial(read_table, spark, data, "flight_details")
     match job:
         case "ingest":
-            ingest.incremental_ingest(landed(), zones, details, load_lookups(spark, data), output, every=every)
+            lookups = partial(load_lookups, spark, data)
+            ingest.incremental_ingest(landed(), zones, details, lookups, output, every=every)
         case "capped":
             ingest.capped_ingest(landed(), zones, details, output, every=every)
         case "intake":
@@ -160,6 +172,7 @@ def query(spark: SparkSession, name: str, data: str, output: str | None = None)
 
 COMMANDS: tuple[Callable[..., None], ...] = (
     run,
+    run_responses,
     extract,
     refresh,
     month_report,

@@ -1,4 +1,4 @@
-"""All five traffic questions at once, from a single pass over the flight table.
+"""All five traffic questions at once, from one small tally of the flight table.
 
 An answer is a row of ``question``, ``continent``, ``name`` and ``value``:
 
@@ -26,13 +26,15 @@ LONGEST_FLIGHT = "longest_flight"
 MEAN_DISTANCE_ORIGIN = "mean_distance_origin"
 MEAN_DISTANCE_DESTINATION = "mean_distance_destination"
 TOP_MANUFACTURER = "top_manufacturer"
+ROWS_COUNTED = "rows_counted"
 
 _SUBJECT = ("question", "continent", "name")
 _IS_MEAN = f"question in ('{MEAN_DISTANCE_ORIGIN}', '{MEAN_DISTANCE_DESTINATION}')"
 
 # What a tally row adds to each question. A null amount adds nothing.
 _ENTRIES = f"""stack(
-    6,
+    7,
+    '{ROWS_COUNTED}', null, null, double(row_count),
     '{BUSIEST_AIRLINE}', null, airlines, if(airlines is not null and airborne_count > 0, double(airborne_count), null),
     '{REGIONAL_LEADER}', origin_continent, airlines, if(is_regional, if(airlines is null, 0d, row_count), null),
     '{LONGEST_FLIGHT}', null, longest.flightid, double(-longest.negated_seconds),
@@ -59,11 +61,15 @@ def _measured(flights: DataFrame) -> DataFrame:
     return flights.withColumns({"seconds": trip_seconds(), "distance": known_distance(), "airborne": is_airborne()})
 
 
-def tally(flights: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def tally(flights: DataFrame, by: Sequence[str] = (), rescan: bool = False) -> DataFrame:
     """Sum up cleaned flights per airline, manufacturer and pair of continents.
 
     That is all the questions need to know, its size does not depend on the traffic, and the tallies of several
-    zones or batches can simply be put together. Works on streams too.
+    zones or batches can simply be put together.
+
+    Carrying a flight id makes Spark aggregate by sorting. With ``rescan`` the longest trip is found in a narrow
+    pass of its own, so that the counts and means need no sort. Leave it off for streams, and where the flights come
+    from a join or a text parse that would then run twice.
     """
     keys = [*by, "airlines", "manufacturer", *CONTINENT_COLUMNS]
     measures = (
@@ -71,11 +77,14 @@ def tally(flights: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         "count_if(airborne) as airborne_count",
         "sum(distance) as distance_sum",
         "count(distance) as distance_count",
-        f"min({_TRIP}) as longest",
     )
-    # Carrying a flight id makes Spark aggregate by sorting, which is much faster with a number as the first key.
+    sums, longest = list(map(F.expr, measures)), F.expr(f"min({_TRIP}) as longest")
+    if rescan:
+        trips = _measured(flights.where(is_airborne())).groupBy(*by).agg(longest).where(F.isnotnull("longest"))
+        return _measured(flights).groupBy(*keys).agg(*sums).unionByName(trips, allowMissingColumns=True)
+    # The sort is much faster with a number as its first key.
     hashed = _measured(flights).withColumn("key_hash", F.xxhash64(*keys))
-    return hashed.groupBy("key_hash", *keys).agg(*map(F.expr, measures)).drop("key_hash")
+    return hashed.groupBy("key_hash", *keys).agg(*sums, longest).drop("key_hash")
 
 
 def _entries(tallied: DataFrame, keep: Sequence[str]) -> DataFrame:
@@ -90,9 +99,17 @@ def _winners(entries: DataFrame, by: Sequence[str]) -> DataFrame:
     return candidates.withColumn("rank", rank).where("rank = 1").drop("rank")
 
 
+def counted_answers(tallied: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The answers of each ``by`` group, and a ``rows_counted`` row with the number of observations behind them.
+
+    So a group that has observations but no answer still has a row, with which it can replace its saved answers.
+    """
+    return _winners(_entries(tallied, by), by)
+
+
 def answers_from_tally(tallied: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The answers of each ``by`` group. The tally may be split more finely than that."""
-    return _winners(_entries(tallied, by), by)
+    return counted_answers(tallied, by).where(F.col("question") != ROWS_COUNTED)
 
 
 def five_answers(flights: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -115,6 +132,7 @@ def answers_by_distinct_flight(flights: DataFrame) -> DataFrame:
     )
     per_flight = (
         _entries(tallies_of_one, ["flightid"])
+        .where(F.col("question") != ROWS_COUNTED)
         .distinct()
         .groupBy("flightid", "distance_count", *_SUBJECT)
         .agg(F.expr(f"if({_IS_MEAN}, avg(amount), max(amount)) as amount"))

@@ -1,5 +1,6 @@
 """Turning position reports into snapshot rows: airline, model, actual times, continents and trip distance."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -38,8 +39,8 @@ def blank_to_null(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: empty_to_null(name) for name, kind in rows.dtypes if kind == "string"})
 
 
-def assemble_snapshot(joined: DataFrame) -> DataFrame:
-    """Derive, name and order the snapshot columns once all lookups are joined. ``run_at`` follows them."""
+def assemble_snapshot(joined: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Derive, name and order the snapshot columns once all lookups are joined. ``run_at`` and ``keep`` follow."""
     derived = joined.withColumns(
         {
             "flightid": F.col("id"),
@@ -47,10 +48,10 @@ def assemble_snapshot(joined: DataFrame) -> DataFrame:
             **{name: epoch_to_timestamp(name) for name in ("time", "depart", "arrival")},
         }
     )
-    return blank_to_null(derived.select(*SNAPSHOT_COLUMNS, "run_at"))
+    return blank_to_null(derived.select(*SNAPSHOT_COLUMNS, "run_at", *keep))
 
 
-def enrich_zoned(zoned: DataFrame, details: DataFrame, lookups: Lookups) -> DataFrame:
+def enrich_zoned(zoned: DataFrame, details: DataFrame, lookups: Lookups, keep: Sequence[str] = ()) -> DataFrame:
     """One snapshot row for each position that already has its ``zonename``. A failed lookup gives null.
 
     The details are joined first, because that is the only join that shuffles traffic, and rows are narrowest then.
@@ -58,7 +59,7 @@ def enrich_zoned(zoned: DataFrame, details: DataFrame, lookups: Lookups) -> Data
     described = with_route_codes(join_details(zoned, details))
     airports = lookups.airports.where(F.col("iata") != "")
     located = join_airports(described, airports, ["latitude", "longitude", "continent"])
-    return assemble_snapshot(join_airlines(located, lookups.airlines))
+    return assemble_snapshot(join_airlines(located, lookups.airlines), keep)
 
 
 def enrich_flights(

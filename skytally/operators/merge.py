@@ -1,26 +1,46 @@
-"""Merging batches into a stored table with one row per key."""
+"""Merging batches into a stored table that is read with one row per key."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytally.sources.versioned import VersionedTable
 
+FAN_IN = 8
 
-def upsert(table: VersionedTable, updates: DataFrame, key: str, combine: Sequence[Column]) -> None:
-    """Insert the new keys of ``updates`` into ``table`` and combine the others with their stored rows.
+
+@dataclass(frozen=True)
+class MergedTable:
+    """One row per ``key``, kept up to date without rewriting the keys that a batch does not name.
 
     ``combine`` holds one aggregate per value column. Built from ``min`` and ``max``, it makes a merge indifferent
     to repeats, replays and the order of batches.
 
-    A key stays in the segment of the batch that brought it first. Flights are short-lived, so a merge reads only
-    the key column of old segments and rewrites just the few recent ones that hold flights of this batch.
+    A batch stores only its own keys. Every ``FAN_IN`` segments of one size are compacted into one of the next size,
+    so both the segments that a reader combines and the times that a row is rewritten grow only logarithmically.
     """
-    version = table.next_version()
-    touched = []
-    if version > 0:
-        known = table.read().join(updates.select(key).distinct(), key, "left_semi")
-        touched = [row.segment for row in known.select("segment").distinct().collect()]
-    rows = table.read(touched).unionByName(updates.withColumn("segment", F.lit(version)))
-    table.replace_segments(rows.groupBy(key).agg(*combine, F.min("segment").alias("segment")), version)
+
+    stored: VersionedTable
+    key: str
+    combine: Sequence[Column]
+
+    def upsert(self, updates: DataFrame) -> None:
+        """Insert the new keys of ``updates`` and combine the others with their stored rows."""
+        version = self.stored.next_version()
+        tier, count = 0, version + 1
+        while count % FAN_IN == 0:
+            tier, count = tier + 1, count // FAN_IN
+        compacted = [segment for segment in range(tier * FAN_IN) if segment % FAN_IN]
+        rows = self._combined(self.stored.read(compacted).drop("segment").unionByName(updates))
+        segment = F.lit(tier * FAN_IN + count % FAN_IN)
+        self.stored.replace_segments(rows.withColumn("segment", segment), version, regroup=False, also=compacted)
+
+    def rows(self) -> DataFrame:
+        """The current row of every key."""
+        stored = self.stored.rows()
+        return self._combined(stored).select(stored.columns)
+
+    def _combined(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(self.key).agg(*self.combine)

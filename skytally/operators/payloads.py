@@ -10,7 +10,6 @@ from skytally.schemas import REPORT_FIELDS, ddl
 _TEXT_FIELDS = [name for name, kind in REPORT_FIELDS.items() if kind == "string"]
 _ENVELOPE = f"items array<struct<{ddl(REPORT_FIELDS | dict.fromkeys(_TEXT_FIELDS, 'variant'))}>>, fault string"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "fault"}
-_END_MARK = "end of response"
 
 _HAS_OTHER_THAN_TEXT = " or ".join(
     f"schema_of_variant(report.{name}) not in ('STRING', 'VOID')" for name in _TEXT_FIELDS
@@ -31,12 +30,16 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
     A response is good if it is exactly one JSON object with an id and fitting types. Good rows carry the values
     and bad rows keep their raw ``payload`` instead. Works on streams too.
     """
-    # Spark stops reading after the first JSON value. Closing the text with a mark of our own exposes what follows.
-    enclosed = F.concat(F.lit('{"items": ['), "payload", F.lit(f', {{"id": "{_END_MARK}"}}]}}'))
-    is_single = f"size(envelope.items) = 2 and try_cast(get(envelope.items, 1).id as string) = '{_END_MARK}'"
+    # Spark stops reading after the first JSON value, so the text is parsed between two marks that must both survive.
+    # A mark is the text's own digest, which the text cannot contain.
+    enclosed = F.concat(F.lit('{"items": [{"id": "'), "mark", F.lit('"}, '), "payload", F.lit(', {"id": "'), "mark")
+    is_single = "size(envelope.items) = 3 and " + " and ".join(
+        f"try_cast(get(envelope.items, {place}).id as string) = mark" for place in (0, 2)
+    )
     return (
-        payloads.withColumn("envelope", F.from_json(enclosed, _ENVELOPE, _STRICT_JSON))
-        .withColumn("report", F.expr(f"if({is_single}, get(envelope.items, 0), null)"))
+        payloads.withColumn("mark", F.sha2("payload", 256))
+        .withColumn("envelope", F.from_json(F.concat(enclosed, F.lit('"}]}')), _ENVELOPE, _STRICT_JSON))
+        .withColumn("report", F.expr(f"if({is_single}, get(envelope.items, 1), null)"))
         .withColumn("reason", F.expr(_REJECTION_REASON))
         .selectExpr(
             "payload_id",
@@ -55,13 +58,18 @@ def outcome_counts() -> list[Column]:
     return [F.count_if("good").alias("good_count"), F.count_if(~F.col("good")).alias("bad_count")]
 
 
+def fetch_status() -> Column:
+    """``ok``, ``partial``, ``failed`` or ``empty``, from the two ``outcome_counts``."""
+    good, bad = F.col("good_count"), F.col("bad_count")
+    return F.when(good + bad == 0, "empty").when(good == 0, "failed").when(bad == 0, "ok").otherwise("partial")
+
+
 def zone_ingest_status(parsed: DataFrame, zones: DataFrame) -> DataFrame:
-    """For every run and listed zone: its good and bad responses, and ``ok``, ``partial``, ``failed`` or ``empty``."""
+    """For every run and listed zone: its good and bad responses, and its ``fetch_status``."""
     counts = parsed.groupBy("run_at", "zonename").agg(F.struct(*outcome_counts()).alias("counts"))
     counts_by_zone = F.map_from_entries(F.collect_list(F.struct("zonename", "counts")))
     runs = counts.groupBy("run_at").agg(counts_by_zone.alias("seen"))
     listed = runs.withColumn("zonename", F.explode(values_of(zones, "zonename")))
     own = F.try_element_at("seen", "zonename")
-    good, bad = (F.coalesce(own[name], F.lit(0)) for name in ("good_count", "bad_count"))
-    status = F.when(good + bad == 0, "empty").when(good == 0, "failed").when(bad == 0, "ok").otherwise("partial")
-    return listed.select("run_at", "zonename", good.alias("good_count"), bad.alias("bad_count"), status.alias("status"))
+    totals = (F.coalesce(own[name], F.lit(0)).alias(name) for name in ("good_count", "bad_count"))
+    return listed.select("run_at", "zonename", *totals).withColumn("status", fetch_status())

@@ -1,6 +1,6 @@
 """Importing archived CSV files whose headers differ in order, case and columns."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytally.functions.text import csv_fields, empty_to_null
@@ -9,27 +9,40 @@ from skytally.sources.intake import write_intake
 
 LINES_PER_PIECE = 1000
 
+_STRICT_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",\r\n]*+)'
 
-def parse_snapshot_files(snapshot_files: DataFrame) -> DataFrame:
+
+def _records(content: Column, width: Column) -> Column:
+    """The lines of a file, except that a well-formed record of ``width`` fields may go on over several."""
+    well_formed = F.format_string(f"{_STRICT_FIELD}(?:,{_STRICT_FIELD}){{%d}}", F.greatest(width - 1, F.lit(0)))
+    return F.regexp_extract_all(content, F.concat(F.lit("("), well_formed, F.lit(r"|[^\n]*?)(?:\r?\n|\z)")))
+
+
+def parse_snapshot_files(snapshot_files: DataFrame, spread: bool = True, multiline: bool = False) -> DataFrame:
     """One row per non-empty data line of each ``(file_path, content)``, with its fields matched by header name.
 
     A line is ``good`` unless a quote is left open or it has another number of fields than its header. Bad lines
-    keep their text in ``raw_line``. Every line carries its own file's layout, so that a very long file can be
-    dealt out over many tasks.
+    keep their text in ``raw_line`` and never hide another. Every line carries its own file's layout, so that with
+    ``spread`` a very long file is dealt out over many tasks. With ``multiline``, line breaks inside the quoted fields
+    of an otherwise flawless record are text, and ``line_no`` counts such a record once.
     """
+    lines = _records(F.col("content"), F.col("layout.width")) if multiline else F.split("content", r"\r?\n")
     header, fields, good = F.col("header"), F.col("fields"), F.col("good")
     layout = F.struct(
         F.size(header).alias("width"),
         *((F.array_position(header, name) - 1).cast("int").alias(name) for name in SNAPSHOT_COLUMNS),
     )
-    return (
-        snapshot_files.select("file_path", F.split("content", r"\r?\n").alias("lines"))
-        .withColumn("header", csv_fields(F.lower(F.get("lines", 0))))
-        .select("file_path", "lines", layout.alias("layout"))
-        .select("file_path", "layout", F.posexplode("lines").alias("index", "line"))
+    numbered = (
+        snapshot_files.withColumn("first_line", F.lower(F.get(F.split("content", r"\r?\n", 2), 0)))
+        .withColumn("header", csv_fields("first_line"))
+        .select("file_path", "content", layout.alias("layout"))
+        .select("file_path", "layout", F.posexplode(lines).alias("index", "line"))
         .where((F.col("index") > 0) & (F.col("line") != ""))
-        .repartition("file_path", F.floor(F.col("index") / LINES_PER_PIECE))
-        .withColumn("fields", csv_fields("line"))
+    )
+    if spread:
+        numbered = numbered.repartition("file_path", F.floor(F.col("index") / LINES_PER_PIECE))
+    return (
+        numbered.withColumn("fields", csv_fields("line"))
         .withColumn("good", fields.isNotNull() & F.size(fields).eqNullSafe(F.col("layout.width")))
         .select(
             "file_path",

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from skytally import schemas
 from skytally.operators.details import FACTS, dated, flatten_details, with_real_timestamps
-from skytally.operators.merge import upsert
+from skytally.operators.merge import MergedTable
 from skytally.sources.versioned import VersionedTable
 
 # The newest report wins. The further columns only settle ties, so that the order of arrival never does.
@@ -21,16 +21,16 @@ _PRECEDENCE = (
 )
 
 
-def _positions_table(spark: SparkSession, path: str) -> VersionedTable:
-    return VersionedTable(spark, path, f"{schemas.POSITIONS}, first_time bigint")
+def _positions_table(spark: SparkSession, path: str) -> MergedTable:
+    newest = F.max(F.struct(*_PRECEDENCE))
+    combine = [*(newest[name].alias(name) for name in _PRECEDENCE), F.min("first_time").alias("first_time")]
+    return MergedTable(VersionedTable(spark, path, f"{schemas.POSITIONS}, first_time bigint"), "id", combine)
 
 
 def merge_positions(batch: DataFrame, path: str) -> None:
     """Merge landed positions into the table of last known positions. A late report never replaces a newer one."""
     updates = batch.where(F.isnotnull("time")).select("id", *_PRECEDENCE, F.col("time").alias("first_time"))
-    newest = F.max(F.struct(*_PRECEDENCE))
-    combine = [*(newest[name].alias(name) for name in _PRECEDENCE), F.min("first_time").alias("first_time")]
-    upsert(_positions_table(batch.sparkSession, path), updates, "id", combine)
+    _positions_table(batch.sparkSession, path).upsert(updates)
 
 
 def read_latest_positions(spark: SparkSession, path: str) -> DataFrame:
@@ -38,10 +38,12 @@ def read_latest_positions(spark: SparkSession, path: str) -> DataFrame:
     return _positions_table(spark, path).rows()
 
 
-def _details_table(spark: SparkSession, path: str) -> VersionedTable:
+def _details_table(spark: SparkSession, path: str) -> MergedTable:
     kinds = {"depart": "bigint", "arrival": "bigint", "model": "string"}
     facts = {name: f"struct<run_at timestamp, fetch_id bigint, value {kind}>" for name, kind in kinds.items()}
-    return VersionedTable(spark, path, f"id string, {schemas.ddl(facts)}, first_run timestamp, last_run timestamp")
+    stored = VersionedTable(spark, path, f"id string, {schemas.ddl(facts)}, first_run timestamp, last_run timestamp")
+    latest = [F.max(name).alias(name) for name in (*FACTS, "last_run")]
+    return MergedTable(stored, "id", [*latest, F.min("first_run").alias("first_run")])
 
 
 def merge_details(batch: DataFrame, path: str) -> None:
@@ -55,8 +57,7 @@ def merge_details(batch: DataFrame, path: str) -> None:
         F.col("run_at").alias("first_run"),
         F.col("run_at").alias("last_run"),
     )
-    combine = [F.max(name).alias(name) for name in (*FACTS, "last_run")] + [F.min("first_run").alias("first_run")]
-    upsert(_details_table(batch.sparkSession, path), updates, "id", combine)
+    _details_table(batch.sparkSession, path).upsert(updates)
 
 
 def read_flight_records(spark: SparkSession, path: str) -> DataFrame:

@@ -1,72 +1,83 @@
-"""The extraction job: from raw feed responses to enriched snapshot files."""
+"""The extraction job: from raw feed responses to enriched snapshots."""
 
-import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from skytally import schemas
 from skytally.operators.enrich import Lookups, enrich_zoned
-from skytally.operators.payloads import parse_payloads, zone_ingest_status
-from skytally.operators.runs import in_runs_of
+from skytally.operators.payloads import fetch_status, parse_payloads, zone_ingest_status
 from skytally.operators.zones import limit_per_zone
 from skytally.sources import files
 from skytally.sources.history import write_snapshots
+from skytally.sources.inbox import Inbox, Load
 from skytally.sources.intake import write_intake
 
+_COUNTS = ("good_count", "bad_count")
+
 
 @dataclass(frozen=True)
 class ExtractionFolders:
-    """Where an extraction puts the snapshot files, the parsed and quarantined responses, and each zone's status."""
+    """Where an extraction keeps snapshot files, parsed and quarantined responses, zone status and its progress."""
 
     snapshots: str
     intake: str
     status: str
+    progress: str
 
     @classmethod
     def under(cls, root: str) -> "ExtractionFolders":
-        """All three side by side in one folder."""
-        return cls(f"{root}/snapshots", f"{root}/intake", f"{root}/status")
+        """All four side by side in one folder."""
+        return cls(f"{root}/snapshots", f"{root}/intake", f"{root}/status", f"{root}/progress")
 
 
-def record_zone_status(parsed: DataFrame, zones: DataFrame, path: str) -> None:
-    """Append to the status table how each zone fared in each run of ``parsed``."""
-    zone_ingest_status(parsed, zones).write.mode("append").parquet(path)
+def record_zone_status(parsed: DataFrame, zones: DataFrame, path: str, load: str) -> None:
+    """Note what the responses ``parsed`` add to each zone and run. Noting the same ``load`` again replaces it."""
+    noted = zone_ingest_status(parsed, zones).withColumn("load", F.lit(load))
+    files.replace_partitions(noted, path, ["load"], regroup=False)
 
 
 def read_zone_status(spark: SparkSession, path: str) -> DataFrame:
-    """The status table; empty before the first extraction."""
-    schema = "run_at timestamp, zonename string, good_count bigint, bad_count bigint, status string"
-    return files.read_parquet(spark, path, schema)
-
-
-def _not_yet_extracted(payloads: DataFrame, status_path: str) -> DataFrame:
-    """The responses of runs without a status. Their span is found first, so that old texts are not read."""
-    if not files.exists(payloads.sparkSession, status_path):
-        return payloads
-    extracted = read_zone_status(payloads.sparkSession, status_path).select("run_at").distinct()
-    pending = payloads.join(extracted, "run_at", "left_anti")
-    return pending.where(in_runs_of(pending))
-
-
-def extract_snapshots(
-    payloads: DataFrame,
-    details: DataFrame,
-    lookups: Lookups,
-    folders: ExtractionFolders,
-    zones: DataFrame | None = None,
-    cap: int | None = None,
-) -> None:
-    """Parse and enrich the responses of new runs and append them to the CSV history.
+    """How each zone has fared in each run over all loads so far; empty before the first."""
+    schema = f"run_at timestamp, zonename string, {schemas.ddl(dict.fromkeys(_COUNTS, 'bigint'))}"
+    fetches = files.read_parquet(spark, path, schema).groupBy("run_at", "zonename")
+    return fetches.agg(*(F.sum(name).alias(name) for name in _COUNTS)).withColumn("status", fetch_status())
+
+
+@dataclass(frozen=True)
+class Extraction:
+    """How responses become snapshots.
 
     A broken response is quarantined and a blocked zone only shows in the status table, so neither stops the job.
-    Pass ``zones`` to also have the zones reported that sent nothing at all, and ``cap`` to limit each fetch.
+    Give ``zones`` to also have the zones reported that sent nothing at all, and ``cap`` to limit each fetch.
+    """
+
+    details: DataFrame
+    lookups: Lookups
+    folders: ExtractionFolders
+    zones: DataFrame | None = None
+    cap: int | None = None
 
-    A run's status is written last and marks it as done. Only a stop between the snapshots and the status would
-    make the next call append that run again.
+    def process(self, load: Load, keep: Callable[[DataFrame], None]) -> None:
+        """Parse and enrich one load, let ``keep`` store its snapshots, and then record the zones' status."""
+        parsed = write_intake(parse_payloads(load.rows), self.folders.intake, load.name)
+        positions = parsed.where("good")
+        fetched = positions if self.cap is None else limit_per_zone(positions, self.cap)
+        keep(enrich_zoned(fetched, self.details.where(load.in_runs), self.lookups))
+        record_zone_status(parsed, parsed if self.zones is None else self.zones, self.folders.status, load.name)
+
+
+def extract_snapshots(payloads_path: str, extraction: Extraction) -> None:
+    """Append the responses that have landed since the last call to the CSV history.
+
+    That includes late pieces and retries of runs that are already stored. Every write is named after its load, so
+    after a stop at any point the next call redoes only that load's files.
     """
-    responses = _not_yet_extracted(payloads, folders.status)
-    parsed = write_intake(parse_payloads(responses), folders.intake, uuid.uuid4().hex)
-    positions = parsed.where("good")
-    fetched = positions if cap is None else limit_per_zone(positions, cap)
-    write_snapshots(enrich_zoned(fetched, details.where(in_runs_of(positions)), lookups), folders.snapshots)
-    record_zone_status(parsed, parsed if zones is None else zones, folders.status)
+    folders = extraction.folders
+
+    def store(load: Load) -> None:
+        extraction.process(load, lambda snapshots: write_snapshots(snapshots, folders.snapshots, load.name))
+
+    Inbox(extraction.details.sparkSession, payloads_path, schemas.PAYLOADS, folders.progress).take(store)

@@ -13,6 +13,10 @@ from skytally.sources.tables import read_table, read_tables, table_path
 from skytally.sources.versioned import VersionedTable
 
 
+class EmptyLookupError(ValueError):
+    """A lookup table was to be built from files without entries, which would blank every later enrichment."""
+
+
 def _airports(spark: SparkSession, root: str) -> VersionedTable:
     schema = "iata string, latitude double, longitude double, country string, continent string"
     return VersionedTable(spark, f"{root}/airports", schema)
@@ -22,14 +26,21 @@ def _airlines(spark: SparkSession, root: str) -> VersionedTable:
     return VersionedTable(spark, f"{root}/airlines", "icao string, name string, code string, entry_count bigint")
 
 
+def _not_empty(rows: DataFrame, path: str) -> DataFrame:
+    if rows.isEmpty():
+        raise EmptyLookupError(f"{path} lists nothing; the published table stays as it is.")
+    return rows
+
+
 def publish_airports(spark: SparkSession, documents_path: str, countries: DataFrame, root: str) -> None:
     """Replace the airport lookup table by one built from JSON airport documents."""
-    _airports(spark, root).replace(airport_dimension(scan_airports(spark, documents_path), countries))
+    airports = _not_empty(scan_airports(spark, documents_path), documents_path)
+    _airports(spark, root).replace(airport_dimension(airports, countries))
 
 
 def publish_airlines(spark: SparkSession, list_path: str, root: str) -> None:
     """Replace the airline lookup table by one built from the JSON airline list."""
-    _airlines(spark, root).replace(airline_dimension(scan_airlines(spark, list_path)))
+    _airlines(spark, root).replace(airline_dimension(_not_empty(scan_airlines(spark, list_path), list_path)))
 
 
 def read_lookups(spark: SparkSession, root: str) -> Lookups:

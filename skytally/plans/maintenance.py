@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from skytally.functions.times import epoch_to_timestamp, minute_stamp, month_name, parse_timestamp, utc_date
 from skytally.operators.clean import clean_flights
 from skytally.operators.details import dated, flatten_details
-from skytally.operators.joins import attach
+from skytally.operators.joins import attach, broadcast_if_small
 from skytally.schemas import SNAPSHOT_COLUMNS
 from skytally.sources import files
-from skytally.sources.history import finish_rewrites, read_history, rewrite_partitions, store_batch
-from skytally.sources.workspace import materialize
+from skytally.sources.history import FOLDERS, finish_rewrites, read_history, rewrite_partitions, store_batch
+from skytally.sources.versioned import VersionedTable
+from skytally.sources.workspace import materialize, materialize_and_measure
 
 
 def refile_history(snapshots: DataFrame, history_root: str, quarantine_path: str, batch: str = "archive") -> None:
@@ -66,26 +67,40 @@ def _with_later_arrivals(history: DataFrame, arrivals: DataFrame) -> DataFrame:
     return attach(history, arrivals, ["flightid"]).select(*history.columns, learned.alias("learned"))
 
 
-def backfill_arrivals(spark: SparkSession, history_root: str, details: DataFrame) -> None:
-    """Fill in the stored arrivals that only later runs learned of, and mark those rows as ``backfilled``.
-
-    Only the days and loads that gain an arrival are rewritten, so a second call writes nothing.
-    """
-    finish_rewrites(spark, history_root)
-    history = read_history(spark, history_root)
+def _fill_arrivals(history: DataFrame, details: DataFrame, history_root: str) -> None:
+    """Rewrite the folders of the history in which a row gains an arrival from ``details``."""
     landings = flatten_details(details).where(F.isnotnull("arrival"))
     latest = landings.groupBy(F.col("id").alias("flightid")).agg(F.max(dated("arrival")).alias("latest"))
-    arrivals = materialize(latest, "arrivals")
+    arrivals = broadcast_if_small(materialize(latest, "arrivals"))
 
-    folder = F.concat_ws("/", "batch", "year", "month", "day")
-    gaining = _with_later_arrivals(history.where(F.isnull("arrival")), arrivals).where(F.isnotnull("learned"))
-    stale_folders = [row[0] for row in gaining.select(folder).distinct().collect()]
-    if not stale_folders:
+    filed = history.withColumn("folder", F.concat_ws("/", *FOLDERS, "batch"))
+    waiting = _with_later_arrivals(filed.where(F.isnull("arrival")), arrivals).where(F.isnotnull("learned"))
+    gaining, seen = materialize_and_measure(waiting.groupBy("folder").count(), "stale-folders", folders=F.count("*"))
+    if not seen["folders"]:
         return
-    updated = _with_later_arrivals(history.where(folder.isin(stale_folders)), arrivals).withColumns(
+    # A filter on the small side is what makes Spark prune the history's folders by this join.
+    stale = filed.join(broadcast_if_small(gaining).where(F.col("count") > 0), "folder", "left_semi")
+    updated = _with_later_arrivals(stale, arrivals).withColumns(
         {
             "arrival": F.coalesce("arrival", "learned"),
             "backfilled": F.isnotnull("learned") | F.coalesce("backfilled", F.lit(False)),
         }
     )
-    rewrite_partitions(updated.drop("learned"), history_root)
+    rewrite_partitions(updated.drop("learned", "folder"), history_root)
+
+
+def backfill_arrivals(spark: SparkSession, history_root: str, details: DataFrame) -> None:
+    """Fill in the stored arrivals that only later runs learned of, and mark those rows as ``backfilled``.
+
+    The job remembers how many rows each run had, and reads documents only from the earliest run on that has changed
+    since, in the details or the history. Only the folders that gain an arrival are rewritten.
+    """
+    finish_rewrites(spark, history_root)
+    history = read_history(spark, history_root)
+    covered = VersionedTable(spark, f"{history_root}/_backfills/runs", "run_at timestamp, side string, count bigint")
+    runs = history.selectExpr("run_at", "'history' as side").union(details.selectExpr("run_at", "'details'"))
+    sizes = materialize(runs.groupBy("run_at", "side").count(), "run-sizes")
+    (since,) = sizes.subtract(covered.rows()).agg(F.unix_micros(F.min("run_at"))).first()
+    if since is not None:
+        _fill_arrivals(history, details.where(F.col("run_at") >= F.timestamp_micros(F.lit(since))), history_root)
+        covered.replace(sizes)

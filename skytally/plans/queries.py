@@ -20,7 +20,7 @@ from skytally.schemas import SNAPSHOT_COLUMNS
 from skytally.sources import history, results
 from skytally.sources.archive import EmptyMonthError, is_filed_under, union_snapshots
 from skytally.sources.intake import write_intake
-from skytally.sources.tables import read_table, read_tables
+from skytally.sources.tables import read_table, read_tables, table_path
 from skytally.sources.workspace import new_folder
 
 log = logging.getLogger(__name__)
@@ -34,9 +34,9 @@ DEFAULT_REFRESHES = (
 )
 
 
-def _enriched(spark: SparkSession, data_dir: str, cap: int | None = None) -> DataFrame:
+def _enriched(spark: SparkSession, data_dir: str) -> DataFrame:
     landed = read_tables(spark, data_dir, "positions", "zones", "flight_details")
-    return enrich.enrich_flights(*landed, load_lookups(spark, data_dir), cap)
+    return enrich.enrich_flights(*landed, load_lookups(spark, data_dir))
 
 
 def parse_position_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,15 +49,15 @@ def zone_ingest_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record for every run which zones were fetched, blocked or silent."""
     payloads, boxes = read_tables(spark, data_dir, "payloads", "zones")
     path = new_folder(spark, "zone-status")
-    extraction.record_zone_status(parse_payloads(payloads), boxes, path)
+    extraction.record_zone_status(parse_payloads(payloads), boxes, path, "payloads")
     return extraction.read_zone_status(spark, path)
 
 
 def extract_zone_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn raw feed responses into enriched CSV snapshots, and read those back."""
     folders = extraction.ExtractionFolders.under(new_folder(spark, "extraction"))
-    fetched = read_tables(spark, data_dir, "payloads", "flight_details")
-    extraction.extract_snapshots(*fetched, load_lookups(spark, data_dir), folders)
+    job = extraction.Extraction(read_table(spark, data_dir, "flight_details"), load_lookups(spark, data_dir), folders)
+    extraction.extract_snapshots(table_path(data_dir, "payloads"), job)
     return history.read_snapshots(spark, folders.snapshots).select(*SNAPSHOT_COLUMNS)
 
 
@@ -85,9 +85,11 @@ def answers_per_run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def answers_under_fetch_cap(spark: SparkSession, data_dir: str, cap: int = zones.FETCH_CAP) -> DataFrame:
     """The five answers over the landed positions with and without the fetch cap, which shows what the cap distorts."""
-    limits = {False: None, True: cap}
-    variants = (_enriched(spark, data_dir, limits[capped]).withColumn("capped", F.lit(capped)) for capped in limits)
-    return five_answers(clean.clean_flights(union_snapshots(variants)), ["capped"])
+    positions, boxes, fetched = read_tables(spark, data_dir, "positions", "zones", "flight_details")
+    zoned = zones.join_zones(positions, boxes).withColumn("capped", F.lit(False))
+    variants = zoned.unionByName(zones.limit_per_zone(zoned, cap).drop("place").withColumn("capped", F.lit(True)))
+    enriched = enrich.enrich_zoned(variants, fetched, load_lookups(spark, data_dir), keep=["capped"])
+    return five_answers(clean.clean_flights(enriched), ["capped"])
 
 
 def answers_across_sources(spark: SparkSession, data_dir: str) -> DataFrame:

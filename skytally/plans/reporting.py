@@ -2,17 +2,21 @@
 
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from skytally import schemas
 from skytally.functions.times import as_utc, month_start
-from skytally.operators.answers import answers_from_tally, five_answers, tally
+from skytally.operators.answers import ROWS_COUNTED, counted_answers, tally
 from skytally.operators.clean import clean_flights, with_month
 from skytally.operators.report import report_lines
+from skytally.plans.archive_import import parse_snapshot_files
 from skytally.sources import files
 from skytally.sources.archive import EmptyMonthError, scan_month
 from skytally.sources.results import read_results, write_report, write_results
+from skytally.sources.run_log import RunLog
+from skytally.sources.versioned import VersionedTable
+from skytally.sources.workspace import materialize_and_measure
 
 
 def publish_report(spark: SparkSession, results_root: str, as_of: datetime) -> DataFrame:
@@ -22,18 +26,52 @@ def publish_report(spark: SparkSession, results_root: str, as_of: datetime) -> D
     return lines
 
 
+def month_folder(results_root: str, year: int, month: int) -> str:
+    """The results folder of one archived month, with its answers, reports, quarantine and log."""
+    return f"{results_root}/months/{year:04d}-{month:02d}"
+
+
+def month_quarantine(spark: SparkSession, folder: str) -> VersionedTable:
+    """The bad lines that the last load of a month found."""
+    return VersionedTable(spark, f"{folder}/quarantine", "file_path string, line_no int, raw_line string")
+
+
 def month_report(
-    spark: SparkSession, archive_root: str, year: int, month: int, results_root: str, as_of: datetime | None = None
+    spark: SparkSession,
+    archive_root: str,
+    year: int,
+    month: int,
+    results_root: str,
+    as_of: datetime | None = None,
+    multiline: bool = True,
 ) -> DataFrame:
     """Answer the questions from one month of the snapshot archive; save and return the answers.
 
-    They are filed with their text report under ``as_of``, by default the present minute. Raises
-    ``EmptyMonthError`` if the month has no snapshots.
+    Each file is read by its own header, as ``parse_snapshot_files`` describes, and bad lines are quarantined. The
+    answers are filed with their text report under ``as_of``, by default the present minute, and the outcome is logged
+    with the numbers of files and lines. Without a good line this raises ``EmptyMonthError`` and saves no answers.
     """
-    as_of = as_of or datetime.now(UTC)
-    write_results(five_answers(clean_flights(scan_month(spark, archive_root, year, month))), results_root, as_of)
-    publish_report(spark, results_root, as_of)
-    return read_results(spark, results_root, as_of).drop("run_date", "run_stamp")
+    as_of, folder = as_of or datetime.now(UTC), month_folder(results_root, year, month)
+    with RunLog(spark, folder).outcome_of("load", as_of) as figures:
+        found = scan_month(spark, archive_root, year, month)
+        figures["file_count"] = found.file_count
+        lines, good = parse_snapshot_files(found.contents, spread=False, multiline=multiline), F.col("good")
+        # A trip that names no flight cannot be reported as the longest.
+        flights = clean_flights(lines.withColumn("depart", F.when(F.isnotnull("flightid"), F.col("depart"))))
+        tallied, counts = materialize_and_measure(
+            tally(flights, ["good"]),
+            "month-tally",
+            good_count=F.sum(F.when(good, F.col("row_count"))),
+            bad_count=F.sum(F.when(~good, F.col("row_count"))),
+        )
+        figures |= {name: count or 0 for name, count in counts.items()}
+        bad_lines = lines.where(~good & F.lit(figures["bad_count"] > 0))
+        month_quarantine(spark, folder).replace(bad_lines.select("file_path", "line_no", "raw_line"))
+        if not figures["good_count"]:
+            raise EmptyMonthError(f"The archive has no usable rows for {found.name}")
+        write_results(counted_answers(tallied.where(good)), folder, as_of)
+        publish_report(spark, folder, as_of)
+    return read_results(spark, folder, as_of).drop("run_date", "run_stamp")
 
 
 def month_to_date(snapshots: DataFrame, as_of: datetime) -> DataFrame:
@@ -50,10 +88,10 @@ def refresh_month_to_date(snapshots: DataFrame, results_root: str, as_of: dateti
 
     Raises ``EmptyMonthError``, and writes nothing, if the month has no rows yet.
     """
-    flights = month_to_date(snapshots, as_of)
-    if flights.isEmpty():
+    answers, written = counted_answers(tally(month_to_date(snapshots, as_of), rescan=True)), Observation()
+    write_results(answers.observe(written, F.count("*").alias("rows")), results_root, as_of)
+    if not written.get["rows"]:
         raise EmptyMonthError(f"No snapshots from {month_start(as_of):%Y-%m-%d} through {as_utc(as_of):%Y-%m-%d %H:%M}")
-    write_results(five_answers(flights), results_root, as_of)
 
 
 def backfill_monthly_answers(snapshots: DataFrame, path: str) -> DataFrame:
@@ -62,7 +100,8 @@ def backfill_monthly_answers(snapshots: DataFrame, path: str) -> DataFrame:
     Worldwide answers have a null ``zonename``. They come from the zones' tallies, not from a second pass.
     """
     scope = ["month", "zonename"]
-    per_zone = tally(with_month(clean_flights(snapshots)), scope)
+    per_zone = tally(with_month(clean_flights(snapshots)), scope, rescan=True)
     scoped = per_zone.withColumn("zonename", F.explode(F.array("zonename", F.lit(None))))
-    files.replace_partitions(answers_from_tally(scoped, scope), path, ["month"])
-    return files.read_parquet(snapshots.sparkSession, path, f"month string, zonename string, {schemas.ANSWERS}")
+    files.replace_partitions(counted_answers(scoped, scope), path, ["month"])
+    stored = files.read_parquet(snapshots.sparkSession, path, f"month string, zonename string, {schemas.ANSWERS}")
+    return stored.where(F.col("question") != ROWS_COUNTED)

@@ -1,70 +1,91 @@
-"""The job that a scheduler calls every two hours: append what has landed, then refresh the month's answers."""
+"""The jobs that a scheduler calls every two hours: append what has landed, then refresh the month's answers."""
 
+from collections.abc import Callable
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from skytally.functions.times import as_utc, from_epoch_micros
+from skytally import schemas
+from skytally.functions.times import as_utc
 from skytally.operators.enrich import enrich_flights
+from skytally.plans.extraction import Extraction, ExtractionFolders
 from skytally.plans.lookup_tables import load_lookups, load_zones
 from skytally.plans.reporting import publish_report, refresh_month_to_date
 from skytally.sources.history import finish_rewrites, read_history, store_batch
+from skytally.sources.inbox import Inbox, Load
 from skytally.sources.results import read_results
-from skytally.sources.run_log import SKIPPED, STARTED, Period, RunLog
-from skytally.sources.tables import read_table
+from skytally.sources.run_log import RunLog
+from skytally.sources.tables import read_table, table_path
 
-APPEND, ANSWER = "append", "answer"
+APPEND, EXTRACT, ANSWER = "append", "extract", "answer"
 
 
-def _landed_in(period: Period) -> Column:
-    landed = F.col("run_at") <= period.through
-    return landed if period.after is None else landed & (F.col("run_at") > period.after)
+def _run_stage(stage: str, inbox: Inbox, store: Callable[[Load], None], history_root: str, as_of: datetime) -> None:
+    """Finish a load that was cut short, then take what else has landed. Each attempt is logged."""
+    for through in filter(None, (inbox.interrupted(), as_utc(as_of))):
+        with RunLog(inbox.spark, history_root).outcome_of(stage, through) as figures:
+            finish_rewrites(inbox.spark, history_root)
+            figures["runs"] = inbox.take(store, through)
 
 
 def append_landed(
     spark: SparkSession, data_dir: str, history_root: str, as_of: datetime, cap: int | None = None
 ) -> None:
-    """Enrich the runs that landed since the last append, up to ``as_of``, and add them to the history.
+    """Enrich the positions of runs up to ``as_of`` that are not in the history yet, and add them to it.
 
-    A period is logged before its rows are written and always goes to the same batch folders. An append that was
-    cut short is therefore redone with the same bounds, by its own retry or by the next run, and adds no row twice.
-    A period ends with the newest run that has landed, so a run that is still on its way is taken next time.
+    It does not matter how late they have landed, or in how many pieces. ``cap`` applies to each load on its own.
     """
-    log, positions = RunLog(spark, history_root), read_table(spark, data_dir, "positions")
-
-    def append(period: Period) -> None:
-        log.record(APPEND, period, STARTED)
-        with log.outcome_of(APPEND, period):
-            details = read_table(spark, data_dir, "flight_details").where(_landed_in(period))
-            zones, lookups = load_zones(spark, data_dir), load_lookups(spark, data_dir)
-            snapshots = enrich_flights(positions.where(_landed_in(period)), zones, details, lookups, cap)
-            store_batch(snapshots, history_root, f"run-{period.through:%Y%m%d%H%M%S%f}")
-
-    last, succeeded = log.latest(APPEND)
-    if last and not succeeded:
-        append(last)
-    due = Period(last.through if last else None, as_utc(as_of))
-    (newest_run,) = positions.where(_landed_in(due)).agg(F.unix_micros(F.max("run_at"))).first()
-    if newest_run is None:
-        log.record(APPEND, due, SKIPPED)
-    else:
-        append(Period(due.after, from_epoch_micros(newest_run)))
-
-
-def answer_month(spark: SparkSession, history_root: str, results_root: str, as_of: datetime) -> None:
-    """Save the month-to-date answers and their text report, reading only that month's folders of the history."""
+
+    def store(load: Load) -> None:
+        details = read_table(spark, data_dir, "flight_details").where(load.in_runs)
+        snapshots = enrich_flights(load.rows, load_zones(spark, data_dir), details, load_lookups(spark, data_dir), cap)
+        store_batch(snapshots, history_root, f"positions-{load.name}")
+
+    inbox = Inbox(spark, table_path(data_dir, "positions"), schemas.POSITIONS, f"{history_root}/_positions/progress")
+    _run_stage(APPEND, inbox, store, history_root, as_of)
+
+
+def response_folders(history_root: str) -> ExtractionFolders:
+    """Where ``append_responses`` keeps the quarantine and the zone status of a history."""
+    return ExtractionFolders.under(f"{history_root}/_responses")
+
+
+def append_responses(
+    spark: SparkSession, data_dir: str, history_root: str, as_of: datetime, cap: int | None = None
+) -> None:
+    """Like ``append_landed`` for raw responses, of which the bad ones are quarantined."""
+    folders = response_folders(history_root)
+
+    def store(load: Load) -> None:
+        details, zones = read_table(spark, data_dir, "flight_details"), load_zones(spark, data_dir)
+        extraction = Extraction(details, load_lookups(spark, data_dir), folders, zones, cap)
+        extraction.process(load, lambda snapshots: store_batch(snapshots, history_root, f"responses-{load.name}"))
+
+    inbox = Inbox(spark, table_path(data_dir, "payloads"), schemas.PAYLOADS, folders.progress)
+    _run_stage(EXTRACT, inbox, store, history_root, as_of)
+
+
+def answer_month(spark: SparkSession, history_root: str, results_root: str, as_of: datetime) -> DataFrame:
+    """Save and return the month-to-date answers, with their text report, from only that month's folders."""
     as_of = as_utc(as_of)
-    with RunLog(spark, history_root).outcome_of(ANSWER, Period(None, as_of)):
+    with RunLog(spark, history_root).outcome_of(ANSWER, as_of):
         finish_rewrites(spark, history_root)
         refresh_month_to_date(read_history(spark, history_root, (as_of.year, as_of.month)), results_root, as_of)
         publish_report(spark, results_root, as_of)
+    return read_results(spark, results_root, as_of).drop("run_date")
 
 
 def scheduled_run(
     spark: SparkSession, data_dir: str, history_root: str, results_root: str, as_of: datetime, cap: int | None = None
 ) -> DataFrame:
-    """Run both stages and return the saved answers. It is safe to call again after a failure at any point."""
+    """From landed positions to saved answers. It is safe to call again after a failure at any point."""
     append_landed(spark, data_dir, history_root, as_of, cap)
-    answer_month(spark, history_root, results_root, as_of)
-    return read_results(spark, results_root, as_of).drop("run_date")
+    return answer_month(spark, history_root, results_root, as_of)
+
+
+def responses_to_report(
+    spark: SparkSession, data_dir: str, history_root: str, results_root: str, as_of: datetime, cap: int | None = None
+) -> DataFrame:
+    """From raw feed responses to saved answers, over the same history and as safe to repeat as ``scheduled_run``."""
+    append_responses(spark, data_dir, history_root, as_of, cap)
+    return answer_month(spark, history_root, results_root, as_of)

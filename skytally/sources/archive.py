@@ -1,14 +1,15 @@
 """The snapshot archive: CSV files laid out as ``Flights/<zone>/<year>/<MonthName>/<day>/flights<stamp>.csv``."""
 
+import re
 from collections.abc import Iterable
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytally import schemas
 from skytally.sources import files
-from skytally.sources.history import CSV_DIALECT
 
 # Folder names of the months, which are English in every locale.
 MONTH_NAMES = (
@@ -42,28 +43,37 @@ def _month_folder(year: int, month: int) -> str:
     return f"{year}/{MONTH_NAMES[month - 1]}"
 
 
-def scan_month(spark: SparkSession, root: str, year: int, month: int) -> DataFrame:
-    """Read the snapshot files of one month as text columns. ``root`` is the ``Flights`` folder.
+def _whole_files(spark: SparkSession, folders: list[str], pattern: str) -> DataFrame:
+    if not folders:
+        return files.read_folders(spark, [], schemas.SNAPSHOT_FILES)
+    contents = spark.read.text(folders, wholetext=True, recursiveFileLookup=True, pathGlobFilter=_FILE_GLOB)
+    snapshots = contents.where(F.col("_metadata.file_path").rlike(pattern))
+    return snapshots.select("_metadata.file_path", F.col("value").alias("content"))
+
+
+class MonthFiles(NamedTuple):
+    """One month's snapshot files: its folder name, their ``file_path`` and ``content``, and how many there are."""
+
+    name: str
+    contents: DataFrame
+    file_count: int
 
-    Only that month's folders are listed, and strays among them are dropped by name before any is opened. A file
-    whose header has another layout stops the read, because its columns would be mixed up; such files are for
-    ``plans.archive_import``.
+
+def scan_month(spark: SparkSession, root: str, year: int, month: int) -> MonthFiles:
+    """Find the snapshot files of one month, empty ones included. ``root`` is the ``Flights`` folder.
+
+    Only that month's folders are listed, and strays among them are dropped by name before any is opened.
     """
-    month_folder = _month_folder(year, month)
-    if folders := files.glob(spark, f"{root}/*/{month_folder}"):
-        reader = spark.read.schema(schemas.SNAPSHOT_TEXT).options(**CSV_DIALECT)
-        rows = reader.csv(folders, enforceSchema=False, recursiveFileLookup=True, pathGlobFilter=_FILE_GLOB)
-        snapshots = rows.where(F.col("_metadata.file_path").rlike(f"/{month_folder}/{_DAY_AND_FILE}"))
-        if snapshots.select("flightid").first() is not None:
-            return snapshots
-    raise EmptyMonthError(f"No snapshot files with rows for {month_folder} under {root}")
+    name = _month_folder(year, month)
+    pattern = f"/{name}/{_DAY_AND_FILE}"
+    contents = _whole_files(spark, files.glob(spark, f"{root}/*/{name}"), pattern)
+    is_snapshot = re.compile(pattern.replace(r"\z", r"\Z")).search
+    return MonthFiles(name, contents, sum(bool(is_snapshot(path)) for path in contents.inputFiles()))
 
 
 def scan_whole_files(spark: SparkSession, root: str) -> DataFrame:
-    """Every snapshot file of the archive as one row of ``file_path`` and ``content``, whatever its header."""
-    contents = spark.read.text(root, wholetext=True, recursiveFileLookup=True, pathGlobFilter=_FILE_GLOB)
-    snapshots = contents.where(F.col("_metadata.file_path").rlike(f"/{_DAY_AND_FILE}"))
-    return snapshots.select("_metadata.file_path", F.col("value").alias("content"))
+    """Every snapshot file of the archive as one row of ``file_path`` and ``content``."""
+    return _whole_files(spark, [root], f"/{_DAY_AND_FILE}")
 
 
 def union_snapshots(parts: Iterable[DataFrame]) -> DataFrame:

@@ -1,6 +1,6 @@
 """Folder-level helpers. They go through Hadoop's file system API, so any path that Spark can read will do."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -64,6 +64,12 @@ def read_partitions(spark: SparkSession, path: str, pattern: str, schema: str, *
     return read_folders(spark, glob(spark, f"{path}/{pattern}"), schema, basePath=path, **options)
 
 
+def read_listed_partitions(spark: SparkSession, path: str, key: str, values: Iterable[int], schema: str) -> DataFrame:
+    """Read the partitions in which the first folder column ``key`` has one of ``values``, without listing the table."""
+    folders = [folder for value in sorted(values) if exists(spark, folder := f"{path}/{key}={value}")]
+    return read_folders(spark, folders, schema, basePath=path)
+
+
 def write_partitioned(
     rows: DataFrame, path: str, folders: Sequence[str], mode: str, regroup: bool = True, **options: object
 ) -> None:
@@ -77,9 +83,11 @@ def write_partitioned(
         writer.save(path, mode=mode, partitionBy=list(folders), **options)
 
 
-def replace_partitions(rows: DataFrame, path: str, folders: Sequence[str], regroup: bool = True) -> None:
+def replace_partitions(
+    rows: DataFrame, path: str, folders: Sequence[str], regroup: bool = True, **options: object
+) -> None:
     """Replace the partitions that ``rows`` fall into and leave all others alone, so that a retry changes nothing."""
     if exists(rows.sparkSession, path):
-        write_partitioned(rows, path, folders, "overwrite", regroup, partitionOverwriteMode="dynamic")
+        write_partitioned(rows, path, folders, "overwrite", regroup, partitionOverwriteMode="dynamic", **options)
     else:
-        write_partitioned(rows, path, folders, "append", regroup)
+        write_partitioned(rows, path, folders, "append", regroup, **options)

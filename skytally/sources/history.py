@@ -4,22 +4,19 @@ It comes in two forms: Parquet, which the scheduled jobs load batch by batch, an
 Undated rows are kept, in the folders of the null date.
 """
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytally import schemas
 from skytally.functions.times import date_keys
 from skytally.sources import files
+from skytally.sources.versioned import VersionedTable
 
 FOLDERS = ("zone", "year", "month", "day")
 _BATCH_FOLDERS = (*FOLDERS, "batch")
-_FOLDER_SCHEMA = "zone string, year int, month int, day int"
+_FOLDER_SCHEMA = "zone string, year int, month int, day int, batch string"
 # Rows from the feed have a run_at and rows from snapshot files a file_path. backfilled marks arrivals added later.
-_HISTORY_SCHEMA = (
-    f"{schemas.SNAPSHOT}, run_at timestamp, file_path string, backfilled boolean, {_FOLDER_SCHEMA}, batch string"
-)
+_HISTORY_SCHEMA = f"{schemas.SNAPSHOT}, run_at timestamp, file_path string, backfilled boolean, {_FOLDER_SCHEMA}"
 
 # Quotes are doubled as in RFC 4180, and white space is kept, which Spark's writer would otherwise trim.
 CSV_DIALECT = {
@@ -44,10 +41,10 @@ def _with_folders(snapshots: DataFrame) -> DataFrame:
     return snapshots.withColumns({"zone": F.col("zonename"), **date_keys("time")})
 
 
-def write_snapshots(snapshots: DataFrame, root: str) -> None:
-    """Append CSV files with a header and all eleven snapshot columns. Earlier files are never touched."""
-    rows = _with_folders(snapshots.select(*schemas.SNAPSHOT_COLUMNS))
-    files.write_partitioned(rows, root, FOLDERS, "append", **_CSV)
+def write_snapshots(snapshots: DataFrame, root: str, batch: str) -> None:
+    """Add one named load as CSV files with a header and all eleven snapshot columns, as ``store_batch`` does."""
+    rows = _with_folders(snapshots.select(*schemas.SNAPSHOT_COLUMNS)).withColumn("batch", F.lit(batch))
+    files.replace_partitions(rows, root, _BATCH_FOLDERS, **_CSV)
 
 
 def read_snapshots(spark: SparkSession, root: str, month: Month | None = None) -> DataFrame:
@@ -69,23 +66,23 @@ def read_history(spark: SparkSession, root: str, month: Month | None = None) ->
     return files.read_partitions(spark, root, _folders_of(month), _HISTORY_SCHEMA)
 
 
+def _rewrites(spark: SparkSession, root: str) -> VersionedTable:
+    return VersionedTable(spark, f"{root}/_rewrites/saved", _HISTORY_SCHEMA)
+
+
 def rewrite_partitions(rows: DataFrame, root: str) -> None:
     """Replace whole partitions of the Parquet history by ``rows``, which may have been computed from them.
 
     Swapping a partition is not atomic, so the new rows are first saved in full under ``_rewrites``. If the swap is
     interrupted, ``finish_rewrites`` repeats it from there and no row is lost.
     """
-    saved = f"{root}/_rewrites/{uuid.uuid4().hex}"
-    rows.write.parquet(saved)
-    files.create_marker(rows.sparkSession, f"{saved}/_SAVED")
+    _rewrites(rows.sparkSession, root).replace(rows)
     finish_rewrites(rows.sparkSession, root)
 
 
 def finish_rewrites(spark: SparkSession, root: str) -> None:
-    """Apply every rewrite that was saved but is not known to have been swapped in."""
-    for marker in files.glob(spark, f"{root}/_rewrites/*/_SAVED"):
-        saved = marker.removesuffix("/_SAVED")
-        if not files.exists(spark, f"{saved}/_APPLIED"):
-            rows = files.read_parquet(spark, saved, _HISTORY_SCHEMA)
-            files.replace_partitions(rows, root, _BATCH_FOLDERS, regroup=False)
-            files.create_marker(spark, f"{saved}/_APPLIED")
+    """Apply the last saved rewrite unless it is known to have been swapped in. Call it before reading for a rewrite."""
+    saved = _rewrites(spark, root)
+    if (count := saved.next_version()) and not files.exists(spark, applied := f"{root}/_rewrites/applied/{count}"):
+        files.replace_partitions(saved.rows(), root, _BATCH_FOLDERS, regroup=False)
+        files.create_marker(spark, applied)

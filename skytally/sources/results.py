@@ -4,9 +4,11 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from skytally import schemas
 from skytally.functions.times import as_utc
+from skytally.operators.answers import ROWS_COUNTED
 from skytally.sources import files
 
 _FOLDERS = ("run_date", "run_stamp")
@@ -23,14 +25,16 @@ def _with_run(rows: DataFrame, as_of: datetime) -> DataFrame:
 
 
 def write_results(answers: DataFrame, root: str, as_of: datetime) -> None:
-    """Save a run's answers, replacing its own earlier ones and no others."""
+    """Save a run's ``counted_answers``, replacing its own earlier ones and no others."""
     files.replace_partitions(_with_run(answers, as_of), f"{root}/answers", _FOLDERS, regroup=False)
 
 
 def read_results(spark: SparkSession, root: str, as_of: datetime | None = None) -> DataFrame:
     """The saved answers of all runs, or of one."""
-    stored = files.read_parquet(spark, f"{root}/answers", f"run_date string, run_stamp string, {schemas.ANSWERS}")
-    return stored.where(F.col("run_stamp") == run_stamp(as_of)) if as_of else stored
+    schema = f"run_date string, run_stamp string, {schemas.ANSWERS}"
+    folder = f"run_date={run_stamp(as_of)[:8]}/run_stamp={run_stamp(as_of)}" if as_of else "run_date=*"
+    stored = files.read_partitions(spark, f"{root}/answers", folder, schema)
+    return stored.where(F.col("question") != ROWS_COUNTED).select(StructType.fromDDL(schema).names)
 
 
 def write_report(lines: DataFrame, root: str, as_of: datetime) -> None:

@@ -1,66 +1,49 @@
-"""The log of a history's scheduled runs: which stage ran over which period, and how it ended."""
+"""The log of a folder's jobs: which stage ran up to which time, and how it ended."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import UTC, datetime
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from skytally.functions.times import from_epoch_micros
+from skytally.functions.times import as_utc
 from skytally.sources import files
 from skytally.sources.tables import literal_table
 
-STARTED, SUCCEEDED, FAILED, SKIPPED = "started", "succeeded", "failed", "skipped"
+SUCCEEDED, FAILED = "succeeded", "failed"
 
-_SCHEMA = "stage string, after timestamp, through timestamp, outcome string, error string, recorded_at timestamp"
-
-
-class Period(NamedTuple):
-    """The time after ``after``, or since ever if that is None, up to and including ``through``."""
-
-    after: datetime | None
-    through: datetime
+_SCHEMA = (
+    "stage string, through timestamp, outcome string, error string, figures map<string, bigint>, recorded_at timestamp"
+)
 
 
 @dataclass(frozen=True)
 class RunLog:
-    """An append-only table that is kept with the history it describes."""
+    """An append-only table that is kept in the history or results folder that it describes."""
 
     spark: SparkSession
-    history_root: str
+    root: str
 
     @property
     def _path(self) -> str:
-        return f"{self.history_root}/_runs/log"
+        return f"{self.root}/_runs/log"
 
     def read(self) -> DataFrame:
         """Every record so far."""
         return files.read_parquet(self.spark, self._path, _SCHEMA)
 
-    def record(self, stage: str, period: Period, outcome: str, error: str | None = None) -> None:
-        """Add one record."""
-        entry = (stage, *period, outcome, error, datetime.now(UTC))
-        literal_table(self.spark, [entry], _SCHEMA).write.mode("append").parquet(self._path)
-
     @contextmanager
-    def outcome_of(self, stage: str, period: Period) -> Iterator[None]:
-        """Record whether the ``with`` block succeeds or fails. Its error is raised again."""
+    def outcome_of(self, stage: str, through: datetime) -> Iterator[dict[str, int]]:
+        """Record whether the ``with`` block succeeds, with the figures that it notes. Its error is raised again."""
+        figures = {}
         try:
-            yield
+            yield figures
         except Exception as error:
-            self.record(stage, period, FAILED, f"{type(error).__name__}: {error}")
+            self._record(stage, through, FAILED, f"{type(error).__name__}: {error}", figures)
             raise
-        self.record(stage, period, SUCCEEDED)
+        self._record(stage, through, SUCCEEDED, None, figures)
 
-    def latest(self, stage: str) -> tuple[Period | None, bool]:
-        """The most recent period that a stage took on, if any, and whether it has succeeded."""
-        outcome = F.col("outcome")
-        attempts = self.read().where((F.col("stage") == stage) & (outcome != SKIPPED))
-        newest_first = attempts.orderBy(F.desc("through"), outcome != SUCCEEDED)
-        last = newest_first.select(*map(F.unix_micros, Period._fields), outcome).first()
-        if last is None:
-            return None, False
-        return Period(*map(from_epoch_micros, last[:2])), last.outcome == SUCCEEDED
+    def _record(self, stage: str, through: datetime, outcome: str, error: str | None, figures: Mapping) -> None:
+        entry = (stage, as_utc(through), outcome, error, figures, datetime.now(UTC))
+        literal_table(self.spark, [entry], _SCHEMA).write.mode("append").parquet(self._path)

@@ -1,8 +1,7 @@
 """Parquet tables that are updated all at once or not at all."""
 
-import re
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,14 +9,21 @@ from pyspark.sql import functions as F
 
 from skytally.sources import files
 
+# Versions are filed in shelves of this many, so that finding the newest does not list them all.
+_SHELF_SIZE = 100
+
+
+def _value(folder: str) -> str:
+    return folder.rpartition("=")[2]
+
 
 @dataclass(frozen=True)
 class VersionedTable:
     """A table that is split by the whole number in its ``segment`` column and replaced segment by segment.
 
-    An update writes its segments to a new folder and then leaves a marker there. Readers take each segment from
-    the newest marked folder that has it, so they never see half an update, and an update may read the rows it
-    replaces. Nothing is deleted; ``superseded`` lists what is safe to expire.
+    An update writes a new version folder in each of its segments and then leaves one marker. Readers take the newest
+    marked version of a segment, so they never see half an update, and an update may read the rows it replaces.
+    Nothing is deleted; ``superseded`` lists what is safe to expire.
     """
 
     spark: SparkSession
@@ -26,50 +32,60 @@ class VersionedTable:
 
     def next_version(self) -> int:
         """The number after that of the last finished update; 0 for a new table."""
-        return max(self._versions().values(), default=-1) + 1
+        marker = next(self._newest_first(f"{self.path}/_commits"), None)
+        return int(_value(marker).partition("-")[0]) + 1 if marker else 0
+
+    def segments(self) -> list[int]:
+        """The numbers of the segments that have been written to."""
+        return sorted(int(_value(folder)) for folder in files.glob(self.spark, f"{self.path}/part=*"))
 
     def read(self, segments: Iterable[int] | None = None) -> DataFrame:
         """The current rows of all segments, or only of those named."""
-        current = dict(self._segment_folders())
-        wanted = current if segments is None else current.keys() & set(segments)
-        return files.read_folders(self.spark, [current[key] for key in wanted], f"{self.schema}, segment bigint")
+        wanted = self.segments() if segments is None else sorted(set(segments))
+        current = [folder for segment in wanted if (folder := next(self._finished(segment), None))]
+        return files.read_folders(self.spark, current, f"{self.schema}, segment bigint", recursiveFileLookup=True)
 
     def rows(self) -> DataFrame:
         """The current rows without their ``segment``."""
         return self.read().drop("segment")
 
-    def replace_segments(self, rows: DataFrame, version: int | None = None, regroup: bool = True) -> None:
-        """Replace every segment that occurs in ``rows``. A ``version`` that is already stored is not written again."""
+    def replace_segments(
+        self, rows: DataFrame, version: int | None = None, regroup: bool = True, also: Iterable[int] = ()
+    ) -> None:
+        """Replace every segment that occurs in ``rows``, and those in ``also`` even if that leaves them empty.
+
+        A ``version`` that is already stored is not written again.
+        """
         upcoming = self.next_version()
-        if version is not None and version < upcoming:
+        version = upcoming if version is None else version
+        if version < upcoming:
             return
-        folder = f"{self.path}/v{upcoming if version is None else version:010d}-{uuid.uuid4().hex[:8]}"
+        shelf, name = f"{version // _SHELF_SIZE:08d}", f"{version:010d}-{uuid.uuid4().hex[:8]}"
         segment = F.coalesce(F.col("segment").cast("long"), F.raise_error("A row has no segment."))
-        filed = rows.withColumns({"segment": segment, "part": segment})
-        files.write_partitioned(filed, folder, ["part"], "error", regroup)
-        files.create_marker(self.spark, f"{folder}/_COMMITTED")
+        filed = rows.withColumns({"segment": segment, "part": segment, "shelf": F.lit(shelf), "version": F.lit(name)})
+        files.write_partitioned(filed, self.path, ["part", "shelf", "version"], "append", regroup)
+        for number in also:
+            files.create_marker(self.spark, f"{self.path}/part={number}/shelf={shelf}/version={name}/_REPLACED")
+        files.create_marker(self.spark, f"{self.path}/_commits/shelf={shelf}/version={name}")
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
-        """Replace a table that is kept as a single segment. An empty ``rows`` leaves the previous ones in force."""
-        self.replace_segments(rows.withColumn("segment", F.lit(0)), version, regroup=False)
+        """Replace a table that is kept as a single segment."""
+        self.replace_segments(rows.withColumn("segment", F.lit(0)), version, regroup=False, also=[0])
 
     def append(self, rows: DataFrame, version: int) -> None:
         """Add ``rows`` as a segment of their own, once per ``version``."""
         self.replace_segments(rows.withColumn("segment", F.lit(version)), version, regroup=False)
 
     def superseded(self) -> list[str]:
-        """The segment folders that later updates have replaced."""
-        stored = self._segment_folders()
-        current = set(dict(stored).values())
-        return [folder for _, folder in stored if folder not in current]
-
-    def _versions(self) -> dict[str, int]:
-        markers = files.glob(self.spark, f"{self.path}/v*/_COMMITTED")
-        found = (re.fullmatch(r"(.*/v(\d+)-\w+)/_COMMITTED", marker) for marker in markers)
-        return {match[1]: int(match[2]) for match in found if match}
-
-    def _segment_folders(self) -> list[tuple[int, str]]:
-        """Each stored segment's number and folder, oldest version first."""
-        finished = self._versions()
-        folders = (folder.rpartition("/part=") for folder in files.glob(self.spark, f"{self.path}/v*/part=*"))
-        return [(int(number), f"{version}/part={number}") for version, _, number in folders if version in finished]
+        """The version folders that later updates have replaced."""
+        return [folder for segment in self.segments() for folder in list(self._finished(segment))[1:]]
+
+    def _newest_first(self, parent: str) -> Iterator[str]:
+        for shelf in reversed(files.glob(self.spark, f"{parent}/shelf=*")):
+            yield from reversed(files.glob(self.spark, f"{parent}/shelf={_value(shelf)}/version=*"))
+
+    def _finished(self, segment: int) -> Iterator[str]:
+        """The folders of a segment's finished versions, newest first."""
+        for folder in self._newest_first(f"{self.path}/part={segment}"):
+            if files.exists(self.spark, f"{self.path}/_commits/shelf={folder.rpartition('/shelf=')[2]}"):
+                yield folder

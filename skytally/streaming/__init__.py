@@ -3,5 +3,7 @@
 Each takes streaming DataFrames and a ``root`` folder on shared storage, where it keeps its tables and its
 checkpoint. By default a job works off whatever has landed and returns; called again it resumes where it stopped.
 Given ``every``, such as ``"10 minutes"``, it keeps running. Either way its tables are complete after every batch:
-nothing is held back until later input arrives.
+nothing is held back until later input arrives. A watermark would drop the rows of a run that lands out of order, so
+none is used: lateness is judged against a row's own run, and neither the order of runs nor the cuts between batches
+change a result.
 """

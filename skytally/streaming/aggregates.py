@@ -1,4 +1,8 @@
-"""Running aggregates in Spark's state store. Each combines rows before the shuffle, so no key can flood a task."""
+"""Running aggregates. Each combines rows before the shuffle, so no key can flood a task.
+
+Those whose state does not grow with the traffic keep it in Spark's state store. The others keep their table in slots
+of report time, and a batch reads only the slots that it can affect.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,14 +11,16 @@ from skytally import schemas
 from skytally.functions.times import HOUR, RUN_INTERVAL
 from skytally.operators.answers import answers_from_tally, tally
 from skytally.operators.clean import clean_flights, is_airborne, with_month
-from skytally.operators.runs import is_late
+from skytally.operators.runs import is_late, is_timely
 from skytally.operators.zones import join_zones
 from skytally.sources import files
 from skytally.sources.versioned import VersionedTable
-from skytally.streaming.runner import checkpoint_of, once_per_batch, run, timely_reports, untimely_writer
+from skytally.sources.workspace import materialize_and_measure
+from skytally.streaming.runner import once_per_batch, run, settled_before, time_slot, untimely_writer
 
 _WINDOW_COUNTS = ("position_count", "airborne_count", "late_count")
 _SESSION = "id string, first_seen timestamp, last_seen timestamp, position_count bigint, airborne_count bigint"
+_REPORTS = f"{schemas.ddl(schemas.REPORT_FIELDS)}, slot bigint, batch bigint"
 
 
 def _position_counts() -> list[Column]:
@@ -54,8 +60,8 @@ def zone_windows(positions: DataFrame, zones: DataFrame, root: str, every: str |
     """Count timely positions per zone and two-hour window of report time. Every batch stores the windows it changed."""
     table = _windows(positions.sparkSession, root)
     counts = (
-        join_zones(timely_reports(positions), zones)
-        .groupBy("zonename", F.window("reported_at", f"{RUN_INTERVAL} seconds"))
+        join_zones(positions.where(is_timely()), zones)
+        .groupBy("zonename", F.window(F.timestamp_seconds("time"), f"{RUN_INTERVAL} seconds"))
         .agg(*_position_counts(), F.count_if(is_late()).alias("late_count"))
         .select("zonename", F.col("window.start").alias("window_start"), *_WINDOW_COUNTS)
     )
@@ -69,64 +75,72 @@ def read_zone_windows(spark: SparkSession, root: str) -> DataFrame:
     return updates.agg(*(F.max(name).alias(name) for name in _WINDOW_COUNTS))
 
 
-def _reports(spark: SparkSession, root: str) -> VersionedTable:
-    return VersionedTable(spark, f"{root}/reports", schemas.ddl(schemas.REPORT_FIELDS))
-
-
 def dedupe_positions(positions: DataFrame, root: str, every: str | None = None) -> None:
-    """Store each timely report once, in the batch that first brings it.
+    """Store each timely report once, in the batch that first brings it."""
+    spark, path = positions.sparkSession, f"{root}/reports"
+    report = F.struct(*schemas.REPORT_COLUMNS).alias("report")
 
-    ``dropDuplicates`` would shuffle every copy of a report to one task. An aggregate folds the copies first, and
-    a report is new for as long as only one batch has seen it.
-    """
-    table = _reports(positions.sparkSession, root)
-    first_sightings = (
-        timely_reports(positions)
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy("reported_at", *schemas.REPORT_COLUMNS)
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-        .where("is_new")
-        .select(*schemas.REPORT_COLUMNS)
-    )
-    writer = first_sightings.writeStream.outputMode("update").foreachBatch(once_per_batch(table, table.append))
-    run(positions.sparkSession, root, {"reports": writer, "untimely": untimely_writer(positions, root)}, every)
+    def append_new(batch: DataFrame, batch_id: int) -> None:
+        arrived, seen = materialize_and_measure(batch.distinct(), "reports", slots=F.collect_set(time_slot("time")))
+        stored = files.read_listed_partitions(spark, path, "slot", seen["slots"], _REPORTS)
+        new = arrived.select(report).join(stored.where(F.col("batch") < batch_id).select(report), "report", "left_anti")
+        filed = new.select("report.*", time_slot("report.time").alias("slot"), F.lit(batch_id).alias("batch"))
+        files.replace_partitions(filed, path, ["slot", "batch"])
+
+    writer = positions.where(is_timely()).select(*schemas.REPORT_COLUMNS).writeStream.foreachBatch(append_new)
+    run(spark, root, {"reports": writer, "untimely": untimely_writer(positions, root)}, every)
 
 
 def read_unique_reports(spark: SparkSession, root: str) -> DataFrame:
     """The reports that ``dedupe_positions`` has let through."""
-    return _reports(spark, root).rows()
+    return files.read_parquet(spark, f"{root}/reports", _REPORTS).select(*schemas.REPORT_COLUMNS)
+
+
+def _sessions(spark: SparkSession, root: str) -> VersionedTable:
+    return VersionedTable(spark, f"{root}/sessions", f"{_SESSION}, run_at timestamp")
 
 
-def _closed_sessions(spark: SparkSession, root: str) -> VersionedTable:
-    return VersionedTable(spark, f"{root}/sessions", _SESSION)
+def _session_totals() -> list[Column]:
+    sums = (F.sum(name).alias(name) for name in ("position_count", "airborne_count"))
+    latest = (F.max(name).alias(name) for name in ("last_seen", "run_at"))
+    return [F.min("first_seen").alias("first_seen"), *latest, *sums]
 
 
 def tracking_sessions(positions: DataFrame, root: str, max_gap: int = 3 * HOUR, every: str | None = None) -> None:
     """Group each flight's timely reports into sessions that end after more than ``max_gap`` seconds of silence.
 
-    A session is appended to the table once no late report can extend it. Until then it is kept as state.
+    The table holds all sessions, open ones too, in segments by their end. A batch replaces the segments whose
+    sessions end late enough for it to extend them.
     """
-    table = _closed_sessions(positions.sparkSession, root)
-    sessions = (
-        timely_reports(positions)
-        .groupBy("id", F.session_window("reported_at", f"{max_gap} seconds"))
-        .agg(F.min("reported_at").alias("first_seen"), F.max("reported_at").alias("last_seen"), *_position_counts())
-        .drop("session_window")
+    table = _sessions(positions.sparkSession, root)
+    start, end = F.unix_seconds("first_seen"), F.unix_seconds("last_seen")
+
+    def extend(batch: DataFrame, batch_id: int) -> None:
+        # Reports less than a gap apart are in one session anyway, so a flight's rows are folded before they meet.
+        pieces = batch.groupBy("id", F.floor(start / max_gap).alias("piece")).agg(*_session_totals()).drop("piece")
+        pieces, seen = materialize_and_measure(pieces, "session-pieces", first=F.min(time_slot(start - max_gap)))
+        reopened = [slot for slot in table.segments() if seen["first"] is not None and slot >= seen["first"]]
+        reach = F.session_window("first_seen", F.make_interval(secs=end - start + max_gap))
+        spells = table.read(reopened).drop("segment").unionByName(pieces)
+        sessions = spells.groupBy("id", reach).agg(*_session_totals()).drop("session_window")
+        table.replace_segments(sessions.withColumn("segment", time_slot(end)), batch_id, also=reopened)
+
+    sessions_of_one = positions.where(is_timely()).select(
+        "id",
+        "run_at",
+        *(F.timestamp_seconds("time").alias(name) for name in ("first_seen", "last_seen")),
+        F.lit(1).alias("position_count"),
+        F.when(is_airborne(), 1).otherwise(0).alias("airborne_count"),
     )
-    writer = sessions.writeStream.foreachBatch(once_per_batch(table, table.append))
+    writer = sessions_of_one.writeStream.foreachBatch(once_per_batch(table, extend))
     run(positions.sparkSession, root, {"sessions": writer, "untimely": untimely_writer(positions, root)}, every)
 
 
-def read_tracking_sessions(spark: SparkSession, root: str, include_open: bool = True) -> DataFrame:
-    """The closed sessions and, from the state of the same batch, those that are still open.
-
-    Spark cannot read state from a path with spaces, so keep them out of ``root`` if you need the open ones.
-    """
-    table, checkpoint = _closed_sessions(spark, root), checkpoint_of(root, "sessions")
-    finished = [int(path.rpartition("/")[2]) for path in files.glob(spark, f"{checkpoint}/commits/[0-9]*")]
-    if not (include_open and finished):
-        return table.rows()
-    closed = table.read(range(max(finished) + 1)).drop("segment")
-    state = spark.read.format("statestore").option("batchId", max(finished)).load(checkpoint)
-    # In the state, each aggregate goes by the name of its function.
-    return closed.union(state.select("value.id", "value.min", "value.max", "value.count", "value.sum"))
+def read_tracking_sessions(
+    spark: SparkSession, root: str, include_open: bool = True, max_gap: int = 3 * HOUR
+) -> DataFrame:
+    """The sessions so far. One is open for as long as a report of a coming run may extend it."""
+    sessions = _sessions(spark, root).rows()
+    if not include_open:
+        sessions = sessions.where(F.unix_seconds("last_seen") + max_gap < settled_before(sessions))
+    return sessions.drop("run_at")

@@ -1,85 +1,72 @@
 """Takeoffs and landings, found in a stream whose reports arrive out of order.
 
-A flight's state at a moment is settled once no timely report can come before it any more. Each batch appends the
-events that became settled, with every flight's last settled state, and replaces the few hours of unsettled states,
-whose events are provisional. Both go into one update of one table, so events and state can never disagree.
+The table holds each flight's states with their events, in segments by report time. A batch works out afresh the
+segments from its earliest report on. Spark's state store remembers in which segments each flight occurs, so the state
+before a long silence is fetched from its one segment and the rest of the history is not read.
 """
 
-import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skytally.operators.runs import ALLOWED_LATENESS, is_timely
+from skytally.operators.runs import is_timely
 from skytally.operators.sequences import with_previous
 from skytally.sources.versioned import VersionedTable
 from skytally.sources.workspace import materialize_and_measure
-from skytally.streaming.runner import once_per_batch, run, untimely_writer
+from skytally.streaming.runner import once_per_batch, run, settled_before, time_slot, untimely_writer
 
-log = logging.getLogger(__name__)
-
-_STATE = ("id", "time", "on_ground")
-_UNSETTLED = -1
+_STATE = ("id", "time", "on_ground", "run_at")
 
 
 def _states(spark: SparkSession, root: str) -> VersionedTable:
-    schema = "id string, time bigint, on_ground int, event string, previous_time bigint, settled_before bigint"
+    schema = "id string, time bigint, on_ground int, run_at timestamp, event string, previous_time bigint"
     return VersionedTable(spark, f"{root}/events", schema)
 
 
-def _last_per_flight(states: DataFrame) -> DataFrame:
-    return states.groupBy("id").agg(F.max("time").alias("time"), F.max_by("on_ground", "time").alias("on_ground"))
-
-
-def _with_events(recent: DataFrame, settled: DataFrame) -> DataFrame:
-    """Compare each recent state with the one before it, which for a flight's first is its last settled one."""
-    earlier = _last_per_flight(settled.join(recent.select("id").distinct(), "id", "left_semi"))
-    timeline = recent.withColumn("is_recent", F.lit(True)).unionByName(earlier, allowMissingColumns=True)
+def _with_events(reports: DataFrame) -> DataFrame:
+    """One state per flight and time, compared with the one before it."""
+    states = reports.groupBy("id", "time").agg(F.min("on_ground").alias("on_ground"), F.max("run_at").alias("run_at"))
     change = F.col("on_ground") - F.col("previous.on_ground")
-    event = F.when(change > 0, "landing").when(change < 0, "takeoff")
-    linked = with_previous(timeline, ["id"], ["time"], carry=["on_ground"]).where("is_recent")
-    return linked.select(*_STATE, event.alias("event"), F.col("previous.time").alias("previous_time"))
+    return with_previous(states, ["id"], ["time"], carry=["on_ground"]).select(
+        *_STATE,
+        F.when(change > 0, "landing").when(change < 0, "takeoff").alias("event"),
+        F.col("previous.time").alias("previous_time"),
+        time_slot("time").alias("segment"),
+    )
 
 
-def _advance(table: VersionedTable, reports: DataFrame, batch_id: int) -> None:
-    pending = reports.unionByName(table.read([_UNSETTLED]), allowMissingColumns=True)
-    bounds = {name: F.max(name).alias(name) for name in ("earliest_timely", "settled_before")}
-    states = pending.groupBy("id", "time").agg(F.min("on_ground").alias("on_ground"), *bounds.values())
-    states, seen = materialize_and_measure(states, "ground-states", oldest=F.min("time"), **bounds)
-    if seen["earliest_timely"] is None:
+def _advance(table: VersionedTable, batch: DataFrame, batch_id: int) -> None:
+    batch, seen = materialize_and_measure(batch, "ground-reports", first=F.min(time_slot("time")))
+    if (first := seen["first"]) is None:
         return
+    reports, flights = batch.where(F.isnull("slots")), batch.where(F.isnotnull("slots"))
+    last_before = F.array_max(F.filter("slots", lambda slot: slot < first))
+    (looked_up,) = flights.agg(F.collect_set(last_before)).first()
+    rewritten = table.read(segment for segment in table.segments() if segment >= first)
 
-    recent, horizon = states.select(*_STATE), seen["earliest_timely"]
-    if seen["settled_before"] is not None:
-        horizon = max(horizon, seen["settled_before"])
-        if seen["oldest"] < seen["settled_before"]:
-            log.warning("Dropped reports for times that are settled in %s: runs did not land in order.", table.path)
-            recent = recent.where(F.col("time") >= seen["settled_before"])
-
-    is_settled = F.col("time") < horizon
-    kept = _with_events(recent, table.read(range(batch_id))).where(F.isnotnull("event") | ~is_settled)
-    rows = kept.unionByName(_last_per_flight(recent.where(is_settled)), allowMissingColumns=True).withColumns(
-        {"settled_before": F.lit(horizon).cast("long"), "segment": F.when(is_settled, batch_id).otherwise(_UNSETTLED)}
-    )
-    table.replace_segments(rows, batch_id, regroup=False)
+    known = rewritten.unionByName(table.read(looked_up)).join(flights, "id", "left_semi")
+    updated = _with_events(known.select(*_STATE).union(reports.select(*_STATE))).where(F.col("segment") >= first)
+    table.replace_segments(updated.unionByName(rewritten.join(flights, "id", "left_anti")), batch_id)
 
 
 def takeoffs_and_landings(positions: DataFrame, root: str, every: str | None = None) -> None:
     """Record an event wherever a flight's ground flag differs from the one before it in report time.
 
-    Only timely reports count, airborne wins if two of one second disagree, and runs must arrive in order.
+    Only timely reports count, and airborne wins if two of one second disagree.
     """
     table = _states(positions.sparkSession, root)
-    earliest_timely = (F.unix_seconds("run_at") - ALLOWED_LATENESS).alias("earliest_timely")
-    reports = positions.where(is_timely() & F.col("on_ground").isin(0, 1)).select(*_STATE, earliest_timely)
-    writer = reports.writeStream.foreachBatch(once_per_batch(table, partial(_advance, table)))
+    reports = positions.where(is_timely() & F.col("on_ground").isin(0, 1)).select(*_STATE)
+    whereabouts = reports.groupBy("id").agg(F.collect_set(time_slot("time")).alias("slots"))
+    both = reports.unionByName(whereabouts, allowMissingColumns=True)
+    writer = both.writeStream.outputMode("update").foreachBatch(once_per_batch(table, partial(_advance, table)))
     run(positions.sparkSession, root, {"events": writer, "untimely": untimely_writer(positions, root)}, every)
 
 
 def read_ground_events(spark: SparkSession, root: str, include_provisional: bool = True) -> DataFrame:
-    """The events so far. Those of the last six hours are provisional, as a late report may still move them."""
-    events = _states(spark, root).read().where(F.isnotnull("event"))
+    """The events so far. Those of the last six hours are provisional, as a report of a coming run may move them."""
+    states = _states(spark, root).rows()
+    events = states.where(F.isnotnull("event"))
     if not include_provisional:
-        events = events.where(F.col("segment") != _UNSETTLED)
+        events = events.where(F.col("time") < settled_before(states))
     return events.select("id", "time", "event", "previous_time")

@@ -17,15 +17,16 @@ from skytally.sources.versioned import VersionedTable
 from skytally.sources.workspace import materialize_and_measure
 from skytally.streaming.runner import once_per_batch, persisted, run
 
-# Details keep landing while a stream runs, so they are given as a function that reads them afresh for each batch.
+# Details and lookups change while a stream runs, so they are given as functions that read them afresh for each batch.
 DetailsReader = Callable[[], DataFrame]
+LookupsReader = Callable[[], Lookups]
 
 
 def incremental_ingest(
     positions: DataFrame,
     zones: DataFrame,
     read_details: DetailsReader,
-    lookups: Lookups,
+    read_lookups: LookupsReader,
     history_root: str,
     feed: str = "stream",
     every: str | None = None,
@@ -39,7 +40,7 @@ def incremental_ingest(
     def ingest(batch: DataFrame, batch_id: int) -> None:
         with persisted(batch):
             details = read_details().where(in_runs_of(batch))
-            store_batch(enrich_flights(batch, zones, details, lookups), history_root, f"{feed}-{batch_id}")
+            store_batch(enrich_flights(batch, zones, details, read_lookups()), history_root, f"{feed}-{batch_id}")
 
     run(positions.sparkSession, history_root, {feed: positions.writeStream.foreachBatch(ingest)}, every)
 

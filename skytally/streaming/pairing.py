@@ -1,52 +1,73 @@
 """Pairing the position stream with the detail stream.
 
 A stream-stream outer join could release a position only after both watermarks had passed its run, which is a whole
-run later, and it would keep all rows of a much-reported flight in one state partition. Here the stored table is the
-state: each batch pairs afresh just the runs that it adds to, with a join whose skewed partitions Spark can split.
+run later, and it would keep all rows of a much-reported flight in one state partition. Here a position is stored at
+once with the best document known so far. If a better one comes, only that flight's positions of the run are stored
+again, with a note that withdraws their earlier pairing. A batch reads only the folders of its own runs.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skytally.operators.details import FACTS, FLIGHT_RUN, flatten_details, last_fetch_per_run, with_real_timestamps
-from skytally.operators.joins import attach
-from skytally.sources.versioned import VersionedTable
-from skytally.streaming.runner import once_per_batch, persisted, run
+from skytally.operators.details import FACTS, FLIGHT_RUN, flatten_details, with_real_timestamps
+from skytally.sources import files
+from skytally.sources.workspace import materialize, materialize_and_measure
+from skytally.streaming.runner import run
 
 _POSITION = (*FLIGHT_RUN, "time", "on_ground")
-# Besides the paired positions the table keeps each flight's last document of the run, for positions yet to come.
+_PAIR, _DOCUMENT, _WITHDRAWAL = "pair", "document", "withdrawal"
 _SCHEMA = (
-    "is_position boolean, id string, run_at timestamp, time bigint, on_ground int, "
-    "fetch_id bigint, depart bigint, arrival bigint, model string"
+    "kind string, id string, run_at timestamp, time bigint, on_ground int, "
+    "fetch_id bigint, depart bigint, arrival bigint, model string, run bigint, batch bigint"
 )
 
 
-def _pairs(spark: SparkSession, root: str) -> VersionedTable:
-    return VersionedTable(spark, f"{root}/pairs", _SCHEMA)
+def _stacked(**rows_by_kind: DataFrame) -> DataFrame:
+    first, *others = (rows.withColumn("kind", F.lit(kind)) for kind, rows in rows_by_kind.items())
+    for rows in others:
+        first = first.unionByName(rows, allowMissingColumns=True)
+    return first.withColumn("run", F.unix_seconds("run_at"))
 
 
-def _stacked(positions: DataFrame, documents: DataFrame) -> DataFrame:
-    marked = positions.withColumn("is_position", F.lit(True))
-    both = marked.unionByName(documents.withColumn("is_position", F.lit(False)), allowMissingColumns=True)
-    return both.withColumn("segment", F.unix_seconds("run_at"))
+def _of_kind(rows: DataFrame, kind: str) -> DataFrame:
+    return rows.where(F.col("kind") == kind)
+
+
+def _valid_pairs(stored: DataFrame) -> DataFrame:
+    keyed = stored.withColumn("pairing", F.struct(*FLIGHT_RUN, "fetch_id"))
+    return _of_kind(keyed, _PAIR).join(_of_kind(keyed, _WITHDRAWAL), "pairing", "left_anti")
+
+
+def _additions(arrived: DataFrame, stored: DataFrame) -> DataFrame:
+    """What the rows ``arrived`` add to those ``stored`` for their runs."""
+    documents = _of_kind(arrived.unionByName(stored, allowMissingColumns=True), _DOCUMENT)
+    last = F.max(F.struct("fetch_id", F.isnotnull("batch").alias("is_stored"), *FACTS)).alias("last")
+    best = materialize(documents.groupBy(*FLIGHT_RUN).agg(last).select(*FLIGHT_RUN, "last.*"), "documents")
+    better = best.where(~F.col("is_stored"))
+    outdated = materialize(_valid_pairs(stored).join(better, list(FLIGHT_RUN), "left_semi"), "outdated-pairs")
+    positions = _of_kind(arrived, _PAIR).select(*_POSITION).union(outdated.select(*_POSITION))
+    return _stacked(
+        pair=positions.join(best, list(FLIGHT_RUN), "left"),
+        document=better,
+        withdrawal=outdated.select("pairing.*").distinct(),
+    ).drop("is_stored")
 
 
 def pair_with_details(positions: DataFrame, details: DataFrame, root: str, every: str | None = None) -> None:
     """Store every position with the last document fetched for its flight in its run. Either stream may be ahead."""
-    table = _pairs(positions.sparkSession, root)
+    spark, path = positions.sparkSession, f"{root}/pairs"
 
     def pair(batch: DataFrame, batch_id: int) -> None:
-        with persisted(batch):
-            runs = [row.segment for row in batch.select("segment").distinct().collect()]
-            rows = batch.unionByName(table.read(runs))
-            documents = last_fetch_per_run(rows.where(~F.col("is_position")))
-            paired = attach(rows.where("is_position").select(*_POSITION), documents, FLIGHT_RUN)
-            table.replace_segments(_stacked(paired, documents), batch_id)
+        arrived, seen = materialize_and_measure(batch, "arrivals", runs=F.collect_set("run"))
+        stored = files.read_listed_partitions(spark, path, "run", seen["runs"], _SCHEMA)
+        additions = _additions(arrived, stored.where(F.col("batch") < batch_id))
+        files.replace_partitions(additions.withColumn("batch", F.lit(batch_id)), path, ["run", "batch"])
 
-    arrivals = _stacked(positions.select(*_POSITION), flatten_details(details))
-    run(positions.sparkSession, root, {"pairs": arrivals.writeStream.foreachBatch(once_per_batch(table, pair))}, every)
+    arrivals = _stacked(pair=positions.select(*_POSITION), document=flatten_details(details))
+    run(spark, root, {"pairs": arrivals.writeStream.foreachBatch(pair)}, every)
 
 
 def read_paired_positions(spark: SparkSession, root: str) -> DataFrame:
     """One row per position so far, with nulls where its run has brought no document."""
-    return with_real_timestamps(_pairs(spark, root).read().where("is_position")).select(*_POSITION, "fetch_id", *FACTS)
+    pairs = _valid_pairs(files.read_parquet(spark, f"{root}/pairs", _SCHEMA))
+    return with_real_timestamps(pairs).select(*_POSITION, "fetch_id", *FACTS)

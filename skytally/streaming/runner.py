@@ -1,60 +1,34 @@
 """Running streaming queries so that a stop at any moment loses nothing and doubles nothing."""
 
-import logging
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.streaming.listener import StreamingQueryProgress
 
 from skytally import schemas
+from skytally.functions import ColumnOrName, as_column
 from skytally.operators.runs import ALLOWED_LATENESS, is_timely
-from skytally.session import temporary_settings
 from skytally.sources import files
 from skytally.sources.versioned import VersionedTable
 
-log = logging.getLogger(__name__)
-
 BatchHandler = Callable[[DataFrame, int], None]
 
-_STREAM_SETTINGS = {
-    # No table waits for the watermark, so old state can be dropped with the next data instead of in an extra batch.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-    # Merge a flight's reports into sessions before the shuffle, as other aggregates are.
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-}
-
-
-def checkpoint_of(root: str, name: str) -> str:
-    """Where the query ``name`` of the job in ``root`` keeps its offsets and state."""
-    return f"{root}/_checkpoints/{name}"
-
-
-def _warn_of_dropped_rows(batches: Iterable[StreamingQueryProgress | None], warned: set) -> None:
-    for batch in filter(None, batches):
-        name = f"Batch {batch.batchId} of query {batch.id}"
-        if name not in warned and any(operator.numRowsDroppedByWatermark for operator in batch.stateOperators):
-            log.warning("%s dropped reports behind its watermark: runs did not land in order.", name)
-            warned.add(name)
-
 
 def run(spark: SparkSession, root: str, writers: Mapping[str, DataStreamWriter], every: str | None = None) -> None:
     """Run named queries side by side until the landed input is used up or, with ``every``, until one of them stops."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    queries, warned = [], set()
+    queries = []
     try:
-        with temporary_settings(spark, _STREAM_SETTINGS):
-            for name, writer in writers.items():
-                queries.append(writer.trigger(**trigger).start(checkpointLocation=checkpoint_of(root, name)))
+        for name, writer in writers.items():
+            queries.append(writer.trigger(**trigger).start(checkpointLocation=f"{root}/_checkpoints/{name}"))
         ended = any if every else all
         while not ended([query.awaitTermination(1) for query in queries]):
-            _warn_of_dropped_rows((query.lastProgress for query in queries), warned)
+            continue
     finally:
         for query in queries:
             query.stop()
-            _warn_of_dropped_rows(query.recentProgress, warned)
 
 
 def once_per_batch(table: VersionedTable, handle: BatchHandler) -> BatchHandler:
@@ -79,14 +53,14 @@ def persisted(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def timely_reports(positions: DataFrame) -> DataFrame:
-    """The timely positions, with their time as ``reported_at`` under a watermark.
+def time_slot(epoch_seconds: ColumnOrName) -> Column:
+    """The stretch of report time under which a row is stored. The timely rows of one run fall into two of them."""
+    return F.floor(as_column(epoch_seconds) / ALLOWED_LATENESS)
+
 
-    Lateness is judged against a row's own run, so where batches are cut has no say in it. As long as runs arrive
-    in order, the watermark trails behind every timely row and only serves to drop state.
-    """
-    reports = positions.where(is_timely()).withColumn("reported_at", F.timestamp_seconds("time"))
-    return reports.withWatermark("reported_at", f"{ALLOWED_LATENESS + 1} seconds")
+def settled_before(stored: DataFrame) -> Column:
+    """The epoch second before which no run after the newest in ``stored`` can bring a timely report."""
+    return stored.agg(F.unix_seconds(F.max("run_at")) - ALLOWED_LATENESS).scalar()
 
 
 def untimely_writer(positions: DataFrame, root: str) -> DataStreamWriter:

@@ -107,6 +107,14 @@ def write_tables(folder: Path, **tables: list | None) -> str:
     return str(folder)
 
 
+def add_file(data_dir: str, table: str, rows: Iterable[dict]) -> Path:
+    """Land one more Parquet file in a table that is a folder."""
+    file = Path(data_dir, f"{table}.parquet", f"{uuid.uuid4().hex}.parquet")
+    file.parent.mkdir(exist_ok=True)
+    pq.write_table(arrow_table(table, rows), file)
+    return file
+
+
 def land(folder: Path, rows: Iterable[dict]) -> str:
     """Add one file of JSON lines to a landing folder. It stays hidden from streams until it is whole."""
     folder.mkdir(parents=True, exist_ok=True)

@@ -8,7 +8,7 @@ from skytally.operators.enrich import Lookups, enrich_flights, enrich_zoned
 from skytally.operators.payloads import parse_payloads
 from skytally.operators.zones import join_zones, tag_zone
 from skytally.plans import lookup_tables, queries
-from skytally.plans.extraction import ExtractionFolders, extract_snapshots
+from skytally.plans.extraction import Extraction, ExtractionFolders, extract_snapshots, read_zone_status
 from skytally.sources import feeds
 from skytally.sources.history import read_snapshots
 from skytally.sql_statements import statement
@@ -127,12 +127,13 @@ def test_extraction_carries_on_past_a_blocked_zone_and_appends_each_run_once(spa
     first = [payload(1, position()), payload(2, "{"), payload(3, "<html>", zone="east")]
     grown = [*first, payload(4, position("f2"), run=4)]
     for responses in (first, grown, grown):
-        extract_snapshots(frame(spark, "payloads", responses), details, lookups, folders, zones)
+        data_dir = write_tables(tmp_path / "data", payloads=responses)
+        extract_snapshots(f"{data_dir}/payloads.parquet", Extraction(details, lookups, folders, zones))
 
     assert_rows(read_snapshots(spark, folders.snapshots).select("flightid"), [("f1",), ("f2",)])
     assert_rows(spark.read.parquet(f"{folders.intake}/outcome=quarantined").select("payload"), [("{",), ("<html>",)])
     assert_rows(
-        [row[1:] for row in rows_of(spark.read.parquet(folders.status)) if row[0] == at(2)],
+        [row[1:] for row in rows_of(read_zone_status(spark, folders.status)) if row[0] == at(2)],
         [("north", 1, 1, "partial"), ("east", 0, 1, "failed"), ("pacific", 0, 0, "empty")],
     )
 

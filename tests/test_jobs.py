@@ -61,7 +61,7 @@ def test_an_interrupted_append_gives_no_answers_and_the_next_run_makes_up_for_it
     schedule.scheduled_run(spark, *folders, at(4))
     assert stored_flights(spark, folders) == ["f2", "f4"]
     assert_rows(
-        RunLog(spark, folders[1]).read().where("outcome != 'started'").select("stage", "through", "outcome"),
+        RunLog(spark, folders[1]).read().select("stage", "through", "outcome"),
         [("append", at(2), "failed"), ("append", at(2), "succeeded"), ("append", at(4), "succeeded")]
         + [("answer", at(4), "succeeded")],
     )
@@ -120,7 +120,7 @@ def test_a_late_report_never_replaces_a_newer_one_and_other_flights_are_not_rewr
         latest.select("id", "time", "on_ground", "first_time"),
         [("idle", epoch(1.9), 0, epoch(1.9)), ("f1", epoch(3), 1, epoch(1))],
     )
-    assert any("/v0000000000-" in path for path in latest.inputFiles())
+    assert any("/version=0000000000-" in path for path in latest.inputFiles())
 
 
 def test_a_replayed_batch_does_not_undo_later_details(spark, tmp_path):

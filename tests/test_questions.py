@@ -9,6 +9,7 @@ from skytally.operators.answers import answers_by_distinct_flight, five_answers
 from skytally.operators.clean import clean_flights
 from skytally.operators.ranking import column_max
 from skytally.plans import queries, reporting
+from skytally.plans.archive_import import parse_snapshot_files
 from skytally.sources.archive import EmptyMonthError, scan_month
 from skytally.sources.results import read_results
 from skytally.sql_statements import statement
@@ -71,7 +72,7 @@ def archive(tmp_path_factory) -> str:
 
 @pytest.fixture(scope="module")
 def flights(spark, archive):
-    return clean_flights(scan_month(spark, archive, 2024, 1))
+    return clean_flights(parse_snapshot_files(scan_month(spark, archive, 2024, 1).contents))
 
 
 def test_all_five_answers_at_once(flights):
@@ -124,21 +125,22 @@ def test_other_months_are_not_even_listed(flights):
 def test_a_month_with_no_files_or_only_strays_is_an_error(spark, archive, tmp_path, month):
     with pytest.raises(EmptyMonthError, match="2024/(February|March)"):
         reporting.month_report(spark, archive, 2024, month, str(tmp_path))
-    assert not list(tmp_path.iterdir())
+    assert not [*tmp_path.rglob("answers"), *tmp_path.rglob("reports")]
 
 
 def test_a_file_with_other_columns_is_not_misread(spark, tmp_path):
     swapped = HEADER.replace("on_ground,flightid", "flightid,on_ground")
     write_file(tmp_path / "europe/2024/January/1/flights1.csv", [OUTSIDER], swapped)
-    with pytest.raises(Exception, match="flights1.csv"):
-        scan_month(spark, str(tmp_path), 2024, 1).collect()
+    lines = parse_snapshot_files(scan_month(spark, str(tmp_path), 2024, 1).contents)
+    assert_rows(lines.select("flightid", "on_ground"), [tuple(OUTSIDER.split(",")[:2])])
 
 
 def test_month_report_saves_the_answers_and_the_text(spark, archive, tmp_path):
     answers = reporting.month_report(spark, archive, 2024, 1, str(tmp_path), datetime(2024, 1, 16, 1, 5))
     assert_rows(answers, ANSWERS)
-    assert_rows(read_results(spark, str(tmp_path)), [("20240116", "202401160105", *answer) for answer in ANSWERS])
-    (report,) = tmp_path.glob("reports/run_date=20240116/run_stamp=202401160105/*.txt")
+    saved = read_results(spark, reporting.month_folder(str(tmp_path), 2024, 1))
+    assert_rows(saved, [("20240116", "202401160105", *answer) for answer in ANSWERS])
+    (report,) = tmp_path.glob("months/2024-01/reports/run_date=20240116/run_stamp=202401160105/*.txt")
     lines = report.read_text(encoding="utf-8").splitlines()
     assert len(lines) == 5 + len(ANSWERS)
     assert lines[:2] == ["1) Airline with the most flights in progress", "Alpha Air leads with 3 flights in progress."]

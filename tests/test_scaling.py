@@ -7,8 +7,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from skytally.airspace import proximity
 from skytally.airspace import queries as airspace
 from skytally.airspace.proximity import close_encounters
+from skytally.catalog import all_queries
+from skytally.operators.answers import answers_from_tally, tally
 from skytally.operators.joins import attach, broadcast_if_small
 from skytally.operators.sequences import with_previous, with_running_total
 from skytally.plans import queries as jobs
@@ -34,6 +37,24 @@ def test_a_question_with_two_variants_scans_once(spark, sample_dir, name):
     assert plan_of(getattr(traffic, name)(spark, sample_dir)).count("ReadSchema") == 1
 
 
+@pytest.mark.parametrize(
+    ("name", "table", "scans"),
+    [
+        ("headline_column_maxima", "snapshots", 1),
+        ("repair_position_codes", "positions", 1),
+        ("answers_under_fetch_cap", "flight_details", 1),
+    ],
+)
+def test_a_large_table_is_not_scanned_once_per_variant(spark, sample_dir, name, table, scans):
+    assert plan_of(all_queries()[name](spark, sample_dir)).count(f"/{table}.parquet") == scans
+
+
+def test_counts_and_means_of_stored_flights_need_no_sort(spark, sample_dir):
+    flights = month_to_date(read_table(spark, sample_dir, "snapshots"), at(10))
+    assert not re.search(r"\(\d+\) Sort\n", plan_of(tally(flights, rescan=True)))
+    assert_rows(answers_from_tally(tally(flights, rescan=True)), answers_from_tally(tally(flights)))
+
+
 def test_the_month_filter_reaches_the_scan(spark, sample_dir):
     plan = plan_of(month_to_date(read_table(spark, sample_dir, "snapshots"), at(10)))
     assert "GreaterThanOrEqual(time,2024-01-01 00:00:00), LessThanOrEqual(time,2024-01-15 10:00:00)" in plan
@@ -100,6 +121,17 @@ def test_the_grid_loses_nothing_at_the_poles_or_the_date_line(spark, tmp_path, n
     assert_matches_sql(getattr(airspace, name)(spark, data_dir), data_dir, statement(name))
 
 
+def test_a_dense_crowd_on_distinct_spots_is_exact_and_spread_over_tasks(spark, tmp_path, monkeypatch):
+    pick, join_cells, joined = random.Random(7), proximity._join_cells, []
+    monkeypatch.setattr(proximity, "REPORTS_PER_PIECE", 10)
+    monkeypatch.setattr(proximity, "_join_cells", lambda *sides: joined.append(join_cells(*sides)) or joined[0])
+    crowd = [position(f"f{n % 400}", place=(pick.uniform(0, 0.15), pick.uniform(0, 0.15))) for n in range(600)]
+    data_dir = write_tables(tmp_path, positions=crowd)
+    assert_matches_sql(airspace.close_encounters(spark, data_dir), data_dir, statement("close_encounters"))
+    pairs_per_task = [row["count"] for row in joined[0].groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(pairs_per_task) == 600**2 > 2 * max(pairs_per_task)
+
+
 def test_a_crowd_that_moves_together_is_counted_without_being_paired(spark):
     size = 60_000
     spots = (f"explode(array({epoch(1)}L, {epoch(5)}L)) as time", "0d as latitude", "0d as longitude")

@@ -22,17 +22,17 @@ def test_csv_snapshots_come_back_exactly(spark, tmp_path):
     names = [" padded ", 'a,"b"', '"', "back\\slash\\", "#1", "NULL", "Ünï\t"]
     names += ["two\nlines", "dos\r\nline", "lone\rreturn"]
     rows = [observation(datetime(2024, 1, 15, 10), name, zone="a/b=c") for name in names] + [observation(None)]
-    history.write_snapshots(frame(spark, schemas.SNAPSHOT, rows), str(tmp_path))
+    history.write_snapshots(frame(spark, schemas.SNAPSHOT, rows), str(tmp_path), "a")
     assert_rows(history.read_snapshots(spark, str(tmp_path)).select(*schemas.SNAPSHOT_COLUMNS), rows)
 
 
 def test_each_row_is_filed_under_its_own_utc_date(spark, tmp_path):
     rows = [observation(datetime(2023, 12, 31, 23, 59, 59)), observation(datetime(2024, 1, 1))]
-    history.write_snapshots(frame(spark, schemas.SNAPSHOT, rows * 20), str(tmp_path))
+    history.write_snapshots(frame(spark, schemas.SNAPSHOT, rows * 20), str(tmp_path), "a")
     written = sorted(tmp_path.rglob("*.csv"))
     assert [str(path.parent.relative_to(tmp_path)) for path in written] == [
-        "zone=north/year=2023/month=12/day=31",
-        "zone=north/year=2024/month=1/day=1",
+        "zone=north/year=2023/month=12/day=31/batch=a",
+        "zone=north/year=2024/month=1/day=1/batch=a",
     ]
     assert written[0].read_text().splitlines()[0] == ",".join(schemas.SNAPSHOT_COLUMNS)
 

@@ -71,7 +71,7 @@ def test_ingest_stores_each_position_once_under_its_own_date(spark, feed, zones)
     lookups = Lookups.build(*(frame(spark, name, WORLD[name]) for name in ("airports", "countries", "airlines")))
     details = frame(spark, "flight_details", [detail(1, model="Aero 1"), detail(2, run=26, model="Aero 2")])
     root = feed(
-        lambda positions, root: ingest.incremental_ingest(positions, zones, lambda: details, lookups, root),
+        lambda positions, root: ingest.incremental_ingest(positions, zones, lambda: details, lambda: lookups, root),
         positions=[
             [position()] * 2,
             [position(hour=3, run=26), position(hour=25, run=26)],
@@ -133,12 +133,37 @@ def test_windows_take_reports_up_to_exactly_six_hours_late(spark, feed, zones):
     assert read_untimely(spark, root).count() == 3
 
 
-@pytest.mark.parametrize("job", [aggregates.dedupe_positions, ground_events.takeoffs_and_landings])
-def test_runs_that_land_far_out_of_order_are_not_dropped_in_silence(spark, tmp_path, caplog, job):
-    for run in (100, 102, 2):
-        landing = land(tmp_path / "positions", [position(hour=run, run=run)])
-        job(stream_landed(spark, landing, "positions"), str(tmp_path / "job"))
-        assert ("did not land in order" in caplog.text) == (run == 2)
+@pytest.mark.parametrize("max_files", [None, 1])
+def test_runs_that_land_far_out_of_order_count_in_full(spark, tmp_path, zones, max_files):
+    for run, hour, ground in ((100, 100, 0), (102, 102, 1), (2, 2, 1), (4, 2, 1), (98, 97, 0)):
+        landing = land(tmp_path / "positions", [position(hour=hour, run=run, ground=ground)])
+
+    def finished(job: Callable, *lookups) -> str:
+        root = f"{tmp_path}/the {job.__name__} job"
+        job(stream_landed(spark, landing, "positions", max_files_per_batch=max_files), *lookups, root)
+        return root
+
+    reports = aggregates.read_unique_reports(spark, finished(aggregates.dedupe_positions))
+    assert_rows(reports.select("time"), zip(map(epoch, (2, 97, 100, 102))))
+    windows = aggregates.read_zone_windows(spark, finished(aggregates.zone_windows, zones))
+    assert_rows(windows.select("window_start", "position_count"), [(at(2), 2), (at(96), 1), (at(100), 1), (at(102), 1)])
+    assert_rows(
+        aggregates.read_tracking_sessions(spark, finished(aggregates.tracking_sessions)),
+        [("f1", at(2), at(2), 2, 0), ("f1", at(97), at(102), 3, 2)],
+    )
+    assert_rows(
+        ground_events.read_ground_events(spark, finished(ground_events.takeoffs_and_landings)),
+        [("f1", epoch(97), "takeoff", epoch(2)), ("f1", epoch(102), "landing", epoch(100))],
+    )
+
+
+def test_a_running_ingest_sees_newly_published_lookups(spark, tmp_path, zones):
+    *airports, details = (frame(spark, name, []) for name in ("airports", "countries", "flight_details"))
+    published = (Lookups.build(*airports, frame(spark, "airlines", [(0, name, "", "AAA")])) for name in ("Old", "New"))
+    for _ in range(2):
+        positions = stream_landed(spark, land(tmp_path / "landed", [position()]), "positions", max_files_per_batch=1)
+    ingest.incremental_ingest(positions, zones, lambda: details, lambda: next(published), f"{tmp_path}/history")
+    assert_rows(read_history(spark, f"{tmp_path}/history").select("airlines"), [("Old",), ("New",)])
 
 
 def test_a_report_is_stored_once_across_runs_and_restarts(spark, feed):
