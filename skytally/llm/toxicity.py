@@ -2,7 +2,7 @@
 
 Abuse is a few words in an otherwise ordinary text, so over the full vocabulary the nearest examples share a text's
 topic and not its label. As is usual for nearest-neighbour text classification, the vocabulary is therefore selected:
-a word that is clearly more common in toxic examples is a term of its own, a *marker*, and all other words count as
+a word or stem that is clearly more common in toxic examples is a term of its own, a *marker*, and all others count as
 one further term. Spark finds the markers, counts their document frequencies over the whole corpus and reduces every
 text to them. Tasks then search a block-max index of the examples, so scoring needs no shuffle.
 """
@@ -19,13 +19,18 @@ from skytally.llm.arrays import as_lists, as_structs
 from skytally.llm.block_max import BlockMaxIndex, SparseRows
 from skytally.llm.labels import labelled_sample
 from skytally.llm.rows import pack, unpack
-from skytally.llm.text import shingles, terms
+from skytally.llm.text import bind, shingles, terms
 from skytally.sources.workspace import materialize, materialize_and_measure
 
-# A marker passes a G-test at p = 0.001, and is found in at least this many times the share of toxic as of clean texts.
-MIN_G_STATISTIC = 10.83
+# A marker is found in at least this many times the share of toxic as of clean texts, and passes a G-test at p = 0.001.
+# Few labels can prove few markers, so the strongest are taken even without that test.
 MIN_LIFT = 5.0
+MIN_G_STATISTIC = 10.83
+MIN_MARKERS = 16
+# Longer words also count by their first letters, so that a form of a word that no example has is still recognised.
+STEM_LENGTHS = (4, 6)
 
+_TIE_BREAK = 1e-3
 _NO_DISTANCE = 0.01
 _VERDICT = "vote double, score double, evidence array<struct<doc_id: long, toxic: int, similarity: double>>"
 
@@ -79,13 +84,24 @@ class ToxicityModel(NamedTuple):
         cast, against = (np.bincount(rows, amounts, len(profiles)) for amounts in (weights, weights * toxic))
         votes = against / np.where(cast > 0, cast, 1)
         evidence = as_structs(doc_id=self.example_ids[examples], toxic=toxic, similarity=cosines)
-        scores = np.where(cast > 0, np.interp(votes, *self.calibration), 0.0)
+        # A trace of the raw vote keeps the texts on one step of the calibration in order.
+        scores = np.where(cast > 0, (1 - _TIE_BREAK) * np.interp(votes, *self.calibration) + _TIE_BREAK * votes, 0.0)
         return as_structs(vote=votes, score=scores, evidence=as_lists(evidence, voting.sum(axis=1)))
 
 
+def _with_stems(words: Column) -> Column:
+    """The words followed by their stems, which end in a star."""
+
+    def stems(bound: Column, length: int) -> Column:
+        longer = F.filter(bound, lambda word: F.length(word) > length)
+        return F.transform(longer, lambda word: F.concat(F.substring(word, 1, length), F.lit("*")))
+
+    return bind(words, lambda bound: F.concat(bound, *(stems(bound, length) for length in STEM_LENGTHS)))
+
+
 def _profile(markers: list[str]) -> Column:
     """The markers among the column ``terms``, with repeats, and the number of its other words."""
-    # Terms hold only letters and digits, so they need no escaping; one string saves a JVM call per marker.
+    # Terms hold only letters, digits and stars, so they need no escaping; one string saves a JVM call per marker.
     listed = ", ".join(f"'{marker}'" for marker in ["", *markers])
     found = F.expr(f"filter(terms, term -> term in ({listed}))")
     counted = F.transform(F.array(found), lambda kept: F.struct(kept, F.size("terms") - F.size(kept)))
@@ -121,17 +137,21 @@ def _select_markers(examples: DataFrame, toxic: int, clean: int, max_markers: in
         .groupBy("term")
         .agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
         .withColumn("strength", strength(F.col("toxic")))
-        .where(F.col("strength") >= MIN_G_STATISTIC)
+        .where(F.col("strength") > 0)
         .orderBy(F.desc("strength"), "term")
         .limit(max_markers)
+        .select("term", "strength", strength(F.col("toxic") - 1).alias("weakened"))
+        .collect()
     )
-    return dict(strongest.select("term", strength(F.col("toxic") - 1) >= MIN_G_STATISTIC).collect())
+    needed = min([MIN_G_STATISTIC, *(row.strength for row in strongest[:MIN_MARKERS])])
+    chosen = strongest[:MIN_MARKERS] + [row for row in strongest[MIN_MARKERS:] if row.strength >= MIN_G_STATISTIC]
+    return {row.term: row.weakened >= needed for row in chosen}
 
 
 def _term_space(documents: DataFrame, markers: list[str]) -> TermSpace:
     """Count in all documents; ``idf`` is ``1 + ln((1 + documents) / (1 + documents with the term))``."""
     any_text, any_other_word = "<document>", "<other>"
-    profiles = documents.select(terms("text").alias("terms")).select(_profile(markers).alias("profile"))
+    profiles = documents.select(_with_stems(terms("text")).alias("terms")).select(_profile(markers).alias("profile"))
     general = F.array(F.lit(any_text), F.when(F.col("profile.other_words") > 0, any_other_word))
     present = profiles.select(F.explode(F.array_union("profile.markers", general)).alias("term"))
     frequency = dict(present.groupBy("term").count().collect())
@@ -153,8 +173,10 @@ def _index_examples(vectors: SparseRows, term_count: int, copies: int) -> BlockM
 def _calibration(votes: np.ndarray, labels: np.ndarray) -> np.ndarray:
     """The corners of the best rising line from votes to labels, found by pooling adjacent violators.
 
-    Platt's prior moves the labels slightly inwards, so that few examples never make a score certain.
+    One imagined example at either end and Platt's prior, which moves the labels slightly inwards, keep a few examples
+    from making the line flat or a score certain.
     """
+    votes, labels = np.append(votes, [0, 1]), np.append(labels, [0, 1])
     toxic = labels.sum()
     targets = np.where(labels == 1, (toxic + 1) / (toxic + 2), 1 / (len(labels) - toxic + 2))
     levels, level_of, counts = np.unique(votes, return_inverse=True, return_counts=True)
@@ -165,7 +187,7 @@ def _calibration(votes: np.ndarray, labels: np.ndarray) -> np.ndarray:
             lowest, _, earlier_total, earlier_count = pools.pop()
             total, count = total + earlier_total, count + earlier_count
         pools.append((lowest, highest, total, count))
-    return np.array([(vote, total / count) for *edges, total, count in pools for vote in edges] or [(0.0, 0.0)]).T
+    return np.array([(vote, total / count) for *edges, total, count in pools for vote in edges]).T
 
 
 def _verdict(model: ToxicityModel, *columns: Column | str) -> Column:
@@ -191,7 +213,7 @@ def fit_toxicity_model(
     """
     sample = _one_per_family(labelled_sample(documents, labels, column, max_examples))
     sample, sizes = materialize_and_measure(sample, "examples", toxic=F.sum("label"), clean=F.sum(1 - F.col("label")))
-    sample = sample.withColumn("terms", F.array_remove(F.split("text", " "), ""))
+    sample = sample.withColumn("terms", _with_stems(F.array_remove(F.split("text", " "), "")))
     markers = _select_markers(sample, sizes["toxic"], sizes["clean"], max_markers)
     space = _term_space(documents, list(markers))
 
@@ -207,7 +229,8 @@ def fit_toxicity_model(
 
 
 def _with_verdict(documents: DataFrame, model: ToxicityModel) -> DataFrame:
-    return pack(documents, terms=terms("text")).select("row", _verdict(model, _profile(model.space.markers)).alias("v"))
+    packed = pack(documents, terms=_with_stems(terms("text")))
+    return packed.select("row", _verdict(model, _profile(model.space.markers)).alias("verdict"))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -217,9 +240,9 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     vote. A text that is null or shares no term with any example has no evidence and scores 0. Every row is scored,
     so repeated rows get the same result and an empty table stays empty.
     """
-    return unpack(_with_verdict(documents, model).select("row", "v.score", "v.evidence"), "score", "evidence")
+    return unpack(_with_verdict(documents, model).select("row", "verdict.*"), "score", "evidence")
 
 
 def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
     """The rows that score below ``threshold``, with their own columns only."""
-    return unpack(_with_verdict(documents, model).where(F.col("v.score") < threshold))
+    return unpack(_with_verdict(documents, model).where(F.col("verdict.score") < threshold))

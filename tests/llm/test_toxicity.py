@@ -71,7 +71,18 @@ def test_near_copies_of_one_toxic_text_do_not_make_its_words_markers(spark):
     copies = [(1000 + i, f"{prose(999, 300)} snorf copy{i}") for i in range(60)]
     labels = [(i, int(i % 4 == 0 or i >= 1000)) for i, _ in TEXTS + copies]
     markers = fit_toxicity_model(documents(spark, TEXTS + copies), table(spark, labels, LABELS)).space.markers
-    assert set(INSULTS) <= set(markers) and len(markers) < 15
+    assert set(INSULTS) <= set(markers) and len(set(prose(999, 300).split()) & set(markers)) < 10
+
+
+def test_an_unseen_form_of_a_marker_counts_by_its_stem(spark, model):
+    texts = [(1, f"{prose(1, 40)} grubniks zonkheaded"), (2, prose(2, 40))]
+    assert_rows(drop_toxic(documents(spark, texts), model), texts[1:])
+
+
+def test_a_handful_of_labels_is_enough_for_plain_cases(spark):
+    texts = [(i, f"{prose(i, 8)} {'snorf' * (i < 3)}") for i in range(7)]
+    few = fit_toxicity_model(documents(spark, texts), table(spark, [(i, int(i < 3)) for i in range(7)], LABELS))
+    assert_rows(drop_toxic(documents(spark, [(8, "what a snorf"), (9, "what a day")]), few), [(9, "what a day")])
 
 
 def test_held_out_documents_of_the_sample_are_classified(spark, larger_sample_dir):
