@@ -25,7 +25,7 @@ def _run_stage(stage: str, inbox: Inbox, store: Callable[[Load], None], history_
     for through in filter(None, (inbox.interrupted(), as_utc(as_of))):
         with RunLog(inbox.spark, history_root).outcome_of(stage, through) as figures:
             finish_rewrites(inbox.spark, history_root)
-            figures["runs"] = inbox.take(store, through)
+            figures["file_count"] = inbox.take(store, through)
 
 
 def append_landed(

@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skytally.functions.times import DAY, as_utc, utc_date
+from skytally.functions.times import DAY, HOUR, as_utc, utc_date
 from skytally.sources import files
 from skytally.sources.tables import literal_table
 from skytally.sources.versioned import VersionedTable
@@ -16,10 +16,20 @@ from skytally.sources.workspace import materialize
 
 EVERYTHING = datetime(9999, 12, 31, tzinfo=UTC)
 
-# The runs of a file in epoch microseconds; ``waiting`` are those that no load has looked at since the file landed.
-_FILES = "path string, stamp string, runs array<bigint>, waiting array<bigint>"
+_FILES = "path string, stamp string, last_run bigint, hours array<bigint>, waiting array<bigint>"
 _RECEIPTS = "run_at timestamp, fingerprint binary, day int, load int"
 _STAMP = "%Y%m%d%H%M%S%f"
+_RUN_HOUR = f"floor(unix_seconds(run_at) / {HOUR})"
+
+
+class _File(NamedTuple):
+    """A landed file: its last run in epoch microseconds, the hours that it has runs in, and those not yet taken."""
+
+    path: str
+    stamp: str
+    last_run: int | None
+    hours: list[int]
+    waiting: list[int]
 
 
 class Load(NamedTuple):
@@ -54,7 +64,7 @@ class Inbox:
         return as_utc(datetime.strptime(begun[-1].rpartition("/")[2], _STAMP)) if begun else None
 
     def take(self, store: Callable[[Load], None], through: datetime = EVERYTHING) -> int:
-        """Let ``store`` have the untaken rows of the runs up to ``through``, and return the number of those runs.
+        """Let ``store`` have the untaken rows of the runs up to ``through``, and return how many files hold them.
 
         After a stop, the next call passes at least the same rows under the same name, so ``store`` must replace what
         it has stored under that name. The load is finished by the one update that records the files.
@@ -63,14 +73,17 @@ class Inbox:
         through = max(filter(None, (as_utc(through), self.interrupted())))
         limit = (through - datetime.fromtimestamp(0, UTC)) // through.resolution
         landed = self._survey()
-        due = {run for _, _, _, waiting in landed for run in waiting if run <= limit}
+        last_hour = limit // (HOUR * 1_000_000)
+        due = {hour for file in landed for hour in file.waiting if hour <= last_hour}
         if not due:
             return 0
 
         if not files.exists(self.spark, marker := f"{self.root}/begun/{number}/{through:{_STAMP}}"):
             files.create_marker(self.spark, marker)
-        is_due = F.expr(f"run_at in ({', '.join(f'timestamp_micros({run})' for run in sorted(due))})")
-        holding = [path for path, _, runs, _ in landed if due.intersection(runs)]
+        start, end = min(due) * HOUR * 1_000_000, min(limit, (max(due) + 1) * HOUR * 1_000_000)
+        in_span = F.expr(f"run_at >= timestamp_micros({start}) and run_at <= timestamp_micros({end})")
+        is_due = in_span & F.expr(f"{_RUN_HOUR} in ({', '.join(map(str, sorted(due)))})")
+        holding = [file.path for file in landed if due.intersection(file.hours)]
         rows = files.read_folders(self.spark, holding, self.schema).where(is_due)
         content = F.to_json(F.struct(*(name for name in rows.columns if name != "run_at")))
         rows = rows.withColumn("fingerprint", F.unhex(F.md5(content)))
@@ -81,24 +94,27 @@ class Inbox:
         day = F.unix_date(utc_date("run_at")).alias("day")
         receipts = rows.select("run_at", "fingerprint", day, F.lit(number).alias("load"))
         files.replace_partitions(receipts, f"{self.root}/receipts", ["day", "load"], regroup=False)
-        remaining = [(*file, sorted(set(waiting) - due)) for *file, waiting in landed]
+        remaining = [
+            file._replace(waiting=[hour for hour in file.waiting if hour >= last_hour and file.last_run > limit])
+            for file in landed
+        ]
         self._files.replace(literal_table(self.spark, remaining, _FILES), number)
-        return len(due)
+        return len(holding)
 
-    def _survey(self) -> list[tuple[str, str, list[int], list[int]]]:
-        """A row of ``_FILES`` for each file that is there now. Only unknown files are opened."""
+    def _survey(self) -> list[_File]:
+        """The files that are there now. Only unknown ones are opened."""
         listed = self.spark.read.format("binaryFile").load(self.source)
         present = dict(listed.select("path", F.concat_ws("/", "length", F.unix_micros("modificationTime"))).collect())
-        known = {row.path: tuple(row) for row in self._files.rows().collect() if present.get(row.path) == row.stamp}
+        known = {row.path: _File(*row) for row in self._files.rows().collect() if present.get(row.path) == row.stamp}
         if fresh := sorted(present.keys() - known.keys()):
             as_listed = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
             opened = files.read_folders(self.spark, fresh, self.schema).groupBy(as_listed)
-            for path, runs in opened.agg(F.collect_set(F.unix_micros("run_at"))).collect():
-                known[path] = (path, present[path], runs, runs)
-        return [known.get(path, (path, stamp, [], [])) for path, stamp in present.items()]
+            runs = opened.agg(F.unix_micros(F.max("run_at")), F.collect_set(F.expr(_RUN_HOUR)))
+            known |= {path: _File(path, present[path], last, hours, hours) for path, last, hours in runs.collect()}
+        return [known.get(path, _File(path, stamp, None, [], [])) for path, stamp in present.items()]
 
-    def _receipts(self, runs: set[int]) -> DataFrame:
-        days = {run // (DAY * 1_000_000) for run in runs}
+    def _receipts(self, hours: set[int]) -> DataFrame:
+        days = {hour * HOUR // DAY for hour in hours}
         return files.read_listed_partitions(self.spark, f"{self.root}/receipts", "day", days, _RECEIPTS)
 
     @staticmethod
