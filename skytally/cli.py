@@ -4,7 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +16,7 @@ from skytally.plans.lookup_tables import load_lookups, load_zones
 from skytally.session import build_session
 from skytally.sources import feeds
 from skytally.sources.archive import EmptyMonthError, scan_whole_files
-from skytally.sources.history import read_history, read_snapshots
+from skytally.sources.history import compact_history, read_history, read_snapshots
 from skytally.sources.results import read_report
 from skytally.sources.run_log import RunLog
 from skytally.sources.tables import read_table, table_path
@@ -107,6 +107,11 @@ def backfill_arrivals(spark: SparkSession, data: str, history: str) -> None:
     maintenance.backfill_arrivals(spark, history, read_table(spark, data, "flight_details"))
 
 
+def compact(spark: SparkSession, history: str, as_of: datetime | None = None) -> None:
+    """Merge the loads of each day of the history that ended at least a day ago."""
+    compact_history(spark, history, as_utc(as_of or datetime.now(UTC)).date() - timedelta(days=1))
+
+
 def publish_lookups(spark: SparkSession, landing: str, data: str) -> None:
     """Replace the lookup tables that enrichment uses for a data folder by ones built from landed JSON files."""
     root = lookup_tables.lookup_root(data)
@@ -179,6 +184,7 @@ COMMANDS: tuple[Callable[..., None], ...] = (
     import_archive,
     backfill_answers,
     backfill_arrivals,
+    compact,
     publish_lookups,
     merge_positions,
     merge_details,

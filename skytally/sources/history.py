@@ -4,6 +4,9 @@ It comes in two forms: Parquet, which the scheduled jobs load batch by batch, an
 Undated rows are kept, in the folders of the null date.
 """
 
+import re
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +17,8 @@ from skytally.sources.versioned import VersionedTable
 
 FOLDERS = ("zone", "year", "month", "day")
 _BATCH_FOLDERS = (*FOLDERS, "batch")
+_DAY_FOLDER = re.compile(r"/year=([1-9]\d{3})/month=(\d+)/day=(\d+)/batch=[^/]*$")
+_MERGED = "_MERGED"
 _FOLDER_SCHEMA = "zone string, year int, month int, day int, batch string"
 # Rows from the feed have a run_at and rows from snapshot files a file_path. backfilled marks arrivals added later.
 _HISTORY_SCHEMA = f"{schemas.SNAPSHOT}, run_at timestamp, file_path string, backfilled boolean, {_FOLDER_SCHEMA}"
@@ -37,6 +42,10 @@ def _folders_of(month: Month | None) -> str:
     return "zone=*" if month is None else f"zone=*/year={month[0]}/month={month[1]}"
 
 
+def _batches_of(month: Month | None) -> str:
+    return f"{_folders_of(month or ('*', '*'))}/day=*/batch=*"
+
+
 def _with_folders(snapshots: DataFrame) -> DataFrame:
     return snapshots.withColumns({"zone": F.col("zonename"), **date_keys("time")})
 
@@ -61,11 +70,51 @@ def store_batch(snapshots: DataFrame, root: str, batch: str) -> None:
     files.replace_partitions(_with_folders(snapshots).withColumn("batch", F.lit(batch)), root, _BATCH_FOLDERS)
 
 
+def _compacted_days(spark: SparkSession, root: str) -> VersionedTable:
+    """One segment for each compacted day, numbered as ``yyyyMMdd``."""
+    return VersionedTable(spark, f"{root}/_compacted/days", _HISTORY_SCHEMA)
+
+
+def merged_folders(spark: SparkSession, root: str, month: Month | None = None) -> list[str]:
+    """The ``batch=`` folders whose rows are in a compacted day. They are no longer read and are safe to expire."""
+    return [marker.rpartition("/")[0] for marker in files.glob(spark, f"{root}/{_batches_of(month)}/{_MERGED}")]
+
+
+def _live_folders(spark: SparkSession, root: str, month: Month | None) -> list[str]:
+    return sorted(set(files.glob(spark, f"{root}/{_batches_of(month)}")) - set(merged_folders(spark, root, month)))
+
+
+def _read_tiers(spark: SparkSession, root: str, folders: list[str], days: list[int]) -> DataFrame:
+    """A load that was stored again after its day was compacted takes the place of its compacted rows."""
+    live = files.read_folders(spark, folders, _HISTORY_SCHEMA, basePath=root)
+    compacted = _compacted_days(spark, root).read(days).drop("segment")
+    folder = F.struct(*_BATCH_FOLDERS).alias("folder")
+    kept = compacted.select("*", folder).join(live.select(folder).distinct(), "folder", "left_anti")
+    return live.unionByName(kept.drop("folder"))
+
+
 def read_history(spark: SparkSession, root: str, month: Month | None = None) -> DataFrame:
     """Read the Parquet history, or only one ``(year, month)`` of it without even listing the others."""
+    if days := [day for day in _compacted_days(spark, root).segments() if month in (None, divmod(day // 100, 100))]:
+        return _read_tiers(spark, root, _live_folders(spark, root, month), days)
     return files.read_partitions(spark, root, _folders_of(month), _HISTORY_SCHEMA)
 
 
+def compact_history(spark: SparkSession, root: str, before: date) -> None:
+    """Merge the many small loads of each day before ``before`` into a few large files.
+
+    The rows of the history are the same at every moment, also after a stop, a late load or the retry of a merged one.
+    """
+    finish_rewrites(spark, root)
+    dated = ((folder, _DAY_FOLDER.search(folder)) for folder in _live_folders(spark, root, None))
+    closed = {folder: day for folder, found in dated if found and (day := date(*map(int, found.groups()))) < before}
+    if closed:
+        rows = _read_tiers(spark, root, list(closed), [int(f"{day:%Y%m%d}") for day in closed.values()])
+        _compacted_days(spark, root).replace_segments(rows.selectExpr("*", "(year * 100 + month) * 100 + day segment"))
+    for folder in closed:
+        files.create_marker(spark, f"{folder}/{_MERGED}")
+
+
 def _rewrites(spark: SparkSession, root: str) -> VersionedTable:
     return VersionedTable(spark, f"{root}/_rewrites/saved", _HISTORY_SCHEMA)
 

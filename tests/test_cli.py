@@ -54,6 +54,7 @@ def test_an_archive_is_imported_extended_and_reported_on(spark, data_dir, tmp_pa
     assert call("run", data=data_dir, history=history, results=results, as_of="2024-01-15T02:00") == 0
     assert "Alpha Air leads with 2 " in capsys.readouterr().out
 
+    assert call("compact", history=history) == 0
     assert call("backfill-arrivals", data=data_dir, history=history) == 0
     assert_rows(read_history(spark, str(history)).select("flightid", "arrival"), [("old", None), ("f1", at(3))])
     assert call("backfill-answers", history=history, output=tmp_path / "months") == 0
@@ -92,6 +93,12 @@ def test_extracted_snapshots_are_reported_on(spark, data_dir, tmp_path, capsys):
     assert "Alpha Air leads with 1 " in capsys.readouterr().out
 
 
+def test_raw_responses_are_reported_on_in_one_run(data_dir, tmp_path, capsys):
+    folders = {name: tmp_path / name for name in ("history", "results")}
+    assert call("run-responses", data=data_dir, as_of="2024-01-15T02:00", **folders) == 0
+    assert "Alpha Air leads with 1 " in capsys.readouterr().out
+
+
 def test_a_query_saves_its_result(spark, data_dir, tmp_path):
     assert call("query", name="zone_coverage", data=data_dir, output=tmp_path / "coverage") == 0
     assert_rows(spark.read.parquet(f"{tmp_path}/coverage"), [(True, "north", 1, 1, 1)])

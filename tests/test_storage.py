@@ -1,6 +1,6 @@
 """The history, the versioned tables and the shared workspace."""
 
-from datetime import datetime
+from datetime import date, datetime
 from types import SimpleNamespace
 
 import pytest
@@ -46,6 +46,25 @@ def test_a_batch_stored_twice_counts_once_and_a_month_reads_only_its_folders(spa
     assert len(january.inputFiles()) == 2
 
 
+def test_closed_days_are_compacted_and_neither_a_retry_nor_a_late_load_miscounts(spark, tmp_path):
+    root = str(tmp_path)
+    rows = frame(spark, schemas.SNAPSHOT, map(observation, [datetime(2024, 1, 1), datetime(2024, 2, 1), None]))
+
+    def january_files(*batches: str) -> int:
+        assert_rows(history.read_history(spark, root).select("batch"), zip(batches * 3))
+        return len(history.read_history(spark, root, (2024, 1)).inputFiles())
+
+    for batch in "abc":
+        history.store_batch(rows, root, batch)
+    history.compact_history(spark, root, date(2024, 2, 1))
+    assert january_files(*"abc") == 1 and len(history.merged_folders(spark, root)) == 3
+    for batch in "bd":
+        history.store_batch(rows, root, batch)
+    assert january_files(*"abcd") == 3
+    history.compact_history(spark, root, date(2024, 2, 1))
+    assert january_files(*"abcd") == 1
+
+
 def test_snapshots_are_united_by_column_name(spark):
     parts = [frame(spark, "flightid string, model string", [("a", "m")]), frame(spark, "flightid string", [("a",)] * 2)]
     assert_rows(union_snapshots(parts), [("a", "m"), ("a", None), ("a", None)])
