@@ -12,7 +12,7 @@ bounds. The signatures are Broder's bottom-k MinHash, from "On the resemblance a
 Pairs whose signatures share enough values are verified on the shingles themselves.
 """
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from skytally.llm.rows import identity, lookup_table, pack, unpack
@@ -22,6 +22,7 @@ SHINGLE_WORDS = 5
 MIN_CONTAINMENT = 0.8
 # Signatures are long enough that a match shares this many values, so that one stock phrase makes no candidate.
 _MIN_SHARED_VALUES = 2
+_STOCK_PHRASE_ITEMS = 16
 
 
 def _may_lack(size: Column, containment: float) -> Column:
@@ -44,13 +45,18 @@ def _partitioned_items(items: DataFrame, shingle_words: int) -> DataFrame:
 
 
 def _item_signatures(items: DataFrame, containment: float) -> DataFrame:
-    """One row per signature ``value``, with the number of them that a containing document has at the least."""
+    """One row per signature ``value``, with the number of them that a containing document has at the least.
+
+    Shingles that many items share come last, or every document with such a phrase would meet all of those items.
+    """
+    hashes = F.transform("item_shingles", lambda shingle: F.xxhash64(shingle))
+    values = items.select("item", "width", "partition", "size", F.explode(hashes).alias("value"))
+    stock = values.groupBy("value").agg(F.count("*").alias("items")).where(F.col("items") > _STOCK_PHRASE_ITEMS)
+    rank = F.row_number().over(Window.partitionBy("item").orderBy(F.asc_nulls_first("items"), "value"))
     length = _may_lack(F.col("partition"), containment) + _MIN_SHARED_VALUES
-    signature = F.slice(F.sort_array(F.transform("item_shingles", lambda shingle: F.xxhash64(shingle))), 1, length)
     needed = F.least(length, F.col("size")) - _may_lack(F.col("size"), containment)
-    return items.select(
-        "item", "width", "partition", "size", needed.alias("needed"), F.explode(signature).alias("value")
-    )
+    ranked = values.join(stock, "value", "left").withColumns({"rank": rank, "needed": needed})
+    return ranked.where(F.col("rank") <= length).drop("items", "rank")
 
 
 def _document_signature(partitions: list[Row]) -> Column:
