@@ -48,12 +48,13 @@ class TopK:
 
     def __init__(self, k: int, floors: np.ndarray):
         """``floors`` holds, per query, a score below which nothing is of interest. It rises as scores come in."""
-        self.k, self.floors = k, floors.copy()
+        self.k, self.floors, self._floor_ids = k, floors.copy(), np.full(len(floors), np.iinfo(np.int64).max)
         self.queries, self.ids, self.scores = np.empty(0, np.int64), np.empty(0, np.int64), floors[:0]
 
     def offer(self, queries: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
         """Take in more scores. The kept ones stay sorted by query and then from best to worst."""
-        wanted = scores >= self.floors[queries]
+        floors = self.floors[queries]
+        wanted = (scores > floors) | (scores == floors) & (ids <= self._floor_ids[queries])
         if not wanted.any():
             return
         queries = np.append(self.queries, queries[wanted])
@@ -62,4 +63,4 @@ class TopK:
         ranks = np.arange(len(order)) - np.searchsorted(queries[order], queries[order])
         kept, last = order[ranks < self.k], order[ranks == self.k - 1]
         self.queries, self.ids, self.scores = queries[kept], ids[kept], scores[kept]
-        self.floors[queries[last]] = scores[last]
+        self.floors[queries[last]], self._floor_ids[queries[last]] = scores[last], ids[last]
