@@ -72,7 +72,7 @@ class Inbox:
         number = self._files.next_version()
         through = max(filter(None, (as_utc(through), self.interrupted())))
         limit = (through - datetime.fromtimestamp(0, UTC)) // through.resolution
-        landed = self._survey()
+        landed = self._landed_files()
         last_hour = limit // (HOUR * 1_000_000)
         due = {hour for file in landed for hour in file.waiting if hour <= last_hour}
         if not due:
@@ -101,7 +101,7 @@ class Inbox:
         self._files.replace(literal_table(self.spark, remaining, _FILES), number)
         return len(holding)
 
-    def _survey(self) -> list[_File]:
+    def _landed_files(self) -> list[_File]:
         """The files that are there now. Only unknown ones are opened."""
         listed = self.spark.read.format("binaryFile").load(self.source)
         present = dict(listed.select("path", F.concat_ws("/", "length", F.unix_micros("modificationTime"))).collect())
