@@ -162,13 +162,14 @@ def _factors(documents: DataFrame, window: int, block_windows: int) -> DataFrame
     """Per ``identity``, its long factors. A block that equals an earlier one is a single factor and is not indexed."""
     if window < 1 or block_windows < 1:
         raise ValueError("A window needs at least one word, and a block at least one window.")
-    blocks = materialize(_blocks(documents, window, block_windows), "blocks")
-    earliest = blocks.groupBy("digest").agg(F.min("place").alias("place"), F.first("text").alias("text"))
-    distinct = materialize(earliest, "distinct-blocks")
-    copies = (
-        blocks.join(distinct.select("digest", F.col("place").alias("source")), "digest")
-        .where(F.col("source") < F.col("place"))
-        .select("place", F.lit(0).alias("start"), "length", "source", F.lit(0).alias("source_start"))
+    # The number only tells apart the equal blocks of repeated rows, and is fixed by being stored.
+    blocks = _blocks(documents, window, block_windows).withColumn("number", F.monotonically_increasing_id())
+    blocks = materialize(blocks, "blocks")
+    earliest = blocks.groupBy("digest").agg(F.min(F.struct("place", "number")).alias("first"), F.count("*").alias("n"))
+    blocks = blocks.join(lookup_table(earliest.where("n > 1").drop("n"), "repeated-blocks", 80), "digest", "left")
+    distinct = materialize(blocks.where("first is null or first.number = number").select("place", "text"), "distinct")
+    copies = blocks.where("first.place < place").selectExpr(
+        "place", "0 as start", "length", "first.place as source", "0 as source_start"
     )
     start = F.col("place.start") + F.col("start")
     return copies.unionByName(_parse(distinct, window)).select(
