@@ -29,6 +29,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(target)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether what lies at ``path`` is a folder."""
+    file_system, target = _locate(spark, path)
+    return file_system.getFileStatus(target).isDirectory()
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a glob pattern, sorted."""
     file_system, target = _locate(spark, pattern)

@@ -24,7 +24,8 @@ _FOLDER_SCHEMA = "zone string, year int, month int, day int, batch string"
 _HISTORY_SCHEMA = f"{schemas.SNAPSHOT}, run_at timestamp, file_path string, backfilled boolean, {_FOLDER_SCHEMA}"
 
 # Quotes are doubled as in RFC 4180, and white space is kept, which Spark's writer would otherwise trim.
-CSV_DIALECT = {
+_CSV = {
+    "format": "csv",
     "header": True,
     "escape": '"',
     "multiLine": True,
@@ -33,7 +34,6 @@ CSV_DIALECT = {
     "timestampFormat": "yyyy-MM-dd HH:mm:ss",
     "timeZone": "UTC",
 }
-_CSV = {"format": "csv", **CSV_DIALECT}
 
 Month = tuple[int, int]
 

@@ -7,6 +7,7 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from skytally.functions.times import DAY, HOUR, as_utc, utc_date
 from skytally.sources import files
@@ -84,7 +85,7 @@ class Inbox:
         in_span = F.expr(f"run_at >= timestamp_micros({start}) and run_at <= timestamp_micros({end})")
         is_due = in_span & F.expr(f"{_RUN_HOUR} in ({', '.join(map(str, sorted(due)))})")
         holding = [file.path for file in landed if due.intersection(file.hours)]
-        rows = files.read_folders(self.spark, holding, self.schema).where(is_due)
+        rows = self._read(holding).where(is_due)
         content = F.to_json(F.struct(*(name for name in rows.columns if name != "run_at")))
         rows = rows.withColumn("fingerprint", F.unhex(F.md5(content)))
         if number:
@@ -101,6 +102,12 @@ class Inbox:
         self._files.replace(literal_table(self.spark, remaining, _FILES), number)
         return len(holding)
 
+    def _read(self, paths: list[str]) -> DataFrame:
+        """Some files of the table, with the columns that their folder names hold if it is partitioned."""
+        options = {"basePath": self.source} if files.is_folder(self.spark, self.source) else {}
+        rows = files.read_folders(self.spark, paths, self.schema, **options)
+        return rows.select(StructType.fromDDL(self.schema).names)
+
     def _landed_files(self) -> list[_File]:
         """The files that are there now. Only unknown ones are opened."""
         listed = self.spark.read.format("binaryFile").load(self.source)
@@ -108,7 +115,7 @@ class Inbox:
         known = {row.path: _File(*row) for row in self._files.rows().collect() if present.get(row.path) == row.stamp}
         if fresh := sorted(present.keys() - known.keys()):
             as_listed = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-            opened = files.read_folders(self.spark, fresh, self.schema).groupBy(as_listed)
+            opened = self._read(fresh).groupBy(as_listed)
             runs = opened.agg(F.unix_micros(F.max("run_at")), F.collect_set(F.expr(_RUN_HOUR)))
             known |= {path: _File(path, present[path], last, hours, hours) for path, last, hours in runs.collect()}
         return [known.get(path, _File(path, stamp, None, [], [])) for path, stamp in present.items()]

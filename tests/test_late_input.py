@@ -52,6 +52,15 @@ def test_late_pieces_of_stored_runs_are_appended_once_and_repeats_count(spark, d
         assert_rows(read_history(spark, history).select("flightid"), zip(["a", "a", "b", "ahead", "late", "older"]))
 
 
+def test_a_partitioned_table_with_runs_at_odd_minutes_is_taken_up_to_the_minute(spark, data_dir, tmp_path):
+    runs = frame(spark, "positions", [position("early", run=2.25), position("later", run=2.75)])
+    runs.coalesce(1).write.partitionBy("on_ground").parquet(table_path(data_dir, "positions"))
+    for hour, flights in ((2.5, ["early"]), (2.5, ["early"]), (2.75, ["early", "later"])):
+        schedule.append_landed(spark, data_dir, f"{tmp_path}/history", at(hour))
+        stored = read_history(spark, f"{tmp_path}/history").select("flightid", "on_ground")
+        assert_rows(stored, [(flight, 0) for flight in flights])
+
+
 def test_the_files_of_other_runs_are_not_opened_again(spark, data_dir, tmp_path):
     old = add_file(data_dir, "positions", [position("old")])
     schedule.append_landed(spark, data_dir, f"{tmp_path}/history", at(2))
