@@ -13,6 +13,8 @@ DEFAULT_SETTINGS = {
     # Batches and iterations repeat the same plans. These two let them reuse the code that was compiled for the first.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
+    # Join without sorting wherever every partition of one side has turned out to be at most this large.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Streaming state grows with the traffic of the last hours, so it is kept on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
