@@ -15,7 +15,7 @@ Pairs whose signatures share enough values are verified on the shingles themselv
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from skytally.llm.rows import identity, lookup_table, pack, unpack
+from skytally.llm.rows import identity, join_back, lookup_table, pack, unpack
 from skytally.llm.text import bind, shingles, terms
 
 SHINGLE_WORDS = 5
@@ -97,13 +97,12 @@ def _matches(documents: DataFrame, items: DataFrame, shingle_words: int, contain
         raise ValueError("Shingles need at least one word, and the containment must be above 0 and at most 1.")
     item_bytes = F.octet_length(F.array_join("item_shingles", "")) + 16 * F.col("size")
     items = lookup_table(_partitioned_items(items, shingle_words), "items", item_bytes)
-    candidates = lookup_table(_candidates(documents, items, containment), "candidate-items")
+    texts = documents.select("doc_id", "text", identity().alias("identity"))
     shared = F.size(F.array_intersect(shingles(terms("text"), F.col("width")), "item_shingles"))
     # As a filter the check would be copied into the join and computed twice.
     verified = F.filter(F.array(shared), lambda count: count >= F.col("size") - _may_lack(F.col("size"), containment))
     return (
-        documents.select("doc_id", "text", identity().alias("identity"))
-        .join(candidates, "identity")
+        join_back(texts, _candidates(documents, items, containment), "identity", "inner", "candidate-items")
         .join(items, "item")
         .select("doc_id", "identity", "item_id", "size", F.explode(verified).alias("shared"))
     )
@@ -131,4 +130,4 @@ def drop_contaminated(
 ) -> DataFrame:
     """The rows in which ``find_contamination`` finds no item. Rows that share an id are judged by their own text."""
     leaked = _matches(documents, items, shingle_words, containment).select("identity").distinct()
-    return unpack(pack(documents, identity=identity()).join(lookup_table(leaked, "leaked"), "identity", "left_anti"))
+    return unpack(join_back(pack(documents, identity=identity()), leaked, "identity", "left_anti", "leaked"))

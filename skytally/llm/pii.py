@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skytally.llm.mentions import KINDS, UNKNOWN, find_mentions
-from skytally.llm.rows import identity, lookup_table, pack, unpack
+from skytally.llm.rows import identity, join_back, lookup_table, pack, unpack
 from skytally.llm.text import bind, joined, merge_spans, shingles, terms
 from skytally.sources.workspace import materialize
 
@@ -120,8 +120,8 @@ def find_personal_data(documents: DataFrame, settings: Bootstrapping = Bootstrap
     finds = seeds.unionByName(mentions.where(F.col("kind") == UNKNOWN).join(discovered, "value"))
     find = F.struct("kind", "start", "end", "confidence").alias("find")
     ordered = F.sort_array(F.collect_list(F.struct("start", F.array_position(F.lit(KINDS), F.col("kind")), find)))
-    spans = lookup_table(finds.groupBy("identity").agg(ordered["find"].alias("spans")), "spans", 64 * F.size("spans"))
-    rows = pack(documents, identity=identity()).join(spans, "identity", "left")
+    spans = finds.groupBy("identity").agg(ordered["find"].alias("spans"))
+    rows = join_back(pack(documents, identity=identity()), spans, "identity", "left", "spans", 64 * F.size("spans"))
     return unpack(rows.withColumn("spans", F.coalesce("spans", F.array())), "spans")
 
 

@@ -1,9 +1,12 @@
 """Carrying a caller's rows through an operator, and joining results back to them."""
 
+from typing import Literal
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skytally.functions import ColumnOrName, as_column
+from skytally.llm import sieve
 from skytally.sources.workspace import materialize_and_measure
 
 LAST_ID = 2**63 - 1
@@ -31,14 +34,41 @@ def unpack(packed: DataFrame, *results: str) -> DataFrame:
     return packed.select(*(F.col("row")[name].alias(name) for name in names), *results)
 
 
+def _size(extra_bytes: Column | int) -> Column:
+    return F.coalesce(F.sum(F.zeroifnull(F.lit(extra_bytes).cast("long")) + _ROW_BYTES), F.lit(0))
+
+
 def lookup_table(rows: DataFrame, label: str, extra_bytes: Column | int = 0) -> DataFrame:
     """Store one side of a join, and mark it for broadcast if it measures at most ``MAX_BROADCAST_BYTES``.
 
     ``extra_bytes`` is the size of a row's strings and arrays. A larger table is shuffled, and since it comes straight
     from files, adaptive execution can split the other side's hot keys.
     """
-    stored, measured = materialize_and_measure(rows, label, size=F.sum(F.lit(extra_bytes).cast("long") + _ROW_BYTES))
-    return F.broadcast(stored) if (measured["size"] or 0) <= MAX_BROADCAST_BYTES else stored
+    stored, measured = materialize_and_measure(rows, label, size=_size(extra_bytes))
+    return F.broadcast(stored) if measured["size"] <= MAX_BROADCAST_BYTES else stored
+
+
+def join_back(
+    rows: DataFrame,
+    results: DataFrame,
+    key: str,
+    how: Literal["inner", "left", "left_anti"],
+    label: str,
+    extra_bytes: Column | int = 0,
+) -> DataFrame:
+    """Join narrow ``results`` to ``rows`` that carry texts, and shuffle as few of those as possible.
+
+    The results are stored and, like a ``lookup_table``, broadcast if they are small. Otherwise a Bloom filter of
+    their keys is, and only the rows that pass it are shuffled. Results too many for the filter take a plain join.
+    """
+    stored, measured = materialize_and_measure(results, label, size=_size(extra_bytes), keys=F.count("*"))
+    if measured["size"] <= MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(stored), key, how)
+    if measured["keys"] > sieve.MAX_KEYS:
+        return rows.join(stored, key, how)
+    possible, unmatched = sieve.sift(rows, stored, key, measured["keys"])
+    joined = possible.join(stored, key, how)
+    return joined if how == "inner" else joined.unionByName(unmatched, allowMissingColumns=True)
 
 
 def total_before(amount: ColumnOrName, groups: list[ColumnOrName], order: list[ColumnOrName]) -> Column:

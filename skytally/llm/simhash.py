@@ -24,7 +24,7 @@ from xxhash import xxh64_intdigest
 from skytally.functions import ColumnOrName
 from skytally.llm.arrays import expand_ranges, flatten, slices_by_cost, starts_of
 from skytally.llm.components import connected_components, spanning_stars
-from skytally.llm.rows import identity, lookup_table, pack, unpack
+from skytally.llm.rows import identity, join_back, lookup_table, pack, unpack
 from skytally.llm.text import utf8
 from skytally.sources.workspace import materialize, materialize_and_measure
 
@@ -198,10 +198,12 @@ def drop_near_duplicates(
     crowded = rows.groupBy("group").agg(F.min("identity").alias("first"), F.count("*").alias("rows")).where("rows > 1")
     members = rows.join(lookup_table(crowded, "groups"), "group")
     verdicts = members.groupBy("identity", (F.col("identity") == F.col("first")).alias("stays")).count()
-    surplus = lookup_table(verdicts.where(~F.col("stays") | (F.col("count") > 1)), "surplus")
+    surplus = materialize(verdicts.where(~F.col("stays") | (F.col("count") > 1)), "surplus")
 
     packed = pack(documents, identity=identity())
-    kept, repeated = packed.join(surplus, "identity", "left_anti"), surplus.where("stays")
+    kept = join_back(packed, surplus.select("identity"), "identity", "left_anti", "dropped")
+    repeated = surplus.where("stays").select("identity")
     if not repeated.isEmpty():
-        kept = kept.unionByName(packed.join(repeated, "identity", "left_semi").dropDuplicates(["identity"]))
+        copies = join_back(packed, repeated, "identity", "inner", "repeated")
+        kept = kept.unionByName(copies.dropDuplicates(["identity"]))
     return unpack(kept)

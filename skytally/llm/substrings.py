@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from skytally.llm.arrays import as_lists, as_structs
 from skytally.llm.relative_lz import anchor_runs, long_factors
-from skytally.llm.rows import LAST_ID, identity, lookup_table, pack, unpack
+from skytally.llm.rows import LAST_ID, identity, join_back, lookup_table, pack, unpack
 from skytally.llm.text import bind, joined, merge_spans, shingles, span, utf8, words
 from skytally.sources.workspace import materialize
 
@@ -96,11 +96,10 @@ def _blocks(documents: DataFrame, window: int, block_windows: int) -> DataFrame:
 
         return F.transform(F.sequence(stretch["start"], stretch["end"] - 1, F.lit(block_windows)), block)
 
-    stretches = lookup_table(_shared_stretches(documents, window), "shared-stretches", 32 * F.size("spans"))
+    texts = documents.select(_owner().alias("owner"), identity().alias("identity"), "text")
     blocks = bind(words("text"), lambda tokens: F.flatten(F.transform("spans", lambda stretch: cut(stretch, tokens))))
     return (
-        documents.select(_owner().alias("owner"), identity().alias("identity"), "text")
-        .join(stretches, "owner")
+        join_back(texts, _shared_stretches(documents, window), "owner", "inner", "stretches", 32 * F.size("spans"))
         .select("identity", F.inline(blocks))
         .where(F.col("length") >= window)
         .select(F.struct("identity.*", "start").alias("place"), "length", "text")
@@ -206,7 +205,7 @@ def remove_repeated_passages(
     rows are one document: each gets its result, and none counts as earlier than another. An empty table stays empty.
     """
     spans = _factors(documents, window, block_windows).groupBy("identity").agg(F.collect_set("span").alias("spans"))
-    spans = lookup_table(spans.withColumn("spans", merge_spans(F.col("spans"))), "repeats", 32 * F.size("spans"))
+    spans = spans.withColumn("spans", merge_spans(F.col("spans")))
     removed = F.col("removed_spans")
     gaps = F.zip_with(
         F.array_prepend(removed["end"], 0),
@@ -214,8 +213,7 @@ def remove_repeated_passages(
         lambda start, end: F.slice("words", start + 1, end - start),
     )
     rows = (
-        pack(documents, identity=identity())
-        .join(spans, "identity", "left")
+        join_back(pack(documents, identity=identity()), spans, "identity", "left", "repeats", 32 * F.size("spans"))
         .withColumns({"words": words("row.text"), "removed_spans": F.coalesce("spans", F.array())})
         .withColumn("n_words", F.size("words").cast("long"))
         .withColumn("n_removed", F.aggregate(removed, F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"]))
