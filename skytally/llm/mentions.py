@@ -11,6 +11,8 @@ from skytally.llm.text import bind
 
 UNKNOWN = "identifier"
 CONTEXT_CHARACTERS = 96
+# The end of a text that is about to quote the value of a credential, as in: api_key = "
+_OPENS_CREDENTIAL = r"""(?i)(?:passw(?:or)?d|secret|token|(?:api|access|secret)[ _-]?key)["']? *[:=] *["']\z"""
 
 
 def _digits(value: Column) -> Column:
@@ -63,9 +65,16 @@ KINDS = [rule.kind for rule in RULES]
 def _matches(rule: Rule, text: Column) -> Column:
     """All matches in order, each with its surroundings and the code points from the previous end to its own."""
 
-    def describe(gaps: Column) -> Column:
+    def describe(parts: Column) -> Column:
+        values, gaps = parts["values"], parts["gaps"]
+
+        def is_credential(value: Column, nth: Column) -> Column:
+            # A name such as api_key is itself a match, and so lies in front of the gap.
+            leading = (F.right(part, F.lit(CONTEXT_CHARACTERS)) for part in (F.get(values, nth - 1), gaps[nth]))
+            return value.rlike("[0-9]") & F.concat_ws("", *leading).rlike(_OPENS_CREDENTIAL)
+
         return F.transform(
-            F.regexp_extract_all(text, F.lit(rule.pattern), 0),
+            values,
             lambda value, nth: F.struct(
                 F.lit(rule.kind).alias("kind"),
                 nth.alias("nth"),
@@ -73,17 +82,21 @@ def _matches(rule: Rule, text: Column) -> Column:
                 F.when(rule.valid(value), value).alias("value"),
                 F.right(gaps[nth], F.lit(CONTEXT_CHARACTERS)).alias("before"),
                 F.left(gaps[nth + 1], F.lit(CONTEXT_CHARACTERS)).alias("after"),
+                is_credential(value, nth).alias("credential"),
             ),
         )
 
-    return F.when(text.rlike(rule.hallmark), bind(F.split(text, rule.pattern), describe)).otherwise(F.array())
+    found = F.regexp_extract_all(text, F.lit(rule.pattern), 0).alias("values")
+    split = F.struct(found, F.split(text, rule.pattern).alias("gaps"))
+    return F.when(text.rlike(rule.hallmark), bind(split, describe)).otherwise(F.array())
 
 
 def find_mentions(documents: DataFrame) -> DataFrame:
     """One row per mention: ``identity``, ``kind``, ``start``, ``end``, ``value`` and the text ``before`` and ``after``.
 
     Positions are code points from 0. Mentions of different rules may overlap, but an ``UNKNOWN`` one is reported only
-    where no other rule has found anything.
+    where no other rule has found anything. ``credential`` marks a value with a digit that is assigned, in quotes, to
+    a name such as ``password`` or ``api_key``.
     """
     by_document = Window.partitionBy("identity")
     so_far = (Window.unboundedPreceding, Window.currentRow)
@@ -103,5 +116,5 @@ def find_mentions(documents: DataFrame) -> DataFrame:
         .withColumn("start", F.col("end") - F.length("value"))
         .withColumn("overlaps", overlaps)
         .where(known | ~F.col("overlaps"))
-        .select("identity", "kind", "start", "end", "value", "before", "after")
+        .select("identity", "kind", "start", "end", "value", "before", "after", "credential")
     )

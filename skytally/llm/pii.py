@@ -1,9 +1,11 @@
 """Finding personal data by bootstrapping from what fixed rules recognise, in Spark SQL alone.
 
-Email addresses, IP addresses, card numbers and phone numbers are the seeds. The one or two words before or after a
-mention are its lexical patterns, such as ``reach me ___``. Patterns and distinct identifiers form a bipartite graph,
-on which confidence flows back and forth: a pattern is as good as the identifiers that fill it, and an identifier is as
-good as its confident patterns. What they discover vouches for further patterns in the next iteration, at a discount.
+The seeds are email addresses, IP addresses, card numbers, phone numbers, the values of credentials, and any identifiers
+that the caller already knows. The one or two words before or after a mention are its lexical patterns, such as
+``reach me ___``. Patterns and distinct identifiers form a bipartite graph, on which confidence flows back and forth: a
+pattern is as good as the identifiers that fill it, and an identifier is as good as its confident patterns. What they
+discover vouches for further patterns in the next iteration, at a discount.
+
 See Agichtein and Gravano, "Snowball" (2000), and Pantel and Pennacchiotti, "Espresso" (2006).
 """
 
@@ -43,6 +45,17 @@ class Discoveries(NamedTuple):
 _PATTERN = ["side", "cue"]
 
 
+def _seeded_mentions(documents: DataFrame, known: DataFrame | None) -> DataFrame:
+    """The mentions, each with whether its value is a ``seed``. A credential is one wherever it stands."""
+    mentions = materialize(find_mentions(documents), "mentions")
+    values = mentions.where("credential").select("value")
+    if known is not None:
+        values = values.union(known.select(F.col("value").cast("string")))
+    listed = lookup_table(values.distinct().withColumn("listed", F.lit(True)), "seeds", F.octet_length("value"))
+    is_seed = (F.col("kind") != UNKNOWN) | F.isnotnull("listed")
+    return mentions.join(listed, "value", "left").withColumn("seed", is_seed)
+
+
 def _pattern_occurrences(mentions: DataFrame) -> DataFrame:
     """A row for each mention and each of its patterns: the ``cue`` words and the ``side`` on which they stand."""
     context = mentions.withColumns({side: terms(side) for side in ("before", "after")})
@@ -54,12 +67,12 @@ def _pattern_occurrences(mentions: DataFrame) -> DataFrame:
         for side in ("before", "after")
         for width in (1, 2)
     )
-    return context.select("value", "kind", F.inline(F.array(*patterns))).where(F.isnotnull("cue"))
+    return context.select("value", "seed", F.inline(F.array(*patterns))).where(F.isnotnull("cue"))
 
 
 def _pattern_graph(documents: DataFrame, mentions: DataFrame, settings: Bootstrapping) -> DataFrame:
     """The edges between distinct identifiers and the patterns that are common and specific enough."""
-    edges = _pattern_occurrences(mentions).withColumn("seed", F.col("kind") != UNKNOWN).groupBy(*_PATTERN, "value")
+    edges = _pattern_occurrences(mentions).groupBy(*_PATTERN, "value")
     edges = materialize(edges.agg(F.max("seed").alias("seed"), F.count("*").alias("times")), "pattern-edges")
     filled = edges.groupBy(*_PATTERN).agg(F.count("*").alias("identifiers"), F.sum("times").alias("filled"))
     filled = materialize(filled.where(F.col("identifiers") >= settings.min_support), "supported-patterns")
@@ -102,22 +115,29 @@ def _bootstrap(documents: DataFrame, mentions: DataFrame, settings: Bootstrappin
     return Discoveries(patterns, identifiers)
 
 
-def discover_identifiers(documents: DataFrame, settings: Bootstrapping = Bootstrapping()) -> Discoveries:
-    """What bootstrapping learns from a corpus, for review."""
-    return _bootstrap(documents, materialize(find_mentions(documents), "mentions"), settings)
+def discover_identifiers(
+    documents: DataFrame, settings: Bootstrapping = Bootstrapping(), known: DataFrame | None = None
+) -> Discoveries:
+    """What ``find_personal_data`` learns from a corpus, for review."""
+    return _bootstrap(documents, _seeded_mentions(documents, known), settings)
 
 
-def find_personal_data(documents: DataFrame, settings: Bootstrapping = Bootstrapping()) -> DataFrame:
+def find_personal_data(
+    documents: DataFrame, settings: Bootstrapping = Bootstrapping(), known: DataFrame | None = None
+) -> DataFrame:
     """Add ``spans``: the ``kind``, ``start``, ``end`` and ``confidence`` of each find, by start and then by kind.
 
-    Every seed is a span with confidence 1. A discovered identifier is marked wherever it occurs, as the kind
-    ``identifier``. Positions are code points from 0, without the end. Null and empty texts have no spans, repeated
-    rows get the same spans, rows that share an id each get their own, and an empty table stays empty.
+    The column ``value`` of ``known`` lists further seeds, such as the customer numbers on file, from whose contexts
+    others of their sort are found. Those that are null, or not shaped like an identifier, have no effect.
+
+    Every seed is a span with confidence 1. Credentials, known and discovered identifiers are marked wherever they
+    occur, as the kind ``identifier``. Positions are code points from 0, without the end. Null and empty texts have no
+    spans, repeated rows get the same spans, rows that share an id each get their own, and an empty table stays empty.
     """
-    mentions = materialize(find_mentions(documents), "mentions")
+    mentions = _seeded_mentions(documents, known)
     discovered = _bootstrap(documents, mentions, settings).identifiers
-    seeds = mentions.where(F.col("kind") != UNKNOWN).withColumn("confidence", F.lit(1.0))
-    finds = seeds.unionByName(mentions.where(F.col("kind") == UNKNOWN).join(discovered, "value"))
+    seeds = mentions.where("seed").withColumn("confidence", F.lit(1.0))
+    finds = seeds.unionByName(mentions.where(~F.col("seed")).join(discovered, "value"))
     find = F.struct("kind", "start", "end", "confidence").alias("find")
     ordered = F.sort_array(F.collect_list(F.struct("start", F.array_position(F.lit(KINDS), F.col("kind")), find)))
     spans = finds.groupBy("identity").agg(ordered["find"].alias("spans"))

@@ -1,7 +1,8 @@
-"""Finding personal data. Every address, number and handle here is made up."""
+"""Finding personal data. Every address, number, handle and credential here is made up."""
 
 import hashlib
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from skytally.llm import queries
 from skytally.llm.pii import Bootstrapping, discover_identifiers, find_personal_data, redact
 from tests.compare import assert_rows, plan_of
 from tests.llm.brute_force import PERSONAL_DATA, personal_spans
-from tests.llm.corpora import assert_extras_survive, documents, prose, stored_rows, with_clashing_columns
+from tests.llm.corpora import assert_extras_survive, documents, prose, stored_rows, table, with_clashing_columns
 
 PIECES = [
     *("a.b@example.org", "x@y", "_@a.b_c@d.e", "10.0.0.1", "256.1.1.1", "0000000000001.2.3.4.5", "4111 1111 1111 1111"),
@@ -49,7 +50,9 @@ def test_the_sample_matches_brute_force_without_python(spark, larger_sample_dir)
     for doc_id, text in stored_rows(larger_sample_dir, "documents", "doc_id", "text"):
         spans = personal_spans(text)
         counts = [sum(span[0] == kind for span in spans) for kind in PERSONAL_DATA]
-        expected.append((doc_id, *counts, hashlib.sha256(listed(spans).encode()).hexdigest(), listed(spans)))
+        tokens = [("identifier", *match.span(1)) for match in re.finditer(r'(?i)token = "(\w+)', text)]
+        every = sorted(spans + tokens, key=lambda span: span[1])
+        expected.append((doc_id, *counts, hashlib.sha256(listed(spans).encode()).hexdigest(), listed(every)))
     assert_rows(found, expected)
     assert "Python" not in plan_of(found)
 
@@ -75,6 +78,21 @@ def test_discoveries_are_redacted_wherever_they_stand(spark, contacts):
     assert "@" not in text and text.count("[PII]") == 33 and "build-2024" in text and "v10.3.beta" in text
 
 
+def test_credentials_and_known_identifiers_lead_to_others_of_their_sort(spark):
+    mentions = [
+        *('api_key = "k3y-aaa"', "PASSWORD: 'k3y-bbb'", '"token":"k3y-ccc"', "token = next_1", 'token = "not_set"'),
+        *(f"bearer k3y-{letter * 3}" for letter in "abcd"),
+        *(f"customer KD-100{i}" for i in range(4)),
+        "invoice RE-2024",
+    ]
+    corpus = documents(spark, [(i, f"{prose(i, 9)} {text} {prose(-i, 1 + i)}") for i, text in enumerate(mentions)])
+    known = table(spark, [("KD-1000",), ("KD-1001",), ("KD-1002",), ("KD-1002",), (None,)], "value string")
+    rows = find_personal_data(corpus, Bootstrapping(iterations=1), known).collect()
+    found = [(row.text[span.start : span.end], span.confidence == 1) for row in rows for span in row.spans]
+    seeds = ["k3y-aaa", "k3y-bbb", "k3y-ccc"] * 2 + ["KD-1000", "KD-1001", "KD-1002"]
+    assert_rows(found, [*((value, True) for value in seeds), ("k3y-ddd", False), ("KD-1003", False)])
+
+
 def test_odd_rows(spark):
     long_runs = f"{'7' * 300_000} x {'a' * 300_000} @ {'b.' * 50_000} {'1 ' * 50_000}x me@example.org"
     texts = [(1, None), (2, ""), (None, "😀 1.2.3.4"), (3, "a@b.c"), (3, "a@b.c"), (3, "none"), (4, "a@b.c " * 20_000)]
