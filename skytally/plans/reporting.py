@@ -83,17 +83,22 @@ def month_to_date(snapshots: DataFrame, as_of: datetime) -> DataFrame:
     return clean_flights(snapshots.where(F.col("time").between(*bounds))).where(F.col("time").isNotNull())
 
 
-def refresh_month_to_date(snapshots: DataFrame, results_root: str, as_of: datetime) -> None:
-    """Recompute the answers for the month so far and save them in place of this run's earlier ones.
+def save_month_answers(tallied: DataFrame, results_root: str, as_of: datetime) -> None:
+    """Save the answers from a tally of the month so far in place of this run's earlier ones.
 
     Raises ``EmptyMonthError``, and writes nothing, if the month has no rows yet.
     """
-    answers, written = counted_answers(tally(month_to_date(snapshots, as_of), rescan=True)), Observation()
+    answers, written = counted_answers(tallied), Observation()
     write_results(answers.observe(written, F.count("*").alias("rows")), results_root, as_of)
     if not written.get["rows"]:
         raise EmptyMonthError(f"No snapshots from {month_start(as_of):%Y-%m-%d} through {as_utc(as_of):%Y-%m-%d %H:%M}")
 
 
+def refresh_month_to_date(snapshots: DataFrame, results_root: str, as_of: datetime) -> None:
+    """Recompute the month so far from ``snapshots``, and save its answers as ``save_month_answers`` does."""
+    save_month_answers(tally(month_to_date(snapshots, as_of), rescan=True), results_root, as_of)
+
+
 def backfill_monthly_answers(snapshots: DataFrame, path: str) -> DataFrame:
     """Recompute every month of ``snapshots`` per zone and worldwide; replace those months and return the table.
 

@@ -10,8 +10,9 @@ from skytally.functions.times import as_utc
 from skytally.operators.enrich import enrich_flights
 from skytally.plans.extraction import Extraction, ExtractionFolders
 from skytally.plans.lookup_tables import load_lookups, load_zones
-from skytally.plans.reporting import publish_report, refresh_month_to_date
-from skytally.sources.history import finish_rewrites, read_history, store_batch
+from skytally.plans.reporting import publish_report, save_month_answers
+from skytally.plans.tallies import month_tally
+from skytally.sources.history import finish_rewrites, store_batch
 from skytally.sources.inbox import Inbox, Load
 from skytally.sources.results import read_results
 from skytally.sources.run_log import RunLog
@@ -66,11 +67,11 @@ def append_responses(
 
 
 def answer_month(spark: SparkSession, history_root: str, results_root: str, as_of: datetime) -> DataFrame:
-    """Save and return the month-to-date answers, with their text report, from only that month's folders."""
+    """Save and return the month-to-date answers, with their text report. Earlier days come from stored tallies."""
     as_of = as_utc(as_of)
     with RunLog(spark, history_root).outcome_of(ANSWER, as_of):
         finish_rewrites(spark, history_root)
-        refresh_month_to_date(read_history(spark, history_root, (as_of.year, as_of.month)), results_root, as_of)
+        save_month_answers(month_tally(spark, history_root, as_of), results_root, as_of)
         publish_report(spark, results_root, as_of)
     return read_results(spark, results_root, as_of).drop("run_date")
 

@@ -4,10 +4,14 @@ It comes in two forms: Parquet, which the scheduled jobs load batch by batch, an
 Undated rows are kept, in the folders of the null date.
 """
 
+import hashlib
 import re
+from collections import defaultdict
 from datetime import date
+from typing import NamedTuple
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skytally import schemas
@@ -18,6 +22,8 @@ from skytally.sources.versioned import VersionedTable
 FOLDERS = ("zone", "year", "month", "day")
 _BATCH_FOLDERS = (*FOLDERS, "batch")
 _DAY_FOLDER = re.compile(r"/year=([1-9]\d{3})/month=(\d+)/day=(\d+)/batch=[^/]*$")
+_LOAD_FILE = re.compile(r"/zone=[^/]*/year=\d+/month=\d+/day=(\d+)/batch=([^/]*)/[^/]+$")
+_COMPACTED_FILE = re.compile(r"/_compacted/days/part=\d{6}(\d\d)/.+$")
 _MERGED = "_MERGED"
 _FOLDER_SCHEMA = "zone string, year int, month int, day int, batch string"
 # Rows from the feed have a run_at and rows from snapshot files a file_path. backfilled marks arrivals added later.
@@ -100,6 +106,31 @@ def read_history(spark: SparkSession, root: str, month: Month | None = None) ->
     return files.read_partitions(spark, root, _folders_of(month), _HISTORY_SCHEMA)
 
 
+class Piece(NamedTuple):
+    """What one load has added to a day of the month, or a whole compacted day. ``stamp`` changes with its files."""
+
+    day: int
+    name: str
+    stamp: str
+
+
+def stamped_pieces(month: DataFrame) -> tuple[list[Piece], Column]:
+    """The pieces of one month from ``read_history``, and the name of the piece that a row belongs to.
+
+    No file is opened: every write gives its files new names, so the listing alone shows what has changed.
+    """
+    paths = sorted(month.inputFiles())
+    compacted = {int(found[1]) for found in map(_COMPACTED_FILE.search, paths) if found}
+    digests = defaultdict(hashlib.sha256)
+    for found in filter(None, (_LOAD_FILE.search(path) or _COMPACTED_FILE.search(path) for path in paths)):
+        day = int(found[1])
+        # A load's name is escaped once as a folder name, and once more in the file's URI.
+        name = f"{day}" if day in compacted else f"{day}/{unquote(unquote(found[2]))}"
+        digests[day, name].update(found[0].encode())
+    name_of_row = F.concat_ws("/", "day", F.when(~F.col("day").isin(compacted), F.col("batch")))
+    return [Piece(day, name, digest.hexdigest()) for (day, name), digest in digests.items()], name_of_row
+
+
 def compact_history(spark: SparkSession, root: str, before: date) -> None:
     """Merge the many small loads of each day before ``before`` into a few large files.
 
