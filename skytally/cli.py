@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from skytally.catalog import all_queries
 from skytally.functions.times import as_utc
 from skytally.plans import archive_import, current_state, extraction, lookup_tables, maintenance, reporting, schedule
-from skytally.plans.lookup_tables import load_lookups, load_zones
+from skytally.plans.lookup_tables import load_lookups, load_zones, lookup_reader
 from skytally.session import build_session
 from skytally.sources import feeds
 from skytally.sources.archive import EmptyMonthError, scan_whole_files
@@ -146,8 +146,7 @@ def stream(
     zones, details = load_zones(spark, data), partial(read_table, spark, data, "flight_details")
     match job:
         case "ingest":
-            lookups = partial(load_lookups, spark, data)
-            ingest.incremental_ingest(landed(), zones, details, lookups, output, every=every)
+            ingest.incremental_ingest(landed(), zones, details, lookup_reader(spark, data), output, every=every)
         case "capped":
             ingest.capped_ingest(landed(), zones, details, output, every=every)
         case "intake":

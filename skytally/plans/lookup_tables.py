@@ -3,6 +3,9 @@
 A new table takes the place of the old one in a single step, so jobs that are reading it are not disturbed.
 """
 
+from collections.abc import Callable
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 
 from skytally.operators.enrich import Lookups
@@ -11,6 +14,7 @@ from skytally.sources import files
 from skytally.sources.feeds import scan_airlines, scan_airports, zone_catalog
 from skytally.sources.tables import read_table, read_tables, table_path
 from skytally.sources.versioned import VersionedTable
+from skytally.sources.workspace import materialize
 
 
 class EmptyLookupError(ValueError):
@@ -61,6 +65,22 @@ def load_lookups(spark: SparkSession, data_dir: str) -> Lookups:
     return Lookups.build(*read_tables(spark, data_dir, "airports", "countries", "airlines"))
 
 
+def lookup_reader(spark: SparkSession, data_dir: str) -> Callable[[], Lookups]:
+    """``load_lookups`` for a long-running job: the tables are built and stored once per version of their files."""
+    version, stored = None, None
+
+    def read() -> Lookups:
+        nonlocal version, stored
+        lookups = load_lookups(spark, data_dir)
+        sources = {*lookups.airports.inputFiles(), *lookups.airlines.inputFiles()}
+        if (present := {source: files.stamp(spark, unquote(source)) for source in sources}) != version:
+            stored = Lookups(materialize(lookups.airports, "airports"), materialize(lookups.airlines, "airlines"))
+            version = present
+        return stored
+
+    return read
+
+
 def load_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """The zones of a data folder, or the nine default zones if it has none of its own."""
     has_own = files.exists(spark, table_path(data_dir, "zones"))

@@ -47,6 +47,13 @@ def size(spark: SparkSession, path: str) -> int:
     return file_system.getFileStatus(target).getLen()
 
 
+def stamp(spark: SparkSession, path: str) -> tuple[int, int]:
+    """The length of a file and when it was last written, which tell whether it has changed."""
+    file_system, target = _locate(spark, path)
+    status = file_system.getFileStatus(target)
+    return status.getLen(), status.getModificationTime()
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file; fail if it is there already."""
     file_system, target = _locate(spark, path)

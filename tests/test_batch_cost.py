@@ -7,11 +7,11 @@ from unittest.mock import patch
 import pyarrow.parquet as pq
 import pytest
 
-from skytally.plans import current_state
+from skytally.plans import current_state, lookup_tables
 from skytally.sources import files, versioned
 from skytally.sources.feeds import stream_landed
 from skytally.streaming import aggregates, ground_events, pairing
-from tests.builders import detail, epoch, frame, land, position
+from tests.builders import WORLD, detail, epoch, frame, land, position, write_tables
 from tests.compare import assert_rows
 
 
@@ -61,6 +61,13 @@ def test_a_merge_writes_its_own_flights_and_compacts_now_and_then(spark, tmp_pat
     assert_rows(latest.where("id = 'parked'").select("first_time", "time"), [(epoch(0), epoch(17))])
 
 
+def test_lookups_are_built_again_only_when_their_files_change(spark, tmp_path):
+    read = lookup_tables.lookup_reader(spark, write_tables(tmp_path / "my data", **WORLD))
+    assert read() is read()
+    write_tables(tmp_path / "my data", **WORLD | {"airlines": [(0, "Renamed", "AA", "AAA")]})
+    assert_rows(read().airlines.where("icao = 'AAA'").select("name"), [("Renamed",)])
+
+
 def test_a_table_lists_only_its_newest_versions(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(versioned, "_SHELF_SIZE", 3)
     table, listed, glob = versioned.VersionedTable(spark, str(tmp_path), "id bigint"), [], files.glob
