@@ -33,6 +33,7 @@ def test_operators_keep_odd_rows_and_columns_on_both_sides_of_the_sieve(spark, m
     monkeypatch.setattr(rows, "MAX_BROADCAST_BYTES", -1)
     # The address is made up for the test.
     texts = [(1, None), (2, prose(1, 30)), (3, prose(1, 30)), (None, "ann@example.org"), (4, prose(2, 30))]
+    texts.append(texts[1])
     corpus = with_clashing_columns(documents(spark, texts))
     distinct = drop_near_duplicates(corpus)
     assert_rows(distinct.select("doc_id"), [(1,), (2,), (None,), (4,)])
@@ -40,4 +41,4 @@ def test_operators_keep_odd_rows_and_columns_on_both_sides_of_the_sieve(spark, m
     clean = drop_contaminated(corpus, table(spark, [(1, prose(1, 12))], "item_id long, text string"))
     assert_rows(clean.select("doc_id"), [(1,), (None,), (4,)])
     found = find_personal_data(corpus).select("doc_id", F.size("spans"))
-    assert_rows(found, [(1, 0), (2, 0), (3, 0), (None, 1), (4, 0)])
+    assert_rows(found, [(1, 0), (2, 0), (2, 0), (3, 0), (None, 1), (4, 0)])
