@@ -27,6 +27,8 @@ MIN_BUCKET_ROWS = 32
 FOCUS_COORDINATES = 4
 # Below this cosine the feasible ranges span nearly a whole bucket, and one dense product is cheaper than scanning them.
 COORDINATE_PRUNING_FROM = 0.75
+# Queries are routed by the longest vectors of at most this many stretches of consecutive blocks.
+MAX_ROUTING_STEPS = 4096
 
 _NO_FLOOR = -(2**63)
 # Every bound is widened by this much, so that rounding never prunes a tie.
@@ -164,6 +166,24 @@ def _with_lengths(rows: DataFrame) -> DataFrame:
     return measured.dropna(subset=["id", "length"])
 
 
+def _last_block_reaching(later: DataFrame, first_block: int, blocks: int, length: Column) -> Column:
+    """The block beyond which none of the ``later`` vectors has ``length``; ``first_block`` if none of them has.
+
+    The answer is rounded up to the end of a stretch, which bounds the routing table and can only add blocks to search.
+    """
+    stretch = F.floor(F.col("block") / math.ceil(blocks / MAX_ROUTING_STEPS))
+    steps = later.groupBy(stretch).agg(F.max("block").alias("last"), F.max("length").alias("longest"))
+    steps = steps.toArrow().sort_by("last")
+    numbers = np.append(first_block, steps["last"].to_numpy()).astype(np.int32)
+    falling = -steps["longest"].to_numpy() * (1 + _SLACK)
+
+    @F.arrow_udf("int")
+    def last_block(lengths: pa.Array) -> pa.Array:
+        return pa.array(numbers[np.searchsorted(falling, -lengths.to_numpy(), side="right")])
+
+    return last_block(length)
+
+
 def top_inner_products(queries: DataFrame, vectors: DataFrame, k: int, block_rows: int = 4096) -> DataFrame:
     """For each query the ``k`` vectors with the highest inner product: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
@@ -181,25 +201,20 @@ def top_inner_products(queries: DataFrame, vectors: DataFrame, k: int, block_row
     query_blocks = max(1, math.ceil(query_facts["rows"] / block_rows))
     blocks = max(1, math.ceil(vectors.count() / block_rows))
     held = _with_lengths(vectors).repartitionByRange(blocks, F.desc("length"), "id")
-    held = materialize(held.withColumn("block", F.spark_partition_id()), "vector-blocks")
-    longest_of_block = dict(held.groupBy("block").agg(F.max("length")).collect()) or {0: 0.0}
-    first_block, *later_blocks = sorted(longest_of_block)
-    if (query_facts["longest"] or 0) * longest_of_block[first_block] >= 2**63:
+    held, vector_facts = materialize_and_measure(
+        held.withColumn("block", F.spark_partition_id()), "vector-blocks", first=F.min("block"), longest=F.max("length")
+    )
+    first_block = vector_facts["first"] or 0
+    if (query_facts["longest"] or 0) * (vector_facts["longest"] or 0) >= 2**63:
         raise ValueError("The inner products may exceed 64 bits; quantise the vectors with a smaller scale.")
 
     opening = asked.withColumns({"block": F.lit(first_block), "floor": F.lit(_NO_FLOOR)})
     leaders = materialize(_search_tiles(opening, held.where(F.col("block") == first_block), query_blocks, k), "leaders")
     floors = leaders.groupBy(F.col("query_id").alias("id")).agg(F.when(F.count("*") == k, F.min("score")).alias("kth"))
-    numbers = np.array([first_block, *later_blocks], np.int32)
-    falling = -np.array([longest_of_block[block] for block in later_blocks]) * (1 + _SLACK)
-
-    @F.arrow_udf("int")
-    def last_block_reaching(length: pa.Array) -> pa.Array:
-        return pa.array(numbers[np.searchsorted(falling, -length.to_numpy(), side="right")])
-
     routed = asked.join(floors, "id", "left").withColumn("floor", F.coalesce("kth", F.lit(_NO_FLOOR))).drop("kth")
-    routed = routed.withColumn("last", last_block_reaching(F.col("floor") / F.greatest("length", F.lit(1.0))))
-    routed, reach = materialize_and_measure(routed, "routed-queries", last=F.max("last"))
+    shortest = F.col("floor") / F.greatest("length", F.lit(1.0))
+    last = _last_block_reaching(held.where(F.col("block") > first_block), first_block, blocks, shortest)
+    routed, reach = materialize_and_measure(routed.withColumn("last", last), "routed-queries", last=F.max("last"))
     travelling = routed.where(F.col("last") > first_block)
     travelling = travelling.withColumn("block", F.explode(F.sequence(F.lit(first_block + 1), "last")))
     reached = held.where(F.col("block").between(first_block + 1, reach["last"] or 0))

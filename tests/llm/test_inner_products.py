@@ -28,7 +28,9 @@ def test_the_sample_matches_brute_force(spark, sample_dir):
     assert_rows(queries.inner_product_search(spark, sample_dir), expected)
 
 
-def test_many_blocks_of_varied_length_match_brute_force(spark):
+@pytest.mark.parametrize("routing_steps", [3, inner_products.MAX_ROUTING_STEPS])
+def test_many_blocks_of_varied_length_match_brute_force(spark, monkeypatch, routing_steps):
+    monkeypatch.setattr(inner_products, "MAX_ROUTING_STEPS", routing_steps)
     vectors = list(enumerate(clustered(600, 1.0).tolist() + [[90, 0, 0, 0, 0, 5]] * 300 + [[0] * 6] * 10))
     found = top_inner_products(table(spark, vectors[::7], SCHEMA), table(spark, vectors, SCHEMA), 4, block_rows=100)
     assert_rows(found, top_products(vectors[::7], vectors, 4))
