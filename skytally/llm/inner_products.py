@@ -75,8 +75,9 @@ def _prune_by_length(queries: Vectors, floors: np.ndarray, bucket: Vectors, k: i
     exact_type = np.float64 if queries.lengths.max() * bucket.lengths[0] < 2**52 else np.int64
     products = (queries.values.astype(exact_type) @ prefix.T.astype(exact_type)).astype(np.int64)
     if len(prefix) > k and floors.min() == _NO_FLOOR:
-        # One more than k, because a query's own vector may be among the best.
-        floors = np.maximum(floors, np.partition(products, -k - 1, axis=1)[:, -k - 1])
+        # Rows with the query's own id, however many, are no results and must not raise its floor.
+        others = np.where(queries.ids[:, None] == bucket.ids[: len(prefix)], _NO_FLOOR, products)
+        floors = np.maximum(floors, np.partition(others, -k, axis=1)[:, -k])
     asking, found = np.nonzero(products >= floors[:, None])
     return asking, found, products[asking, found]
 

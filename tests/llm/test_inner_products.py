@@ -55,6 +55,18 @@ def test_both_kinds_of_pruning_are_used_and_lose_nothing(monkeypatch, spread):
     assert 0 < sum(done for done, _ in verified) < 0.2 * sum(possible for _, possible in verified)
 
 
+@pytest.mark.parametrize("copies", [2, 3, 6])
+@pytest.mark.parametrize("count", [4, 500, 2000])
+def test_copies_of_a_query_row_do_not_push_out_its_neighbours(count, copies):
+    ids = np.append(np.zeros(copies - 1, np.int64), np.arange(count))
+    values = np.random.default_rng(0).choice([-9, 9], (count, 32))[ids]
+    vectors, rows = Vectors(ids, values, np.linalg.norm(values, axis=1)), list(zip(ids.tolist(), values.tolist()))
+    asked = slice(copies - 1, copies + 1)
+    best = search_block(vectors.take(asked), np.full(2, -(2**63)), vectors, 5)
+    expected = [(query, found, score) for query, _, found, score in top_products(rows[asked], rows, 5)]
+    assert list(zip(best.queries, best.ids, best.scores)) == expected
+
+
 def test_odd_vectors(spark):
     usable = [(1, [2**30, 1]), (2, [2**30, 2]), (3, [-5]), (4, []), (5, [1, 1, 7]), (5, [1, 1, 7])]
     rows = with_clashing_columns(table(spark, [*usable, (None, [9]), (6, None), (7, [1, None])], SCHEMA))
