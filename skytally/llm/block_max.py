@@ -1,7 +1,8 @@
 """An inverted index over sparse non-negative vectors that finds the highest dot products exactly.
 
-The indexed vectors are cut into blocks, and every term records its greatest weight in each block. These maxima bound
-what a block can score for a query. Blocks are read from the highest bound down, until none can match the k-th best
+The indexed vectors are cut into blocks, and every common term records its greatest weight in each block. The other
+terms have short postings, which are read whole. Their scores and these maxima bound what a block can score for a
+query. The blocks with the highest bounds are read first, and the others only if they can still match the k-th best
 score. See Ding and Suel, "Faster top-k document retrieval using block-max indexes" (2011).
 """
 
@@ -9,11 +10,16 @@ from typing import NamedTuple
 
 import numpy as np
 
-from skytally.llm.arrays import TopK, expand_ranges, slices_by_cost, starts_of
+from skytally.llm.arrays import TopK, expand_ranges, starts_of
 
+# Blocks grow beyond this size where there would otherwise be more than MAX_BLOCKS.
 BLOCK_SIZE = 64
+MAX_BLOCKS = 128
+# The weights of this many terms are kept as a dense matrix per block. That changes the speed and not the result.
+COMMON_TERMS = 512
 SCORE_DIGITS = 12
-_CELLS_AT_ONCE = 2**20
+_OPENING_BLOCKS = 4
+_CELLS_AT_ONCE = 2**22
 
 
 class SparseRows(NamedTuple):
@@ -32,47 +38,88 @@ class SparseRows(NamedTuple):
         return SparseRows(self.terms[positions], self.weights[positions], self.sizes[rows])
 
 
+def _joined(values: np.ndarray, parts: list[slice]) -> np.ndarray:
+    """The parts one after the other; for many short ones this is quicker than ``np.concatenate``."""
+    return np.frombuffer(b"".join(map(values.data.__getitem__, parts)), values.dtype)
+
+
 class BlockMaxIndex:
-    """Postings sorted by term and block. Vectors that are alike should be adjacent, which keeps the bounds tight."""
-
-    def __init__(self, vectors: SparseRows, ids: np.ndarray, term_count: int):
-        self.blocks = max(1, -(-len(ids) // BLOCK_SIZE))
-        self.ids = ids
-        rows, _ = vectors.entries(np.arange(len(ids)))
-        lists = vectors.terms * self.blocks + rows // BLOCK_SIZE
-        order = np.argsort(lists, kind="stable")
-        self.members, self.weights = (rows % BLOCK_SIZE)[order].astype(np.uint8), vectors.weights[order]
-        self.offsets = np.searchsorted(lists[order], np.arange(term_count * self.blocks + 1)).astype(np.int32)
-        self.maxima = np.zeros((term_count, self.blocks))
-        np.maximum.at(self.maxima.ravel(), lists, vectors.weights)
-
-    def _score_blocks(self, queries: SparseRows, asking: np.ndarray, blocks: np.ndarray) -> np.ndarray:
-        """The exact scores of all members of a block, for pairs of a query and a block."""
-        pairs, entries = queries.entries(asking)
-        lists = queries.terms[entries] * self.blocks + blocks[pairs]
-        owners, postings = expand_ranges(self.offsets[lists], self.offsets[lists + 1] - self.offsets[lists])
-        products = queries.weights[entries[owners]] * self.weights[postings]
-        scores = np.bincount(pairs[owners] * BLOCK_SIZE + self.members[postings], products, len(asking) * BLOCK_SIZE)
-        return scores.round(SCORE_DIGITS).reshape(-1, BLOCK_SIZE)
+    """Weights are stored in single precision and summed in double.
+
+    Vectors that are alike should be adjacent in ``order``, which keeps the bounds tight.
+    """
+
+    def __init__(self, vectors: SparseRows, ids: np.ndarray, term_count: int, order: np.ndarray | None = None):
+        order = np.arange(len(ids)) if order is None else order
+        self.ids, self.size = ids[order], max(BLOCK_SIZE, -(-len(ids) // MAX_BLOCKS))
+        self.blocks = max(1, -(-len(ids) // self.size))
+        holders = np.zeros(term_count, np.int64)
+        np.add.at(holders, vectors.terms, 1)
+        common = np.argsort(-holders, kind="stable")[:COMMON_TERMS]
+        self.columns = np.full(term_count, -1, np.int32)
+        self.columns[common], holders[common] = np.arange(len(common)), 0
+        self.common = np.zeros((self.blocks, len(common), self.size), np.float32)
+        self.offsets = np.append(0, np.cumsum(holders))
+        self.members = np.empty(self.offsets[-1], np.min_scalar_type(len(ids)))
+        self.weights = np.empty(self.offsets[-1], np.float32)
+        free = self.offsets[:-1].copy()
+        for block in range(self.blocks):
+            self._fill(block, vectors.take(order[block * self.size : (block + 1) * self.size]), free)
+        self.maxima = self.common.max(axis=2).T
+
+    def _fill(self, block: int, vectors: SparseRows, free: np.ndarray) -> None:
+        """Enter the vectors of one block, and advance ``free``, the next place in the postings of each term."""
+        members, columns = np.repeat(np.arange(len(vectors.sizes)), vectors.sizes), self.columns[vectors.terms]
+        common, rare = np.flatnonzero(columns >= 0), np.flatnonzero(columns < 0)
+        self.common[block, columns[common], members[common]] = vectors.weights[common]
+        rare = rare[np.argsort(vectors.terms[rare], kind="stable")]
+        terms = vectors.terms[rare]
+        places = free[terms] + np.arange(len(terms)) - np.searchsorted(terms, terms)
+        self.members[places], self.weights[places] = block * self.size + members[rare], vectors.weights[rare]
+        np.add.at(free, terms, 1)
+
+    def _score_postings(self, queries: SparseRows) -> np.ndarray:
+        """What the terms that are not common add to each score, by query, block and member."""
+        scores = np.zeros((len(queries.sizes), self.blocks * self.size))
+        firsts, lasts = self.offsets[queries.terms], self.offsets[queries.terms + 1]
+        lengths = lasts - firsts
+        for row, start, size in zip(scores, starts_of(queries.sizes), queries.sizes):
+            entries = start + np.flatnonzero(lengths[start : start + size])
+            if lists := list(map(slice, firsts[entries].tolist(), lasts[entries].tolist())):
+                products = np.repeat(queries.weights[entries], lengths[entries])
+                products *= _joined(self.weights, lists)
+                np.add.at(row, _joined(self.members, lists).astype(np.intp), products)
+        return scores.reshape(-1, self.blocks, self.size)
+
+    def _score_blocks(self, common: np.ndarray, asking: np.ndarray, block: int) -> np.ndarray:
+        """What the common terms add to the scores of all members of a block, for the queries ``asking``."""
+        return common[asking] @ self.common[block].astype(np.float64)
 
     def _search(self, queries: SparseRows, k: int) -> TopK:
-        best = TopK(k, np.full(len(queries.sizes), 10.0**-SCORE_DIGITS))
-        bounds = np.add.reduceat(self.maxima[queries.terms] * queries.weights[:, None], starts_of(queries.sizes))
-        schedule = np.argsort(-bounds, axis=1)
-        bounds = np.take_along_axis(bounds, schedule, axis=1) + 10.0**-SCORE_DIGITS
-        read = 0
-        while read < self.blocks:
-            # All queries advance together, by twice as many blocks each time.
-            asking, steps = np.nonzero(bounds[:, read : 2 * read + 1] >= best.floors[:, None])
-            if not len(asking):
-                break
-            blocks = schedule[asking, read + steps]
-            for part in slices_by_cost(queries.sizes[asking] * BLOCK_SIZE, _CELLS_AT_ONCE):
-                scores = self._score_blocks(queries, asking[part], blocks[part])
-                pairs, members = np.nonzero(scores >= best.floors[asking[part], None])
-                ids = self.ids[blocks[part][pairs] * BLOCK_SIZE + members]
-                best.offer(asking[part][pairs], ids, scores[pairs, members])
-            read = 2 * read + 1
+        count, least = len(queries.sizes), 10.0**-SCORE_DIGITS
+        owners, columns = np.repeat(np.arange(count), queries.sizes), self.columns[queries.terms]
+        common = np.zeros((count, len(self.maxima)))
+        common[owners[columns >= 0], columns[columns >= 0]] = queries.weights[columns >= 0]
+        partial = self._score_postings(queries)
+        bounds = common @ self.maxima + partial.max(axis=2)
+        opening = np.argsort(np.argsort(-bounds, axis=1), axis=1) < _OPENING_BLOCKS
+
+        # Each query's best k scores so far, with the lowest of them in front.
+        leaders, found = np.full((count, k), least), []
+        for due in (opening & (bounds > 0), ~opening & (bounds > 0)):
+            for block in np.argsort(-bounds.sum(axis=0)):
+                asking = np.flatnonzero(due[:, block] & (bounds[:, block] + least >= leaders[:, 0]))
+                if not len(asking):
+                    continue
+                scores = self._score_blocks(common, asking, block) + partial[asking, block]
+                rising = scores.max(axis=1) + least >= leaders[asking, 0]
+                asking, scores = asking[rising], scores[rising].round(SCORE_DIGITS)
+                leaders[asking] = np.partition(np.hstack([leaders[asking], scores]), -k, axis=1)[:, -k:]
+                pairs, members = np.nonzero(scores >= leaders[asking, :1])
+                found.append((asking[pairs], self.ids[block * self.size + members], scores[pairs, members]))
+        best = TopK(k, leaders[:, 0])
+        if found:
+            best.offer(*map(np.concatenate, zip(*found)))
         return best
 
     def search(self, queries: SparseRows, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -81,10 +128,10 @@ class BlockMaxIndex:
         Scores are compared at ``SCORE_DIGITS`` digits. Where fewer vectors share a term, the rest is id -1, score 0.
         """
         ids, scores = np.full((len(queries.sizes), k), -1), np.zeros((len(queries.sizes), k))
-        with_terms = np.flatnonzero(queries.sizes)
-        for part in slices_by_cost(queries.sizes[with_terms] * self.blocks, _CELLS_AT_ONCE):
-            best = self._search(queries.take(with_terms[part]), k)
+        with_terms, step = np.flatnonzero(queries.sizes), max(1, _CELLS_AT_ONCE // (MAX_BLOCKS * self.size))
+        for start in range(0, len(with_terms), step):
+            best = self._search(queries.take(with_terms[start : start + step]), k)
             ranks = np.arange(len(best.queries)) - np.searchsorted(best.queries, best.queries)
-            rows = with_terms[part][best.queries]
+            rows = with_terms[start + best.queries]
             ids[rows, ranks], scores[rows, ranks] = best.ids, best.scores
         return ids, scores

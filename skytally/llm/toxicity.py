@@ -1,24 +1,26 @@
 """Scoring toxicity by the votes of the nearest labelled examples under exact TF-IDF cosine.
 
-Abuse is a few words in an otherwise ordinary text, so over the full vocabulary the nearest examples share a text's
-topic and not its label. As is usual for nearest-neighbour text classification, the vocabulary is therefore selected:
-a word or stem that is clearly more common in toxic examples is a term of its own, a *marker*, and all others count as
-one further term. Spark finds the markers, counts their document frequencies over the whole corpus and reduces every
-text to them. Tasks then search a block-max index of the examples, so scoring needs no shuffle.
+Every word and stem is a dimension of its own. But abuse is a few words in an otherwise ordinary text, so with plain
+weights the nearest examples share a text's topic and not its label. A term that is clearly more common in toxic
+examples, a *marker*, therefore has its full weight, and the others a part that grows with the evidence against them.
+Spark finds the markers and counts document frequencies over the whole corpus. Tasks then search a block-max index of
+the examples for each text, so scoring needs no shuffle.
 """
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from skytally.llm.arrays import as_lists, as_structs
+from skytally.llm.arrays import as_lists, as_structs, flatten, slices_by_cost, starts_of
 from skytally.llm.block_max import BlockMaxIndex, SparseRows
 from skytally.llm.labels import labelled_sample
 from skytally.llm.rows import pack, unpack
+from skytally.llm.shared import Shared
 from skytally.llm.text import bind, shingles, terms
 from skytally.sources.workspace import materialize, materialize_and_measure
 
@@ -27,33 +29,54 @@ from skytally.sources.workspace import materialize, materialize_and_measure
 MIN_LIFT = 5.0
 MIN_G_STATISTIC = 10.83
 MIN_MARKERS = 16
+# The part of its weight that any other term keeps, from no evidence up to that which the G-test asks for.
+EMPHASIS = (0.1, 0.5)
 # Longer words also count by their first letters, so that a form of a word that no example has is still recognised.
 STEM_LENGTHS = (4, 6)
 
 _TIE_BREAK = 1e-3
 _NO_DISTANCE = 0.01
+_SORTING_TERMS = 8
+_WORDS_AT_ONCE = 2**18
+_TERMS_PER_FETCH = 2**20
 _VERDICT = "vote double, score double, evidence array<struct<doc_id: long, toxic: int, similarity: double>>"
 
 
 class TermSpace(NamedTuple):
-    """The markers, and the inverse document frequency of each of them and, last, of all other words together."""
+    """All terms of the examples, markers first. ``idf`` and ``emphasis`` end with the value for any unknown term."""
 
+    vocabulary: pa.Array
     markers: list[str]
+    emphasis: np.ndarray
     idf: np.ndarray
 
-    def vectors(self, profiles: pa.StructArray) -> SparseRows:
-        """Unit vectors with weights ``(1 + ln tf) * idf``. A text without words has no terms."""
-        found, others = profiles.field("markers"), profiles.field("other_words").to_numpy()
-        owners = np.repeat(np.arange(len(found)), found.value_lengths().to_numpy())
-        numbers = pc.index_in(found.flatten(), pa.array(self.markers, found.type.value_type)).to_numpy()
-        cells, counts = np.unique(owners * len(self.idf) + numbers, return_counts=True)
-        with_others = np.flatnonzero(others)
-        cells = np.append(cells, with_others * len(self.idf) + len(self.markers))
-        order = np.argsort(cells)
-        rows, numbers = np.divmod(cells[order], len(self.idf))
-        weights = (1 + np.log(np.append(counts, others[with_others])[order])) * self.idf[numbers]
-        lengths = np.sqrt(np.bincount(rows, weights**2, len(found)))
-        return SparseRows(numbers, weights / lengths[rows], np.bincount(rows, minlength=len(found)))
+    def counts(self, texts: pa.ListArray) -> tuple[np.ndarray, ...]:
+        """Row, number and count of each word and stem in lists of words. Unknown terms are numbered after the known."""
+        words = texts.flatten().cast(pa.string()).dictionary_encode()
+        forms = pa.concat_arrays([words.dictionary, *(_stems(words.dictionary, length) for length in STEM_LENGTHS)])
+        forms, known = forms.dictionary_encode(), len(self.vocabulary)
+        width = known + len(forms.dictionary)
+        places = pc.index_in(self.vocabulary, forms.dictionary).fill_null(-1).to_numpy()
+        numbers = np.append(np.arange(known, width), -1)
+        numbers[places[places >= 0]] = np.flatnonzero(places >= 0)
+        numbers = numbers[forms.indices.fill_null(-1).to_numpy()].reshape(1 + len(STEM_LENGTHS), -1)
+        numbers = numbers[:, words.indices.to_numpy()]
+        owners = np.repeat(np.arange(len(texts)), texts.value_lengths().to_numpy())
+        cells, counts = np.unique((owners * width + numbers)[numbers >= 0], return_counts=True)
+        return *np.divmod(cells, width), counts
+
+    def vectors(self, texts: pa.ListArray) -> SparseRows:
+        """Unit vectors with weights ``(1 + ln tf) * idf * emphasis``. Unknown terms only add to the length."""
+        rows, numbers, counts = self.counts(texts)
+        known, listed = numbers < len(self.vocabulary), np.minimum(numbers, len(self.vocabulary))
+        weights = (1 + np.log(counts)) * self.idf[listed] * self.emphasis[listed]
+        weights /= np.sqrt(np.bincount(rows, weights**2, len(texts)))[rows]
+        return SparseRows(numbers[known], weights[known], np.bincount(rows[known], minlength=len(texts)))
+
+    def reweighted(self, texts: pa.ListArray, emphasis: np.ndarray) -> SparseRows:
+        """Vectors whose products with ``vectors`` weigh the shared terms by ``emphasis`` on both sides."""
+        numbers, weights, sizes = self._replace(emphasis=emphasis).vectors(texts)
+        return SparseRows(numbers, weights * emphasis[numbers] / self.emphasis[numbers], sizes)
 
 
 class ToxicityModel(NamedTuple):
@@ -66,22 +89,25 @@ class ToxicityModel(NamedTuple):
     neighbours: int
     calibration: np.ndarray = np.zeros((2, 1))
 
-    def judge(self, profiles: pa.StructArray, own_ids: pa.Array | None = None) -> pa.StructArray:
-        """The vote, score and evidence for each profile. An example never votes on its own id in ``own_ids``."""
-        vectors = self.space.vectors(profiles)
-        # All texts of only ordinary words have the same unit vector, so one search serves them all.
-        marked = profiles.field("markers").value_lengths().to_numpy() > 0
-        kinds = np.where(marked, np.arange(len(marked)), -1 - vectors.sizes)
-        _, searched, answer_of = np.unique(kinds, return_index=True, return_inverse=True)
-        examples, cosines = (part[answer_of] for part in self.index.search(vectors.take(searched), self.neighbours + 1))
+    def judge(
+        self, texts: pa.ListArray, own_ids: pa.Array | None = None, emphasis: np.ndarray | None = None
+    ) -> pa.StructArray:
+        """The vote, score and evidence for each list of words. An example never votes on its own id in ``own_ids``."""
+        k = self.neighbours + 1
+        examples, cosines = np.empty((len(texts), k), np.int64), np.empty((len(texts), k))
+        for part in _portions(texts):
+            some = texts[part]
+            vectors = self.space.vectors(some) if emphasis is None else self.space.reweighted(some, emphasis)
+            examples[part], cosines[part] = self.index.search(vectors, k)
 
         voting = examples >= 0
         if own_ids is not None:
             voting &= examples != np.searchsorted(self.example_ids, own_ids.to_numpy())[:, None]
         voting &= voting.cumsum(axis=1) <= self.neighbours
-        rows, examples, cosines = np.nonzero(voting)[0], examples[voting], cosines[voting]
+        rows, examples, cosines = np.nonzero(voting)[0], examples[voting], np.minimum(cosines[voting], 1)
         weights, toxic = (1 - cosines + _NO_DISTANCE) ** -2, self.example_labels[examples]
-        cast, against = (np.bincount(rows, amounts, len(profiles)) for amounts in (weights, weights * toxic))
+        # Any text has nearest examples, however unlike it they are, so a toxic one counts only as far as it is alike.
+        cast, against = (np.bincount(rows, amounts, len(texts)) for amounts in (weights, weights * toxic * cosines))
         votes = against / np.where(cast > 0, cast, 1)
         evidence = as_structs(doc_id=self.example_ids[examples], toxic=toxic, similarity=cosines)
         # A trace of the raw vote keeps the texts on one step of the calibration in order.
@@ -99,13 +125,14 @@ def _with_stems(words: Column) -> Column:
     return bind(words, lambda bound: F.concat(bound, *(stems(bound, length) for length in STEM_LENGTHS)))
 
 
-def _profile(markers: list[str]) -> Column:
-    """The markers among the column ``terms``, with repeats, and the number of its other words."""
-    # Terms hold only letters, digits and stars, so they need no escaping; one string saves a JVM call per marker.
-    listed = ", ".join(f"'{marker}'" for marker in ["", *markers])
-    found = F.expr(f"filter(terms, term -> term in ({listed}))")
-    counted = F.transform(F.array(found), lambda kept: F.struct(kept, F.size("terms") - F.size(kept)))
-    return counted[0].cast("struct<markers: array<string>, other_words: int>")
+def _stems(words: pa.Array, length: int) -> pa.Array:
+    """Inside a task, the stem that ``_with_stems`` gives each word; null if the word is too short for one."""
+    stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, length), "*", "")
+    return pc.if_else(pc.greater(pc.utf8_length(words), length), stems, None)
+
+
+def _portions(texts: pa.ListArray) -> Iterator[slice]:
+    return slices_by_cost(texts.value_lengths().to_numpy(), _WORDS_AT_ONCE)
 
 
 def _one_per_family(sample: DataFrame) -> DataFrame:
@@ -118,56 +145,117 @@ def _one_per_family(sample: DataFrame) -> DataFrame:
     return examples.withColumn("rank", rank).where("rank = 1").select("doc_id", "label", "text")
 
 
-def _select_markers(examples: DataFrame, toxic: int, clean: int, max_markers: int) -> dict[str, bool]:
-    """The markers, strongest first, and whether each would still be one with a toxic example less."""
+def _term_strengths(examples: DataFrame, toxic: int, clean: int) -> pa.Table:
+    """Every term, commonest first. ``g_t_c`` is its G statistic without ``t`` toxic and ``c`` clean examples."""
 
-    def strength(in_toxic: Column) -> Column:
-        with_term = (in_toxic + F.col("clean")) / (toxic + clean)
+    def strength(fewer_toxic: int, fewer_clean: int) -> Column:
+        if not (toxic and clean):
+            return F.lit(0.0)
+        in_toxic, in_clean = F.col("toxic") - fewer_toxic, F.greatest(F.col("clean") - fewer_clean, F.lit(0))
+        with_term = (in_toxic + in_clean) / (toxic + clean)
         g_statistic = 2 * sum(
             F.when(observed > 0, observed * F.log(observed / (total * share))).otherwise(0.0)
-            for holders, total in ((in_toxic, toxic), (F.col("clean"), clean))
+            for holders, total in ((in_toxic, toxic), (in_clean, clean))
             for observed, share in ((holders, with_term), (total - holders, 1 - with_term))
         )
-        return F.when(in_toxic / toxic >= MIN_LIFT * F.col("clean") / clean, g_statistic).otherwise(0.0)
+        return F.when(in_toxic / toxic >= MIN_LIFT * in_clean / clean, g_statistic).otherwise(0.0)
 
-    if not (toxic and clean):
-        return {}
-    strongest = (
-        examples.select("label", F.explode(F.array_distinct("terms")).alias("term"))
+    strengths = (strength(t, c).alias(f"g_{t}_{c}") for t, c in ((0, 0), (1, 0), (2, 0), (0, 1), (1, 1)))
+    return (
+        examples.select("label", F.explode(F.array_distinct(_with_stems(F.col("words")))).alias("term"))
         .groupBy("term")
-        .agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
-        .withColumn("strength", strength(F.col("toxic")))
-        .where(F.col("strength") > 0)
-        .orderBy(F.desc("strength"), "term")
-        .limit(max_markers)
-        .select("term", "strength", strength(F.col("toxic") - 1).alias("weakened"))
-        .collect()
+        .agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"), F.count("*").alias("holders"))
+        .select("term", "holders", *strengths)
+        .toArrow()
+        .sort_by([("holders", "descending"), ("term", "ascending")])
     )
-    needed = min([MIN_G_STATISTIC, *(row.strength for row in strongest[:MIN_MARKERS])])
-    chosen = strongest[:MIN_MARKERS] + [row for row in strongest[MIN_MARKERS:] if row.strength >= MIN_G_STATISTIC]
-    return {row.term: row.weakened >= needed for row in chosen}
 
 
-def _term_space(documents: DataFrame, markers: list[str]) -> TermSpace:
-    """Count in all documents; ``idf`` is ``1 + ln((1 + documents) / (1 + documents with the term))``."""
-    any_text, any_other_word = "<document>", "<other>"
-    profiles = documents.select(_with_stems(terms("text")).alias("terms")).select(_profile(markers).alias("profile"))
-    general = F.array(F.lit(any_text), F.when(F.col("profile.other_words") > 0, any_other_word))
-    present = profiles.select(F.explode(F.array_union("profile.markers", general)).alias("term"))
-    frequency = dict(present.groupBy("term").count().collect())
-    counts = np.array([frequency.get(term, 0) for term in (*markers, any_other_word)])
-    return TermSpace(markers, 1 + np.log((1 + frequency.get(any_text, 0)) / (1 + counts)))
+def _weigh_terms(strengths: pa.Table, max_markers: int) -> tuple[TermSpace, list[np.ndarray]]:
+    """The space with every ``idf`` at 1, and per label the emphasis of its terms with one such example less.
+
+    Every rare word of a toxic text looks a little toxic, so short of a marker the first example is no evidence.
+    """
+
+    def g(fewer_toxic: int, fewer_clean: int) -> np.ndarray:
+        return strengths[f"g_{fewer_toxic}_{fewer_clean}"].to_numpy()
+
+    full = g(0, 0)
+    strongest = np.argsort(-full, kind="stable")[: min(max_markers, np.count_nonzero(full > 0))]
+    needed = full[strongest[:MIN_MARKERS]].min(initial=MIN_G_STATISTIC)
+    markers = strongest[: max(MIN_MARKERS, np.count_nonzero(full >= MIN_G_STATISTIC))]
+    order = np.append(markers, np.delete(np.arange(len(full)), markers))
+
+    def emphasis(evidence: np.ndarray, marked: np.ndarray) -> np.ndarray:
+        parts = np.interp(evidence, (0, MIN_G_STATISTIC), EMPHASIS)
+        parts[marked] = 1
+        return np.append(parts[order], EMPHASIS[0])
+
+    vocabulary = strengths["term"].combine_chunks().cast(pa.string()).take(order)
+    names = vocabulary[: len(markers)].to_pylist()
+    space = TermSpace(vocabulary, names, emphasis(g(1, 0), markers), np.ones(len(order) + 1))
+    return space, [emphasis(g(1, 1), g(0, 1) >= needed), emphasis(g(2, 0), markers[g(1, 0)[markers] >= needed])]
 
 
-def _index_examples(vectors: SparseRows, term_count: int, copies: int) -> BlockMaxIndex:
-    """Sort the vectors by their terms. Of equal ones only the first ``copies`` can ever be among the nearest."""
-    ends = np.cumsum(vectors.sizes)
-    holders: dict[tuple, list[int]] = {}
-    for number, (start, end) in enumerate(zip(ends - vectors.sizes, ends)):
-        key = tuple(vectors.terms[start:end].tolist()), tuple(vectors.weights[start:end].tolist())
-        holders.setdefault(key, []).append(number)
-    numbers = np.array([number for key in sorted(holders) for number in holders[key][:copies]], np.int64)
-    return BlockMaxIndex(vectors.take(numbers), numbers, term_count)
+def _with_idf(documents: DataFrame, space: TermSpace) -> TermSpace:
+    """Count in all documents; ``idf`` is ``1 + ln((1 + documents) / (1 + documents with the term))``.
+
+    A term that no example has cannot change which examples are nearest, and is taken to be in one document.
+    """
+    known = len(space.vocabulary)
+
+    def count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The last place counts the documents themselves.
+        holders = np.zeros(known + 1, np.int64)
+        for batch in batches:
+            holders[known] += batch.num_rows
+            for part in _portions(batch["words"]):
+                _, numbers, _ = shared().counts(batch["words"][part])
+                np.add.at(holders, numbers[numbers < known], 1)
+        yield pa.record_batch({"term": np.flatnonzero(holders), "holders": holders[holders > 0]})
+
+    with Shared(documents.sparkSession, space) as shared:
+        counted = documents.select(terms("text").alias("words")).mapInArrow(count_holders, "term long, holders long")
+        counted = counted.groupBy("term").agg(F.sum("holders").alias("holders")).toArrow()
+    counts = np.bincount(counted["term"].to_numpy(), counted["holders"].to_numpy(), known + 1)
+    return space._replace(idf=1 + np.log((1 + counts[known]) / (1 + np.append(counts[:known], 1))))
+
+
+def _example_vectors(sample: DataFrame, space: TermSpace) -> tuple[np.ndarray, np.ndarray, SparseRows]:
+    """The ids, labels and unit vectors of the examples."""
+
+    def vectorise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in (batch[part] for batch in batches for part in _portions(batch["words"])):
+            numbers, weights, sizes = shared().vectors(rows["words"])
+            vectors = {"terms": numbers.astype(np.int32), "weights": weights.astype(np.float32)}
+            lists = {name: as_lists(pa.array(values), sizes) for name, values in vectors.items()}
+            yield pa.record_batch({"doc_id": rows["doc_id"], "label": rows["label"], **lists})
+
+    schema = "doc_id long, label int, terms array<int>, weights array<float>"
+    with Shared(sample.sparkSession, space) as shared:
+        stored = materialize(sample.mapInArrow(vectorise, schema), "example-vectors")
+    examples = stored.select("doc_id", "label", F.size("terms").alias("size")).toArrow().sort_by("doc_id")
+    ids, labels, sizes = (column.to_numpy() for column in examples.columns)
+    starts, total = starts_of(sizes), sizes.sum()
+    vectors = SparseRows(np.empty(total, np.int32), np.empty(total, np.float32), sizes)
+    # Fetched all at once, the vectors would be in memory several times over.
+    for part in slices_by_cost(sizes, _TERMS_PER_FETCH):
+        fetched = stored.where(F.col("doc_id").between(*ids[part][[0, -1]].tolist())).toArrow().sort_by("doc_id")
+        places = slice(starts[part.start], starts[part.start] + sizes[part].sum())
+        vectors.terms[places], vectors.weights[places] = (flatten(fetched[name])[0] for name in ("terms", "weights"))
+        pa.default_memory_pool().release_unused()
+    return ids, labels, vectors
+
+
+def _index_examples(sample: DataFrame, space: TermSpace, neighbours: int) -> ToxicityModel:
+    """The model before calibration. Its index sorts the examples by their markers and commonest terms."""
+    ids, labels, vectors = _example_vectors(sample, space)
+    pa.default_memory_pool().release_unused()
+    leading = zip(starts_of(vectors.sizes), np.minimum(vectors.sizes, _SORTING_TERMS))
+    keys = [vectors.terms[start : start + size].tolist() for start, size in leading]
+    order = np.array(sorted(range(len(ids)), key=keys.__getitem__), np.int64)
+    index = BlockMaxIndex(vectors, np.arange(len(ids)), len(space.vocabulary), order)
+    return ToxicityModel(space, index, ids, labels, neighbours)
 
 
 def _calibration(votes: np.ndarray, labels: np.ndarray) -> np.ndarray:
@@ -190,14 +278,31 @@ def _calibration(votes: np.ndarray, labels: np.ndarray) -> np.ndarray:
     return np.array([(vote, total / count) for *edges, total, count in pools for vote in edges]).T
 
 
-def _verdict(model: ToxicityModel, *columns: Column | str) -> Column:
+def _verdict(spark: SparkSession, model: ToxicityModel, *columns: Column | str) -> Column:
+    shared = Shared(spark, model)
+
     @F.arrow_udf(_VERDICT)
     def nearest_examples(*arrays: pa.Array) -> pa.Array:
-        return model.judge(*arrays)
+        return shared().judge(*arrays)
 
     return nearest_examples(*columns)
 
 
+def _votes_of_others(sample: DataFrame, model: ToxicityModel, left_out: list[np.ndarray]) -> np.ndarray:
+    """What each example gets from all the others under the emphasis ``left_out[label]``, in the order of the ids."""
+
+    def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        others, emphases = shared()
+        for batch in batches:
+            for label, emphasis in enumerate(emphases):
+                rows = batch.filter(pc.equal(batch["label"], label))
+                votes = others.judge(rows["words"], rows["doc_id"], emphasis).field("vote")
+                yield pa.record_batch({"doc_id": rows["doc_id"], "vote": votes})
+
+    with Shared(sample.sparkSession, (model, left_out)) as shared:
+        return sample.mapInArrow(vote, "doc_id long, vote double").toArrow().sort_by("doc_id")["vote"].to_numpy()
+
+
 def fit_toxicity_model(
     documents: DataFrame,
     labels: DataFrame,
@@ -208,37 +313,28 @@ def fit_toxicity_model(
 ) -> ToxicityModel:
     """Index a sample of at most ``max_examples`` documents that have a 0/1 label in ``labels[column]``.
 
-    These two limits bound the model, which every task holds. Votes are calibrated on what each example gets from
-    all the others, without the markers that were only chosen thanks to it.
+    Every task holds the model, with all terms of these examples; at most ``max_markers`` have their full weight. Votes
+    are calibrated on what each example gets from all the others, without the emphasis that its terms owe to it.
     """
     sample = _one_per_family(labelled_sample(documents, labels, column, max_examples))
     sample, sizes = materialize_and_measure(sample, "examples", toxic=F.sum("label"), clean=F.sum(1 - F.col("label")))
-    sample = sample.withColumn("terms", _with_stems(F.array_remove(F.split("text", " "), "")))
-    markers = _select_markers(sample, sizes["toxic"], sizes["clean"], max_markers)
-    space = _term_space(documents, list(markers))
-
-    settled = [marker for marker, stays in markers.items() if stays]
-    left_out = F.when(F.col("label") == 1, _profile(settled)).otherwise(F.col("profile")).alias("left_out")
-    profiles = sample.withColumn("profile", _profile(space.markers))
-    profiles = materialize(profiles.select("doc_id", "label", "profile", left_out), "profiles")
-    examples = profiles.drop("left_out").toArrow().sort_by("doc_id")
-    index = _index_examples(space.vectors(examples["profile"].combine_chunks()), len(space.idf), neighbours + 1)
-    model = ToxicityModel(space, index, examples["doc_id"].to_numpy(), examples["label"].to_numpy(), neighbours)
-    votes = profiles.select("doc_id", _verdict(model, "left_out", "doc_id")["vote"].alias("vote")).toArrow()
-    return model._replace(calibration=_calibration(votes.sort_by("doc_id")["vote"].to_numpy(), model.example_labels))
+    sample = sample.select("doc_id", "label", F.array_remove(F.split("text", " "), "").alias("words"))
+    space, left_out = _weigh_terms(_term_strengths(sample, sizes["toxic"], sizes["clean"]), max_markers)
+    model = _index_examples(sample, _with_idf(documents, space), neighbours)
+    return model._replace(calibration=_calibration(_votes_of_others(sample, model, left_out), model.example_labels))
 
 
 def _with_verdict(documents: DataFrame, model: ToxicityModel) -> DataFrame:
-    packed = pack(documents, terms=_with_stems(terms("text")))
-    return packed.select("row", _verdict(model, _profile(model.space.markers)).alias("verdict"))
+    packed = pack(documents, words=terms("text"))
+    return packed.select("row", _verdict(documents.sparkSession, model, "words").alias("verdict"))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add ``score``, the calibrated chance of the label 1, and ``evidence``, the nearest examples with their cosine.
 
-    An example's vote weighs the inverse square of its cosine distance; of equally near examples the smaller ids
-    vote. A text that is null or shares no term with any example has no evidence and scores 0. Every row is scored,
-    so repeated rows get the same result and an empty table stays empty.
+    An example votes its label times its cosine, weighted by the inverse square of its cosine distance; of equally near
+    examples the smaller ids vote. A text that is null or shares no term with any example has no evidence and scores 0.
+    Every row is scored, so repeated rows get the same result and an empty table stays empty.
     """
     return unpack(_with_verdict(documents, model).select("row", "verdict.*"), "score", "evidence")
 

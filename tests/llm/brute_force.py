@@ -79,14 +79,15 @@ def top_products(queries: list[tuple], vectors: list[tuple], k: int) -> list[tup
     ]
 
 
-def tf_idf_vectors(texts: list[str | None], markers: list[str]) -> list[dict]:
+def tf_idf_vectors(texts: list[str | None], emphasis: dict[str, float], unknown: float) -> list[dict]:
     def with_stems(tokens: list[str]) -> list[str]:
         return tokens + [f"{token[:length]}*" for token in tokens for length in (4, 6) if len(token) > length]
 
-    counts = [Counter(term if term in markers else None for term in with_stems(terms(text))) for text in texts]
+    counts = [Counter(with_stems(terms(text))) for text in texts]
     holders = Counter(term for count in counts for term in count)
-    idf = {term: 1 + math.log((1 + len(texts)) / (1 + held)) for term, held in holders.items()}
-    weighted = [{term: (1 + math.log(times)) * idf[term] for term, times in count.items()} for count in counts]
+    idf = {term: 1 + math.log((1 + len(texts)) / (1 + (holders[term] if term in emphasis else 1))) for term in holders}
+    scale = {term: idf[term] * emphasis.get(term, unknown) for term in holders}
+    weighted = [{term: (1 + math.log(times)) * scale[term] for term, times in count.items()} for count in counts]
     return [{term: weight / math.hypot(*vector.values()) for term, weight in vector.items()} for vector in weighted]
 
 

@@ -46,9 +46,21 @@ def test_block_max_search_is_exact_and_skips_blocks(monkeypatch):
     assert sum(read) < 0.5 * len(asked) * index.blocks
 
 
+def test_block_max_search_is_exact_over_common_and_rare_terms():
+    draw, shares = np.random.default_rng(1), 3 / np.arange(3, 2003)
+    held, asked = (draw.integers(1, 4, (rows, 2000)) * (draw.random((rows, 2000)) < shares) / 4 for rows in (900, 600))
+    ids = draw.permutation(900)
+    index = BlockMaxIndex(sparse(held), ids, 2000, draw.permutation(900))
+    for products, found, scores in zip(asked @ held.T, *index.search(sparse(asked), 5)):
+        best = np.lexsort((ids, -products))[:5]
+        assert list(found) == list(ids[best]) and list(scores) == list(products[best])
+
+
 def test_the_evidence_is_the_exact_nearest_examples_and_unseen_texts_are_classified(spark, model):
     assert set(INSULTS) <= set(model.space.markers)
-    vectors = tf_idf_vectors([text for _, text in TEXTS], model.space.markers)
+    emphasis = dict(zip(model.space.vocabulary.to_pylist(), model.space.emphasis))
+    assert all(emphasis[word] > 0 for _, text in TEXTS[:LABELLED] for word in text.split())
+    vectors = tf_idf_vectors([text for _, text in TEXTS], emphasis, model.space.emphasis[-1])
     for row in score_toxicity(documents(spark, TEXTS[LABELLED:]), model).collect():
         own = vectors[row.doc_id]
         cosines = [sum(weight * own.get(term, 0) for term, weight in other.items()) for other in vectors[:LABELLED]]
@@ -58,6 +70,24 @@ def test_the_evidence_is_the_exact_nearest_examples_and_unseen_texts_are_classif
         assert (row.score >= 0.5) == (row.doc_id % 4 == 0)
 
 
+def test_a_labelled_toxic_text_without_markers_is_rejected(spark):
+    # A made-up minority language, whose abuse is too rare among the labels to give a marker.
+    rare = [(500, "wix yub qof jaz"), (501, "wix gex hup fyr")]
+    common = [(i, f"{prose(i, 30)} {' '.join(f'ugh{n}' for n in range(20)) * (i % 4 == 0)}") for i in range(100)]
+    labels = [(i, int(i % 4 == 0)) for i, _ in common + rare]
+    fitted = fit_toxicity_model(documents(spark, common + rare), table(spark, labels, LABELS))
+    assert not set(rare[0][1].split()) & set(fitted.space.markers)
+    assert_rows(drop_toxic(documents(spark, [*rare, (502, "jaz qof yub")]), fitted), rare[1:])
+    for row in score_toxicity(documents(spark, rare), fitted).collect():
+        own, other = row.evidence
+        assert (own.doc_id, own.similarity) == (row.doc_id, pytest.approx(1)) and other.similarity < 0.5
+
+
+def test_toxic_documents_in_a_minority_language_of_the_sample_are_found(spark, larger_sample_dir):
+    spanish = queries.toxicity_scores(spark, larger_sample_dir).where("doc_id in (269, 351, 417)")
+    assert_rows(spanish.select("predicted"), [(1,)] * 3)
+
+
 def test_scores_are_calibrated_when_labels_are_noisy(spark):
     draw = random.Random(5)
     labels = [(i, int(i % 4 == 0 and draw.random() < 0.7)) for i, _ in TEXTS[:LABELLED]]
