@@ -6,5 +6,5 @@ SHARD_DIMENSIONS = ("lang", "source", "n_chars")
 QUALITY_THRESHOLD = 0.3
 TOXICITY_THRESHOLD = 0.5
 
-# Draw four fifths of the tokens, with nearly even weights, and read no source more than twice.
-MIXTURE = {"budget": 0.8, "entropy": 0.98, "max_epochs": 2.0}
+# Draw as many tokens as there are, with nearly even weights, and read no source more than twice.
+MIXTURE = {"budget": 1.0, "entropy": 0.98, "max_epochs": 2.0}

@@ -59,10 +59,15 @@ def test_quotas_are_met_by_whole_epochs_and_one_partial_one(spark):
 def test_the_sample_fills_its_budget_without_python(spark, larger_sample_dir):
     mixed = queries.temperature_mixture(spark, larger_sample_dir)
     tokens = sum(len(text.split()) + 1 for (text,) in stored_rows(larger_sample_dir, "documents", "text"))
-    assert sum(row.tokens for row in mixed.collect()) == pytest.approx(0.8 * tokens, rel=0.02)
+    assert sum(row.tokens for row in mixed.collect()) == tokens
     assert "Python" not in plan_of(mixed)
 
 
+def test_sources_that_are_even_enough_keep_every_document_once(spark, larger_sample_dir):
+    mixed = queries.temperature_mixture(spark, larger_sample_dir)
+    assert_rows(mixed.select("doc_id"), stored_rows(larger_sample_dir, "documents", "doc_id"))
+
+
 def test_odd_rows_are_read_once_at_their_natural_weights(spark):
     odd = [(None, None, None), (1, "", ""), (2, "word " * 100_000, "a"), *[(3, "b c", "a")] * 3]
     mixed = mix_sources(with_clashing_columns(table(spark, odd, SCHEMA)), entropy=0.0)
