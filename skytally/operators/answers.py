@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from skytally.functions import reusable
 from skytally.functions.times import time_difference
 from skytally.operators.clean import CONTINENT_COLUMNS, is_airborne, is_known, is_regional, known_distance
+from skytally.operators.ranking import top_row
 
 BUSIEST_AIRLINE = "busiest_airline"
 REGIONAL_LEADER = "regional_leader"
@@ -28,6 +29,10 @@ MEAN_DISTANCE_DESTINATION = "mean_distance_destination"
 TOP_MANUFACTURER = "top_manufacturer"
 ROWS_COUNTED = "rows_counted"
 
+# Telling flights apart takes memory for each observation, so they are dealt out to tasks in about this number.
+ROWS_PER_TASK = 200_000
+_SAMPLED_PER_TASK = 100
+
 _SUBJECT = ("question", "continent", "name")
 _IS_MEAN = f"question in ('{MEAN_DISTANCE_ORIGIN}', '{MEAN_DISTANCE_DESTINATION}')"
 
@@ -117,24 +122,47 @@ def five_answers(flights: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return answers_from_tally(tally(flights, by), by)
 
 
-def answers_by_distinct_flight(flights: DataFrame) -> DataFrame:
-    """The answers with every flight counted once, however often it was seen.
-
-    A flight enters a mean distance with the mean of its own distinct distances.
-    """
-    tallies_of_one = _measured(flights).selectExpr(
+def _entries_per_flight(observations: DataFrame) -> DataFrame:
+    """What each flight adds to the counts and means."""
+    tallies_of_one = observations.selectExpr(
         "*",
         "1 as row_count",
         "int(airborne) as airborne_count",
         "distance as distance_sum",
         "1 as distance_count",
-        f"{_TRIP} as longest",
+        "cast(null as struct<negated_seconds: bigint, flightid: string>) as longest",
     )
-    per_flight = (
+    return (
         _entries(tallies_of_one, ["flightid"])
         .where(F.col("question") != ROWS_COUNTED)
         .distinct()
         .groupBy("flightid", "distance_count", *_SUBJECT)
         .agg(F.expr(f"if({_IS_MEAN}, avg(amount), max(amount)) as amount"))
     )
-    return _winners(per_flight, ())
+
+
+def _oversized_flights(flights: DataFrame) -> list[int]:
+    """The hashed ids of the flights that seem to fill a task alone. The sample only balances the work."""
+    sampled = flights.select("flightid").sample(min(1.0, _SAMPLED_PER_TASK / ROWS_PER_TASK), seed=0)
+    counts = sampled.groupBy(F.xxhash64("flightid")).count().where(F.col("count") > _SAMPLED_PER_TASK)
+    return [id_hash for id_hash, _ in counts.collect()]
+
+
+def answers_by_distinct_flight(flights: DataFrame) -> DataFrame:
+    """The answers with every flight counted once, however often it was seen.
+
+    A flight enters a mean distance with the mean of its own distinct distances. Observations are dealt out by flight
+    before any are compared, to more tasks the more there are, so the memory of a task does not grow with the history.
+    """
+    row_count = flights.count()
+    tasks = max(flights.sparkSession.sparkContext.defaultParallelism, -(-row_count // ROWS_PER_TASK))
+    oversized = _oversized_flights(flights) if row_count > ROWS_PER_TASK else []
+    is_oversized = F.xxhash64("flightid").isin(oversized)
+    seen = _measured(flights).select("flightid", "airlines", "manufacturer", *CONTINENT_COLUMNS, "airborne", "distance")
+    entries = _entries_per_flight(seen.where(~is_oversized).repartition(tasks, "flightid"))
+    if oversized:
+        entries = entries.unionByName(_entries_per_flight(seen.where(is_oversized).repartition(tasks)))
+    longest = top_row(_measured(flights).where("seconds is not null"), "seconds", "flightid").selectExpr(
+        f"'{LONGEST_FLIGHT}' as question", "flightid as name", "double(seconds) as amount"
+    )
+    return _winners(entries.unionByName(longest, allowMissingColumns=True), ())
