@@ -11,6 +11,7 @@ from skytally.operators.answers import ROWS_COUNTED, counted_answers, tally
 from skytally.operators.clean import clean_flights, with_month
 from skytally.operators.report import report_lines
 from skytally.plans.archive_import import parse_snapshot_files
+from skytally.session import temporary_settings
 from skytally.sources import files
 from skytally.sources.archive import EmptyMonthError, scan_month
 from skytally.sources.results import read_results, write_report, write_results
@@ -18,6 +19,10 @@ from skytally.sources.run_log import RunLog
 from skytally.sources.versioned import VersionedTable
 from skytally.sources.workspace import materialize_and_measure
 
+# Spark counts every file as 4 MB more than it is, which would start a task for every few dozen small snapshots.
+_PACK_SMALL_FILES = {"spark.sql.files.openCostInBytes": "32k"}
+_BAD_LINE = ("file_path", "line_no", "raw_line")
+
 
 def publish_report(spark: SparkSession, results_root: str, as_of: datetime) -> DataFrame:
     """Write the text report of a run whose answers are saved, and return its lines."""
@@ -58,15 +63,17 @@ def month_report(
         lines, good = parse_snapshot_files(found.contents, spread=False, multiline=multiline), F.col("good")
         # A trip that names no flight cannot be reported as the longest.
         flights = clean_flights(lines.withColumn("depart", F.when(F.isnotnull("flightid"), F.col("depart"))))
-        tallied, counts = materialize_and_measure(
-            tally(flights, ["good"]),
-            "month-tally",
-            good_count=F.sum(F.when(good, F.col("row_count"))),
-            bad_count=F.sum(F.when(~good, F.col("row_count"))),
-        )
+        # Each bad line keeps a row of its own in the tally, so that no file is opened again for the quarantine.
+        flights = flights.withColumns({name: F.when(~good, F.col(name)) for name in _BAD_LINE})
+        with temporary_settings(spark, _PACK_SMALL_FILES):
+            tallied, counts = materialize_and_measure(
+                tally(flights, ["good", *_BAD_LINE]),
+                "month-tally",
+                good_count=F.sum(F.when(good, F.col("row_count"))),
+                bad_count=F.sum(F.when(~good, F.col("row_count"))),
+            )
         figures |= {name: count or 0 for name, count in counts.items()}
-        bad_lines = lines.where(~good & F.lit(figures["bad_count"] > 0))
-        month_quarantine(spark, folder).replace(bad_lines.select("file_path", "line_no", "raw_line"))
+        month_quarantine(spark, folder).replace(tallied.where(~good).select(*_BAD_LINE))
         if not figures["good_count"]:
             raise EmptyMonthError(f"The archive has no usable rows for {found.name}")
         write_results(counted_answers(tallied.where(good)), folder, as_of)

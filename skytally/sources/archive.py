@@ -1,6 +1,5 @@
 """The snapshot archive: CSV files laid out as ``Flights/<zone>/<year>/<MonthName>/<day>/flights<stamp>.csv``."""
 
-import re
 from collections.abc import Iterable
 from functools import reduce
 from typing import NamedTuple
@@ -46,9 +45,10 @@ def _month_folder(year: int, month: int) -> str:
 def _whole_files(spark: SparkSession, folders: list[str], pattern: str) -> DataFrame:
     if not folders:
         return files.read_folders(spark, [], schemas.SNAPSHOT_FILES)
-    contents = spark.read.text(folders, wholetext=True, recursiveFileLookup=True, pathGlobFilter=_FILE_GLOB)
+    # The text reader would set up a Hadoop job for every file, which costs more than reading a small one.
+    contents = spark.read.load(folders, "binaryFile", recursiveFileLookup=True, pathGlobFilter=_FILE_GLOB)
     snapshots = contents.where(F.col("_metadata.file_path").rlike(pattern))
-    return snapshots.select("_metadata.file_path", F.col("value").alias("content"))
+    return snapshots.select("_metadata.file_path", F.col("content").cast("string"))
 
 
 class MonthFiles(NamedTuple):
@@ -67,8 +67,7 @@ def scan_month(spark: SparkSession, root: str, year: int, month: int) -> MonthFi
     name = _month_folder(year, month)
     pattern = f"/{name}/{_DAY_AND_FILE}"
     contents = _whole_files(spark, files.glob(spark, f"{root}/*/{name}"), pattern)
-    is_snapshot = re.compile(pattern.replace(r"\z", r"\Z")).search
-    return MonthFiles(name, contents, sum(bool(is_snapshot(path)) for path in contents.inputFiles()))
+    return MonthFiles(name, contents, files.count_input_files(contents, pattern))
 
 
 def scan_whole_files(spark: SparkSession, root: str) -> DataFrame:

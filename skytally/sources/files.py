@@ -54,6 +54,16 @@ def stamp(spark: SparkSession, path: str) -> tuple[int, int]:
     return status.getLen(), status.getModificationTime()
 
 
+def count_input_files(rows: DataFrame, pattern: str) -> int:
+    """How many of the files behind ``rows``, empty ones included, have the regular expression in their path."""
+    # The paths stay in the JVM, from which ``inputFiles`` would fetch them with a call each.
+    jvm = rows.sparkSession._jvm
+    listed = getattr(jvm, "scala.Predef").genericWrapArray(rows._jdf.inputFiles())
+    paths = getattr(jvm, "java.util.ArrayList")(getattr(jvm, "scala.jdk.javaapi.CollectionConverters").asJava(listed))
+    paths.removeIf(getattr(jvm, "java.util.regex.Pattern").compile(pattern).asPredicate())
+    return listed.size() - paths.size()
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file; fail if it is there already."""
     file_system, target = _locate(spark, path)
