@@ -2,15 +2,17 @@
 
 The indexed vectors are cut into blocks, and every common term records its greatest weight in each block. The other
 terms have short postings, which are read whole. Their scores and these maxima bound what a block can score for a
-query. The blocks with the highest bounds are read first, and the others only if they can still match the k-th best
-score. See Ding and Suel, "Faster top-k document retrieval using block-max indexes" (2011).
+query. Only the blocks that can still match the k-th best score are read, in weights rounded up to one byte, and only
+those of their vectors that then still can are scored in full. See Ding and Suel, "Faster top-k document retrieval
+using block-max indexes" (2011).
 """
 
+from collections.abc import Iterable
 from typing import NamedTuple
 
 import numpy as np
 
-from skytally.llm.arrays import TopK, expand_ranges, starts_of
+from skytally.llm.arrays import TopK, expand_ranges, slices_by_cost, starts_of
 
 # Blocks grow beyond this size where there would otherwise be more than MAX_BLOCKS.
 BLOCK_SIZE = 64
@@ -18,8 +20,14 @@ MAX_BLOCKS = 128
 # The weights of this many terms are kept as a dense matrix per block. That changes the speed and not the result.
 COMMON_TERMS = 512
 SCORE_DIGITS = 12
-_OPENING_BLOCKS = 4
-_CELLS_AT_ONCE = 2**22
+_LEAST_SCORE = 10.0**-SCORE_DIGITS
+_WEIGHT_STEPS = 255
+# Bounds are summed in single precision, and raised by more than that can lose.
+_ROUNDING_MARGIN = 1.001
+# After so many blocks, what they hold is scored in full, which raises the score that later blocks must reach.
+_WAVE_ENDS = (8, 32, 64, 96)
+_CELLS_AT_ONCE = 2**21
+_ENTRIES_AT_ONCE = 2**16
 
 
 class SparseRows(NamedTuple):
@@ -38,6 +46,13 @@ class SparseRows(NamedTuple):
         return SparseRows(self.terms[positions], self.weights[positions], self.sizes[rows])
 
 
+class RowPieces(NamedTuple):
+    """Vectors that arrive piece by piece, and for each term the number of them that hold it."""
+
+    pieces: Iterable[SparseRows]
+    holders: np.ndarray
+
+
 def _joined(values: np.ndarray, parts: list[slice]) -> np.ndarray:
     """The parts one after the other; for many short ones this is quicker than ``np.concatenate``."""
     return np.frombuffer(b"".join(map(values.data.__getitem__, parts)), values.dtype)
@@ -49,77 +64,127 @@ class BlockMaxIndex:
     Vectors that are alike should be adjacent in ``order``, which keeps the bounds tight.
     """
 
-    def __init__(self, vectors: SparseRows, ids: np.ndarray, term_count: int, order: np.ndarray | None = None):
-        order = np.arange(len(ids)) if order is None else order
-        self.ids, self.size = ids[order], max(BLOCK_SIZE, -(-len(ids) // MAX_BLOCKS))
+    def __init__(
+        self, vectors: SparseRows | RowPieces, ids: np.ndarray, term_count: int, order: np.ndarray | None = None
+    ):
+        if isinstance(vectors, SparseRows):
+            vectors = RowPieces([vectors], np.bincount(vectors.terms, minlength=term_count))
+        self.ids, self.order = ids, np.arange(len(ids)) if order is None else order
+        self.size = max(BLOCK_SIZE, -(-len(ids) // MAX_BLOCKS))
         self.blocks = max(1, -(-len(ids) // self.size))
-        holders = np.zeros(term_count, np.int64)
-        np.add.at(holders, vectors.terms, 1)
-        common = np.argsort(-holders, kind="stable")[:COMMON_TERMS]
-        self.columns = np.full(term_count, -1, np.int32)
-        self.columns[common], holders[common] = np.arange(len(common)), 0
-        self.common = np.zeros((self.blocks, len(common), self.size), np.float32)
-        self.offsets = np.append(0, np.cumsum(holders))
+        common = np.argsort(-vectors.holders, kind="stable")[:COMMON_TERMS].copy()
+        self.columns = np.full(term_count, -1, np.int16)
+        self.columns[common] = np.arange(len(common))
+        entries = vectors.holders[common].sum()
+        self.common = SparseRows(np.empty(entries, np.int16), np.empty(entries, np.float32), np.zeros(len(ids), int))
+        # A common weight is at most its ceiling times the step of its vector.
+        self.ceilings = np.zeros((self.blocks, len(common), self.size), np.uint8)
+        self.steps = np.zeros((self.blocks, self.size), np.float32)
+        self.offsets = np.append(0, np.cumsum(np.where(self.columns < 0, vectors.holders, 0)))
         self.members = np.empty(self.offsets[-1], np.min_scalar_type(len(ids)))
         self.weights = np.empty(self.offsets[-1], np.float32)
-        free = self.offsets[:-1].copy()
-        for block in range(self.blocks):
-            self._fill(block, vectors.take(order[block * self.size : (block + 1) * self.size]), free)
-        self.maxima = self.common.max(axis=2).T
-
-    def _fill(self, block: int, vectors: SparseRows, free: np.ndarray) -> None:
-        """Enter the vectors of one block, and advance ``free``, the next place in the postings of each term."""
-        members, columns = np.repeat(np.arange(len(vectors.sizes)), vectors.sizes), self.columns[vectors.terms]
-        common, rare = np.flatnonzero(columns >= 0), np.flatnonzero(columns < 0)
-        self.common[block, columns[common], members[common]] = vectors.weights[common]
+        places, free, first = np.argsort(self.order), self.offsets[:-1].copy(), 0
+        for piece in vectors.pieces:
+            for part in slices_by_cost(piece.sizes, _ENTRIES_AT_ONCE):
+                rows = np.arange(part.start, part.stop)
+                some = piece.take(rows)
+                self._fill_common(some, first + rows, places[first + rows])
+                self._fill_postings(some, places[first + rows], free)
+            first += len(piece.sizes)
+        self.maxima = np.array([(block * steps).max(axis=1) for block, steps in zip(self.ceilings, self.steps)]).T
+
+    def _common_entries(self, vectors: SparseRows) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The vector, column and weight of every entry that has a common term."""
+        owners, columns = np.repeat(np.arange(len(vectors.sizes)), vectors.sizes), self.columns[vectors.terms]
+        return owners[columns >= 0], columns[columns >= 0], vectors.weights[columns >= 0]
+
+    def _fill_common(self, vectors: SparseRows, rows: np.ndarray, places: np.ndarray) -> None:
+        """Enter the common terms of the next ``rows``, which have ``places`` in the blocks."""
+        owners, columns, weights = self._common_entries(vectors)
+        spots = self.common.sizes.sum() + np.arange(len(owners))
+        self.common.terms[spots], self.common.weights[spots] = columns, weights
+        self.common.sizes[rows] = np.bincount(owners, minlength=len(rows))
+        greatest, (blocks, members) = np.full(len(rows), _LEAST_SCORE, weights.dtype), np.divmod(places, self.size)
+        np.maximum.at(greatest, owners, weights)
+        self.ceilings[blocks[owners], columns, members[owners]] = np.ceil(weights / greatest[owners] * _WEIGHT_STEPS)
+        self.steps[blocks, members] = greatest / _WEIGHT_STEPS
+
+    def _fill_postings(self, vectors: SparseRows, places: np.ndarray, free: np.ndarray) -> None:
+        """Enter the other terms, and advance ``free``, the next spot in the postings of each."""
+        rare = np.flatnonzero(self.columns[vectors.terms] < 0)
         rare = rare[np.argsort(vectors.terms[rare], kind="stable")]
         terms = vectors.terms[rare]
-        places = free[terms] + np.arange(len(terms)) - np.searchsorted(terms, terms)
-        self.members[places], self.weights[places] = block * self.size + members[rare], vectors.weights[rare]
+        spots = free[terms] + np.arange(len(terms)) - np.searchsorted(terms, terms)
+        self.members[spots], self.weights[spots] = np.repeat(places, vectors.sizes)[rare], vectors.weights[rare]
         np.add.at(free, terms, 1)
 
     def _score_postings(self, queries: SparseRows) -> np.ndarray:
         """What the terms that are not common add to each score, by query, block and member."""
-        scores = np.zeros((len(queries.sizes), self.blocks * self.size))
+        scores = np.empty((len(queries.sizes), self.blocks * self.size))
         firsts, lasts = self.offsets[queries.terms], self.offsets[queries.terms + 1]
         lengths = lasts - firsts
         for row, start, size in zip(scores, starts_of(queries.sizes), queries.sizes):
-            entries = start + np.flatnonzero(lengths[start : start + size])
-            if lists := list(map(slice, firsts[entries].tolist(), lasts[entries].tolist())):
+            row.fill(0)
+            listed = start + np.flatnonzero(lengths[start : start + size])
+            for part in slices_by_cost(lengths[listed], _ENTRIES_AT_ONCE):
+                entries = listed[part]
+                lists = list(map(slice, firsts[entries].tolist(), lasts[entries].tolist()))
                 products = np.repeat(queries.weights[entries], lengths[entries])
                 products *= _joined(self.weights, lists)
                 np.add.at(row, _joined(self.members, lists).astype(np.intp), products)
         return scores.reshape(-1, self.blocks, self.size)
 
     def _score_blocks(self, common: np.ndarray, asking: np.ndarray, block: int) -> np.ndarray:
-        """What the common terms add to the scores of all members of a block, for the queries ``asking``."""
-        return common[asking] @ self.common[block].astype(np.float64)
+        """The most that the common terms can add to the scores of a block's members, for the queries ``asking``."""
+        return common[asking] @ self.ceilings[block].astype(np.float32) * self.steps[block]
+
+    def _score_pairs(self, common: np.ndarray, asking: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """What the common terms add to the score of each pair of a query and an indexed vector."""
+        scores = np.empty(len(rows))
+        for part in slices_by_cost(self.common.sizes[rows], _ENTRIES_AT_ONCE):
+            pairs, spots = self.common.entries(rows[part])
+            products = common[asking[part][pairs], self.common.terms[spots]] * self.common.weights[spots]
+            scores[part] = np.bincount(pairs, products, part.stop - part.start)
+        return scores
 
     def _search(self, queries: SparseRows, k: int) -> TopK:
-        count, least = len(queries.sizes), 10.0**-SCORE_DIGITS
-        owners, columns = np.repeat(np.arange(count), queries.sizes), self.columns[queries.terms]
+        count, (owners, columns, weights) = len(queries.sizes), self._common_entries(queries)
         common = np.zeros((count, len(self.maxima)))
-        common[owners[columns >= 0], columns[columns >= 0]] = queries.weights[columns >= 0]
-        partial = self._score_postings(queries)
-        bounds = common @ self.maxima + partial.max(axis=2)
-        opening = np.argsort(np.argsort(-bounds, axis=1), axis=1) < _OPENING_BLOCKS
-
-        # Each query's best k scores so far, with the lowest of them in front.
-        leaders, found = np.full((count, k), least), []
-        for due in (opening & (bounds > 0), ~opening & (bounds > 0)):
-            for block in np.argsort(-bounds.sum(axis=0)):
-                asking = np.flatnonzero(due[:, block] & (bounds[:, block] + least >= leaders[:, 0]))
-                if not len(asking):
-                    continue
-                scores = self._score_blocks(common, asking, block) + partial[asking, block]
-                rising = scores.max(axis=1) + least >= leaders[asking, 0]
-                asking, scores = asking[rising], scores[rising].round(SCORE_DIGITS)
-                leaders[asking] = np.partition(np.hstack([leaders[asking], scores]), -k, axis=1)[:, -k:]
-                pairs, members = np.nonzero(scores >= leaders[asking, :1])
-                found.append((asking[pairs], self.ids[block * self.size + members], scores[pairs, members]))
-        best = TopK(k, leaders[:, 0])
-        if found:
-            best.offer(*map(np.concatenate, zip(*found)))
+        common[owners, columns] = weights
+        raised = (common * _ROUNDING_MARGIN).astype(np.float32)
+        partial, best = self._score_postings(queries), TopK(k, np.full(count, _LEAST_SCORE))
+        by_place = partial.reshape(count, -1)
+
+        def settle(asking: np.ndarray, places: np.ndarray) -> np.ndarray:
+            """Score these pairs in full and for good, and return what each query's other vectors must now reach."""
+            rows = self.order[places]
+            scores = by_place[asking, places] + self._score_pairs(common, asking, rows)
+            best.offer(asking, self.ids[rows], scores.round(SCORE_DIGITS))
+            by_place[asking, places] = -np.inf
+            return best.floors - 0.75 * _LEAST_SCORE
+
+        # The vectors that lead the best blocks by their postings alone give each query a first score to beat.
+        leaders = partial.argmax(axis=2) + np.arange(self.blocks) * self.size
+        leads = np.take_along_axis(by_place, leaders, axis=1)
+        bounds = raised @ self.maxima + leads
+        opening = (np.argsort(np.lexsort((-bounds, -leads))) < 2 * k) & (bounds > 0)
+        needed = settle(np.nonzero(opening)[0], leaders[opening])
+        for wave in np.split(np.argsort(-bounds.sum(axis=0)), _WAVE_ENDS):
+            found, due = [], bounds >= needed[:, None]
+            for block in wave[due.any(axis=0)[wave]]:
+                asking = np.flatnonzero(due[:, block])
+                most = partial[asking, block]
+                most += self._score_blocks(raised, asking, block)
+                pairs, members = np.divmod(np.flatnonzero(most >= needed[asking, None]), self.size)
+                found.append((asking[pairs], block * self.size + members, most[pairs, members]))
+            if not found:
+                continue
+            # Pairs close to their query's highest bound are scored first, which rules out most of the others.
+            (asking, places, most), highest = map(np.concatenate, zip(*found)), np.zeros(count)
+            np.maximum.at(highest, asking, most)
+            for share in (0.75, 0.4, 0.0):
+                now = most >= (needed + share * np.maximum(highest - needed, 0))[asking]
+                needed, most[now] = settle(asking[now], places[now]), -np.inf
         return best
 
     def search(self, queries: SparseRows, k: int) -> tuple[np.ndarray, np.ndarray]:

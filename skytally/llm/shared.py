@@ -27,13 +27,17 @@ class Shared:
     def __init__(self, spark: SparkSession, value: Any):
         buffers = []
         self._pickled = cloudpickle.dumps(value, protocol=5, buffer_callback=buffers.append)
-        self._buffers = spark.sparkContext.broadcast([_Compressed(buffer) for buffer in buffers])
+        # Each array travels alone and the largest is unpacked first, so the compressed copies never add up.
+        largest_first = sorted(enumerate(map(_Compressed, buffers)), key=lambda pair: -pair[1].data.nbytes)
+        self._buffers = {place: spark.sparkContext.broadcast(buffer) for place, buffer in largest_first}
 
     def __call__(self) -> Any:
-        return pickle.loads(self._pickled, buffers=self._buffers.value)
+        buffers = {place: broadcast.value for place, broadcast in self._buffers.items()}
+        return pickle.loads(self._pickled, buffers=[buffers[place] for place in sorted(buffers)])
 
     def __enter__(self) -> "Shared":
         return self
 
     def __exit__(self, *_: object) -> None:
-        self._buffers.destroy()
+        for broadcast in self._buffers.values():
+            broadcast.destroy()

@@ -1,13 +1,15 @@
 """Toxicity by nearest labelled examples."""
 
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
 import pytest
 
-from skytally.llm import queries
-from skytally.llm.block_max import BlockMaxIndex, SparseRows
+from skytally.llm import queries, toxicity
+from skytally.llm.block_max import BlockMaxIndex, RowPieces, SparseRows
+from skytally.llm.shared import Shared
 from skytally.llm.toxicity import drop_toxic, fit_toxicity_model, score_toxicity
 from tests.compare import assert_rows
 from tests.llm.brute_force import tf_idf_vectors
@@ -56,6 +58,59 @@ def test_block_max_search_is_exact_over_common_and_rare_terms():
         assert list(found) == list(ids[best]) and list(scores) == list(products[best])
 
 
+def with_memory(work):
+    """The result of ``work``, the bytes that it still holds, and the most that it held."""
+    tracemalloc.start()
+    try:
+        return work(), *tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+
+
+def test_weights_closer_than_their_rounding_are_told_apart():
+    draw = np.random.default_rng(2)
+    held, asked = (1 + draw.random((700, 40)) / 1000).astype(np.float32), draw.random((30, 40))
+    found, _ = BlockMaxIndex(sparse(held), np.arange(700), 40).search(sparse(asked), 5)
+    assert found.tolist() == np.argsort(-asked @ held.T)[:, :5].tolist()
+
+
+def test_building_and_searching_take_little_memory_beside_the_index():
+    def piece(seed: int) -> SparseRows:
+        weights = np.random.default_rng(seed).random(20 * 4000, np.float32)
+        return SparseRows(np.tile(np.arange(4000), 20), weights, np.full(20, 4000))
+
+    vectors = RowPieces(map(piece, range(50)), np.full(4000, 1000))
+    index, size, peak = with_memory(lambda: BlockMaxIndex(vectors, np.arange(1000), 4000))
+    assert peak < 1.4 * size
+    (found, _), _, peak = with_memory(lambda: index.search(sparse(piece(7).weights[None, :4000].astype(float)), 1))
+    assert found.tolist() == [[140]] and peak < 0.2 * size
+
+
+def test_a_shared_model_is_never_held_compressed_as_a_whole(spark):
+    arrays = [np.random.default_rng(n).random(500_000 + n) for n in range(10)]
+    size = sum(array.nbytes for array in arrays)
+    shared, _, sending = with_memory(lambda: Shared(spark, arrays))
+    with shared:
+        received, _, receiving = with_memory(shared)
+    assert all(np.array_equal(*pair) for pair in zip(received, arrays, strict=True))
+    assert sending < 0.4 * size and receiving < 1.4 * size
+
+
+def test_examples_fetched_in_many_pieces_give_the_same_scores(spark, model, monkeypatch):
+    monkeypatch.setattr(toxicity, "_TERMS_PER_FETCH", 5000)
+    labels = table(spark, [(i, int(i % 4 == 0)) for i in range(LABELLED)], LABELS)
+    corpus = documents(spark, TEXTS)
+    pieced = score_toxicity(corpus, fit_toxicity_model(corpus, labels))
+    assert sorted(pieced.collect()) == sorted(score_toxicity(corpus, model).collect())
+
+
+def test_texts_scored_in_many_portions_give_the_same_scores(spark, model, monkeypatch):
+    corpus = documents(spark, [(i, text if i % 9 else "") for i, text in TEXTS])
+    whole = sorted(score_toxicity(corpus, model).collect())
+    monkeypatch.setattr(toxicity, "_BYTES_AT_ONCE", 2000)
+    assert sorted(score_toxicity(corpus, model).collect()) == whole
+
+
 def test_the_evidence_is_the_exact_nearest_examples_and_unseen_texts_are_classified(spark, model):
     assert set(INSULTS) <= set(model.space.markers)
     emphasis = dict(zip(model.space.vocabulary.to_pylist(), model.space.emphasis))
