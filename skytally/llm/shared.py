@@ -32,6 +32,8 @@ class Shared:
         self._buffers = {place: spark.sparkContext.broadcast(buffer) for place, buffer in largest_first}
 
     def __call__(self) -> Any:
+        # Workers are reused, and Arrow would keep what their earlier tasks freed beside the model.
+        pa.default_memory_pool().release_unused()
         buffers = {place: broadcast.value for place, broadcast in self._buffers.items()}
         return pickle.loads(self._pickled, buffers=[buffers[place] for place in sorted(buffers)])
 

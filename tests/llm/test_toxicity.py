@@ -3,6 +3,7 @@
 import random
 import tracemalloc
 import zlib
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -96,6 +97,12 @@ def test_a_shared_model_is_never_held_compressed_as_a_whole(spark):
     assert sending < 0.4 * size and receiving < 1.4 * size
 
 
+def test_freed_arrow_memory_is_given_back_when_a_shared_model_is_used(spark):
+    with Shared(spark, np.arange(3)) as shared, patch("pyarrow.default_memory_pool") as pool:
+        assert shared().tolist() == [0, 1, 2]
+    pool.return_value.release_unused.assert_called_once()
+
+
 def test_examples_fetched_in_many_pieces_give_the_same_scores(spark, model, monkeypatch):
     monkeypatch.setattr(toxicity, "_TERMS_PER_FETCH", 5000)
     labels = table(spark, [(i, int(i % 4 == 0)) for i in range(LABELLED)], LABELS)
