@@ -7,7 +7,7 @@ those of their vectors that then still can are scored in full. See Ding and Suel
 using block-max indexes" (2011).
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -19,6 +19,8 @@ BLOCK_SIZE = 64
 MAX_BLOCKS = 128
 # The weights of this many terms are kept as a dense matrix per block. That changes the speed and not the result.
 COMMON_TERMS = 512
+# Up to this share of the postings, the longest and so the most read, keep even the weights that could be worked out.
+_WEIGHTED_SHARE = 0.25
 SCORE_DIGITS = 12
 _LEAST_SCORE = 10.0**-SCORE_DIGITS
 _WEIGHT_STEPS = 255
@@ -46,11 +48,28 @@ class SparseRows(NamedTuple):
         return SparseRows(self.terms[positions], self.weights[positions], self.sizes[rows])
 
 
+class UsualWeights(NamedTuple):
+    """Weights that need no storing, as they are a term's factor times a vector's scale, in single precision."""
+
+    factors: Callable[[np.ndarray], np.ndarray]
+    scales: np.ndarray
+
+    def missed(self, vectors: SparseRows, rows: np.ndarray | slice = slice(None)) -> np.ndarray:
+        """Which entries of ``vectors``, whose scales are at ``rows``, have another weight."""
+        usual = self.factors(vectors.terms) * np.repeat(self.scales[rows], vectors.sizes)
+        return usual.astype(np.float32) != vectors.weights.astype(np.float32)
+
+
 class RowPieces(NamedTuple):
-    """Vectors that arrive piece by piece, and for each term the number of them that hold it."""
+    """Vectors that arrive piece by piece, and for each term the number of them that hold it.
+
+    With ``usual`` comes ``exceptions``, for each term the number of vectors that hold it with another weight.
+    """
 
     pieces: Iterable[SparseRows]
     holders: np.ndarray
+    usual: UsualWeights | None = None
+    exceptions: np.ndarray | None = None
 
 
 def _joined(values: np.ndarray, parts: list[slice]) -> np.ndarray:
@@ -58,6 +77,35 @@ def _joined(values: np.ndarray, parts: list[slice]) -> np.ndarray:
     return np.frombuffer(b"".join(map(values.data.__getitem__, parts)), values.dtype)
 
 
+class _Postings:
+    """A list of the given length for each term, whose entries have a field of each of the ``types``."""
+
+    def __init__(self, lengths: np.ndarray, *types: np.dtype):
+        self.offsets = np.zeros(len(lengths) + 1, np.int32 if lengths.sum() < 2**31 else np.int64)
+        np.cumsum(lengths, out=self.offsets[1:])
+        self.fields = [np.empty(self.offsets[-1], kind) for kind in types]
+
+    def fill(self, free: np.ndarray, chosen: np.ndarray, terms: np.ndarray, *fields: np.ndarray) -> None:
+        """Enter the ``chosen`` entries, and advance ``free``, the next spot in the list of each term."""
+        entries = np.flatnonzero(chosen)[np.argsort(terms[chosen], kind="stable")]
+        terms = terms[entries]
+        spots = free[terms] + np.arange(len(terms)) - np.searchsorted(terms, terms)
+        for stored, values in zip(self.fields, fields):
+            stored[spots] = values[entries]
+        np.add.at(free, terms, free.dtype.type(1))
+
+    def read(self, queries: SparseRows) -> Iterator[tuple]:
+        """In bounded portions: a query, some of its entries, the lengths of their lists, and these lists' fields."""
+        firsts, lasts = self.offsets[queries.terms], self.offsets[queries.terms + 1]
+        lengths = lasts - firsts
+        for query, (start, size) in enumerate(zip(starts_of(queries.sizes), queries.sizes)):
+            listed = start + np.flatnonzero(lengths[start : start + size])
+            for part in slices_by_cost(lengths[listed], _ENTRIES_AT_ONCE):
+                entries = listed[part]
+                lists = list(map(slice, firsts[entries].tolist(), lasts[entries].tolist()))
+                yield query, entries, lengths[entries], *(_joined(field, lists) for field in self.fields)
+
+
 class BlockMaxIndex:
     """Weights are stored in single precision and summed in double.
 
@@ -72,7 +120,7 @@ class BlockMaxIndex:
         self.ids, self.order = ids, np.arange(len(ids)) if order is None else order
         self.size = max(BLOCK_SIZE, -(-len(ids) // MAX_BLOCKS))
         self.blocks = max(1, -(-len(ids) // self.size))
-        common = np.argsort(-vectors.holders, kind="stable")[:COMMON_TERMS].copy()
+        common, others = np.split(np.argsort(-vectors.holders, kind="stable"), [COMMON_TERMS])
         self.columns = np.full(term_count, -1, np.int16)
         self.columns[common] = np.arange(len(common))
         entries = vectors.holders[common].sum()
@@ -80,16 +128,19 @@ class BlockMaxIndex:
         # A common weight is at most its ceiling times the step of its vector.
         self.ceilings = np.zeros((self.blocks, len(common), self.size), np.uint8)
         self.steps = np.zeros((self.blocks, self.size), np.float32)
-        self.offsets = np.append(0, np.cumsum(np.where(self.columns < 0, vectors.holders, 0)))
-        self.members = np.empty(self.offsets[-1], np.min_scalar_type(len(ids)))
-        self.weights = np.empty(self.offsets[-1], np.float32)
-        places, free, first = np.argsort(self.order), self.offsets[:-1].copy(), 0
+        self.usual, place = vectors.usual, np.min_scalar_type(len(ids))
+        listed = np.where(self.columns < 0, vectors.holders, 0)
+        weighted = np.minimum(listed, vectors.exceptions) if self.usual else listed
+        longest = others[np.cumsum(listed[others]) <= _WEIGHTED_SHARE * listed.sum()]
+        weighted[longest] = listed[longest]
+        self.plain, self.weighted = _Postings(listed - weighted, place), _Postings(weighted, place, np.float32)
+        places, free, first = np.argsort(self.order), (self.plain.offsets.copy(), self.weighted.offsets.copy()), 0
         for piece in vectors.pieces:
             for part in slices_by_cost(piece.sizes, _ENTRIES_AT_ONCE):
                 rows = np.arange(part.start, part.stop)
                 some = piece.take(rows)
                 self._fill_common(some, first + rows, places[first + rows])
-                self._fill_postings(some, places[first + rows], free)
+                self._fill_postings(some, first + rows, places[first + rows], free)
             first += len(piece.sizes)
         self.maxima = np.array([(block * steps).max(axis=1) for block, steps in zip(self.ceilings, self.steps)]).T
 
@@ -109,29 +160,35 @@ class BlockMaxIndex:
         self.ceilings[blocks[owners], columns, members[owners]] = np.ceil(weights / greatest[owners] * _WEIGHT_STEPS)
         self.steps[blocks, members] = greatest / _WEIGHT_STEPS
 
-    def _fill_postings(self, vectors: SparseRows, places: np.ndarray, free: np.ndarray) -> None:
-        """Enter the other terms, and advance ``free``, the next spot in the postings of each."""
-        rare = np.flatnonzero(self.columns[vectors.terms] < 0)
-        rare = rare[np.argsort(vectors.terms[rare], kind="stable")]
-        terms = vectors.terms[rare]
-        spots = free[terms] + np.arange(len(terms)) - np.searchsorted(terms, terms)
-        self.members[spots], self.weights[spots] = np.repeat(places, vectors.sizes)[rare], vectors.weights[rare]
-        np.add.at(free, terms, 1)
+    def _fill_postings(self, vectors: SparseRows, rows: np.ndarray, places: np.ndarray, free: tuple) -> None:
+        """Enter the other terms, without a usual weight where the term has plain postings."""
+        rare, places = self.columns[vectors.terms] < 0, np.repeat(places, vectors.sizes)
+        plain = self.plain.offsets[vectors.terms] < self.plain.offsets[vectors.terms + 1]
+        if self.usual:
+            plain &= ~self.usual.missed(vectors, rows)
+        self.plain.fill(free[0], plain, vectors.terms, places)
+        self.weighted.fill(free[1], rare & ~plain, vectors.terms, places, vectors.weights)
+
+    def _posted_weights(self, queries: SparseRows) -> Iterator[tuple]:
+        """Both kinds of postings as ``_Postings.read`` gives them, with places and weights."""
+        for query, entries, lengths, places, weights in self.weighted.read(queries):
+            yield query, entries, lengths, places.astype(np.intp), weights
+        if self.usual:
+            factors, scales = self.usual.factors(queries.terms), self.usual.scales[self.order]
+            for query, entries, lengths, places in self.plain.read(queries):
+                places, weights = places.astype(np.intp), np.repeat(factors[entries], lengths)
+                weights *= scales[places]
+                yield query, entries, lengths, places, weights.astype(np.float32)
 
     def _score_postings(self, queries: SparseRows) -> np.ndarray:
         """What the terms that are not common add to each score, by query, block and member."""
-        scores = np.empty((len(queries.sizes), self.blocks * self.size))
-        firsts, lasts = self.offsets[queries.terms], self.offsets[queries.terms + 1]
-        lengths = lasts - firsts
-        for row, start, size in zip(scores, starts_of(queries.sizes), queries.sizes):
-            row.fill(0)
-            listed = start + np.flatnonzero(lengths[start : start + size])
-            for part in slices_by_cost(lengths[listed], _ENTRIES_AT_ONCE):
-                entries = listed[part]
-                lists = list(map(slice, firsts[entries].tolist(), lasts[entries].tolist()))
-                products = np.repeat(queries.weights[entries], lengths[entries])
-                products *= _joined(self.weights, lists)
-                np.add.at(row, _joined(self.members, lists).astype(np.intp), products)
+        scores = np.zeros((len(queries.sizes), self.blocks * self.size))
+        # Weights made from unpickled arrays can have a copy of their dtype, which makes ``add.at`` many times slower.
+        asked = queries.weights.astype(np.float64)
+        for query, entries, lengths, places, weights in self._posted_weights(queries):
+            products = np.repeat(asked[entries], lengths)
+            products *= weights
+            np.add.at(scores[query], places, products)
         return scores.reshape(-1, self.blocks, self.size)
 
     def _score_blocks(self, common: np.ndarray, asking: np.ndarray, block: int) -> np.ndarray:

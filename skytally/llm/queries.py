@@ -13,13 +13,14 @@ from skytally.llm.mixing import mix_sources, word_tokens
 from skytally.llm.pii import find_personal_data
 from skytally.llm.quality import fit_quality_model, score_quality
 from skytally.llm.sharding import hilbert_shards, stored_size
+from skytally.llm.shared import small_batches
 from skytally.llm.simhash import near_duplicate_groups
 from skytally.llm.substrings import remove_repeated_passages
 from skytally.llm.tables import read_corpus_table, read_training_labels
 from skytally.llm.text import utf8
 from skytally.llm.toxicity import fit_toxicity_model, score_toxicity
 from skytally.llm.warc import capture_pages, header_field, is_revisit
-from skytally.sources.workspace import new_folder
+from skytally.sources.workspace import materialize, new_folder
 
 # The pages table does not say when a page was fetched.
 _CAPTURE_DATE = "1970-01-01T00:00:00Z"
@@ -105,11 +106,13 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
     model = fit_toxicity_model(documents, read_training_labels(spark, data_dir))
     nearest = F.get("evidence", 0)
-    return score_toxicity(documents, model).select(
+    scores = score_toxicity(documents, model).select(
         *_prediction(settings.TOXICITY_THRESHOLD),
         nearest["doc_id"].alias("nearest_example"),
         nearest["similarity"].alias("nearest_similarity"),
     )
+    with small_batches(spark):
+        return materialize(scores, "toxicity-scores")
 
 
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,12 +1,25 @@
 """Handing a model with large arrays to every task."""
 
 import pickle
+from contextlib import AbstractContextManager
 from typing import Any
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
+from skytally.session import temporary_settings
+
+BATCH_BYTES = 4 * 2**20
+
+
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """A ``with`` block whose jobs hand rows to Python about ``BATCH_BYTES`` at a time, to leave room for a model.
+
+    Spark's own batches reach 64 MB, and a task holds each of them several times outside the heap.
+    """
+    return temporary_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(BATCH_BYTES)})
+
 
 class _Compressed:
     """A buffer that is pickled compressed and unpickled as its plain bytes."""

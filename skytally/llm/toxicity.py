@@ -17,10 +17,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skytally.llm.arrays import as_lists, as_structs, flatten, slices_by_cost
-from skytally.llm.block_max import BlockMaxIndex, RowPieces, SparseRows
+from skytally.llm.block_max import BlockMaxIndex, RowPieces, SparseRows, UsualWeights
 from skytally.llm.labels import labelled_sample
 from skytally.llm.rows import pack, unpack
-from skytally.llm.shared import Shared
+from skytally.llm.shared import Shared, small_batches
 from skytally.llm.text import bind, shingles, terms
 from skytally.sources.workspace import materialize, materialize_and_measure
 
@@ -68,13 +68,23 @@ class TermSpace(NamedTuple):
         cells, counts = np.unique((owners * width + numbers)[numbers >= 0], return_counts=True)
         return *np.divmod(cells, width), counts
 
-    def vectors(self, texts: pa.Array) -> SparseRows:
-        """Unit vectors with weights ``(1 + ln tf) * idf * emphasis``. Unknown terms only add to the length."""
+    def factors(self, numbers: np.ndarray) -> np.ndarray:
+        """The weights of these terms in a text that has them once, before it is scaled."""
+        return self.idf[numbers] * self.emphasis[numbers]
+
+    def scaled_vectors(self, texts: pa.Array) -> tuple[SparseRows, np.ndarray]:
+        """The ``vectors``, and the scale that has given each of them unit length."""
         rows, numbers, counts = self.counts(texts)
         known, listed = numbers < len(self.vocabulary), np.minimum(numbers, len(self.vocabulary))
         weights = (1 + np.log(counts)) * self.idf[listed] * self.emphasis[listed]
-        weights /= np.sqrt(np.bincount(rows, weights**2, len(texts)))[rows]
-        return SparseRows(numbers[known], weights[known], np.bincount(rows[known], minlength=len(texts)))
+        lengths = np.sqrt(np.bincount(rows, weights**2, len(texts)))
+        weights /= lengths[rows]
+        vectors = SparseRows(numbers[known], weights[known], np.bincount(rows[known], minlength=len(texts)))
+        return vectors, 1 / np.where(lengths > 0, lengths, 1)
+
+    def vectors(self, texts: pa.Array) -> SparseRows:
+        """Unit vectors with weights ``(1 + ln tf) * idf * emphasis``. Unknown terms only add to the length."""
+        return self.scaled_vectors(texts)[0]
 
     def reweighted(self, texts: pa.Array, emphasis: np.ndarray) -> SparseRows:
         """Vectors whose products with ``vectors`` weigh the shared terms by ``emphasis`` on both sides."""
@@ -174,9 +184,9 @@ def _term_strengths(examples: DataFrame, toxic: int, clean: int) -> pa.Table:
         examples.select("label", F.explode(F.array_distinct(_with_stems(words))).alias("term"))
         .groupBy("term")
         .agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"), F.count("*").alias("holders"))
-        .select("term", "holders", *strengths)
+        .orderBy(F.desc("holders"), "term")
+        .select("term", *strengths)
         .toArrow()
-        .sort_by([("holders", "descending"), ("term", "ascending")])
     )
 
 
@@ -231,22 +241,29 @@ def _with_idf(documents: DataFrame, space: TermSpace) -> TermSpace:
 
 
 def _example_vectors(sample: DataFrame, space: TermSpace) -> DataFrame:
-    """The ids, labels and unit vectors of the examples as a stored table."""
+    """The ids, labels and unit vectors of the examples as a stored table, with the terms of an unusual weight."""
 
     def vectorise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in (batch[part] for batch in batches for part in _portions(batch["words"])):
-            numbers, weights, sizes = shared().vectors(rows["words"])
-            vectors = {"terms": numbers.astype(np.int32), "weights": weights.astype(np.float32)}
-            lists = {name: as_lists(pa.array(values), sizes) for name, values in vectors.items()}
-            yield pa.record_batch({"doc_id": rows["doc_id"], "label": rows["label"], **lists})
-
-    schema = "doc_id long, label int, terms array<int>, weights array<float>"
+            received = shared()
+            vectors, scales = received.scaled_vectors(rows["words"])
+            missed, numbers = UsualWeights(received.factors, scales).missed(vectors), vectors.terms.astype(np.int32)
+            misses = np.bincount(np.repeat(np.arange(len(rows)), vectors.sizes)[missed], minlength=len(rows))
+            lists = {
+                "terms": as_lists(pa.array(numbers), vectors.sizes),
+                "weights": as_lists(pa.array(vectors.weights.astype(np.float32)), vectors.sizes),
+                "exceptions": as_lists(pa.array(numbers[missed]), misses),
+            }
+            yield pa.record_batch({"doc_id": rows["doc_id"], "label": rows["label"], "scale": scales, **lists})
+
+    schema = "doc_id long, label int, scale double, terms array<int>, weights array<float>, exceptions array<int>"
     with Shared(sample.sparkSession, space) as shared:
         return materialize(sample.mapInArrow(vectorise, schema), "example-vectors")
 
 
-def _in_pieces(stored: DataFrame, ids: np.ndarray, sizes: np.ndarray, term_count: int) -> RowPieces:
+def _in_pieces(stored: DataFrame, examples: pa.Table, space: TermSpace) -> RowPieces:
     """The stored vectors in the order of their ids. All at once, they would take more memory than their index."""
+    ids, sizes, scales = (examples[name].to_numpy() for name in ("doc_id", "size", "scale"))
 
     def pieces() -> Iterator[SparseRows]:
         for part in slices_by_cost(sizes, _TERMS_PER_FETCH):
@@ -254,20 +271,23 @@ def _in_pieces(stored: DataFrame, ids: np.ndarray, sizes: np.ndarray, term_count
             pa.default_memory_pool().release_unused()
             yield SparseRows(*(flatten(fetched[name])[0] for name in ("terms", "weights")), sizes[part])
 
-    counted = stored.select(F.explode("terms").alias("term")).groupBy("term").count().toArrow()
-    holders = np.zeros(term_count, np.int32)
-    holders[counted["term"].to_numpy()] = counted["count"].to_numpy()
-    return RowPieces(pieces(), holders)
+    def holders(column: str) -> np.ndarray:
+        counted = stored.select(F.explode(column).alias("term")).groupBy("term").count().toArrow()
+        counts = np.zeros(len(space.vocabulary), np.int32)
+        counts[counted["term"].to_numpy()] = counted["count"].to_numpy()
+        return counts
+
+    return RowPieces(pieces(), holders("terms"), UsualWeights(space.factors, scales), holders("exceptions"))
 
 
 def _index_examples(sample: DataFrame, space: TermSpace, neighbours: int) -> ToxicityModel:
     """The model before calibration. Its index sorts the examples by their markers and commonest terms."""
     stored, term_count = _example_vectors(sample, space), len(space.vocabulary)
-    leading = F.slice("terms", 1, _SORTING_TERMS).alias("leading")
-    examples = stored.select("doc_id", "label", F.size("terms").alias("size"), leading).toArrow().sort_by("doc_id")
-    ids, labels, sizes = (examples[name].to_numpy() for name in ("doc_id", "label", "size"))
+    size, leading = F.size("terms").alias("size"), F.slice("terms", 1, _SORTING_TERMS).alias("leading")
+    examples = stored.select("doc_id", "label", "scale", size, leading).toArrow().sort_by("doc_id")
+    ids, labels = (examples[name].to_numpy() for name in ("doc_id", "label"))
     order = np.array(sorted(range(len(ids)), key=examples["leading"].to_pylist().__getitem__), np.int64)
-    index = BlockMaxIndex(_in_pieces(stored, ids, sizes, term_count), np.arange(len(ids)), term_count, order)
+    index = BlockMaxIndex(_in_pieces(stored, examples, space), np.arange(len(ids)), term_count, order)
     pa.default_memory_pool().release_unused()
     return ToxicityModel(space, index, ids, labels, neighbours)
 
@@ -334,8 +354,11 @@ def fit_toxicity_model(
     sample, sizes = materialize_and_measure(sample, "examples", toxic=F.sum("label"), clean=F.sum(1 - F.col("label")))
     sample = sample.withColumnRenamed("text", "words")
     space, left_out = _weigh_terms(_term_strengths(sample, sizes["toxic"], sizes["clean"]), max_markers)
-    model = _index_examples(sample, _with_idf(documents, space), neighbours)
-    return model._replace(calibration=_calibration(_votes_of_others(sample, model, left_out), model.example_labels))
+    with small_batches(documents.sparkSession):
+        space = _with_idf(documents, space)
+        model = _index_examples(sample, space, neighbours)
+        votes = _votes_of_others(sample, model, left_out)
+    return model._replace(calibration=_calibration(votes, model.example_labels))
 
 
 def _with_verdict(documents: DataFrame, model: ToxicityModel) -> DataFrame:

@@ -1,14 +1,16 @@
 """Toxicity by nearest labelled examples."""
 
+import pickle
 import random
 import tracemalloc
 import zlib
 from unittest.mock import patch
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from skytally.llm import queries, toxicity
+from skytally.llm import block_max, queries, toxicity
 from skytally.llm.block_max import BlockMaxIndex, RowPieces, SparseRows
 from skytally.llm.shared import Shared
 from skytally.llm.toxicity import drop_toxic, fit_toxicity_model, score_toxicity
@@ -87,6 +89,48 @@ def test_building_and_searching_take_little_memory_beside_the_index():
     assert found.tolist() == [[140]] and peak < 0.2 * size
 
 
+def test_the_index_leaves_out_the_usual_weights_and_finds_the_same_scores(spark, monkeypatch):
+    monkeypatch.setattr(block_max, "COMMON_TERMS", 8)
+    labels = table(spark, [(i, int(i % 4 == 0)) for i, _ in TEXTS], LABELS)
+    texts = [(i, f"{text} {prose(1000 + i, 100)}") for i, text in TEXTS]
+    space, index, ids, *_ = fit_toxicity_model(documents(spark, texts), labels)
+    vectors = space.vectors(pa.array([texts[i][1] for i in ids]))
+    full = BlockMaxIndex(vectors, index.ids, len(space.vocabulary), index.order)
+    assert len(pickle.dumps((space, index))) < 0.8 * len(pickle.dumps((space, full)))
+    (found, scores), (expected, exact) = index.search(vectors, 10), full.search(vectors, 10)
+    assert found.tolist() == expected.tolist() and scores == pytest.approx(exact, rel=0, abs=2e-12)
+
+
+def test_unpickled_weights_are_summed_with_the_native_dtype():
+    held = np.random.default_rng(3).random((50, 600))
+    index, asked = BlockMaxIndex(sparse(held), np.arange(50), 600), pickle.loads(pickle.dumps(sparse(held[:2])))
+    with patch("numpy.add", wraps=np.add) as add:
+        index._score_postings(asked)
+    assert add.at.called and all(call.args[2].dtype is np.dtype(float) for call in add.at.call_args_list)
+
+
+@pytest.fixture
+def refusing_large_batches(spark, monkeypatch):
+    """Shrink the batches, and fail any task that gets a larger one. The session's own setting must come back."""
+    limit, setting = 2000, "spark.sql.execution.arrow.maxBytesPerBatch"
+
+    def whole_if_small(texts: pa.Array) -> list[slice]:
+        if sum(len(text.encode()) for text in texts.to_pylist()[:-1]) > limit:
+            raise MemoryError("The batch went on beyond its limit.")
+        return [slice(0, len(texts))] if len(texts) else []
+
+    monkeypatch.setattr("skytally.llm.shared.BATCH_BYTES", limit, raising=False)
+    monkeypatch.setattr(toxicity, "_portions", whole_if_small)
+    before = spark.conf.get(setting)
+    yield
+    assert spark.conf.get(setting) == before
+
+
+def test_texts_are_fitted_and_scored_in_small_batches(spark, sample_dir, refusing_large_batches):
+    scores = queries.toxicity_scores(spark, sample_dir).where("score between 0 and 1")
+    assert_rows(scores.select("doc_id"), stored_rows(sample_dir, "documents", "doc_id"))
+
+
 def test_a_shared_model_is_never_held_compressed_as_a_whole(spark):
     arrays = [np.random.default_rng(n).random(500_000 + n) for n in range(10)]
     size = sum(array.nbytes for array in arrays)
