@@ -6,7 +6,7 @@ cuts are worked out on narrow aggregates; the rows themselves are shuffled once.
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import Any, NamedTuple
 
 import numpy as np
@@ -80,7 +80,8 @@ def _equal_parts(rows: DataFrame, value: Column, weight: Column, parts: int) ->
     return _Steps(*(column.to_numpy() for column in steps.toArrow().sort_by("part").columns))
 
 
-def _curve_index(rows: DataFrame, dimensions: Sequence[ColumnOrName], bits: int) -> Column:
+def _curve(rows: DataFrame, dimensions: Sequence[ColumnOrName], bits: int) -> Callable[..., np.ndarray]:
+    """A function for tasks, from the values of the dimensions to their places on the curve."""
     scales = [_equal_parts(rows, as_column(dimension), F.lit(1), 2**bits) for dimension in dimensions]
 
     def cells(values: pa.Array, scale: _Steps) -> np.ndarray:
@@ -88,11 +89,10 @@ def _curve_index(rows: DataFrame, dimensions: Sequence[ColumnOrName], bits: int)
         found[values.is_valid().to_numpy(zero_copy_only=False)] = scale.parts[scale.locate(values.drop_null())]
         return found
 
-    @F.arrow_udf("long")
-    def curve_index(*columns: pa.Array) -> pa.Array:
-        return pa.array(hilbert_index(list(map(cells, columns, scales)), bits))
+    def curve_index(*columns: pa.Array) -> np.ndarray:
+        return hilbert_index(list(map(cells, columns, scales)), bits)
 
-    return curve_index(*dimensions)
+    return curve_index
 
 
 def hilbert_shards(
@@ -118,23 +118,28 @@ def hilbert_shards(
         raise ValueError(f"Sharding needs at least one shard and 1 to {MAX_CURVE_BITS} bits over all dimensions.")
     runs_per_shard = runs_per_shard or math.ceil(shuffle_partitions(documents.sparkSession) / shards)
     weight = F.greatest(as_column(stored_size() if weight is None else weight).cast("long"), F.lit(1))
-    tie = F.shiftrightunsigned(F.xxhash64("row.doc_id", "weight"), 64 - _KEY_BITS + curve_bits)
-    keyed = pack(documents, weight=weight, curve_index=_curve_index(documents, dimensions, bits))
-    keyed = keyed.withColumn("key", F.shiftleft("curve_index", _KEY_BITS - curve_bits).bitwiseOR(tie))
+    curve_index, tie_bits = _curve(documents, dimensions, bits), _KEY_BITS - curve_bits
+    tie = F.shiftrightunsigned(F.xxhash64("doc_id", weight), 64 - tie_bits)
 
+    def key_of(ties: pa.Array, *columns: pa.Array) -> pa.Array:
+        return pa.array(curve_index(*columns) << tie_bits | ties.to_numpy())
+
+    keyed = pack(documents, weight=weight, key=F.arrow_udf(key_of, "long")(tie, *dimensions))
     runs = _equal_parts(keyed, F.col("key"), F.col("weight"), shards * runs_per_shard)
     shard_of_run, rows_before = runs.parts // runs_per_shard, starts_of(runs.rows)
     first_slots = rows_before - rows_before[np.searchsorted(shard_of_run, shard_of_run)]
 
-    @F.arrow_udf("run int, first_slot long")
-    def run_of(keys: pa.Array) -> pa.Array:
+    # With the key from a UDF of its own, each task would start a second Python worker, which Spark then keeps.
+    @F.arrow_udf("key long, run int, first_slot long")
+    def place_of(ties: pa.Array, *columns: pa.Array) -> pa.Array:
+        keys = key_of(ties, *columns)
         found = runs.locate(keys)
-        return as_structs(run=runs.parts[found].astype(np.int32), first_slot=first_slots[found])
+        return as_structs(key=keys, run=runs.parts[found].astype(np.int32), first_slot=first_slots[found])
 
     in_run = F.row_number().over(Window.partitionBy("run").orderBy("key", "row.doc_id")) - 1
     placed = (
-        keyed.withColumn("place", run_of("key"))
-        .select("row", "curve_index", "key", "place.*")
+        pack(documents, place=place_of(tie, *dimensions))
+        .select("row", F.shiftright("place.key", tie_bits).alias("curve_index"), "place.*")
         .repartitionById(shards * runs_per_shard, "run")
         .withColumns({"shard": (F.col("run") / runs_per_shard).cast("int"), "slot": F.col("first_slot") + in_run})
     )

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from skytally.llm.arrays import as_lists, as_structs, flatten, slices_by_cost
 from skytally.llm.block_max import BlockMaxIndex, RowPieces, SparseRows, UsualWeights
 from skytally.llm.labels import labelled_sample
-from skytally.llm.rows import pack, unpack
+from skytally.llm.rows import identity, join_back, pack, unpack
 from skytally.llm.shared import Shared, small_batches
 from skytally.llm.text import bind, shingles, terms
 from skytally.sources.workspace import materialize, materialize_and_measure
@@ -361,9 +361,9 @@ def fit_toxicity_model(
     return model._replace(calibration=_calibration(votes, model.example_labels))
 
 
-def _with_verdict(documents: DataFrame, model: ToxicityModel) -> DataFrame:
-    packed = pack(documents, words=_joined_words())
-    return packed.select("row", _verdict(documents.sparkSession, model, "words").alias("verdict"))
+def _with_verdict(documents: DataFrame, model: ToxicityModel, **working: Column) -> DataFrame:
+    packed = pack(documents, words=_joined_words(), **working)
+    return packed.select("row", *working, _verdict(documents.sparkSession, model, "words").alias("verdict"))
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -371,11 +371,18 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 
     An example votes its label times its cosine, weighted by the inverse square of its cosine distance; of equally near
     examples the smaller ids vote. A text that is null or shares no term with any example has no evidence and scores 0.
-    Every row is scored, so repeated rows get the same result and an empty table stays empty.
+    Every row is scored, so repeated rows get the same result and an empty table stays empty. The result is lazy, and
+    takes least memory when it is computed inside ``small_batches``.
     """
     return unpack(_with_verdict(documents, model).select("row", "verdict.*"), "score", "evidence")
 
 
 def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
-    """The rows that score below ``threshold``, with their own columns only."""
-    return unpack(_with_verdict(documents, model).where(F.col("verdict.score") < threshold))
+    """The rows that score below ``threshold``, with their own columns only.
+
+    The texts are scored here and once, in small batches. Whatever reads or writes the result runs without the model.
+    """
+    toxic = _with_verdict(documents, model, identity=identity()).where(F.col("verdict.score") >= threshold)
+    packed = pack(documents, identity=identity())
+    with small_batches(documents.sparkSession):
+        return unpack(join_back(packed, toxic.select("identity").distinct(), "identity", "left_anti", "toxic"))

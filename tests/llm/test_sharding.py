@@ -68,3 +68,8 @@ def test_a_filter_on_either_dimension_skips_most_files(spark, tmp_path):
         found = read_box(spark, str(tmp_path / "shards"), {name: (low, high)})
         assert_rows(found.select("doc_id"), [row[:1] for row in rows if low <= row[place] <= high])
         assert len(found.inputFiles()) <= 16
+
+
+def test_a_task_needs_only_one_python_worker(spark):
+    placed = hilbert_shards(table(spark, [(i, "a" * i) for i in range(20)], "doc_id long, text string"), ["text"], 2)
+    assert placed._jdf.queryExecution().executedPlan().toString().count("EvalPython") == 1

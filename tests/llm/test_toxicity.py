@@ -131,6 +131,14 @@ def test_texts_are_fitted_and_scored_in_small_batches(spark, sample_dir, refusin
     assert_rows(scores.select("doc_id"), stored_rows(sample_dir, "documents", "doc_id"))
 
 
+def test_toxic_texts_are_found_in_small_batches_and_the_rest_is_read_without_the_model(
+    spark, model, refusing_large_batches
+):
+    kept = drop_toxic(documents(spark, TEXTS[LABELLED:]), model)
+    assert_rows(kept, [row for row in TEXTS[LABELLED:] if row[0] % 4])
+    assert "Python" not in kept._jdf.queryExecution().executedPlan().toString()
+
+
 def test_a_shared_model_is_never_held_compressed_as_a_whole(spark):
     arrays = [np.random.default_rng(n).random(500_000 + n) for n in range(10)]
     size = sum(array.nbytes for array in arrays)
