@@ -1,35 +1,38 @@
 """An inverted index over sparse non-negative vectors that finds the highest dot products exactly.
 
-The indexed vectors are cut into blocks, and every common term records its greatest weight in each block. The other
-terms have short postings, which are read whole. Their scores and these maxima bound what a block can score for a
-query. Only the blocks that can still match the k-th best score are read, in weights rounded up to one byte, and only
-those of their vectors that then still can are scored in full. See Ding and Suel, "Faster top-k document retrieval
-using block-max indexes" (2011).
+The indexed vectors are cut into blocks, and every term that is common in a block records its greatest weight there.
+All other weights are in short postings, which are read whole. Their scores and these maxima bound what a block can
+score for a query. Only the blocks that can still match the k-th best score are read, in weights rounded up to one byte,
+and only those of their vectors that then still can are scored in full. See Ding and Suel, "Faster top-k document
+retrieval using block-max indexes" (2011).
 """
 
 from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
 from skytally.llm.arrays import TopK, expand_ranges, slices_by_cost, starts_of
 
 # Blocks grow beyond this size where there would otherwise be more than MAX_BLOCKS.
 BLOCK_SIZE = 64
-MAX_BLOCKS = 128
+MAX_BLOCKS = 64
 # The weights of this many terms are kept as a dense matrix per block. That changes the speed and not the result.
 COMMON_TERMS = 512
-# Up to this share of the postings, the longest and so the most read, keep even the weights that could be worked out.
-_WEIGHTED_SHARE = 0.25
+# Blocks that choose their own terms have on average at most this many times as many.
+_OWN_TERMS = 2.5
+# Reading a posting takes about as long as multiplying this many cells of a block.
+_CELLS_PER_POSTING = 130
 SCORE_DIGITS = 12
 _LEAST_SCORE = 10.0**-SCORE_DIGITS
 _WEIGHT_STEPS = 255
-# Bounds are summed in single precision, and raised by more than that can lose.
-_ROUNDING_MARGIN = 1.001
-# After so many blocks, what they hold is scored in full, which raises the score that later blocks must reach.
-_WAVE_ENDS = (8, 32, 64, 96)
-_CELLS_AT_ONCE = 2**21
+_STEPS_PER_USUAL_WEIGHT = 30
+# A block whose bound comes this near to the k-th best is read, or all its vectors might have to be scored in full.
+_NEARLY = 0.8
+_CELLS_AT_ONCE = 2**23
 _ENTRIES_AT_ONCE = 2**16
+_POSTING_BYTES_AT_ONCE = 2**19
 
 
 class SparseRows(NamedTuple):
@@ -49,10 +52,14 @@ class SparseRows(NamedTuple):
 
 
 class UsualWeights(NamedTuple):
-    """Weights that need no storing, as they are a term's factor times a vector's scale, in single precision."""
+    """Weights that need no storing, as they are a term's factor times a vector's scale, in single precision.
+
+    For a block's common terms, that also goes for the given ``multiples`` of such a weight.
+    """
 
     factors: Callable[[np.ndarray], np.ndarray]
     scales: np.ndarray
+    multiples: np.ndarray = np.ones(1)
 
     def missed(self, vectors: SparseRows, rows: np.ndarray | slice = slice(None)) -> np.ndarray:
         """Which entries of ``vectors``, whose scales are at ``rows``, have another weight."""
@@ -63,53 +70,101 @@ class UsualWeights(NamedTuple):
 class RowPieces(NamedTuple):
     """Vectors that arrive piece by piece, and for each term the number of them that hold it.
 
-    With ``usual`` comes ``exceptions``, for each term the number of vectors that hold it with another weight.
+    With ``usual`` comes ``exceptions``, for each term the number of vectors that hold it with another weight. Both
+    counts may also be given by block, for the first terms. Each block then chooses its own common terms among these.
     """
 
     pieces: Iterable[SparseRows]
     holders: np.ndarray
     usual: UsualWeights | None = None
     exceptions: np.ndarray | None = None
-
-
-def _joined(values: np.ndarray, parts: list[slice]) -> np.ndarray:
-    """The parts one after the other; for many short ones this is quicker than ``np.concatenate``."""
-    return np.frombuffer(b"".join(map(values.data.__getitem__, parts)), values.dtype)
+    block_holders: np.ndarray | None = None
+    block_exceptions: np.ndarray | None = None
+
+
+def block_shape(count: int) -> tuple[int, int]:
+    """The number and the size of the blocks in an index of so many vectors."""
+    size = max(BLOCK_SIZE, -(-count // MAX_BLOCKS))
+    return max(1, -(-count // size)), size
+
+
+def _worth_a_column(block_holders: np.ndarray, size: int) -> np.ndarray:
+    """By block and term, whether a column is quicker to read than postings, for queries like the indexed vectors."""
+    holders, savings = block_holders.sum(axis=0), np.zeros(block_holders.shape, np.float32)
+    for block in np.flatnonzero(block_holders.any(axis=1)):
+        # A block is read by about as many queries as have its most typical terms.
+        typical = np.argsort(-block_holders[block], kind="stable")[:9]
+        savings[block] = block_holders[block] * np.minimum(holders / max(1, np.median(holders[typical])), 1)
+    crowded_out = np.sort(savings, axis=None)[::-1][int(_OWN_TERMS * COMMON_TERMS * len(savings)) :]
+    return savings > crowded_out.max(initial=size / _CELLS_PER_POSTING)
+
+
+def _layout(vectors: RowPieces, blocks: int, size: int) -> tuple[np.ndarray, ...]:
+    """The common terms, in which blocks they are so, and per term the remaining entries and those to keep a weight."""
+    listed, weighted = vectors.holders.copy(), (vectors.exceptions if vectors.usual else vectors.holders).copy()
+    if vectors.block_holders is None:
+        common = np.sort(np.argsort(-listed, kind="stable")[:COMMON_TERMS])
+        dense, listed[common], weighted[common] = np.ones((blocks, len(common)), bool), 0, 0
+    else:
+        dense = _worth_a_column(vectors.block_holders, size)
+        for left, by_block in ((listed, vectors.block_holders), (weighted, vectors.block_exceptions)):
+            left[: dense.shape[1]] -= by_block.sum(axis=0, where=dense)
+        common = np.flatnonzero(dense.any(axis=0))
+        dense = dense[:, common]
+    return common, dense, listed, weighted
 
 
 class _Postings:
-    """A list of the given length for each term, whose entries have a field of each of the ``types``."""
+    """A list of the given length for each term, whose entries have the named fields. Offsets are in bytes."""
 
-    def __init__(self, lengths: np.ndarray, *types: np.dtype):
-        self.offsets = np.zeros(len(lengths) + 1, np.int32 if lengths.sum() < 2**31 else np.int64)
+    def __init__(self, lengths: np.ndarray, **fields: np.dtype):
+        self.entries = np.empty(lengths.sum(), list(fields.items()))
+        self.offsets = np.zeros(len(lengths) + 1, np.int32 if self.entries.nbytes < 2**31 else np.int64)
         np.cumsum(lengths, out=self.offsets[1:])
-        self.fields = [np.empty(self.offsets[-1], kind) for kind in types]
+        self.offsets *= self.entries.itemsize
 
-    def fill(self, free: np.ndarray, chosen: np.ndarray, terms: np.ndarray, *fields: np.ndarray) -> None:
+    def lengths(self, terms: np.ndarray) -> np.ndarray:
+        return (self.offsets[1:][terms] - self.offsets[terms]) // self.entries.itemsize
+
+    def fill(self, free: np.ndarray, chosen: np.ndarray, terms: np.ndarray, **fields: np.ndarray) -> None:
         """Enter the ``chosen`` entries, and advance ``free``, the next spot in the list of each term."""
         entries = np.flatnonzero(chosen)[np.argsort(terms[chosen], kind="stable")]
         terms = terms[entries]
         spots = free[terms] + np.arange(len(terms)) - np.searchsorted(terms, terms)
-        for stored, values in zip(self.fields, fields):
-            stored[spots] = values[entries]
+        for name, values in fields.items():
+            self.entries[name][spots] = values[entries]
         np.add.at(free, terms, free.dtype.type(1))
 
-    def read(self, queries: SparseRows) -> Iterator[tuple]:
-        """In bounded portions: a query, some of its entries, the lengths of their lists, and these lists' fields."""
-        firsts, lasts = self.offsets[queries.terms], self.offsets[queries.terms + 1]
-        lengths = lasts - firsts
-        for query, (start, size) in enumerate(zip(starts_of(queries.sizes), queries.sizes)):
-            listed = start + np.flatnonzero(lengths[start : start + size])
-            for part in slices_by_cost(lengths[listed], _ENTRIES_AT_ONCE):
-                entries = listed[part]
-                lists = list(map(slice, firsts[entries].tolist(), lasts[entries].tolist()))
-                yield query, entries, lengths[entries], *(_joined(field, lists) for field in self.fields)
+    def read(self, queries: SparseRows) -> Iterator[tuple | None]:
+        """In bounded portions: entries of a query, the lengths of their lists, and these lists. ``None`` ends it."""
+        # Seen as binary values, many short lists are joined in one call.
+        kind, buffers = pa.binary() if self.offsets.itemsize == 4 else pa.large_binary(), (self.offsets, self.entries)
+        lists = pa.Array.from_buffers(kind, len(self.offsets) - 1, [None, *map(pa.py_buffer, buffers)])
+        lengths = self.lengths(queries.terms)
+        listed = np.flatnonzero(lengths > 0)
+        terms, lengths = pa.array(queries.terms[listed]), lengths[listed].astype(np.intp)
+        parts, part, start = slices_by_cost(lengths * self.entries.itemsize, _POSTING_BYTES_AT_ONCE), slice(0, 0), 0
+        for last in np.searchsorted(listed, np.cumsum(queries.sizes)).tolist():
+            while start < last:
+                if start == part.stop:
+                    part = next(parts)
+                    joined = lists.take(terms[part]).buffers()[2]
+                    joined = np.frombuffer(joined, self.entries.dtype, lengths[part].sum())
+                end = min(last, part.stop)
+                size = lengths[start:end].sum()
+                yield listed[start:end], lengths[start:end], joined[:size]
+                start, joined = end, joined[size:]
+            yield None
+
+
+def _kth_highest(values: np.ndarray, k: int) -> float:
+    return float(np.partition(values, -k)[-k]) if len(values) >= k else 0.0
 
 
 class BlockMaxIndex:
     """Weights are stored in single precision and summed in double.
 
-    Vectors that are alike should be adjacent in ``order``, which keeps the bounds tight.
+    Vectors that are alike should be adjacent in ``order``, which keeps the bounds tight and the postings short.
     """
 
     def __init__(
@@ -118,142 +173,235 @@ class BlockMaxIndex:
         if isinstance(vectors, SparseRows):
             vectors = RowPieces([vectors], np.bincount(vectors.terms, minlength=term_count))
         self.ids, self.order = ids, np.arange(len(ids)) if order is None else order
-        self.size = max(BLOCK_SIZE, -(-len(ids) // MAX_BLOCKS))
-        self.blocks = max(1, -(-len(ids) // self.size))
-        common, others = np.split(np.argsort(-vectors.holders, kind="stable"), [COMMON_TERMS])
-        self.columns = np.full(term_count, -1, np.int16)
-        self.columns[common] = np.arange(len(common))
-        entries = vectors.holders[common].sum()
-        self.common = SparseRows(np.empty(entries, np.int16), np.empty(entries, np.float32), np.zeros(len(ids), int))
-        # A common weight is at most its ceiling times the step of its vector.
-        self.ceilings = np.zeros((self.blocks, len(common), self.size), np.uint8)
-        self.steps = np.zeros((self.blocks, self.size), np.float32)
-        self.usual, place = vectors.usual, np.min_scalar_type(len(ids))
-        listed = np.where(self.columns < 0, vectors.holders, 0)
-        weighted = np.minimum(listed, vectors.exceptions) if self.usual else listed
-        longest = others[np.cumsum(listed[others]) <= _WEIGHTED_SHARE * listed.sum()]
-        weighted[longest] = listed[longest]
-        self.plain, self.weighted = _Postings(listed - weighted, place), _Postings(weighted, place, np.float32)
-        places, free, first = np.argsort(self.order), (self.plain.offsets.copy(), self.weighted.offsets.copy()), 0
+        (self.blocks, self.size), self.usual = block_shape(len(ids)), vectors.usual
+        self._allocate(*_layout(vectors, self.blocks, self.size))
+        free = [postings.offsets // postings.entries.itemsize for postings in (self.plain, self.weighted)]
+        places, first, unusual = np.argsort(self.order), 0, (bytearray(), bytearray())
         for piece in vectors.pieces:
             for part in slices_by_cost(piece.sizes, _ENTRIES_AT_ONCE):
                 rows = np.arange(part.start, part.stop)
-                some = piece.take(rows)
-                self._fill_common(some, first + rows, places[first + rows])
-                self._fill_postings(some, first + rows, places[first + rows], free)
+                some, rows = piece.take(rows), first + rows
+                slots = self.slots[np.repeat(places[rows] // self.size, some.sizes), self.columns[some.terms]]
+                self._fill_common(some, rows, places[rows], slots, unusual)
+                self._fill_postings(some, rows, places[rows], slots == 0, free)
             first += len(piece.sizes)
-        self.maxima = np.array([(block * steps).max(axis=1) for block, steps in zip(self.ceilings, self.steps)]).T
-
-    def _common_entries(self, vectors: SparseRows) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The vector, column and weight of every entry that has a common term."""
-        owners, columns = np.repeat(np.arange(len(vectors.sizes)), vectors.sizes), self.columns[vectors.terms]
-        return owners[columns >= 0], columns[columns >= 0], vectors.weights[columns >= 0]
-
-    def _fill_common(self, vectors: SparseRows, rows: np.ndarray, places: np.ndarray) -> None:
-        """Enter the common terms of the next ``rows``, which have ``places`` in the blocks."""
-        owners, columns, weights = self._common_entries(vectors)
-        spots = self.common.sizes.sum() + np.arange(len(owners))
-        self.common.terms[spots], self.common.weights[spots] = columns, weights
-        self.common.sizes[rows] = np.bincount(owners, minlength=len(rows))
-        greatest, (blocks, members) = np.full(len(rows), _LEAST_SCORE, weights.dtype), np.divmod(places, self.size)
-        np.maximum.at(greatest, owners, weights)
-        self.ceilings[blocks[owners], columns, members[owners]] = np.ceil(weights / greatest[owners] * _WEIGHT_STEPS)
-        self.steps[blocks, members] = greatest / _WEIGHT_STEPS
-
-    def _fill_postings(self, vectors: SparseRows, rows: np.ndarray, places: np.ndarray, free: tuple) -> None:
-        """Enter the other terms, without a usual weight where the term has plain postings."""
-        rare, places = self.columns[vectors.terms] < 0, np.repeat(places, vectors.sizes)
-        plain = self.plain.offsets[vectors.terms] < self.plain.offsets[vectors.terms + 1]
+        self.unusual_cells, self.unusual_weights = map(np.frombuffer, unusual, (np.int64, np.float32))
+        self.maxima = np.zeros((len(self.factors), self.blocks), np.float32)
+        for block, steps in enumerate(self.steps):
+            columns, ceilings = self._block(block)
+            self.maxima[columns, block] = (ceilings * steps[:, None]).max(axis=0)
+
+    def _allocate(self, common: np.ndarray, dense: np.ndarray, listed: np.ndarray, weighted: np.ndarray) -> None:
+        """Make room for what ``_layout`` has chosen."""
+        self.columns = np.full(len(listed), -1, np.min_scalar_type(-1 - len(common)))
+        self.columns[common] = np.arange(len(common))
+        self.factors = self.usual.factors(common) if self.usual else np.ones(len(common))
+        # Each vector has a run of ceilings, with a slot per common term of its block. Others share the empty slot 0.
+        self.slots = np.pad(dense.cumsum(axis=1) * dense, ((0, 0), (0, 1))).astype(self.columns.dtype, order="C")
+        self.block_edges = np.append(0, dense.sum(axis=1).cumsum())
+        self.block_columns = np.nonzero(dense)[1].astype(self.columns.dtype)
+        self.runs = np.append(0, (1 + dense.sum(axis=1)).repeat(self.size).cumsum())
+        self.mean_blocks = np.arange(self.blocks) @ dense / dense.sum(axis=0)
+        # A common weight is at most its ceiling times its term's factor and its vector's step. A vector's slack is the
+        # length of all its differences. A ceiling with a multiple tells the weight exactly; the others are stored.
+        self.ceilings = np.zeros(self.runs[-1], np.uint8)
+        self.steps, self.slack = (np.zeros((self.blocks, self.size), np.float32) for _ in range(2))
+        self.scales, self.multiples = np.ones(self.blocks * self.size), np.append(0, np.full(_WEIGHT_STEPS, np.nan))
         if self.usual:
-            plain &= ~self.usual.missed(vectors, rows)
-        self.plain.fill(free[0], plain, vectors.terms, places)
-        self.weighted.fill(free[1], rare & ~plain, vectors.terms, places, vectors.weights)
-
-    def _posted_weights(self, queries: SparseRows) -> Iterator[tuple]:
-        """Both kinds of postings as ``_Postings.read`` gives them, with places and weights."""
-        for query, entries, lengths, places, weights in self.weighted.read(queries):
-            yield query, entries, lengths, places.astype(np.intp), weights
+            self.scales[: len(self.ids)] = self.usual.scales[self.order]
+            ceilings = np.ceil(self.usual.multiples * _STEPS_PER_USUAL_WEIGHT).astype(int)
+            self.multiples[ceilings[ceilings < _WEIGHT_STEPS]] = self.usual.multiples[ceilings < _WEIGHT_STEPS]
+        place = np.min_scalar_type(len(self.ids))
+        self.plain = _Postings(listed - weighted, place=place)
+        self.weighted = _Postings(weighted, place=place, weight=np.float32)
+
+    def _block(self, block: int) -> tuple[np.ndarray, np.ndarray]:
+        """The columns of a block's common terms, and their ceilings for each member."""
+        ceilings = self.ceilings[self.runs[block * self.size] : self.runs[(block + 1) * self.size]]
+        return self.block_columns[slice(*self.block_edges[block : block + 2])], ceilings.reshape(self.size, -1)[:, 1:]
+
+    def _fill_common(
+        self, vectors: SparseRows, rows: np.ndarray, places: np.ndarray, slots: np.ndarray, unusual: tuple
+    ) -> None:
+        """Enter the entries that have ``slots``, of the next ``rows``, which have ``places`` in the blocks."""
+        chosen = np.flatnonzero((slots > 0) & (vectors.weights > 0))
+        owners, columns = np.repeat(np.arange(len(rows)), vectors.sizes)[chosen], self.columns[vectors.terms[chosen]]
+        weights = vectors.weights[chosen].astype(np.float32)
+        factors, scales = self.factors[columns], self.scales[places]
+        steps = scales / _STEPS_PER_USUAL_WEIGHT if self.usual else np.full(len(rows), _LEAST_SCORE)
+        np.maximum.at(steps, owners, weights / factors / _WEIGHT_STEPS)
+        # Rounding must not lift a whole number of steps to the next; the search allows for that difference.
+        ceilings = np.ceil(weights / factors / steps[owners] * (1 - 2.0**-23)).astype(np.intp)
+        untold = (self.multiples[ceilings] * factors * scales[owners]).astype(np.float32) != weights
+        spare = np.flatnonzero(np.isnan(self.multiples))
+        ceilings[untold] = spare[np.searchsorted(spare, ceilings[untold])]
+        unusual[0].extend(rows[owners[untold]] * len(self.factors) + columns[untold])
+        unusual[1].extend(weights[untold])
+        self.ceilings[self.runs[places][owners] + slots[chosen]] = ceilings
+        excess = ceilings * factors * steps[owners] - weights
+        self.steps.flat[places], self.slack.flat[places] = steps, np.sqrt(np.bincount(owners, excess**2, len(rows)))
+
+    def _fill_postings(
+        self, vectors: SparseRows, rows: np.ndarray, places: np.ndarray, rare: np.ndarray, free: list
+    ) -> None:
+        """Enter the ``rare`` entries, without a usual weight where the term has plain postings."""
+        plain, places = rare & (self.plain.lengths(vectors.terms) > 0), np.repeat(places, vectors.sizes)
         if self.usual:
-            factors, scales = self.usual.factors(queries.terms), self.usual.scales[self.order]
-            for query, entries, lengths, places in self.plain.read(queries):
-                places, weights = places.astype(np.intp), np.repeat(factors[entries], lengths)
-                weights *= scales[places]
-                yield query, entries, lengths, places, weights.astype(np.float32)
-
-    def _score_postings(self, queries: SparseRows) -> np.ndarray:
-        """What the terms that are not common add to each score, by query, block and member."""
-        scores = np.zeros((len(queries.sizes), self.blocks * self.size))
+            plain &= ~self.usual.missed(vectors, rows)
+        self.plain.fill(free[0], plain, vectors.terms, place=places)
+        self.weighted.fill(free[1], rare & ~plain, vectors.terms, place=places, weight=vectors.weights)
+
+    def _common_part(self, queries: SparseRows) -> SparseRows:
+        """The entries whose term is common in any block, with columns in place of terms."""
+        columns = self.columns[queries.terms]
+        chosen = np.flatnonzero(columns >= 0)
+        sizes = np.diff(np.searchsorted(chosen, np.cumsum(queries.sizes)), prepend=0)
+        return SparseRows(columns[chosen].astype(np.intp), queries.weights[chosen].astype(np.float64), sizes)
+
+    def _score_postings(self, queries: SparseRows, shortlist: "_Shortlist | None" = None) -> list[tuple]:
+        """For each query, the places that ``shortlist`` leaves, or else all, and what the postings add to them."""
         # Weights made from unpickled arrays can have a copy of their dtype, which makes ``add.at`` many times slower.
         asked = queries.weights.astype(np.float64)
-        for query, entries, lengths, places, weights in self._posted_weights(queries):
-            products = np.repeat(asked[entries], lengths)
-            products *= weights
-            np.add.at(scores[query], places, products)
-        return scores.reshape(-1, self.blocks, self.size)
+        factors = self.usual.factors(queries.terms).astype(np.float64) if self.usual else 1
+        plain, weighted, factored = self.plain.read(queries), self.weighted.read(queries), asked * factors
+        # One query is finished after the other, while its sums are in the processor's cache.
+        sums, wanted, found = np.empty(len(self.scales)), np.zeros(len(self.scales), bool), []
+        for query in range(len(queries.sizes)):
+            sums.fill(0)
+            portions = list(iter(plain.__next__, None))
+            for entries, lengths, postings in portions:
+                np.add.at(sums, postings["place"].astype(np.intp), factored[entries].repeat(lengths))
+            sums *= self.scales
+            for entries, lengths, postings in iter(weighted.__next__, None):
+                products = asked[entries].repeat(lengths)
+                products *= postings["weight"]
+                np.add.at(sums, postings["place"].astype(np.intp), products)
+            chosen = shortlist.places(query, sums) if shortlist else np.arange(len(self.ids))
+            # Only at the chosen places are the usual weights rounded to single precision like the stored ones.
+            wanted[chosen] = True
+            for entries, lengths, postings in portions:
+                hits = wanted.take(postings["place"], mode="wrap").nonzero()[0]
+                entries, places = entries[lengths.cumsum().searchsorted(hits, "right")], postings["place"][hits]
+                usual = (factors[entries] * self.scales.take(places)).astype(np.float64)
+                np.add.at(sums, places, asked[entries] * (usual.astype(np.float32) - usual))
+            wanted[chosen] = False
+            found.append((chosen, sums[chosen]))
+        return found
 
     def _score_blocks(self, common: np.ndarray, asking: np.ndarray, block: int) -> np.ndarray:
         """The most that the common terms can add to the scores of a block's members, for the queries ``asking``."""
-        return common[asking] @ self.ceilings[block].astype(np.float32) * self.steps[block]
-
-    def _score_pairs(self, common: np.ndarray, asking: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        """What the common terms add to the score of each pair of a query and an indexed vector."""
-        scores = np.empty(len(rows))
-        for part in slices_by_cost(self.common.sizes[rows], _ENTRIES_AT_ONCE):
-            pairs, spots = self.common.entries(rows[part])
-            products = common[asking[part][pairs], self.common.terms[spots]] * self.common.weights[spots]
-            scores[part] = np.bincount(pairs, products, part.stop - part.start)
+        columns, ceilings = self._block(block)
+        asked, nearly_all = common.take(columns, axis=0), len(asking) > 0.9 * common.shape[1]
+        if not nearly_all:
+            asked = asked.take(asking, axis=1)
+        used = np.flatnonzero(asked @ np.ones(asked.shape[1], np.float32))
+        if len(used) < len(columns) / 2:
+            asked, ceilings = asked[used], ceilings[:, used]
+        most = asked.T @ ceilings.astype(np.float32).T
+        most *= self.steps[block]
+        return most[asking] if len(asking) < len(most) else most
+
+    def _score_common(self, columns: np.ndarray, asked: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """What one query's common terms, with the weights ``asked``, add to its score at each of the places."""
+        scores, factors = np.zeros(len(places)), self.factors[columns]
+        step = max(1, _ENTRIES_AT_ONCE // max(1, len(columns)))
+        for start in range(0, len(places), step):
+            some = places[start : start + step]
+            slots = self.slots.take(some[:, None] // self.size * self.slots.shape[1] + columns)
+            multiples = self.multiples.take(self.ceilings.take(self.runs[some, None] + slots))
+            weights = (multiples * factors * self.scales[some, None]).astype(np.float32)
+            untold = np.isnan(weights.ravel()).nonzero()[0]
+            if len(untold):
+                owners, spots = np.divmod(untold, len(columns))
+                cells = self.unusual_cells.searchsorted(self.order[some[owners]] * len(self.factors) + columns[spots])
+                weights.put(untold, self.unusual_weights[cells])
+            scores[start : start + step] = np.add.reduce(weights * asked, axis=1)
         return scores
 
-    def _search(self, queries: SparseRows, k: int) -> TopK:
-        count, (owners, columns, weights) = len(queries.sizes), self._common_entries(queries)
-        common = np.zeros((count, len(self.maxima)))
-        common[owners, columns] = weights
-        raised = (common * _ROUNDING_MARGIN).astype(np.float32)
-        partial, best = self._score_postings(queries), TopK(k, np.full(count, _LEAST_SCORE))
-        by_place = partial.reshape(count, -1)
-
-        def settle(asking: np.ndarray, places: np.ndarray) -> np.ndarray:
-            """Score these pairs in full and for good, and return what each query's other vectors must now reach."""
-            rows = self.order[places]
-            scores = by_place[asking, places] + self._score_pairs(common, asking, rows)
-            best.offer(asking, self.ids[rows], scores.round(SCORE_DIGITS))
-            by_place[asking, places] = -np.inf
-            return best.floors - 0.75 * _LEAST_SCORE
-
-        # The vectors that lead the best blocks by their postings alone give each query a first score to beat.
-        leaders = partial.argmax(axis=2) + np.arange(self.blocks) * self.size
-        leads = np.take_along_axis(by_place, leaders, axis=1)
-        bounds = raised @ self.maxima + leads
-        opening = (np.argsort(np.lexsort((-bounds, -leads))) < 2 * k) & (bounds > 0)
-        needed = settle(np.nonzero(opening)[0], leaders[opening])
-        for wave in np.split(np.argsort(-bounds.sum(axis=0)), _WAVE_ENDS):
-            found, due = [], bounds >= needed[:, None]
-            for block in wave[due.any(axis=0)[wave]]:
-                asking = np.flatnonzero(due[:, block])
-                most = partial[asking, block]
-                most += self._score_blocks(raised, asking, block)
-                pairs, members = np.divmod(np.flatnonzero(most >= needed[asking, None]), self.size)
-                found.append((asking[pairs], block * self.size + members, most[pairs, members]))
-            if not found:
-                continue
-            # Pairs close to their query's highest bound are scored first, which rules out most of the others.
-            (asking, places, most), highest = map(np.concatenate, zip(*found)), np.zeros(count)
-            np.maximum.at(highest, asking, most)
-            for share in (0.75, 0.4, 0.0):
-                now = most >= (needed + share * np.maximum(highest - needed, 0))[asking]
-                needed, most[now] = settle(asking[now], places[now]), -np.inf
+    def _search(self, queries: SparseRows, k: int, room: np.ndarray) -> TopK:
+        common, best = self._common_part(queries), TopK(k, np.full(len(queries.sizes), _LEAST_SCORE))
+        places, scores = zip(*self._score_postings(queries, _Shortlist(self, common, k, room)))
+        for chosen, sums, end, size in zip(places, scores, np.cumsum(common.sizes).tolist(), common.sizes.tolist()):
+            sums += self._score_common(common.terms[end - size : end], common.weights[end - size : end], chosen)
+        asking = np.repeat(np.arange(len(places)), list(map(len, places)))
+        best.offer(asking, self.ids[self.order[np.concatenate(places)]], np.concatenate(scores).round(SCORE_DIGITS))
         return best
 
+    def _batches(self, queries: SparseRows) -> list[np.ndarray]:
+        """The queries that have terms, with those together that will read the same blocks."""
+        with_terms = np.flatnonzero(queries.sizes)
+        if not len(with_terms):
+            return []
+        owners, spots = expand_ranges(starts_of(queries.sizes)[with_terms], np.minimum(queries.sizes[with_terms], 64))
+        columns = self.columns[queries.terms[spots]]
+        owners, blocks = owners[columns >= 0], self.mean_blocks[columns[columns >= 0]]
+        totals, counts = (np.bincount(owners, amounts, len(with_terms)) for amounts in (blocks, None))
+        at_once = max(1, _CELLS_AT_ONCE // max(MAX_BLOCKS * self.size, 2 * len(self.factors)))
+        return np.array_split(with_terms[np.argsort(totals / np.maximum(counts, 1))], -(-len(with_terms) // at_once))
+
     def search(self, queries: SparseRows, k: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids and scores of each query's best ``k`` vectors, best first, with ties to the smaller id.
 
         Scores are compared at ``SCORE_DIGITS`` digits. Where fewer vectors share a term, the rest is id -1, score 0.
         """
         ids, scores = np.full((len(queries.sizes), k), -1), np.zeros((len(queries.sizes), k))
-        with_terms, step = np.flatnonzero(queries.sizes), max(1, _CELLS_AT_ONCE // (MAX_BLOCKS * self.size))
-        for start in range(0, len(with_terms), step):
-            best = self._search(queries.take(with_terms[start : start + step]), k)
+        batches = self._batches(queries)
+        room = np.empty((max(map(len, batches), default=0), self.blocks, self.size), np.float32)
+        for batch in batches:
+            best = self._search(queries.take(batch), k, room)
             ranks = np.arange(len(best.queries)) - np.searchsorted(best.queries, best.queries)
-            rows = with_terms[start + best.queries]
-            ids[rows, ranks], scores[rows, ranks] = best.ids, best.scores
+            ids[batch[best.queries], ranks], scores[batch[best.queries], ranks] = best.ids, best.scores
         return ids, scores
+
+
+class _Shortlist:
+    """Bounds in single precision for a batch of queries, which rule out all but a few vectors for each.
+
+    A block is read for the queries to which it matters by its common terms alone. For the others, its maxima stand in.
+    """
+
+    def __init__(self, index: BlockMaxIndex, common: SparseRows, k: int, room: np.ndarray):
+        count, owners = len(common.sizes), np.repeat(np.arange(len(common.sizes)), common.sizes)
+        self.index, self.k, self.most = index, k, room[:count]
+        asked = np.zeros((len(index.factors), count), np.float32)
+        asked.put(common.terms * count + owners, common.weights * index.factors[common.terms])
+        # A query's length times a vector's slack is the most that rounding up adds to their score.
+        self.lengths = np.sqrt(np.bincount(owners, common.weights**2, count)).tolist()
+        self.widest, self.starts = index.slack.max(axis=1), np.arange(index.blocks) * index.size
+        # Scores are lowered by more than a sum of so many terms can gain or lose in single precision.
+        self.lowered = np.maximum(1 - (common.sizes + 16) * 2.0**-23, 0).tolist()
+        self.unread = asked.T @ index.maxima
+        self._read_blocks(asked)
+
+    def _read_blocks(self, asked: np.ndarray) -> None:
+        best = np.zeros((len(self.most), self.k), np.float32)
+        # The blocks that are some query's best come first, as they raise most what the others must reach.
+        favourite = np.bincount(self.unread.argmax(axis=1), minlength=self.index.blocks)
+        for block in np.lexsort((-self.unread.sum(axis=0), -favourite)):
+            due = self.unread[:, block] > best[:, 0] * _NEARLY
+            self.most[~due, block], asking = 0, np.flatnonzero(due)
+            if len(asking):
+                most = self.index._score_blocks(asked, asking, block)
+                self.most[asking, block], self.unread[asking, block] = most, 0
+                rising = np.flatnonzero(most.max(axis=1) > best[asking, 0])
+                asking, most = asking[rising], most[rising]
+                best[asking] = np.partition(np.hstack([best[asking], most]), -self.k)[:, -self.k :]
+
+    def _needed(self, query: int, most: np.ndarray, slack: np.ndarray) -> float:
+        """What a bound must reach, if distinct vectors have these bounds and at most this slack."""
+        sure = _kth_highest(most * self.lowered[query] - slack * self.lengths[query], self.k)
+        return max(sure - _LEAST_SCORE, _LEAST_SCORE / 4) * self.lowered[query]
+
+    def places(self, query: int, posted: np.ndarray) -> np.ndarray:
+        """Those that may be among a query's best, given what its postings add at each place."""
+        most, unread, size = posted.astype(np.float32), self.unread[query], self.index.size
+        most += self.most[query].ravel()
+        leads = np.maximum.reduceat(most, self.starts)
+        missing = self._needed(query, leads, self.widest) - unread
+        blocks = (leads >= missing).nonzero()[0]
+        near = (most.reshape(-1, size)[blocks] >= missing[blocks, None]).ravel().nonzero()[0]
+        blocks = blocks[near // size]
+        near = blocks * size + near % size
+        most = most[near]
+        near = near[most + unread[blocks] >= self._needed(query, most, self.index.slack.take(near))]
+        return near[near < len(self.index.ids)]

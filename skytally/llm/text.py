@@ -9,6 +9,8 @@ from skytally.functions import ColumnOrName, as_column
 
 WORD = r"[^\x20\x09-\x0D]+"
 TERM = r"[\p{L}\p{N}\p{M}]+"
+# The look-ahead leaves plain spaces alone, and spares the commonest letters the slower test.
+_GAP = r"(?=[^a-z ])[^\p{L}\p{N}\p{M}]+"
 
 
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -36,6 +38,11 @@ def terms(text: ColumnOrName) -> Column:
     return F.regexp_extract_all(F.lower(or_empty(text)), F.lit(TERM), 0)
 
 
+def spaced_terms(text: ColumnOrName) -> Column:
+    """The ``terms`` as one string with nothing but spaces around them, which is quicker than joining them."""
+    return F.regexp_replace(F.lower(or_empty(text)), _GAP, " ")
+
+
 def joined(shingle: Column) -> Column:
     """The words of a shingle as one string."""
     return F.concat_ws(" ", shingle)

@@ -4,6 +4,7 @@ import pickle
 import random
 import tracemalloc
 import zlib
+from collections import Counter
 from unittest.mock import patch
 
 import numpy as np
@@ -11,8 +12,9 @@ import pyarrow as pa
 import pytest
 
 from skytally.llm import block_max, queries, toxicity
-from skytally.llm.block_max import BlockMaxIndex, RowPieces, SparseRows
+from skytally.llm.block_max import BlockMaxIndex, RowPieces, SparseRows, UsualWeights
 from skytally.llm.shared import Shared
+from skytally.llm.text import terms
 from skytally.llm.toxicity import drop_toxic, fit_toxicity_model, score_toxicity
 from tests.compare import assert_rows
 from tests.llm.brute_force import tf_idf_vectors
@@ -61,6 +63,53 @@ def test_block_max_search_is_exact_over_common_and_rare_terms():
         assert list(found) == list(ids[best]) and list(scores) == list(products[best])
 
 
+def test_texts_in_several_languages_are_searched_without_long_postings(spark):
+    # Four made-up languages, which together have more frequent words than the index has common terms.
+    words = [random.Random(i).choices([f"{'abcd'[i % 4]}{n}" for n in range(400)], k=200) for i in range(512)]
+    texts = [(i, " ".join([*own, f"x{i // 2}"])) for i, own in enumerate(words)]
+    fitted = fit_toxicity_model(documents(spark, texts), table(spark, [(i, int(i % 7 == 0)) for i, _ in texts], LABELS))
+    vectors = fitted.space.vectors(pa.array([texts[i][1] for i in fitted.example_ids]))
+    dense = np.zeros((len(vectors.sizes), len(fitted.space.vocabulary)))
+    dense[np.repeat(np.arange(len(dense)), vectors.sizes), vectors.terms] = vectors.weights
+    with patch("numpy.add", wraps=np.add) as add:
+        found, _ = fitted.index.search(vectors, 5)
+    assert found.tolist() == np.argsort(-dense @ dense.T)[:, :5].tolist()
+    assert sum(len(call.args[1]) for call in add.at.call_args_list) < 0.05 * ((dense > 0).sum(axis=0) ** 2).sum()
+
+
+def test_blocks_with_their_own_terms_are_exact_for_any_counts(monkeypatch):
+    monkeypatch.setattr(block_max, "COMMON_TERMS", 16)
+    monkeypatch.setattr(block_max, "_POSTING_BYTES_AT_ONCE", 200)
+    draw, shares = np.random.default_rng(4), 3 / np.arange(3, 303)
+    counts = np.minimum(draw.zipf(1.6, (840, 300)), 10**6) * (draw.random((840, 300)) < shares)
+    counts[::2], counts[:4], counts[700], counts[100:130] = counts[::2, ::-1], 0, 0, counts[701]
+    factors, scales = 1 + draw.random(300), 1 / np.sqrt(1 + (counts > 0).sum(axis=1))
+    held, asked = np.split((counts > 0) * (1 + np.log(np.maximum(counts, 1))) * factors * scales[:, None], [640])
+    order = np.argsort(np.arange(640) % 2, kind="stable")
+    by_block = [(counts[order] > least).reshape(10, 64, 300).sum(axis=1) for least in (0, 1)]
+    usual = UsualWeights(factors.__getitem__, scales[:640], 1 + np.log(np.arange(1, 17)))
+    pieces = RowPieces([sparse(held)], by_block[0].sum(axis=0), usual, by_block[1].sum(axis=0), *by_block)
+    index = BlockMaxIndex(pieces, np.arange(640), 300, order)
+    for query, found, scores in zip(asked, *index.search(sparse(asked), 5)):
+        products = (held.astype(np.float32) * query).sum(axis=1)
+        best = [row for row in np.argsort(-products.round(12), kind="stable")[:5] if products[row] > 0]
+        assert list(found[found >= 0]) == best and scores[found >= 0] == pytest.approx(products[best], rel=0, abs=2e-12)
+
+
+def test_spaced_words_are_counted_like_the_terms_of_the_text(spark, model):
+    # Made-up text with odd spacing, marks, case and letters beyond the basic plane.
+    odd = [None, "", " ", "?!", " Snorf,  blarg -\tsnorf\n", "İstanbul ΟΔΟΣ e\u0301\u00a0x_1", "𝐀𝐁 😀 𠀀😀𠀁", "a", "b "]
+    rows = documents(spark, list(enumerate(odd))).select(toxicity._joined_words(), terms("text")).collect()
+    assert all([word for word in spaced.split(" ") if word] == words for spaced, words in rows)
+    owners, numbers, counts = model.space.counts(pa.array(["left out", *(spaced for spaced, _ in rows)])[1:])
+    known = model.space.vocabulary.to_pylist()
+    for row, (_, words) in enumerate(rows):
+        stems = [f"{word[:length]}*" for word in words for length in toxicity.STEM_LENGTHS if len(word) > length]
+        names = [known[number] if number < len(known) else "" for number in numbers[owners == row]]
+        expected = [(term if term in known else "", count) for term, count in Counter(words + stems).items()]
+        assert sorted(zip(names, counts[owners == row])) == sorted(expected)
+
+
 def with_memory(work):
     """The result of ``work``, the bytes that it still holds, and the most that it held."""
     tracemalloc.start()
